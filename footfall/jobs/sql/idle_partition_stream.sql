@@ -1,0 +1,7 @@
+WITH active AS (
+    SELECT max(ts_ms) AS newest FROM stream_events GROUP BY topic_partition
+    HAVING (SELECT max(epoch_us(broker_time) // 1000) FROM stream_events)
+        - max(epoch_us(broker_time) // 1000) <= 10000
+)
+SELECT user_id, total_clicks, session_start_time FROM stream_sessions
+WHERE last_ts + 5000 <= (SELECT min(newest) - 5000 FROM active)
