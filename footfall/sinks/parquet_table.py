@@ -1,6 +1,7 @@
-"""A Parquet table that can be replaced, appended to and upserted without touching old files."""
+"""A Parquet table that can be replaced and upserted without touching old files."""
 
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,11 @@ from footfall.layouts import Layout
 from footfall.runtime.files import Files, escape_glob
 
 DELETED = "_deleted"
-_VERSION = "_version"
-_FULL, _CHANGE = "full", "change"
+_PRECEDENCE = "_precedence"
+_REPLACE, _UPSERT, _INSERT = "replace", "upsert", "insert"
 
 
-class _Version(NamedTuple):
+class _Write(NamedTuple):
     number: int
     kind: str
     batch: str
@@ -28,8 +29,9 @@ class ParquetTable:
     one, and a stopped write can simply be repeated. A write labelled with a ``batch`` is skipped
     when that label is already there, which turns at-least-once delivery into exactly-once.
 
-    An upsert writes only the rows that it is given; a read takes each key's newest row.
-    ``compact`` folds the writes into one.
+    Inserts and upserts write only the rows that they are given, whatever the size of the table.
+    A read takes each key's latest upsert, or else its first insert. ``compact`` folds the writes
+    into one.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -37,7 +39,7 @@ class ParquetTable:
         self._spark = spark
         self._path = path
         self._files = Files(spark)
-        self._writers_view: list[_Version] | None = None
+        self._writers_view: list[_Write] | None = None
 
     def create(self) -> None:
         """Create the table, empty, if it is absent."""
@@ -45,96 +47,106 @@ class ParquetTable:
 
     def batches(self) -> list[str]:
         """The labels of the completed writes, in order."""
-        return [version.batch for version in self._versions() if version.batch]
-
-    def read(self, *, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
+        return [write.batch for write in self._writes() if write.batch]
+
+    def read(
+        self,
+        *,
+        before: str | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a labelled write.
 
-        ``matching`` holds some of the key columns, and only rows that agree with it are read.
+        ``narrow`` filters the written rows ahead of the shuffle that picks each key's current one.
+        If it keeps a row, it must keep the later rows of that key too.
         """
-        versions = self._live_versions(before)
-        columns, key = list(self.layout.columns), self.layout.key
-        if not versions:
-            nulls = (F.lit(None).cast(kind).alias(c) for c, kind in self.layout.columns.items())
-            return self._spark.range(0).select(*nulls).limit(0)
-        schema = f"{self.layout.schema}, {DELETED} boolean, {_VERSION} bigint"
-        rows = self._spark.read.schema(schema).parquet(*(escape_glob(v.path) for v in versions))
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if key and len(versions) > 1:
-            newest = (F.max_by(c, _VERSION).alias(c) for c in (*self.layout.values, DELETED))
-            rows = rows.groupBy(*key).agg(*newest)
-        return rows.where(~F.col(DELETED)).select(columns)
+        writes = self._live_writes(before)
+        rows = narrow(self._scan(writes))
+        if len(writes) > 1:
+            values = (*self.layout.values, DELETED)
+            current = (F.max_by(name, _PRECEDENCE).alias(name) for name in values)
+            rows = rows.groupBy(*self.layout.key).agg(*current)
+        return rows.where(~F.col(DELETED)).select(*self.layout.columns)
+
+    def upserted(self) -> DataFrame:
+        """Every row that was ever upserted, deletions included."""
+        upserts = [write for write in self._writes() if write.kind == _UPSERT]
+        return self._scan(upserts).select(*self.layout.columns)
 
     def replace(self, rows: DataFrame, batch: str = "") -> None:
         """Make ``rows`` the whole content."""
-        self._write(rows, _FULL, batch)
-
-    def append(self, rows: DataFrame, batch: str = "") -> None:
-        """Add rows to a table without a key."""
-        if self.layout.key:
-            raise ValueError(f"{self.layout.name} has a key; use insert or upsert")
-        self._write(rows, _CHANGE, batch)
+        self._write(rows, _REPLACE, batch)
 
     def upsert(self, rows: DataFrame, batch: str = "") -> None:
         """Add or overwrite rows, given one per key. A true ``DELETED`` column removes the key."""
-        if not self.layout.key:
-            raise ValueError(f"{self.layout.name} has no key; use append")
-        self._write(rows, _CHANGE, batch)
+        self._write(rows, _UPSERT, batch)
 
     def insert(self, rows: DataFrame, batch: str = "") -> None:
-        """Add the rows, given one per key, whose keys are new. It scans the stored keys."""
-        self.upsert(rows.join(self.read(), list(self.layout.key), "left_anti"), batch)
+        """Add the rows, given one per key, whose keys have not been written before."""
+        self._write(rows, _INSERT, batch)
+
+    def load(self, rows: DataFrame) -> None:
+        """Give the table its starting rows, unless that has been done."""
+        self.insert(rows, "starting-rows")
 
     def compact(self, above: int = 1) -> None:
         """Rewrite the table in one piece if a read has to combine more than ``above`` writes."""
-        if len(self._live_versions()) > above:
+        if len(self._live_writes()) > above:
             self.replace(self.read())
 
     def discard_history(self, before: str) -> None:
         """Free this object's own writes that ``read(before=before)`` and later reads don't use."""
-        needed = self._live_versions(before)
-        if needed:
-            versions = self._versions()
-            obsolete = versions.index(needed[0])
-            for version in versions[:obsolete]:
-                self._files.discard_if_own(version.path)
-            self._writers_view = versions[obsolete:]
+        if needed := self._live_writes(before):
+            writes = self._writes()
+            obsolete = writes.index(needed[0])
+            for write in writes[:obsolete]:
+                self._files.discard_if_own(write.path)
+            self._writers_view = writes[obsolete:]
+
+    def _scan(self, writes: list[_Write]) -> DataFrame:
+        columns = {**self.layout.columns, DELETED: "boolean", _PRECEDENCE: "bigint"}
+        if not writes:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+            return self._spark.range(0).selectExpr(*nulls).limit(0)
+        reader = self._spark.read.schema(Layout(self.layout.name, columns).schema)
+        return reader.parquet(*(escape_glob(write.path) for write in writes))
 
     def _write(self, rows: DataFrame, kind: str, batch: str) -> None:
+        if kind != _REPLACE and not self.layout.key:
+            raise ValueError(f"cannot {kind} into {self.layout.name}, which has no key")
         if not re.fullmatch(r"[A-Za-z0-9-]*", batch):
             raise ValueError(f"a batch label holds only letters, digits and hyphens: {batch!r}")
-        versions = self._writers_view = self._versions()
+        writes = self._writers_view = self._writes()
         if batch in self.batches():
             return
-        number = versions[-1].number + 1 if versions else 1
+        number = writes[-1].number + 1 if writes else 1
         path = self._files.new_folder(f"{self._path}/{number:010d}_{kind}_{batch}_")
-        stored = rows.select(
-            *(F.col(name).cast(kind) for name, kind in self.layout.columns.items()),
-            (F.col(DELETED) if DELETED in rows.columns else F.lit(False)).alias(DELETED),
-            F.lit(number).cast("bigint").alias(_VERSION),
+        stored = rows.selectExpr(
+            *(f"CAST({name} AS {type_}) AS {name}" for name, type_ in self.layout.columns.items()),
+            DELETED if DELETED in rows.columns else f"false AS {DELETED}",
+            f"{-number if kind == _INSERT else number}L AS {_PRECEDENCE}",
         )
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("append").parquet(path)
-        versions.append(_Version(number, kind, batch, path))
+        writes.append(_Write(number, kind, batch, path))
 
-    def _versions(self) -> list[_Version]:
+    def _writes(self) -> list[_Write]:
         """All completed writes in order. The one writer lists them once; readers, every time."""
         if self._writers_view is not None:
             return self._writers_view
-        versions = []
+        writes = []
         for marker in self._files.glob(f"{escape_glob(self._path)}/[0-9]*_*_*_*/_SUCCESS"):
             path = marker.rpartition("/")[0]
             number, kind, batch, _ = path.rpartition("/")[2].split("_")
-            versions.append(_Version(int(number), kind, batch, path))
-        return versions
+            writes.append(_Write(int(number), kind, batch, path))
+        return writes
 
-    def _live_versions(self, before: str | None = None) -> list[_Version]:
-        live: list[_Version] = []
-        for version in self._versions():
-            if version.batch == before:
+    def _live_writes(self, before: str | None = None) -> list[_Write]:
+        live: list[_Write] = []
+        for write in self._writes():
+            if write.batch == before:
                 break
-            if version.kind == _FULL:
+            if write.kind == _REPLACE:
                 live.clear()
-            live.append(version)
+            live.append(write)
         return live

@@ -2,22 +2,23 @@
 
 import json
 import logging
+import re
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from footfall.functions.clock import MAX_EPOCH_MS
 from footfall.layouts import Layout
 from footfall.operators.decode import accepted, decode, outcome_counts, report_rejections
 from footfall.rules import DELAY_MS, GAP_MS, SessionRules
-from footfall.runtime.files import Files
+from footfall.runtime.files import Files, escape_glob
 from footfall.runtime.shared import runs_in_one_process
 from footfall.sinks.output import OutputFolder
 from footfall.sinks.parquet_table import ParquetTable
@@ -25,8 +26,11 @@ from footfall.sources.topic import Topic
 
 log = logging.getLogger(__name__)
 
+# Takes the rows of a micro-batch and a label. A batch that is run again has the same of both.
+Deliver = Callable[[DataFrame, str], None]
+
 _RECORD_COUNTS = "record_counts"
-_POLL_SECONDS = 1
+_REPORT_SECONDS = 5
 
 # Defaults for settings that the session leaves open. Merging sessions before the shuffle keeps a
 # very busy user from sending all events to one task; RocksDB keeps state off the heap.
@@ -38,20 +42,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-
-
-class Flow(NamedTuple):
-    """A streaming query: ``deliver`` gets each micro-batch of ``rows`` and a label for it.
-
-    A micro-batch that is run again after a failure has the same rows and the same label.
-    Set ``stateful`` when ``rows`` come out of Spark's state store.
-    """
-
-    name: str
-    rows: DataFrame
-    deliver: Callable[[DataFrame, str], None]
-    stateful: bool = True
-    output_mode: str = "append"
+_SETTINGS_LOCK = threading.Lock()
 
 
 class ActivityStream:
@@ -59,7 +50,8 @@ class ActivityStream:
 
     Without ``trigger_ms`` a run drains what has arrived and stops, and open sessions wait in the
     checkpoint for the next run. With it, the job looks for new records at that interval until it
-    is stopped. A new ``checkpoint_dir`` starts again from the earliest record.
+    is stopped. Progress is saved in the output folder under the name of the ``group``, so a new
+    group starts again from the earliest record.
     """
 
     def __init__(
@@ -68,17 +60,20 @@ class ActivityStream:
         topic: Topic,
         *,
         output_dir: str | None = None,
-        checkpoint_dir: str | None = None,
+        group: str = "main",
         gap_ms: int = GAP_MS,
         delay_ms: int = DELAY_MS,
         trigger_ms: int | None = None,
     ):
+        if not re.fullmatch(r"[A-Za-z0-9-]+", group):
+            raise ValueError(f"a group name holds only letters, digits and hyphens: {group!r}")
         self.spark = spark
         self.rules = SessionRules(gap_ms, delay_ms)
         self.output = OutputFolder(spark, output_dir)
         self.counts: Counter[str] = Counter()
         self._topic = topic
-        self._checkpoints = checkpoint_dir or f"{self.output.path}/checkpoints"
+        self._group = group
+        self._checkpoints = f"{self.output.path}/checkpoints/{group}"
         self._trigger_ms = trigger_ms
 
     def decoded(self) -> DataFrame:
@@ -102,48 +97,54 @@ class ActivityStream:
         """A table that belongs to the checkpoint, for what a micro-batch hands to the next."""
         return ParquetTable(self.spark, f"{self._checkpoints}/carried/{layout.name}", layout)
 
-    def run(self, *flows: Flow) -> None:
-        """Run flows side by side. Rejected and late records are logged and added to ``counts``."""
+    def appending(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        """A query that appends each row once to this group's Parquet table ``name``."""
+        return self._writer(name, rows).format("parquet").option("path", self._appended_path(name))
+
+    def appended(self, name: str, rows: DataFrame) -> DataFrame:
+        """What ``appending`` has written of ``rows`` so far."""
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(self._appended_path(name)))
+
+    def delivering(self, name: str, rows: DataFrame, deliver: Deliver) -> DataStreamWriter:
+        """A query that hands each micro-batch of ``rows`` to ``deliver``."""
+
+        @cache
+        def checkpoint_id() -> str:
+            metadata = Files(self.spark).read_text(f"{self._checkpoints}/{name}/metadata")
+            return json.loads(metadata)["id"]
+
+        return self._writer(name, rows).foreachBatch(
+            lambda batch, number: deliver(batch, f"{checkpoint_id()}-{number}")
+        )
+
+    def run(self, *writers: DataStreamWriter) -> None:
+        """Run queries side by side. Rejected and late records are logged and put in ``counts``."""
         queries: list[StreamingQuery] = []
         try:
             with _stream_defaults(self.spark):
-                for flow in flows:
-                    queries.append(self._start(flow))
+                for writer in writers:
+                    queries.append(writer.start())
             self._watch(queries)
         finally:
             for query in queries:
                 query.stop()
 
-    def _start(self, flow: Flow) -> StreamingQuery:
-        location = f"{self._checkpoints}/{flow.name}"
+    def _appended_path(self, name: str) -> str:
+        # The file sink skips batch numbers that it has seen, so it cannot serve two checkpoints.
+        return f"{self.output.path}/{name}/{self._group}"
 
-        @cache
-        def checkpoint_id() -> str:
-            return json.loads(Files(self.spark).read_text(f"{location}/metadata"))["id"]
-
-        def deliver(rows: DataFrame, batch_id: int) -> None:
-            batch = f"{checkpoint_id()}-{batch_id}"
-            if not flow.stateful:
-                flow.deliver(rows, batch)
-                return
-            # Counting runs every partition, which commits its state even if nothing is written.
-            with cached(rows):
-                if rows.count():
-                    flow.deliver(rows, batch)
-
-        writer = flow.rows.writeStream.outputMode(flow.output_mode).foreachBatch(deliver)
+    def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        writer = rows.writeStream.option("checkpointLocation", f"{self._checkpoints}/{name}")
         if self._trigger_ms is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{self._trigger_ms} milliseconds")
-        return writer.option("checkpointLocation", location).start()
+            return writer.trigger(availableNow=True)
+        return writer.trigger(processingTime=f"{self._trigger_ms} milliseconds")
 
     def _watch(self, queries: list[StreamingQuery]) -> None:
         """Report each micro-batch until all queries have ended. A failure is raised."""
         last_reported = dict.fromkeys(queries, -1)
         while last_reported:
             for query in list(last_reported):
-                has_ended = query.awaitTermination(_POLL_SECONDS)
+                has_ended = query.awaitTermination(_REPORT_SECONDS)
                 for progress in query.recentProgress:
                     if progress.batchId > last_reported[query] and progress.numInputRows:
                         self._report(progress)
@@ -163,14 +164,22 @@ class ActivityStream:
             log.warning("dropped at least %d events as late", counts["late"])
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while several sinks read it."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def computed_once(deliver: Deliver) -> Deliver:
+    """Keep each micro-batch while ``deliver`` reads it, and skip the empty ones.
+
+    Rows that come out of Spark's state store need this: the count runs every partition, which
+    commits its state even if ``deliver`` then finds nothing left to write.
+    """
+
+    def deliver_kept(rows: DataFrame, batch: str) -> None:
+        rows.persist()
+        try:
+            if rows.count():
+                deliver(rows, batch)
+        finally:
+            rows.unpersist()
+
+    return deliver_kept
 
 
 @contextmanager
@@ -179,11 +188,12 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = dict(_STREAM_DEFAULTS)
     if runs_in_one_process(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
