@@ -4,3 +4,24 @@ Each takes a Spark session and the folder of the input tables, and returns its r
 write take an ``output_dir``; without one they use a new folder under ``spark.checkpoint.dir``.
 Running a job again with the same ``output_dir`` resumes or repeats it safely.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from footfall.jobs import models, navigation, results, sessions, streams, topic, traffic
+
+Job = Callable[..., DataFrame]
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job by its name: the public functions that the modules of this package define."""
+    return {
+        name: member
+        for module in (streams, sessions, topic, results, traffic, navigation, models)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+    }

@@ -1,15 +1,13 @@
-"""Streaming jobs over the activity topic.
+"""Streaming jobs over the activity topic."""
 
-``topic`` replaces the ``user_activity`` table of the data folder as the source. The other
-``options`` are those of ``ActivityStream``: ``output_dir``, ``checkpoint_dir``, ``gap_ms``,
-``delay_ms`` and ``trigger_ms``.
-"""
+from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.layouts import AGGREGATED_COUNTS, SESSION_RESULTS
+from footfall.operators.decode import rejected
 from footfall.plans.results import as_aggregated_counts, as_results
-from footfall.rules import DELAY_MS, GAP_MS, IDLE_TIMEOUT_MS
+from footfall.rules import DELAY_MS, GAP_MS, IDLE_TIMEOUT_MS, SessionRules
 from footfall.sinks.database import Database
 from footfall.sinks.delivery import open_table
 from footfall.sinks.output import OutputFolder
@@ -17,14 +15,24 @@ from footfall.sources.tables import archived_topic, read_table, topic_records
 from footfall.sources.topic import Topic
 from footfall.streaming import baskets, dashboards, open_sessions, partition_clocks, users
 from footfall.streaming.scheduled import catch_up_day_by_day
-from footfall.streaming.sessions import closed_sessions, quarantine_flow, results_flow, table_flow
-from footfall.streaming.stream import ActivityStream
+from footfall.streaming.sessions import closed_sessions, write_results
+from footfall.streaming.stream import QUARANTINE, ActivityStream
 
 
-def _stream(
-    spark: SparkSession, data_dir: str, *, topic: Topic | None = None, **options
-) -> ActivityStream:
-    return ActivityStream(spark, topic or archived_topic(data_dir), **options)
+class StreamOptions(TypedDict, total=False):
+    """The options of ``ActivityStream``. ``topic`` replaces the data folder's ``user_activity``."""
+
+    topic: Topic
+    output_dir: str
+    group: str
+    gap_ms: int
+    delay_ms: int
+    trigger_ms: int
+    quarantine: bool
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str, options: StreamOptions) -> ActivityStream:
+    return ActivityStream(spark, name, **({"topic": archived_topic(data_dir)} | options))
 
 
 def session_count_stream(
@@ -33,41 +41,45 @@ def session_count_stream(
     *,
     database: Database | None = None,
     echo: bool = True,
-    **options,
+    **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Count each user's clicks per session; print closed sessions and insert them into a table.
 
     The table is created in ``database``, or else in the output folder.
     """
-    stream = _stream(spark, data_dir, **options)
+    stream = _stream(spark, data_dir, "session_inserts", options)
     table = open_table(stream.output, SESSION_RESULTS, database)
-    results = as_results(closed_sessions(stream))
-    stream.run(results_flow(stream, results, table, overwrite=False, echo=echo))
+    write_results(stream, as_results(closed_sessions(stream)), table, overwrite=False, echo=echo)
     return table.read()
 
 
 def session_upsert_restart(
-    spark: SparkSession, data_dir: str, *, database: Database | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: Database | None = None,
+    **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Upsert closed sessions into a copy of the stored results, so that restarts do no harm."""
-    stream = _stream(spark, data_dir, **options)
+    stream = _stream(spark, data_dir, "session_upserts", {"quarantine": True} | options)
     stored = read_table(spark, data_dir, SESSION_RESULTS)
     table = open_table(stream.output, SESSION_RESULTS, database, copy_of=stored)
-    quarantine, _ = quarantine_flow(stream)
-    stream.run(results_flow(stream, as_results(closed_sessions(stream)), table), quarantine)
+    write_results(stream, as_results(closed_sessions(stream)), table)
     return table.read()
 
 
 def aggregated_counts_stream(
-    spark: SparkSession, data_dir: str, *, database: Database | None = None, **options
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: Database | None = None,
+    **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Upsert each closed session's count and closing time into a copy of ``aggregated_counts``."""
-    stream = _stream(spark, data_dir, **options)
+    stream = _stream(spark, data_dir, AGGREGATED_COUNTS.name, {"quarantine": True} | options)
     stored = read_table(spark, data_dir, AGGREGATED_COUNTS)
     table = open_table(stream.output, AGGREGATED_COUNTS, database, copy_of=stored)
-    counts = as_aggregated_counts(closed_sessions(stream), stream.rules.gap_ms)
-    quarantine, _ = quarantine_flow(stream)
-    stream.run(results_flow(stream, counts, table), quarantine)
+    write_results(stream, as_aggregated_counts(closed_sessions(stream), stream.rules.gap_ms), table)
     return table.read()
 
 
@@ -80,79 +92,110 @@ def session_scheduled_runs(
     delay_ms: int = DELAY_MS,
 ) -> DataFrame:
     """Run the session stream once per day of records, keeping open sessions between the runs."""
+    rules = SessionRules(gap_ms, delay_ms)
     records, output = topic_records(spark, data_dir), OutputFolder(spark, output_dir)
-    return catch_up_day_by_day(records, output, gap_ms=gap_ms, delay_ms=delay_ms).read()
+    return catch_up_day_by_day(records, output, rules)
 
 
 def idle_partition_stream(
-    spark: SparkSession, data_dir: str, *, idle_ms: int = IDLE_TIMEOUT_MS, **options
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    idle_ms: int = IDLE_TIMEOUT_MS,
+    **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Stream sessions with event time held back by the slowest partition that is not idle."""
-    stream = _stream(spark, data_dir, **options)
+    stream = _stream(spark, data_dir, "partition_clocks", options)
     return partition_clocks.count_sessions_by_partition_clocks(stream, idle_ms).read()
 
 
-def quarantine_rejected_records(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def quarantine_rejected_records(
+    spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
+) -> DataFrame:
     """Keep every record that cannot be decoded, with its bytes and the reason."""
-    stream = _stream(spark, data_dir, **options)
-    flow, table = quarantine_flow(stream)
-    stream.run(flow)
-    return table.read()
+    stream = _stream(spark, data_dir, QUARANTINE, options)
+    return stream.append(rejected(stream.decoded()))
 
 
-def stream_deduplicated_sessions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_deduplicated_sessions(
+    spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
+) -> DataFrame:
     """Stream session counts in which a message that the sender repeated counts once."""
-    stream = _stream(spark, data_dir, **options)
-    results = as_results(closed_sessions(stream, count_repeats=False))
-    flow, table = table_flow(stream, "deduplicated_sessions", results, SESSION_RESULTS.key)
-    stream.run(flow)
-    return table.read()
+    stream = _stream(spark, data_dir, "deduplicated_sessions", options)
+    return stream.append(as_results(closed_sessions(stream, count_repeats=False)))
 
 
-def user_session_totals_stream(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def user_session_totals_stream(
+    spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
+) -> DataFrame:
     """Keep each user's sessions, clicks and durations up to date as sessions close."""
-    totals = users.keep_user_totals(_stream(spark, data_dir, **options))
+    totals = users.keep_user_totals(_stream(spark, data_dir, "user_totals", options))
     return totals.read().drop("counted_until_ms")
 
 
-def stream_returning_sessions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_returning_sessions(
+    spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
+) -> DataFrame:
     """Stream closed sessions with how often and when the stored results saw their user before."""
+    stream = _stream(spark, data_dir, "returning_sessions", options)
     stored = read_table(spark, data_dir, SESSION_RESULTS)
-    return users.mark_returning_sessions(_stream(spark, data_dir, **options), stored).read()
+    return users.mark_returning_sessions(stream, stored).read()
 
 
-def stream_live_sessions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_live_sessions(
+    spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
+) -> DataFrame:
     """Keep a live table that shows open sessions too and marks them when they close."""
-    return open_sessions.keep_live_sessions(_stream(spark, data_dir, **options)).read()
+    stream = _stream(spark, data_dir, "live_sessions", options)
+    return open_sessions.keep_live_sessions(stream).read()
 
 
 def stream_long_session_alerts(
-    spark: SparkSession, data_dir: str, *, clicks: int = open_sessions.ALERT_CLICKS, **options
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clicks: int = open_sessions.ALERT_CLICKS,
+    **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Raise one alert as soon as a session has many clicks, without waiting for it to close."""
-    stream = _stream(spark, data_dir, **options)
+    stream = _stream(spark, data_dir, "long_session_alerts", options)
     return open_sessions.raise_long_session_alerts(stream, clicks).read()
 
 
 def stream_abandoned_baskets(
-    spark: SparkSession, data_dir: str, *, wait_ms: int = baskets.BASKET_WAIT_MS, **options
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    wait_ms: int = baskets.BASKET_WAIT_MS,
+    **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Stream the basket views that no completed payment by the same user follows in time."""
-    return baskets.find_abandoned_baskets(_stream(spark, data_dir, **options), wait_ms).read()
+    stream = _stream(spark, data_dir, "abandoned_baskets", options)
+    return baskets.find_abandoned_baskets(stream, wait_ms).read()
 
 
-def stream_sessions_per_minute(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_sessions_per_minute(
+    spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
+) -> DataFrame:
     """Stream the sessions that ended in each minute, with their clicks and bounces."""
-    return dashboards.count_sessions_per_minute(_stream(spark, data_dir, **options)).read()
+    stream = _stream(spark, data_dir, "sessions_per_minute", options)
+    return dashboards.count_sessions_per_minute(stream)
 
 
 def stream_trending_pages(
-    spark: SparkSession, data_dir: str, *, places: int = dashboards.TRENDING_PLACES, **options
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    places: int = dashboards.TRENDING_PLACES,
+    **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Stream the most viewed pages of the last hour, every quarter of an hour."""
-    return dashboards.rank_trending_pages(_stream(spark, data_dir, **options), places).read()
+    stream = _stream(spark, data_dir, "trending_pages", options)
+    return dashboards.rank_trending_pages(stream, places).read()
 
 
-def approx_arrival_lag(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def approx_arrival_lag(
+    spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
+) -> DataFrame:
     """Keep running estimates of how long events take to reach each partition."""
-    return dashboards.estimate_arrival_lag(_stream(spark, data_dir, **options)).read()
+    return dashboards.estimate_arrival_lag(_stream(spark, data_dir, "arrival_lag", options)).read()

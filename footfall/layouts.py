@@ -36,6 +36,10 @@ class Layout:
         ]
         return F.coalesce(*missing, *too_long)
 
+    def refused(self) -> "Layout":
+        """The layout of the table in which refused rows are set aside, with their ``reason``."""
+        return Layout(f"refused_{self.name}", {**self.columns, "reason": "string"}, self.key)
+
 
 USER_ACTIVITY = Layout(
     "user_activity",

@@ -12,8 +12,10 @@ from footfall.runtime.shared import materialize
 from footfall.sinks.output import OutputFolder
 from footfall.sinks.parquet_table import DELETED
 
-SESSION_CHANGES = Layout(
-    "session_changes", {"load_day": "date", **SESSION_SPANS.columns, "change_type": "string"}
+LOADED_SESSIONS = Layout(
+    "loaded_sessions",
+    {**SESSION_SPANS.columns, "load_day": "date", "change_type": "string"},
+    SESSION_SPANS.key,
 )
 
 
@@ -42,30 +44,23 @@ def session_changes(stored: DataFrame, events: DataFrame, gap_ms: int = GAP_MS)
 
 
 class IncrementalSessions:
-    """The session table and the log of its changes, both in ``output``."""
+    """The session table in ``output``. Each load is one upsert, which is also its change log."""
 
     def __init__(self, output: OutputFolder, gap_ms: int = GAP_MS):
-        self._sessions = output.table(SESSION_SPANS)
-        self._changes = output.table(SESSION_CHANGES)
+        self._sessions = output.table(LOADED_SESSIONS)
         self._gap_ms = gap_ms
 
     def sessions(self) -> DataFrame:
         return self._sessions.read()
 
     def changes(self) -> DataFrame:
-        return self._changes.read()
+        return self._sessions.upserted()
 
     def load(self, day: date, events: DataFrame) -> None:
-        """Publish the changes that a whole day's events make, then apply them.
-
-        Both writes are labelled with the day, so loading it again changes nothing, and a load
-        that stopped between the two is completed.
-        """
-        batch = day.isoformat()
+        """Apply a whole day's events. The write is labelled with the day, so it happens once."""
         changes = session_changes(self._sessions.read(), events, self._gap_ms)
-        self._changes.append(changes.withColumn("load_day", F.lit(day)), batch)
-        published = self._changes.read().where(F.col("load_day") == day)
-        self._sessions.upsert(published.withColumn(DELETED, F.col("change_type") == "delete"), batch)
+        marks = {"load_day": F.lit(day), DELETED: F.col("change_type") == "delete"}
+        self._sessions.upsert(changes.withColumns(marks), day.isoformat())
 
     def load_new_days(self, events: DataFrame) -> None:
         """Load, in order, each ``load_day`` of the events that comes after the last loaded one."""

@@ -28,19 +28,19 @@ _KAFKA_COLUMNS = {
 class FileTopic:
     """Records in a Parquet file or in a folder that new files keep arriving in.
 
-    Without ``files_per_batch`` a stream takes everything that has arrived as one micro-batch.
+    A micro-batch takes ``batch_limit`` files at most, or else everything that has arrived.
     """
 
     path: str
-    files_per_batch: int | None = None
+    batch_limit: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(USER_ACTIVITY.schema).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(USER_ACTIVITY.schema)
-        if self.files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.batch_limit is not None:
+            reader = reader.option("maxFilesPerTrigger", self.batch_limit)
         if Files(spark).is_folder(self.path):
             return reader.parquet(self.path)
         # A file stream takes folders and patterns only, so a lone file is named by a pattern.
@@ -69,18 +69,23 @@ class KafkaTopic:
     """A topic on Kafka brokers. Spark's Kafka connector must be on the class path.
 
     A fresh stream starts at the earliest record and a resumed one where its checkpoint says.
+    A micro-batch takes ``batch_limit`` records at most, or else everything that has arrived.
     ``options`` go to the connector as they are, e.g. ``kafka.group.id`` or security settings.
     """
 
     servers: str
     name: str = USER_ACTIVITY.name
+    batch_limit: int | None = None
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._load(spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.readStream)
+        reader = spark.readStream
+        if self.batch_limit is not None:
+            reader = reader.option("maxOffsetsPerTrigger", self.batch_limit)
+        return self._load(reader)
 
     def publish(self, messages: DataFrame) -> None:
         """Send keyed messages to the partitions that they name."""

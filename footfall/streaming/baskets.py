@@ -13,7 +13,7 @@ from footfall.layouts import Layout
 from footfall.rules import require_positive
 from footfall.shop import BASKET_URL, PAID_URL
 from footfall.sinks.parquet_table import ParquetTable
-from footfall.streaming.stream import ActivityStream, Flow
+from footfall.streaming.stream import ActivityStream
 
 BASKET_WAIT_MS = 30 * MINUTE_MS
 
@@ -58,8 +58,7 @@ def find_abandoned_baskets(stream: ActivityStream, wait_ms: int = BASKET_WAIT_MS
         marks = waiting.read()
         table.upsert(_unsettled(marks, waiting_from(marks), wait_ms), batch)
 
-    events = stream.events().select("user_id", "ts_ms", "url")
-    stream.run(Flow(ABANDONED_BASKETS.name, events, deliver, stateful=False))
+    stream.deliver(stream.events().select("user_id", "ts_ms", "url"), deliver)
     return table
 
 

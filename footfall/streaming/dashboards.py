@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR_MS, MINUTE_MS
+from footfall.functions.clock import HOUR_MS, MAX_EPOCH_MS, MINUTE_MS
 from footfall.layouts import Layout
 from footfall.operators.arrivals import arrival_lag_ms
 from footfall.operators.ranking import top_per_group
 from footfall.sinks.parquet_table import ParquetTable
-from footfall.streaming.sessions import session_windows, table_flow
-from footfall.streaming.stream import ActivityStream, Flow
+from footfall.streaming.sessions import session_windows
+from footfall.streaming.stream import ActivityStream, computed_once
 
 TRENDING_PLACES = 5
 LAG_PER_MILLES = (500, 950, 990, 999)
@@ -27,11 +27,10 @@ ARRIVAL_LAG = Layout(
 )
 
 
-def count_sessions_per_minute(stream: ActivityStream) -> ParquetTable:
+def count_sessions_per_minute(stream: ActivityStream) -> DataFrame:
     """Write the sessions that ended in each minute once the watermark has passed that minute."""
-    gap_ms = stream.rules.gap_ms
-    minutes = (
-        session_windows(stream.timed_events(gap_ms + MINUTE_MS), gap_ms)
+    return stream.append(
+        session_windows(stream, room_ms=MINUTE_MS)
         .groupBy(F.window("session_window", "1 minute"))
         .agg(
             F.count("*").alias("sessions"),
@@ -41,9 +40,6 @@ def count_sessions_per_minute(stream: ActivityStream) -> ParquetTable:
         .select(F.col("window.start").alias("minute_start"), "*")
         .drop("window")
     )
-    flow, table = table_flow(stream, "sessions_per_minute", minutes, ("minute_start",))
-    stream.run(flow)
-    return table
 
 
 def rank_trending_pages(stream: ActivityStream, places: int = TRENDING_PLACES) -> ParquetTable:
@@ -59,11 +55,12 @@ def rank_trending_pages(stream: ActivityStream, places: int = TRENDING_PLACES) -
         .select(F.col("window.start").alias("window_start"), "url", "page_views")
     )
 
+    @computed_once
     def deliver(rows: DataFrame, batch: str) -> None:
         order = [F.desc("page_views"), "url"]
         table.upsert(top_per_group(rows, ["window_start"], order, places), batch)
 
-    stream.run(Flow(TRENDING_PAGES.name, views, deliver))
+    stream.deliver(views, deliver)
     return table
 
 
@@ -73,7 +70,7 @@ def estimate_arrival_lag(stream: ActivityStream) -> ParquetTable:
     lag = arrival_lag_ms()
     shares = [per_mille / 1000 for per_mille in LAG_PER_MILLES]
     summaries = (
-        stream.events()
+        stream.events(after_ms=-MAX_EPOCH_MS - 1)
         .groupBy("topic_partition")
         .agg(
             F.percentile_approx(lag, shares, LAG_ACCURACY).alias("estimates"),
@@ -83,6 +80,7 @@ def estimate_arrival_lag(stream: ActivityStream) -> ParquetTable:
         )
     )
 
+    @computed_once
     def deliver(rows: DataFrame, batch: str) -> None:
         by_share = F.map_from_arrays(F.lit(list(LAG_PER_MILLES)), "estimates")
         # The summary holds doubles, whose rounding could put a huge lag outside the true range.
@@ -91,5 +89,5 @@ def estimate_arrival_lag(stream: ActivityStream) -> ParquetTable:
         table.replace(estimates.withColumn("lag_ms", within_range), batch)
         table.discard_history(before=batch)
 
-    stream.run(Flow(ARRIVAL_LAG.name, summaries, deliver, output_mode="complete"))
+    stream.deliver(summaries, deliver, output_mode="complete")
     return table

@@ -15,7 +15,7 @@ from footfall.operators.sessions import Measure, sessionize
 from footfall.plans.results import as_results, end_time, start_time
 from footfall.rules import require_positive
 from footfall.sinks.parquet_table import DELETED, ParquetTable
-from footfall.streaming.stream import ActivityStream, Flow
+from footfall.streaming.stream import ActivityStream
 
 ALERT_CLICKS = 20
 
@@ -90,8 +90,7 @@ def keep_live_sessions(stream: ActivityStream) -> ParquetTable:
         is_closed = state.is_closed(state.watermark_ms()).alias("is_closed")
         table.upsert(as_results(changes, end_time(stream.rules.gap_ms), is_closed, DELETED), batch)
 
-    events = stream.events().select("user_id", "ts_ms")
-    stream.run(Flow(LIVE_SESSIONS.name, events, deliver, stateful=False))
+    stream.deliver(stream.events().select("user_id", "ts_ms"), deliver)
     return table
 
 
@@ -128,6 +127,5 @@ def raise_long_session_alerts(stream: ActivityStream, clicks: int = ALERT_CLICKS
         )
         table.upsert(alerts, batch)
 
-    events = stream.events().select("user_id", "ts_ms")
-    stream.run(Flow(ALERTS.name, events, deliver, stateful=False))
+    stream.deliver(stream.events().select("user_id", "ts_ms"), deliver)
     return table

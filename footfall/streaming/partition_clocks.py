@@ -12,7 +12,7 @@ from footfall.plans.results import as_results
 from footfall.rules import IDLE_TIMEOUT_MS, require_positive
 from footfall.sinks.parquet_table import ParquetTable
 from footfall.streaming.open_sessions import OpenSessions
-from footfall.streaming.stream import ActivityStream, Flow, cached
+from footfall.streaming.stream import ActivityStream, computed_once
 
 PARTITION_CLOCKS = Layout(
     "partition_clocks",
@@ -60,20 +60,17 @@ def count_sessions_by_partition_clocks(
     def watermark_ms(before: str | None = None) -> int:
         return clocks.read(before=before).agg(F.max("watermark_ms")).first()[0] or 0
 
+    @computed_once
     def deliver(events: DataFrame, batch: str) -> None:
         previous_ms = watermark_ms(before=batch)
-        with cached(events):
-            earlier_clocks = clocks.read(before=batch)
-            clocks.replace(
-                advance_clocks(earlier_clocks, events, stream.rules.delay_ms, idle_ms), batch
-            )
-            earlier = state.open_before(batch, previous_ms)
-            sessions = state.advance(earlier, events, batch, previous_ms)
+        advanced = advance_clocks(clocks.read(before=batch), events, stream.rules.delay_ms, idle_ms)
+        clocks.replace(advanced, batch)
+        sessions = state.advance(state.open_before(batch, previous_ms), events, batch, previous_ms)
         clocks.discard_history(before=batch)
         results.upsert(as_results(sessions.where(state.is_closed(watermark_ms()))), batch)
 
     events = stream.events().select(
         "user_id", "ts_ms", "topic_partition", F.unix_millis("broker_time").alias("arrival_ms")
     )
-    stream.run(Flow(PARTITION_CLOCKS.name, events, deliver, stateful=False))
+    stream.deliver(events, deliver)
     return results

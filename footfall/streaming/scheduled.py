@@ -5,47 +5,48 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.layouts import SESSION_RESULTS, Layout
 from footfall.operators.arrivals import arrival_day
 from footfall.plans.results import as_results
+from footfall.rules import SessionRules
 from footfall.runtime.files import Files, escape_glob
 from footfall.sinks.output import OutputFolder
-from footfall.sinks.parquet_table import ParquetTable
 from footfall.sources.topic import FileTopic
 from footfall.streaming.sessions import closed_sessions
-from footfall.streaming.stream import ActivityStream, Flow
+from footfall.streaming.stream import ActivityStream
 
-SCHEDULED_SESSIONS = Layout("scheduled_sessions", {**SESSION_RESULTS.columns, "run_day": "date"})
+SCHEDULED_SESSIONS = "scheduled_sessions"
 
 
-def drain(stream: ActivityStream, run_day: date) -> ParquetTable:
+def drain(stream: ActivityStream, run_day: date | None) -> DataFrame:
     """One run: resume from the checkpoint and append the sessions that close, with ``run_day``."""
-    table = stream.output.table(SCHEDULED_SESSIONS)
+    day = F.lit(run_day).cast("date").alias("run_day")
+    return stream.append(as_results(closed_sessions(stream), day))
 
-    def deliver(results: DataFrame, batch: str) -> None:
-        table.append(results.withColumn("run_day", F.lit(run_day)), batch)
 
-    stream.run(Flow(SCHEDULED_SESSIONS.name, as_results(closed_sessions(stream)), deliver))
-    return table
-
-
-def catch_up_day_by_day(records: DataFrame, output: OutputFolder, **rules: int) -> ParquetTable:
+def catch_up_day_by_day(records: DataFrame, output: OutputFolder, rules: SessionRules) -> DataFrame:
     """Make up the daily runs for retained records, handing the stream one day of them at a time.
 
     Days that an earlier call handed over are not handed over again, and a run that was cut short
     is completed first.
     """
-    spark, files = output.spark, Files(output.spark)
-    inbox = f"{output.path}/inbox"
+    files, inbox = Files(output.spark), f"{output.path}/inbox"
+    stream = ActivityStream(
+        output.spark,
+        SCHEDULED_SESSIONS,
+        FileTopic(inbox),
+        output_dir=output.path,
+        gap_ms=rules.gap_ms,
+        delay_ms=rules.delay_ms,
+    )
 
     def days_in(folder: str) -> list[date]:
         paths = files.glob(f"{escape_glob(folder)}/day=*")
         return [date.fromisoformat(path.rpartition("=")[2]) for path in paths]
 
-    stream = ActivityStream(spark, FileTopic(inbox), output_dir=output.path, **rules)
-    pending = records.withColumn("day", arrival_day())
+    sessions = None
+    pending = records.select("record_value", arrival_day().alias("day"))
     if handed_over := days_in(inbox):
-        drain(stream, handed_over[-1])
+        sessions = drain(stream, handed_over[-1])
         pending = pending.where(F.col("day") > handed_over[-1])
 
     staging = files.new_folder(f"{output.path}/staging-")
@@ -53,6 +54,6 @@ def catch_up_day_by_day(records: DataFrame, output: OutputFolder, **rules: int)
     files.make_folder(inbox)
     for day in days_in(staging):
         files.move(f"{staging}/day={day}", f"{inbox}/day={day}")
-        drain(stream, day)
+        sessions = drain(stream, day)
     files.discard_if_own(staging)
-    return output.table(SCHEDULED_SESSIONS)
+    return drain(stream, None) if sessions is None else sessions

@@ -3,57 +3,56 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.decode import rejected
 from footfall.sinks.console import print_results
 from footfall.sinks.delivery import KeyedTable, split_refused
-from footfall.sinks.parquet_table import ParquetTable
-from footfall.streaming.stream import ActivityStream, Flow
+from footfall.streaming.stream import ActivityStream, computed_once
 
 
-def session_windows(timed_events: DataFrame, gap_ms: int) -> DataFrame:
-    """``clicks`` per user and ``session_window``, emitted once the watermark reaches its end."""
-    window = F.session_window("event_time", f"{gap_ms} milliseconds")
-    return timed_events.groupBy("user_id", window).agg(F.count("*").alias("clicks"))
-
-
-def closed_sessions(stream: ActivityStream, *, count_repeats: bool = True) -> DataFrame:
-    """Each session as it closes: ``user_id``, ``first_ts``, ``last_ts`` and ``clicks``.
+def session_windows(
+    stream: ActivityStream, *, count_repeats: bool = True, room_ms: int = 0
+) -> DataFrame:
+    """``clicks`` per user and ``session_window``, emitted once the watermark reaches its end.
 
     Without ``count_repeats``, equal events count once and are remembered until the watermark
-    passes them.
+    passes them. ``room_ms`` is the length of any window that is laid over the sessions' ends.
     """
     gap_ms = stream.rules.gap_ms
-    events = stream.timed_events(gap_ms)
+    events = stream.timed_events(gap_ms + room_ms, after_ms=stream.closed_until_ms())
     if not count_repeats:
         # Unlike dropDuplicates, an aggregation folds a flood of repeats before the shuffle.
         events = events.groupBy("user_id", "url", "event_time").count()
-    return session_windows(events, gap_ms).select(
+    window = F.session_window("event_time", f"{gap_ms} milliseconds")
+    return events.groupBy("user_id", window).agg(F.count("*").alias("clicks"))
+
+
+def closed_sessions(stream: ActivityStream, *, count_repeats: bool = True) -> DataFrame:
+    """Each session as it closes: ``user_id``, ``first_ts``, ``last_ts`` and ``clicks``."""
+    return session_windows(stream, count_repeats=count_repeats).select(
         "user_id",
         F.unix_millis("session_window.start").alias("first_ts"),
-        (F.unix_millis("session_window.end") - gap_ms).alias("last_ts"),
+        (F.unix_millis("session_window.end") - stream.rules.gap_ms).alias("last_ts"),
         "clicks",
     )
 
 
-def results_flow(
+def write_results(
     stream: ActivityStream,
     results: DataFrame,
     table: KeyedTable,
     *,
     overwrite: bool = True,
     echo: bool = False,
-) -> Flow:
-    """Send one stream of results to a keyed table and, with ``echo``, to the console as well.
+) -> None:
+    """Run one stream of results into a keyed table and, with ``echo``, to the console as well.
 
     A result whose key is stored overwrites the row, or leaves it alone without ``overwrite``.
-    Results that the table would refuse go to ``refused_sessions`` with the reason.
+    Results that the table would refuse go to ``refused_<table>`` with the reason.
     """
     layout = table.layout
-    refusals = stream.output.table_like(
-        "refused_sessions", split_refused(results, layout)[1], layout.key
-    )
+    refusals = stream.output.table(layout.refused())
     write = table.upsert if overwrite else table.insert
 
+    @computed_once
     def deliver(rows: DataFrame, batch: str) -> None:
         fitting, refused = split_refused(rows, layout)
         if echo:
@@ -61,18 +60,4 @@ def results_flow(
         write(fitting, batch)
         refusals.upsert(refused, batch)
 
-    return Flow(layout.name, results, deliver)
-
-
-def table_flow(
-    stream: ActivityStream, name: str, rows: DataFrame, key: tuple[str, ...], **settings
-) -> tuple[Flow, ParquetTable]:
-    """A flow that adds finished rows to the table ``name``, each key once, and that table."""
-    table = stream.output.table_like(name, rows, key)
-    return Flow(name, rows, table.upsert, **settings), table
-
-
-def quarantine_flow(stream: ActivityStream) -> tuple[Flow, ParquetTable]:
-    """A flow that keeps every undecodable record in the table ``quarantine``, and that table."""
-    key = ("topic_partition", "record_offset")
-    return table_flow(stream, "quarantine", rejected(stream.decoded()), key, stateful=False)
+    stream.deliver(results, deliver)

@@ -1,13 +1,10 @@
-"""What all streaming jobs share: the decoded topic, checkpoints, triggers and reporting."""
+"""What all streaming jobs share: the decoded topic, a checkpoint, a trigger and reporting."""
 
 import json
 import logging
 import re
-import threading
 from collections import Counter
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from functools import cache
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,47 +13,46 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from footfall.functions.clock import MAX_EPOCH_MS
 from footfall.layouts import Layout
-from footfall.operators.decode import accepted, decode, outcome_counts, report_rejections
+from footfall.operators.decode import (
+    accepted,
+    decode,
+    outcome_counts,
+    rejected,
+    report_rejections,
+)
 from footfall.rules import DELAY_MS, GAP_MS, SessionRules
-from footfall.runtime.files import Files, escape_glob
-from footfall.runtime.shared import runs_in_one_process
+from footfall.runtime.files import escape_glob
 from footfall.sinks.output import OutputFolder
 from footfall.sinks.parquet_table import ParquetTable
 from footfall.sources.topic import Topic
+from footfall.streaming.checkpoint import Checkpoint
+from footfall.streaming.settings import stream_defaults
 
 log = logging.getLogger(__name__)
 
 # Takes the rows of a micro-batch and a label. A batch that is run again has the same of both.
 Deliver = Callable[[DataFrame, str], None]
 
+QUARANTINE = "quarantine"
+
 _RECORD_COUNTS = "record_counts"
 _REPORT_SECONDS = 5
 
-# Defaults for settings that the session leaves open. Merging sessions before the shuffle keeps a
-# very busy user from sending all events to one task; RocksDB keeps state off the heap.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_SETTINGS_LOCK = threading.Lock()
-
 
 class ActivityStream:
-    """One streaming job's view of the activity topic.
+    """The streaming job ``name`` over the activity topic.
 
     Without ``trigger_ms`` a run drains what has arrived and stops, and open sessions wait in the
     checkpoint for the next run. With it, the job looks for new records at that interval until it
     is stopped. Progress is saved in the output folder under the name of the ``group``, so a new
-    group starts again from the earliest record.
+    group starts again from the earliest record. Undecodable and late records are logged and
+    added up in ``counts``; with ``quarantine`` the undecodable ones are kept in a table too.
     """
 
     def __init__(
         self,
         spark: SparkSession,
+        name: str,
         topic: Topic,
         *,
         output_dir: str | None = None,
@@ -64,83 +60,93 @@ class ActivityStream:
         gap_ms: int = GAP_MS,
         delay_ms: int = DELAY_MS,
         trigger_ms: int | None = None,
+        quarantine: bool = False,
     ):
         if not re.fullmatch(r"[A-Za-z0-9-]+", group):
             raise ValueError(f"a group name holds only letters, digits and hyphens: {group!r}")
-        self.spark = spark
+        self.name = name
         self.rules = SessionRules(gap_ms, delay_ms)
         self.output = OutputFolder(spark, output_dir)
         self.counts: Counter[str] = Counter()
+        self._spark = spark
         self._topic = topic
         self._group = group
-        self._checkpoints = f"{self.output.path}/checkpoints/{group}"
         self._trigger_ms = trigger_ms
+        self._quarantine = quarantine and name != QUARANTINE
+        self._checkpoint = Checkpoint(spark, self._checkpoint_path(name))
 
     def decoded(self) -> DataFrame:
         """All records, each with its event fields or its reason for rejection."""
-        return decode(self._topic.stream(self.spark))
+        return decode(self._topic.stream(self._spark))
 
-    def events(self) -> DataFrame:
-        """The events. Event time starts at the epoch, so anything up to it is late."""
-        is_late = F.col("ts_ms") <= 0
+    def events(self, after_ms: int = 0) -> DataFrame:
+        """The events after a time; the others count as late. Event time starts at the epoch."""
+        is_late = F.col("ts_ms") <= after_ms
         late = F.count_if(F.isnull("reason") & is_late).alias("late")
         counted = self.decoded().observe(_RECORD_COUNTS, *outcome_counts(), late)
         return accepted(counted).where(~is_late)
 
-    def timed_events(self, window_ms: int) -> DataFrame:
+    def timed_events(self, window_ms: int, after_ms: int = 0) -> DataFrame:
         """The events with a watermarked ``event_time`` that leaves room for a window after it."""
         event_time = F.timestamp_millis(F.least("ts_ms", F.lit(MAX_EPOCH_MS - window_ms)))
-        timed = self.events().withColumn("event_time", event_time)
+        timed = self.events(after_ms).withColumn("event_time", event_time)
         return timed.withWatermark("event_time", f"{self.rules.delay_ms} milliseconds")
 
+    def closed_until_ms(self) -> int:
+        """The latest event time whose session the earlier runs have closed."""
+        return max(0, self._checkpoint.watermark_ms() - self.rules.gap_ms)
+
     def state_table(self, layout: Layout) -> ParquetTable:
         """A table that belongs to the checkpoint, for what a micro-batch hands to the next."""
-        return ParquetTable(self.spark, f"{self._checkpoints}/carried/{layout.name}", layout)
+        return ParquetTable(self._spark, f"{self._checkpoint.path}/carried/{layout.name}", layout)
 
-    def appending(self, name: str, rows: DataFrame) -> DataStreamWriter:
-        """A query that appends each row once to this group's Parquet table ``name``."""
-        return self._writer(name, rows).format("parquet").option("path", self._appended_path(name))
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Run the job, appending each row once to its Parquet table, and return that table."""
+        self._run(self._appender(self.name, rows))
+        path = escape_glob(self._table_path(self.name))
+        return self._spark.read.schema(rows.schema).parquet(path)
 
-    def appended(self, name: str, rows: DataFrame) -> DataFrame:
-        """What ``appending`` has written of ``rows`` so far."""
-        return self.spark.read.schema(rows.schema).parquet(escape_glob(self._appended_path(name)))
+    def deliver(self, rows: DataFrame, deliver: Deliver, output_mode: str = "append") -> None:
+        """Run the job, handing each micro-batch of ``rows`` to ``deliver``."""
 
-    def delivering(self, name: str, rows: DataFrame, deliver: Deliver) -> DataStreamWriter:
-        """A query that hands each micro-batch of ``rows`` to ``deliver``."""
+        def deliver_labelled(batch: DataFrame, number: int) -> None:
+            deliver(batch, f"{self._checkpoint.query_id}-{number}")
 
-        @cache
-        def checkpoint_id() -> str:
-            metadata = Files(self.spark).read_text(f"{self._checkpoints}/{name}/metadata")
-            return json.loads(metadata)["id"]
+        writer = self._writer(self.name, rows).outputMode(output_mode)
+        self._run(writer.foreachBatch(deliver_labelled))
 
-        return self._writer(name, rows).foreachBatch(
-            lambda batch, number: deliver(batch, f"{checkpoint_id()}-{number}")
-        )
+    def _checkpoint_path(self, name: str) -> str:
+        return f"{self.output.path}/checkpoints/{name}/{self._group}"
 
-    def run(self, *writers: DataStreamWriter) -> None:
-        """Run queries side by side. Rejected and late records are logged and put in ``counts``."""
-        queries: list[StreamingQuery] = []
-        try:
-            with _stream_defaults(self.spark):
-                for writer in writers:
-                    queries.append(writer.start())
-            self._watch(queries)
-        finally:
-            for query in queries:
-                query.stop()
-
-    def _appended_path(self, name: str) -> str:
+    def _table_path(self, name: str) -> str:
         # The file sink skips batch numbers that it has seen, so it cannot serve two checkpoints.
         return f"{self.output.path}/{name}/{self._group}"
 
+    def _appender(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        return self._writer(name, rows).format("parquet").option("path", self._table_path(name))
+
     def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
-        writer = rows.writeStream.option("checkpointLocation", f"{self._checkpoints}/{name}")
+        writer = rows.writeStream.option("checkpointLocation", self._checkpoint_path(name))
         if self._trigger_ms is None:
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=f"{self._trigger_ms} milliseconds")
 
+    def _run(self, writer: DataStreamWriter) -> None:
+        writers = [writer]
+        if self._quarantine:
+            writers.append(self._appender(QUARANTINE, rejected(self.decoded())))
+        in_one_batch = self._trigger_ms is None and self._topic.batch_limit is None
+        queries: list[StreamingQuery] = []
+        try:
+            with stream_defaults(self._spark, in_one_batch=in_one_batch):
+                queries.extend(each.start() for each in writers)
+            self._watch(queries)
+        finally:
+            for query in queries:
+                query.stop()
+
     def _watch(self, queries: list[StreamingQuery]) -> None:
-        """Report each micro-batch until all queries have ended. A failure is raised."""
+        """Report each micro-batch until one query fails or is stopped, or all have drained."""
         last_reported = dict.fromkeys(queries, -1)
         while last_reported:
             for query in list(last_reported):
@@ -149,6 +155,8 @@ class ActivityStream:
                     if progress.batchId > last_reported[query] and progress.numInputRows:
                         self._report(progress)
                         last_reported[query] = progress.batchId
+                if has_ended and self._trigger_ms is not None:
+                    return
                 if has_ended:
                     del last_reported[query]
 
@@ -180,20 +188,3 @@ def computed_once(deliver: Deliver) -> Deliver:
             rows.unpersist()
 
     return deliver_kept
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults only while queries start; each takes its own copy of the settings."""
-    defaults = dict(_STREAM_DEFAULTS)
-    if runs_in_one_process(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _SETTINGS_LOCK:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)

@@ -8,7 +8,7 @@ from footfall.plans.results import as_results, duration_ms
 from footfall.plans.stored_sessions import with_stored_history
 from footfall.sinks.parquet_table import ParquetTable
 from footfall.streaming.sessions import closed_sessions
-from footfall.streaming.stream import ActivityStream, Flow
+from footfall.streaming.stream import ActivityStream, computed_once
 
 WRITES_BETWEEN_COMPACTIONS = 32
 
@@ -39,12 +39,14 @@ def keep_user_totals(stream: ActivityStream) -> ParquetTable:
     """
     table = stream.output.table(USER_TOTALS)
 
+    @computed_once
     def deliver(sessions: DataFrame, batch: str) -> None:
-        stored = table.read(matching=sessions.select("user_id").distinct())
+        users = sessions.select("user_id").distinct()
+        stored = table.read(narrow=lambda rows: rows.join(users, "user_id", "left_semi"))
         table.upsert(_add_sessions(stored, sessions), batch)
         table.compact(above=WRITES_BETWEEN_COMPACTIONS)
 
-    stream.run(Flow(USER_TOTALS.name, closed_sessions(stream), deliver))
+    stream.deliver(closed_sessions(stream), deliver)
     return table
 
 
@@ -52,10 +54,11 @@ def mark_returning_sessions(stream: ActivityStream, stored: DataFrame) -> Parque
     """Write each closed session with the number and latest start of earlier ``stored`` ones."""
     table = stream.output.table(RETURNING_SESSIONS)
 
+    @computed_once
     def deliver(results: DataFrame, batch: str) -> None:
         table.upsert(with_stored_history(results, stored), batch)
 
-    stream.run(Flow(RETURNING_SESSIONS.name, as_results(closed_sessions(stream)), deliver))
+    stream.deliver(as_results(closed_sessions(stream)), deliver)
     return table
 
 
