@@ -31,6 +31,11 @@ def trim_field(field: Column) -> Column:
     return F.btrim(field, F.lit(_PADDING))
 
 
+def first_field(value: Column) -> Column:
+    """The trimmed text before the first comma of message bytes, without decoding the rest."""
+    return trim_field(as_text(F.substring_index(value.cast("string"), SEPARATOR, 1)))
+
+
 def parse_integer(field: Column) -> Column:
     """The signed 64-bit value of a possibly padded field of ASCII digits, or null."""
     return F.when(field.rlike(_PADDED_INTEGER), field.try_cast("bigint"))

@@ -6,6 +6,7 @@ after it. Models are saved in the output folder.
 
 from datetime import UTC, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from footfall.functions.clock import SECOND_MS
 from footfall.models import conversion, next_page, oddness, pauses, returning, segments
 from footfall.models.classifier import with_score
 from footfall.models.load_forecast import forecast_week
-from footfall.operators.clicks import number_clicks, unfold_copies
+from footfall.operators.clicks import number_clicks
 from footfall.operators.sessions import sessionize
 from footfall.plans.results import start_time
 from footfall.rules import GAP_MS
@@ -24,6 +25,17 @@ from footfall.sources.tables import logged_events
 CUTOFF_MS = int(datetime(2025, 2, 24, tzinfo=UTC).timestamp()) * SECOND_MS
 
 
+def _saved(model: PipelineModel, output: OutputFolder, name: str) -> PipelineModel:
+    """The model as read back after saving it.
+
+    A regression that has just been fitted drags its Spark session into every task, which fails
+    once anything in the session has used an ``Observation``. A loaded one does not.
+    """
+    path = output.dated_path(name)
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def next_page_prediction(
     spark: SparkSession,
     data_dir: str,
@@ -33,13 +45,15 @@ def next_page_prediction(
     cutoff_ms: int = CUTOFF_MS,
 ) -> DataFrame:
     """Predict each next page of the sessions after the cutoff, for prefetching."""
-    numbered = number_clicks(logged_events(spark, data_dir), gap_ms)
-    clicks = materialize(numbered.drop("nearby_urls", "session_number"))
+    clicks = materialize(
+        number_clicks(logged_events(spark, data_dir), gap_ms)
+        .where(F.isnotnull("next_url"))
+        .select("user_id", "session_start", "click_number", "url", "next_url")
+    )
     is_training = F.col("session_start") < cutoff_ms
     rules = OutputFolder(spark, output_dir).table(next_page.NEXT_PAGE_RULES)
     rules.replace(next_page.fit_next_page_rules(clicks.where(is_training)))
-    predicted = unfold_copies(next_page.with_predicted_url(rules.read(), clicks.where(~is_training)))
-    return predicted.where(F.isnotnull("next_url")).select(
+    return next_page.with_predicted_url(rules.read(), clicks.where(~is_training)).select(
         "user_id",
         F.timestamp_millis("session_start").alias("session_start_time"),
         "click_number",
@@ -60,8 +74,8 @@ def session_goal_prediction(
     """Predict at a session's first click whether it will reach the completed payment."""
     examples = materialize(conversion.session_examples(logged_events(spark, data_dir), gap_ms))
     is_training = F.col("first_ts") < cutoff_ms
-    model = conversion.fit_conversion_model(examples.where(is_training))
-    model.save(OutputFolder(spark, output_dir).dated_path("conversion_model"))
+    fitted = conversion.fit_conversion_model(examples.where(is_training))
+    model = _saved(fitted, OutputFolder(spark, output_dir), "conversion_model")
     scored = with_score(model, examples.where(~is_training))
     return scored.select("user_id", start_time(), "converted", "score")
 
@@ -71,8 +85,8 @@ def user_return_prediction(
 ) -> DataFrame:
     """Predict from their past activity which users will come back in the next week."""
     days = materialize(returning.user_days(logged_events(spark, data_dir), cutoff_ms))
-    model = returning.fit_return_model(days)
-    model.save(OutputFolder(spark, output_dir).dated_path("return_model"))
+    fitted = returning.fit_return_model(days)
+    model = _saved(fitted, OutputFolder(spark, output_dir), "return_model")
     return with_score(model, returning.user_examples(days)).select("user_id", "returned", "score")
 
 
@@ -103,8 +117,7 @@ def unusual_sessions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, gap_ms: int = GAP_MS
 ) -> DataFrame:
     """Score each session by how unusual its length, pace and pages are, to flag scripts."""
-    clicks = number_clicks(logged_events(spark, data_dir), gap_ms)
-    sessions = materialize(oddness.session_traits(clicks))
+    sessions = materialize(oddness.session_traits(logged_events(spark, data_dir), gap_ms))
     normal = OutputFolder(spark, output_dir).table(oddness.NORMAL_TRAITS)
     normal.replace(oddness.fit_normal_traits(sessions))
     return oddness.with_oddness(normal.read(), sessions)

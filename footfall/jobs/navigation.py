@@ -3,45 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import graph, sequences
-from footfall.operators.clicks import link_clicks, number_clicks
 from footfall.plans import funnel, navigation
 from footfall.rules import GAP_MS
 from footfall.shop import HOME_URL, PAID_URL
 from footfall.sources.tables import logged_events
 
 
-def _site_graph(spark: SparkSession, data_dir: str, gap_ms: int) -> navigation.SiteGraph:
-    return navigation.SiteGraph(link_clicks(logged_events(spark, data_dir), gap_ms))
-
-
 def session_page_summary(spark: SparkSession, data_dir: str, *, gap_ms: int = GAP_MS) -> DataFrame:
     """Give each session's entry, exit and most viewed page, distinct pages and longest pause."""
-    return navigation.session_summaries(number_clicks(logged_events(spark, data_dir), gap_ms))
+    return navigation.session_summaries(logged_events(spark, data_dir), gap_ms)
 
 
 def page_entry_exit_dwell(spark: SparkSession, data_dir: str, *, gap_ms: int = GAP_MS) -> DataFrame:
     """Give each page's views, sessions, entries, exits, bounces and mean dwell time."""
-    return navigation.page_figures(number_clicks(logged_events(spark, data_dir), gap_ms))
+    return navigation.page_figures(logged_events(spark, data_dir), gap_ms)
 
 
 def page_transitions(spark: SparkSession, data_dir: str, *, gap_ms: int = GAP_MS) -> DataFrame:
     """Count how often each page follows each other page within sessions."""
-    return navigation.transitions(link_clicks(logged_events(spark, data_dir), gap_ms))
+    return navigation.transitions(logged_events(spark, data_dir), gap_ms)
 
 
 def co_visited_pages(
     spark: SparkSession, data_dir: str, *, gap_ms: int = GAP_MS, places: int = 5, distance: int = 3
 ) -> DataFrame:
     """For each page, find the pages most often viewed within a few clicks of it."""
-    clicks = number_clicks(logged_events(spark, data_dir), gap_ms, ahead=distance)
-    return navigation.co_visits(clicks, places)
+    events = logged_events(spark, data_dir)
+    return navigation.co_visits(events, places=places, distance=distance, gap_ms=gap_ms)
 
 
 def top_session_paths(
     spark: SparkSession, data_dir: str, *, gap_ms: int = GAP_MS, places: int = 100
 ) -> DataFrame:
     """Find the most common complete click paths through the site."""
-    return sequences.top_paths(number_clicks(logged_events(spark, data_dir), gap_ms), places)
+    return sequences.top_paths(logged_events(spark, data_dir), places, gap_ms)
 
 
 def frequent_page_sequences(
@@ -55,10 +50,11 @@ def frequent_page_sequences(
 ) -> DataFrame:
     """Mine the ordered page sequences that many sessions share, even with clicks in between."""
     return sequences.frequent_sequences(
-        number_clicks(logged_events(spark, data_dir), gap_ms),
+        logged_events(spark, data_dir),
         min_sessions=min_sessions,
         min_share=min_share,
         max_length=max_length,
+        gap_ms=gap_ms,
     )
 
 
@@ -71,7 +67,7 @@ def page_importance(
     spark: SparkSession, data_dir: str, *, gap_ms: int = GAP_MS, damping: float = graph.DAMPING
 ) -> DataFrame:
     """Rank pages by where navigation leads, as PageRank over the transitions within sessions."""
-    site = _site_graph(spark, data_dir, gap_ms)
+    site = navigation.SiteGraph(logged_events(spark, data_dir), gap_ms)
     return graph.page_rank(site.pages(), site.links_by_click(), damping)
 
 
@@ -84,7 +80,7 @@ def goal_reach_probability(
     clicks: int = 10,
 ) -> DataFrame:
     """Value each page by the chance that navigation from it soon reaches the goal."""
-    site = _site_graph(spark, data_dir, gap_ms)
+    site = navigation.SiteGraph(logged_events(spark, data_dir), gap_ms)
     return graph.reach_probability(site.pages(), site.links_by_view(), goal, clicks)
 
 
@@ -92,5 +88,5 @@ def page_click_depth(
     spark: SparkSession, data_dir: str, *, gap_ms: int = GAP_MS, origin: str = HOME_URL
 ) -> DataFrame:
     """Find how few clicks each page is from the home page, along links that users followed."""
-    site = _site_graph(spark, data_dir, gap_ms)
+    site = navigation.SiteGraph(logged_events(spark, data_dir), gap_ms)
     return graph.shortest_depths(site.pages(), site.links(), origin)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR_MS, MINUTE_MS
 from footfall.operators.arrivals import arrival_day, sessionize_in_arrival_order
-from footfall.operators.decode import accepted, decode, outcome_counts, report_rejections
+from footfall.operators.decode import decode, outcome_counts, report_rejections
 from footfall.operators.length_limit import sessionize_with_limit
 from footfall.operators.sessions import sessionize
 from footfall.operators.typed_sessions import aggregate_sessions
@@ -41,10 +41,14 @@ def session_replay(
     """Replay the retained topic into a table of all sessions, late and open ones included."""
     outcomes = Observation()
     records = (topic or archived_topic(data_dir)).read(spark)
-    events = accepted(decode(records).observe(outcomes, *outcome_counts()))
-    sessions = as_results(sessionize(events, gap_ms), end_time(gap_ms), duration_ms())
-    stored = OutputFolder(spark, output_dir).store("replayed_sessions", sessions)
-    report_rejections(outcomes.get)
+    sessions = session_tables.replayed_sessions(records, gap_ms, outcomes)
+    results = as_results(sessions, end_time(gap_ms), duration_ms())
+    stored = OutputFolder(spark, output_dir).store("replayed_sessions", results)
+    if stored.isEmpty():
+        # Spark drops a stage that turns out empty, and what was observed in it.
+        report_rejections(decode(records).agg(*outcome_counts()).first().asDict())
+    else:
+        report_rejections(outcomes.get)
     return stored
 
 
@@ -80,8 +84,8 @@ def backfill_log_and_topic(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, gap_ms: int = GAP_MS
 ) -> DataFrame:
     """Build sessions from the unsent log together with the topic, counting the overlap once."""
-    logged, sent = logged_events(spark, data_dir), topic_events(spark, data_dir)
-    sessions = session_tables.combined_sessions(logged, sent, gap_ms)
+    logged, records = logged_events(spark, data_dir), topic_records(spark, data_dir)
+    sessions = session_tables.combined_sessions(logged, records, gap_ms)
     return OutputFolder(spark, output_dir).store("backfilled_sessions", sessions)
 
 

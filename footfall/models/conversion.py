@@ -5,7 +5,7 @@ from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import DAY_MS, WEEK_MS, floor_to
+from footfall.functions.clock import WEEK_MS
 from footfall.functions.pages import page_kind
 from footfall.models.classifier import fit_classifier
 from footfall.operators.running import with_running_totals
@@ -36,8 +36,7 @@ def session_examples(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     sessions = with_running_totals(
         materialize(sessionize(events, gap_ms, measures=measures)),
         keys=["user_id"],
-        block=floor_to("first_ts", DAY_MS),
-        order=["first_ts"],
+        order=[F.col("first_ts")],
         sums={
             "earlier": F.lit(1),
             "earlier_paid": (F.col("payments") > 0).cast("int"),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from footfall.functions.pages import page_kind
 from footfall.layouts import Layout
-from footfall.operators.clicks import steps
 from footfall.operators.ranking import top_per_group
 from footfall.runtime.shared import materialize
 
@@ -21,19 +20,18 @@ NEXT_PAGE_RULES = Layout(
 def fit_next_page_rules(clicks: DataFrame) -> DataFrame:
     """The most frequent successor per url, per kind of page and overall; ties go to the least."""
     contexts = F.create_map(
-        F.lit("url"), "from_url", F.lit("kind"), page_kind("from_url"), F.lit("site"), F.lit("")
+        F.lit("url"), "url", F.lit("kind"), page_kind("url"), F.lit("site"), F.lit("")
     )
     moves = (
-        steps(clicks)
-        .where(F.isnotnull("to_url"))
-        .groupBy("from_url", "to_url")
-        .agg(F.sum("moves").alias("moves"))
-        .select(F.explode(contexts).alias("level", "context"), "to_url", "moves")
-        .groupBy("level", "context", "to_url")
+        clicks.where(F.isnotnull("next_url"))
+        .groupBy("url", "next_url")
+        .agg(F.count("*").alias("moves"))
+        .select(F.explode(contexts).alias("level", "context"), "next_url", "moves")
+        .groupBy("level", "context", "next_url")
         .agg(F.sum("moves").alias("moves"))
     )
-    leaders = top_per_group(moves, ["level", "context"], [F.desc("moves"), "to_url"], 1)
-    return leaders.select("level", "context", F.col("to_url").alias("predicted_url"))
+    leaders = top_per_group(moves, ["level", "context"], [F.desc("moves"), "next_url"], 1)
+    return leaders.select("level", "context", F.col("next_url").alias("predicted_url"))
 
 
 def with_predicted_url(rules: DataFrame, views: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.pages import page_kind
 from footfall.layouts import Layout
+from footfall.operators.clicks import number_clicks
+from footfall.rules import GAP_MS
 
 # A session is flagged when one of its traits is rarer than this among normal sessions.
 RARE_SHARE = 0.001
@@ -19,22 +21,24 @@ LEAST_SHARE = 1e-9
 NORMAL_TRAITS = Layout("normal_traits", {"trait": "string", "bin": "bigint", "share": "double"})
 
 
-def session_traits(numbered_clicks: DataFrame) -> DataFrame:
+def session_traits(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Per session: its length, the mean and spread of its pauses, and how monotonous it is.
 
     ``same_kind_moves`` counts the moves that stay on one kind of page, as a crawler's do.
     """
-    dwell, copies = F.col("dwell_ms"), F.col("copies")
-    stays = page_kind("url") == page_kind("next_url")
-    return numbered_clicks.groupBy(
-        "user_id", F.timestamp_millis("session_start").alias("session_start_time")
-    ).agg(
-        F.sum(copies).alias("total_clicks"),
-        F.zeroifnull(F.sum(dwell)).alias("duration_ms"),
-        F.avg(dwell).alias("mean_pause_ms"),
-        F.when(F.count(dwell) >= 3, F.stddev_pop(dwell)).alias("pause_spread_ms"),
-        (F.count_if(stays) + F.sum(copies - 1)).alias("same_kind_moves"),
-    )
+    dwell = F.col("dwell_ms")
+    start = F.timestamp_millis("session_start").alias("session_start_time")
+
+    def summarize(clicks: DataFrame) -> DataFrame:
+        return clicks.groupBy("user_id", start).agg(
+            F.count("*").alias("total_clicks"),
+            F.zeroifnull(F.sum(dwell)).alias("duration_ms"),
+            F.avg(dwell).alias("mean_pause_ms"),
+            F.when(F.count(dwell) >= 3, F.stddev_pop(dwell)).alias("pause_spread_ms"),
+            F.count_if(F.col("url") == F.col("next_url")).alias("same_kind_moves"),
+        )
+
+    return number_clicks(events.withColumn("url", page_kind("url")), gap_ms, then=summarize)
 
 
 def fit_normal_traits(sessions: DataFrame) -> DataFrame:
@@ -48,7 +52,8 @@ def fit_normal_traits(sessions: DataFrame) -> DataFrame:
         .withColumn("count", count / F.sum(count).over(Window.partitionBy("user_id", "trait")))
         .groupBy("trait", "bin")
         .agg(F.sum(count).alias("count"))
-        .select("trait", "bin", (count / F.sum(count).over(Window.partitionBy("trait"))).alias("share"))
+        .withColumn("share", count / F.sum(count).over(Window.partitionBy("trait")))
+        .drop("count")
     )
 
 
@@ -63,7 +68,7 @@ def with_oddness(normal_traits: DataFrame, sessions: DataFrame) -> DataFrame:
         scored = scored.join(F.broadcast(shares), bin_ == F.col(f"{name}_bin"), "left")
     shares = {name: F.greatest(name, F.lit(LEAST_SHARE)) for name in _bins()}
     rarest = F.least(
-        *(F.struct(share.alias("share"), F.lit(name).alias("trait")) for name, share in shares.items())
+        *(F.struct(shares[name].alias("share"), F.lit(name).alias("trait")) for name in shares)
     )
     return scored.select(
         *sessions.columns,

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR_MS, MINUTE_MS, floor_to
+from footfall.functions.clock import MINUTE_MS
 from footfall.operators.running import with_running_totals
 from footfall.rules import GAP_MS
 
@@ -35,9 +35,9 @@ def pauses(events: DataFrame) -> DataFrame:
     timed = with_running_totals(
         events.select("user_id", ts).distinct(),
         keys=["user_id"],
-        block=floor_to(ts, HOUR_MS),
         order=[ts],
         maxima={"previous": ts},
+        sampled_from=events,
     )
     return timed.select((ts - F.col("previous")).alias("pause_ms")).dropna()
 

@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import floor_div, floor_to, utc_day
 from footfall.operators.decode import accepted, decode
-from footfall.operators.running import range_block, with_running_totals
+from footfall.operators.running import with_running_totals_in_blocks
 from footfall.operators.scan import scan_groups
-from footfall.operators.sessions import GAPS_PER_SLICE, join_spans, merge_spans
+from footfall.operators.sessions import GAPS_PER_SLICE
+from footfall.operators.spans import join_spans, merge_spans
 from footfall.rules import SessionRules
 from footfall.runtime.shared import materialize
 from footfall.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-ARRIVAL_ORDER = ("broker_time", "topic_partition", "record_offset")
-
 _GAPS_PER_LOOKUP = 16
 _CORE = ["user_id", "start"]
 
@@ -32,10 +31,9 @@ def arrival_day() -> Column:
     return utc_day(F.unix_millis("broker_time"))
 
 
-def arrival_block(records: DataFrame) -> Column:
-    """Balanced blocks along ``ARRIVAL_ORDER``, for running totals."""
-    position = [F.unix_micros("broker_time"), F.col("topic_partition"), F.col("record_offset")]
-    return range_block(records, position)
+def arrival_order() -> list[Column]:
+    """The order in which records reached the topic, as integers."""
+    return [F.unix_micros("broker_time"), F.col("topic_partition"), F.col("record_offset")]
 
 
 def sessionize_in_arrival_order(records: DataFrame, rules: SessionRules) -> tuple[DataFrame, int]:
@@ -53,16 +51,15 @@ def sessionize_in_arrival_order(records: DataFrame, rules: SessionRules) -> tupl
     """
     gap_ms = rules.gap_ms
     ts, horizon = F.col("ts_ms"), F.col("horizon")
-    arrivals = with_running_totals(
+    arrivals = with_running_totals_in_blocks(
         accepted(decode(records)),
         keys=[],
-        block=arrival_block(records),
-        order=ARRIVAL_ORDER,
+        order=arrival_order(),
         sums={"arrival": F.lit(1)},
-        maxima={"newest": ts},
+        maxima={"horizon": ts - rules.delay_ms - gap_ms + 1},
+        sampled_from=records,
     )
-    earliest_on_time = F.col("newest") - rules.delay_ms - gap_ms + 1
-    events = materialize(arrivals.select("user_id", ts, "arrival", earliest_on_time.alias("horizon")))
+    events = materialize(arrivals.select("user_id", ts, "arrival", horizon))
     on_time = events.where(horizon.isNull() | (ts >= horizon))
     cores = materialize(_cores(on_time, gap_ms))
     late = materialize(

@@ -1,145 +1,204 @@
 """Events in session order, with their neighbours and their place in the session.
 
-Within a session events are ordered by ``ts_ms``, then ``url``. Identical events are first folded
-into one *click* row with a number of ``copies``, and clicks are sorted per user and time slice, so
-neither a flood of repeats nor a user who never pauses ends up in one task.
+Within a session events are ordered by ``ts_ms``, then ``url``. An ordinary user's events are sorted
+together, after one shuffle. For a busy user, identical events are first folded into one row with a
+number of ``copies``, and the rows are sorted per slice of time, so neither a flood of repeats nor
+a user who never pauses ends up in one task.
+
+``then`` is applied to the clicks of ordinary and of busy users separately. Pass it whatever groups
+by user or session: for ordinary users that needs no further shuffle.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import floor_to
+from footfall.operators.skew import Transform, by_load
 from footfall.rules import GAP_MS, require_positive
+from footfall.runtime.shared import shuffle_partitions
 
-GAPS_PER_SLICE = 120
+GAPS_PER_SLICE = 24
 COPIES_PER_CHUNK = 10_000
 
+SESSION = ("user_id", "session_start")
+
+_USER = ["user_id"]
 _SLICE = ["user_id", "slice"]
+_EVENT = ["user_id", "ts_ms", "url"]
+_LINKED = [*_EVENT, "opens_session", "next_url", "next_urls", "dwell_ms"]
+_NUMBERED = [*_LINKED, "session_start", "session_number", "click_number"]
+
+
+def link_clicks(
+    events: DataFrame, gap_ms: int = GAP_MS, *, ahead: int = 1, then: Transform = lambda rows: rows
+) -> DataFrame:
+    """One row per event, with what surrounds it in its session.
+
+    ``opens_session`` marks a session's first event. ``next_url`` and ``dwell_ms`` describe the
+    step to the next one and are null at the session's end. ``next_urls`` looks ``ahead`` events on.
+    """
+    require_positive("gap", gap_ms)
+    require_positive("ahead", ahead)
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return then(_link_whole(rows, gap_ms, ahead).select(_LINKED))
+
+    def busy(rows: DataFrame) -> DataFrame:
+        return then(_unfold_copies(_link_sliced(rows, gap_ms, ahead), ahead).select(_LINKED))
+
+    return by_load(events, _USER, ordinary=ordinary, busy=busy)
 
 
-def link_clicks(events: DataFrame, gap_ms: int = GAP_MS, *, ahead: int = 1) -> DataFrame:
-    """One row per distinct event, with ``copies`` and what surrounds it in its session.
+def number_clicks(
+    events: DataFrame, gap_ms: int = GAP_MS, *, ahead: int = 1, then: Transform = lambda rows: rows
+) -> DataFrame:
+    """The rows of ``link_clicks`` with ``session_start``, ``session_number`` and ``click_number``.
 
-    ``opens_session`` marks a session's first click. ``next_url`` and ``dwell_ms`` describe the
-    step from the last copy to the next click and are null at the session's end. ``nearby_urls``
-    lists the urls of the next ``ahead`` events after the last copy, once per click.
+    Sessions count from 1 per user, and clicks from 1 per session.
     """
     require_positive("gap", gap_ms)
-    width = gap_ms * GAPS_PER_SLICE * ahead
-    ts = F.col("ts_ms")
-    in_order = _in_slice_order()
+    require_positive("ahead", ahead)
+
+    def finish(counted: DataFrame) -> DataFrame:
+        click_number = F.col("place") - F.col("start_place") + 1
+        return then(counted.withColumn("click_number", click_number).select(_NUMBERED))
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return finish(_count_sessions(_link_whole(rows, gap_ms, ahead), _USER))
+
+    def busy(rows: DataFrame) -> DataFrame:
+        counted = _count_sessions_across_slices(_link_sliced(rows, gap_ms, ahead))
+        return finish(_unfold_copies(counted, ahead))
+
+    return by_load(events, _USER, ordinary=ordinary, busy=busy)
 
-    # Clicks near the edge of a slice are lent to the adjacent one, to be seen as neighbours.
+
+def _link_whole(events: DataFrame, gap_ms: int, ahead: int) -> DataFrame:
+    return _link(events.select(*_EVENT, F.lit(1).alias("copies")), _USER, gap_ms, ahead)
+
+
+def _link_sliced(events: DataFrame, gap_ms: int, ahead: int) -> DataFrame:
+    """Rows near the edge of a slice are lent to the adjacent one, to be seen as neighbours."""
+    ts, width = F.col("ts_ms"), gap_ms * GAPS_PER_SLICE * ahead
     seen_in = F.sequence(
         floor_to(ts - ahead * gap_ms, width), floor_to(ts + gap_ms, width), F.lit(width)
     )
-    clicks = (
-        events.groupBy("user_id", "ts_ms", "url")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("slice", F.explode(seen_in))
-    )
-
-    nearby, previous_ts, in_reach, distance = [], ts, F.lit(True), F.lit(1)
-    for step in range(1, ahead + 1):
-        step_ts = F.lead(ts, step).over(in_order)
-        in_reach = in_reach & (step_ts - previous_ts <= gap_ms) & (distance <= ahead)
-        nearby.append(F.when(in_reach, F.lead("url", step).over(in_order)))
-        previous_ts, distance = step_ts, distance + F.lead("copies", step).over(in_order)
-
-    pause_after = F.lead(ts).over(in_order) - ts
-    return clicks.withColumns(
+    folded = events.groupBy(_EVENT).agg(F.count("*").alias("copies"))
+    linked = _link(folded.withColumn("slice", F.explode(seen_in)), _SLICE, gap_ms, ahead)
+    return linked.where(F.col("slice") == floor_to(ts, width))
+
+
+def _link(clicks: DataFrame, group: list[str], gap_ms: int, ahead: int) -> DataFrame:
+    """Add the neighbours, and as ``place`` the number of events before each row in its group."""
+    ts, in_order = F.col("ts_ms"), _in_order(group)
+    steps = range(1, ahead + 1)
+    neighbours = {
+        f"{name}_{step}": F.lead(name, step).over(in_order)
+        for name in ("ts_ms", "url", "copies")
+        for step in steps
+    }
+    neighbours["previous_ts"] = F.lag(ts).over(in_order)
+    neighbours["place"] = F.sum("copies").over(_so_far(group)) - F.col("copies")
+
+    following, reached_ts, in_session = [], ts, F.lit(True)
+    for step in steps:
+        in_session &= F.col(f"ts_ms_{step}") - reached_ts <= gap_ms
+        reached_ts = F.col(f"ts_ms_{step}")
+        copies = F.when(in_session, F.col(f"copies_{step}")).otherwise(0)
+        following.append(_repeated(f"url_{step}", copies, ahead))
+
+    pause_after = F.col("ts_ms_1") - ts
+    return clicks.withColumns(neighbours).withColumns(
         {
-            "opens_session": F.coalesce(ts - F.lag(ts).over(in_order) > gap_ms, F.lit(True)),
-            "next_url": nearby[0],
+            "opens_session": F.coalesce(ts - F.col("previous_ts") > gap_ms, F.lit(True)),
+            "next_url": F.when(pause_after <= gap_ms, F.col("url_1")),
+            "next_urls": F.slice(F.concat(*following), 1, ahead),
             "dwell_ms": F.when(pause_after <= gap_ms, pause_after),
-            "nearby_urls": F.array_compact(F.array(*nearby)),
         }
-    ).where(F.col("slice") == floor_to(ts, width))
-
+    )
 
-def number_clicks(events: DataFrame, gap_ms: int = GAP_MS, *, ahead: int = 1) -> DataFrame:
-    """The rows of ``link_clicks`` with ``session_start``, ``session_number`` and ``click_number``.
 
-    Sessions count from 1 per user, and ``click_number`` is the place of the first copy in its
-    session. Each slice is numbered on its own, then shifted by what the user's earlier slices
-    held, which takes one summary row per slice.
-    """
-    so_far = _in_slice_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _session_progress() -> dict[str, Column]:
+    """Aggregates over successive rows: the sessions that they open, and where the last begins."""
     opens = F.col("opens_session")
-    linked = link_clicks(events, gap_ms, ahead=ahead)
-    local = linked.withColumn("_place", F.sum("copies").over(so_far) - F.col("copies"))
-    progress = {
-        "_opened": F.count_if(opens),
-        "_start": F.max(F.when(opens, F.col("ts_ms"))),
-        "_start_place": F.max(F.when(opens, F.col("_place"))),
+    return {
+        "session_number": F.count_if(opens),
+        "session_start": F.max(F.when(opens, F.col("ts_ms"))),
+        "start_place": F.max(F.when(opens, F.col("place"))),
     }
 
-    earlier = (
-        Window.partitionBy("user_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    shift = F.col("_clicks_before")
+
+def _count_sessions(linked: DataFrame, group: list[str]) -> DataFrame:
+    progress = _session_progress()
+    return linked.withColumns({name: progress[name].over(_so_far(group)) for name in progress})
+
+
+def _count_sessions_across_slices(linked: DataFrame) -> DataFrame:
+    """Count each slice on its own, then add what the earlier ones held, from one row per slice."""
+    earlier = Window.partitionBy(_USER).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Adding a slice's shift to a place in it gives the place among all of the user's events.
+    shift = F.col("shift")
     carried = (
-        local.groupBy(_SLICE)
-        .agg(F.sum("copies").alias("copies"), *(c.alias(name) for name, c in progress.items()))
-        .withColumn("_clicks_before", F.coalesce(F.sum("copies").over(earlier), F.lit(0)))
+        linked.groupBy(_SLICE)
+        .agg(
+            F.sum("copies").alias("events"),
+            F.min("place").alias("first_place"),
+            *(total.alias(name) for name, total in _session_progress().items()),
+        )
+        .withColumn("shift", F.zeroifnull(F.sum("events").over(earlier)) - F.col("first_place"))
         .select(
             *_SLICE,
-            F.coalesce(F.sum("_opened").over(earlier), F.lit(0)).alias("_opened_before"),
-            F.max("_start").over(earlier).alias("_carried_start"),
-            (F.max(shift + F.col("_start_place")).over(earlier) - shift).alias("_carried_place"),
+            F.zeroifnull(F.sum("session_number").over(earlier)).alias("sessions_before"),
+            F.max("session_start").over(earlier).alias("carried_start"),
+            (F.max(shift + F.col("start_place")).over(earlier) - shift).alias("carried_place"),
         )
     )
-
-    start_place = F.coalesce("_start_place", "_carried_place")
     return (
-        local.withColumns({name: total.over(so_far) for name, total in progress.items()})
+        _count_sessions(linked, _SLICE)
         .join(carried.hint("merge"), _SLICE)
-        .select(
-            *linked.drop("slice").columns,
-            F.coalesce("_start", "_carried_start").alias("session_start"),
-            (F.col("_opened_before") + F.col("_opened")).alias("session_number"),
-            (F.col("_place") - start_place + 1).alias("click_number"),
+        .withColumns(
+            {
+                "session_number": F.col("sessions_before") + F.col("session_number"),
+                "session_start": F.coalesce("session_start", "carried_start"),
+                "start_place": F.coalesce("start_place", "carried_place"),
+            }
         )
     )
 
 
-def unfold_copies(numbered: DataFrame) -> DataFrame:
-    """Turn numbered clicks back into one row per event; copies follow each other with no dwell.
+def _unfold_copies(clicks: DataFrame, ahead: int) -> DataFrame:
+    """Turn folded rows back into one per event; copies follow each other with no dwell.
 
     Copies are dealt out in chunks first, so that many tasks share a much repeated event.
     """
     last_copy = F.col("copies") - 1
-    copy, chunk = F.col("_copy"), F.col("_chunk")
+    copy, chunk = F.col("copy"), F.col("chunk")
     chunks = F.sequence(F.lit(0), last_copy, F.lit(COPIES_PER_CHUNK))
     in_chunk = F.sequence(chunk, F.least(chunk + COPIES_PER_CHUNK - 1, last_copy))
+    later_copies = _repeated("url", last_copy - copy, ahead)
     return (
-        numbered.withColumn("_chunk", F.explode(chunks))
-        .repartition("user_id", "ts_ms", "click_number", chunk)
-        .withColumn("_copy", F.explode(in_chunk))
+        clicks.withColumn("chunk", F.explode(chunks))
+        .repartition(shuffle_partitions(clicks.sparkSession), *_SLICE, chunk)
+        .withColumn("copy", F.explode(in_chunk))
         .withColumns(
             {
-                "click_number": F.col("click_number") + copy,
+                "place": F.col("place") + copy,
                 "opens_session": F.col("opens_session") & (copy == 0),
                 "next_url": F.when(copy < last_copy, F.col("url")).otherwise(F.col("next_url")),
+                "next_urls": F.slice(F.concat(later_copies, "next_urls"), 1, ahead),
                 "dwell_ms": F.when(copy < last_copy, 0).otherwise(F.col("dwell_ms")),
             }
         )
-        .drop("copies", "nearby_urls", "_chunk", "_copy")
     )
 
 
-def steps(clicks: DataFrame) -> DataFrame:
-    """The moves from each event to the next, as ``from_url``, ``to_url`` and a count of ``moves``.
+def _repeated(url: str, times: Column, at_most: int) -> Column:
+    return F.array_repeat(url, F.least(times, F.lit(at_most)).cast("int"))
 
-    Copies move to their own url. A null ``to_url`` stands for the end of the session.
-    """
-    url = F.col("url")
-    onward = F.struct(F.col("next_url").alias("to_url"), F.lit(1).cast("bigint").alias("moves"))
-    in_place = F.struct(url.alias("to_url"), (F.col("copies") - 1).alias("moves"))
-    return clicks.select("*", url.alias("from_url"), F.inline(F.array(onward, in_place))).where(
-        F.col("moves") > 0
-    )
+
+def _in_order(group: list[str]) -> WindowSpec:
+    return Window.partitionBy(group).orderBy("ts_ms", "url")
 
 
-def _in_slice_order() -> WindowSpec:
-    return Window.partitionBy(_SLICE).orderBy("ts_ms", "url")
+def _so_far(group: list[str]) -> WindowSpec:
+    return _in_order(group).rowsBetween(Window.unboundedPreceding, Window.currentRow)

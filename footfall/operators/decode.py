@@ -10,6 +10,7 @@ from footfall.functions.clock import is_representable
 from footfall.functions.message import (
     FIELD_COUNT,
     as_text,
+    first_field,
     message_line,
     parse_integer,
     split_fields,
@@ -51,7 +52,7 @@ def decode(records: DataFrame) -> DataFrame:
         .select(
             *records.columns,
             line.alias("line"),
-            trim_field(F.get(fields, 0)).alias("user_id"),
+            first_field(F.col("record_value")).alias("user_id"),
             "ts_ms",
             trim_field(F.get(fields, 2)).alias("url"),
             reason.alias("reason"),
@@ -59,6 +60,11 @@ def decode(records: DataFrame) -> DataFrame:
     )
 
 
+def senders(records: DataFrame) -> DataFrame:
+    """The ``user_id`` that each record names, decodable or not; much cheaper than decoding."""
+    return records.select(first_field(F.col("record_value")).alias("user_id"))
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The events among decoded records, with the records' own columns."""
     return decoded.where(F.isnull("reason")).drop("line", "reason")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import floor_div
 from footfall.operators.scan import scan_groups
-from footfall.operators.sessions import join_spans, sessionize
+from footfall.operators.sessions import sessionize
+from footfall.operators.spans import join_spans
 from footfall.rules import GAP_MS, require_positive
 from footfall.runtime.shared import materialize
 from footfall.runtime.tasks import ship_with_tasks
@@ -58,16 +59,16 @@ def _cut_runs(events: DataFrame, runs: DataFrame, limit_ms: int, gap_ms: int) ->
     # A block is longer than the gap, so no block of a run is empty.
     block_ms = LIMITS_PER_BLOCK * max(limit_ms, gap_ms)
     run_start = F.col("first_ts")
-    counted = events.groupBy("user_id", "ts_ms").agg(F.count("*").alias("copies"))
     instants = materialize(
-        join_spans(counted, runs, "ts_ms", slice_width=block_ms).select(
+        join_spans(events, materialize(runs), "ts_ms", slice_width=block_ms)
+        .groupBy(
             "user_id",
             run_start.alias("run_start"),
             floor_div(F.col("ts_ms") - run_start, block_ms).alias("block"),
             floor_div(F.col("last_ts") - run_start, block_ms).alias("last_block"),
             "ts_ms",
-            "copies",
         )
+        .agg(F.count("*").alias("copies"))
     )
 
     def cut_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:

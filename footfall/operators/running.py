@@ -1,73 +1,106 @@
-"""Running totals over orders that are too long for one task.
+"""Running totals over orders that may be too long for one task.
 
-The order is cut into blocks. Each block is scanned on its own, and only one summary row per block
-takes part in the scan across blocks.
+Both functions add sums and maxima over the *earlier* rows of the same key, under the given names.
+Without earlier rows a sum is 0 and a maximum null. Keys must not be null, and the ``order`` is made
+of non-null integers that tell the rows of a key apart.
 """
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCKS_PER_PARTITION = 16
+from footfall.operators.skew import by_load
+from footfall.runtime.shared import shuffle_partitions
+
+BLOCKS_PER_PARTITION = 8
 MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 16
 
+Totals = Mapping[str, Column]
+
 
 def with_running_totals(
     rows: DataFrame,
     *,
     keys: Sequence[str],
-    block: Column,
-    order: Sequence[Column | str],
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
+    order: Sequence[Column],
+    sums: Totals | None = None,
+    maxima: Totals | None = None,
+    sampled_from: DataFrame | None = None,
+) -> DataFrame:
+    """Running totals for many keys: a plain window for ordinary ones, blocks for busy ones."""
+    settings = {"keys": keys, "order": order, "sums": sums or {}, "maxima": maxima or {}}
+    return by_load(
+        rows,
+        keys,
+        ordinary=partial(_in_window, **settings),
+        busy=partial(with_running_totals_in_blocks, **settings),
+        sampled_from=sampled_from,
+    )
+
+
+def with_running_totals_in_blocks(
+    rows: DataFrame,
+    *,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    sums: Totals | None = None,
+    maxima: Totals | None = None,
+    sampled_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add sums and maxima over the *earlier* rows of the same key, under the given names.
+    """Running totals for a few huge keys, or for the whole table.
 
-    ``block`` must never fall along ``order``. Without earlier rows a sum is 0 and a maximum null.
+    The order is cut into blocks of like size. Each block is scanned on its own, and only one
+    summary row per block takes part in the scan across blocks. The borders are sampled from
+    ``sampled_from`` if it is given: cheaper rows that are spread along the order in the same way.
     """
     sums, maxima = sums or {}, maxima or {}
-    totals = {name: (F.sum, value) for name, value in sums.items()}
-    totals |= {name: (F.max, value) for name, value in maxima.items()}
     group = [*keys, "_block"]
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*group).orderBy(*order).rowsBetween(*earlier)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
-
+    block = _range_block(rows if sampled_from is None else sampled_from, order)
     # The one-row generator keeps the join's null check from evaluating the block a second time.
     blocked = rows.withColumn("_block", F.explode(F.array(block)))
-    carried = (
-        blocked.groupBy(group)
-        .agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
-        .select(
-            *group,
-            *(
-                total(name).over(earlier_blocks).alias(f"_carried_{name}")
-                for name, (total, _) in totals.items()
-            ),
-        )
-    )
-    local = blocked.withColumns(
-        {name: total(value).over(earlier_rows) for name, (total, value) in totals.items()}
+    summaries = blocked.groupBy(group).agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()),
+        *(F.max(value).alias(name) for name, value in maxima.items()),
     )
+    carried = _in_window(
+        summaries,
+        keys,
+        [F.col("_block")],
+        sums={f"_carried_{name}": F.col(name) for name in sums},
+        maxima={f"_carried_{name}": F.col(name) for name in maxima},
+    ).drop(*sums, *maxima)
+    local = _in_window(blocked, group, order, sums, maxima)
     return local.join(carried.hint("merge"), group).select(
         *rows.columns,
-        *((F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}")).alias(name) for name in sums),
+        *((F.col(name) + F.col(f"_carried_{name}")).alias(name) for name in sums),
         *(F.greatest(name, f"_carried_{name}").alias(name) for name in maxima),
     )
 
 
-def range_block(rows: DataFrame, order: Sequence[Column]) -> Column:
+def _in_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], sums: Totals, maxima: Totals
+) -> DataFrame:
+    # Named columns let all totals share one sort, which expressions in a window would not.
+    places = {f"_order_{index}": part for index, part in enumerate(order)}
+    earlier = Window.partitionBy(*keys).orderBy(*places).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(places).select(
+        *rows.columns,
+        *(F.zeroifnull(F.sum(value).over(earlier)).alias(name) for name, value in sums.items()),
+        *(F.max(value).over(earlier).alias(name) for name, value in maxima.items()),
+    )
+
+
+def _range_block(rows: DataFrame, order: Sequence[Column]) -> Column:
     """A block number that rises along ``order`` and gives each block a like share of ``rows``.
 
-    The order is made of non-null integers. Block borders come from a sample of bounded size and
-    are fixed in the expression, so a recomputed task puts its rows in the same blocks. The sample
-    decides only the balance, never a result.
+    Block borders come from a sample of bounded size and are fixed in the expression, so a
+    recomputed task puts its rows in the same blocks. The sample decides only the balance.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = min(partitions * BLOCKS_PER_PARTITION, MAX_BLOCKS)
+    blocks = min(shuffle_partitions(rows.sparkSession) * BLOCKS_PER_PARTITION, MAX_BLOCKS)
     position = F.array(*(part.cast("bigint") for part in order))
     fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(rows.count(), 1))
     sample = sorted(row[0] for row in rows.select(position).sample(fraction, seed=1).collect())

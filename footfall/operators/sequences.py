@@ -1,4 +1,4 @@
-"""Whole click paths and frequent subsequences, over the rows of ``number_clicks``."""
+"""Whole click paths and frequent subsequences of sessions."""
 
 import math
 from collections.abc import Iterable
@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import floor_div
-from footfall.rules import require_positive
+from footfall.operators.clicks import SESSION, number_clicks
+from footfall.operators.spans import join_spans
+from footfall.rules import GAP_MS, require_positive
 from footfall.runtime.shared import materialize
 from footfall.runtime.tasks import ship_with_tasks
 
@@ -18,12 +20,13 @@ ship_with_tasks(__name__)
 
 CLICKS_PER_CHUNK = 4_096
 CHUNKS_PER_MERGE = 64
+# PrefixSpan finishes a prefix in one task only when no more than this many items follow it.
+ITEMS_PER_PREFIX = 500_000
 
-_SESSION = ["user_id", "session_start"]
-_CLICK = [*_SESSION, "click_number", "copies", "url"]
+_GAPS_PER_LOOKUP = 16
 
 
-def top_paths(clicks: DataFrame, places: int) -> DataFrame:
+def top_paths(events: DataFrame, places: int, gap_ms: int = GAP_MS) -> DataFrame:
     """The complete paths of two or more events that most sessions follow, with their users.
 
     Sessions are counted by a 128-bit fingerprint of their path, which adds up click by click, so
@@ -31,28 +34,24 @@ def top_paths(clicks: DataFrame, places: int) -> DataFrame:
     from one of its sessions.
     """
     require_positive("places", places)
-    clicks = materialize(clicks.select(_CLICK))
     counted = materialize(
-        clicks.groupBy(_SESSION)
-        .agg(_path_fingerprint().alias("fingerprint"), F.sum("copies").alias("length"))
-        .where(F.col("length") >= 2)
-        .groupBy("fingerprint", "length", "user_id")
-        .agg(F.count("*").alias("sessions"), F.min("session_start").alias("session_start"))
+        number_clicks(events, gap_ms, then=_paths_per_user)
         .groupBy("fingerprint", "length")
         .agg(
             F.sum("sessions").alias("sessions"),
             F.count("*").alias("users"),
-            F.min(F.struct(*_SESSION)).alias("example"),
+            F.min(F.struct("user_id", "first_ts", "last_ts")).alias("example"),
         )
         .select("example.*", "length", "sessions", "users")
     )
     standing = F.struct(-F.col("sessions"), "length")
     last_placed = counted.orderBy(standing).limit(places).agg(F.max(standing))
+    contenders = materialize(counted.where(standing <= last_placed.scalar()))
     order = [standing, "path"]
     return (
-        clicks.join(materialize(counted.where(standing <= last_placed.scalar())), _SESSION)
-        .groupBy(counted.columns)
-        .agg(_joined_in_order("click_number", _repeated_url(F.col("copies"))).alias("path"))
+        join_spans(events, contenders, "ts_ms", slice_width=gap_ms * _GAPS_PER_LOOKUP)
+        .groupBy(contenders.columns)
+        .agg(_in_order("ts_ms", "url").alias("path"))
         .orderBy(order)
         .limit(places)
         .select(
@@ -61,19 +60,28 @@ def top_paths(clicks: DataFrame, places: int) -> DataFrame:
     )
 
 
-def _path_fingerprint() -> Column:
-    """Hashes of where each run of one url begins and ends. Borders inside a run cancel out."""
-    begin, end = F.col("click_number"), F.col("click_number") + F.col("copies")
-
-    def half(salt: int) -> Column:
-        at_begin, at_end = (F.xxhash64(F.lit(salt), "url", place) for place in (begin, end))
-        return F.bit_xor(at_begin.bitwiseXOR(at_end))
-
-    return F.struct(half(1), half(2))
+def _paths_per_user(clicks: DataFrame) -> DataFrame:
+    """Each user's number of sessions per path, and the time span of the first of them."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(salt), "url", "click_number")) for salt in (1, 2))
+    return (
+        clicks.groupBy(*SESSION)
+        .agg(
+            F.struct(*halves).alias("fingerprint"),
+            F.count("*").alias("length"),
+            F.max("ts_ms").alias("last_ts"),
+        )
+        .where(F.col("length") >= 2)
+        .groupBy("user_id", "fingerprint", "length")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.min("session_start").alias("first_ts"),
+            F.min("last_ts").alias("last_ts"),
+        )
+    )
 
 
 def frequent_sequences(
-    clicks: DataFrame, *, min_sessions: int, min_share: float, max_length: int
+    events: DataFrame, *, min_sessions: int, min_share: float, max_length: int, gap_ms: int = GAP_MS
 ) -> DataFrame:
     """The lists of two to ``max_length`` ``urls`` that enough ``sessions`` hold in that order.
 
@@ -81,14 +89,14 @@ def frequent_sequences(
     MLlib's PrefixSpan mines what is left.
     """
     require_positive("min_sessions", min_sessions)
-    clicks = materialize(clicks.select(_CLICK))
+    clicks = materialize(number_clicks(events, gap_ms).select(*SESSION, "click_number", "url"))
     all_sessions, last_number = clicks.agg(
         F.count_if(F.col("click_number") == 1), F.max("click_number")
     ).first()
     needed = max(min_sessions, math.ceil(Fraction(str(min_share)) * all_sessions))
     common_urls = materialize(
         clicks.groupBy("url")
-        .agg(F.count_distinct(*_SESSION).alias("sessions"))
+        .agg(F.count_distinct(*SESSION).alias("sessions"))
         .where(F.col("sessions") >= needed)
         .select("url")
     )
@@ -102,7 +110,11 @@ def frequent_sequences(
     if candidates < needed:
         return clicks.sparkSession.createDataFrame([], "urls array<string>, sessions bigint")
     # PrefixSpan rounds its share up to a count; half a session less lands exactly on ours.
-    miner = PrefixSpan(minSupport=(needed - 0.5) / candidates, maxPatternLength=max_length)
+    miner = PrefixSpan(
+        minSupport=(needed - 0.5) / candidates,
+        maxPatternLength=max_length,
+        maxLocalProjDBSize=ITEMS_PER_PREFIX,
+    )
     return (
         miner.findFrequentSequentialPatterns(sequences)
         .select(F.flatten("sequence").alias("urls"), F.col("freq").alias("sessions"))
@@ -117,25 +129,24 @@ def _condensed_paths(clicks: DataFrame, last_number: int, max_length: int) -> Da
     def condensed(paths: pd.Series) -> pd.Series:
         return paths.map(lambda urls: condense(urls, max_length))
 
-    repeated = _repeated_url(F.least("copies", F.lit(max_length)))
-    chunks = clicks.groupBy(
-        *_SESSION, floor_div("click_number", CLICKS_PER_CHUNK).alias("chunk")
-    ).agg(_joined_in_order("click_number", repeated).alias("urls"))
+    session = list(SESSION)
+    chunk = floor_div("click_number", CLICKS_PER_CHUNK).alias("chunk")
+    chunks = clicks.groupBy(*session, chunk).agg(_in_order("click_number", "url").alias("urls"))
     last_chunk = last_number // CLICKS_PER_CHUNK
     if last_chunk == 0:
         return chunks
 
     chunks = materialize(chunks)
-    long_sessions = materialize(chunks.where(F.col("chunk") > 0).select(_SESSION).distinct())
-    parts = chunks.join(long_sessions, _SESSION)
+    long_sessions = materialize(chunks.where(F.col("chunk") > 0).select(session).distinct())
+    parts = chunks.join(long_sessions, session)
     while last_chunk > 0:
         parts = (
-            parts.select(*_SESSION, F.col("chunk").alias("part"), condensed("urls").alias("urls"))
-            .groupBy(*_SESSION, floor_div("part", CHUNKS_PER_MERGE).alias("chunk"))
-            .agg(_joined_in_order("part", F.col("urls")).alias("urls"))
+            parts.select(*session, F.col("chunk").alias("part"), condensed("urls").alias("urls"))
+            .groupBy(*session, floor_div("part", CHUNKS_PER_MERGE).alias("chunk"))
+            .agg(F.flatten(_in_order("part", "urls")).alias("urls"))
         )
         last_chunk //= CHUNKS_PER_MERGE
-    short = chunks.join(long_sessions, _SESSION, "left_anti")
+    short = chunks.join(long_sessions, session, "left_anti")
     return short.unionByName(parts.withColumn("urls", condensed("urls")))
 
 
@@ -159,10 +170,6 @@ def condense(urls: Iterable[str], max_length: int) -> list[str]:
     return kept
 
 
-def _repeated_url(times: Column) -> Column:
-    return F.array_repeat("url", times.cast("int"))
-
-
-def _joined_in_order(place: str, urls: Column) -> Column:
-    """An aggregate: the group's lists of urls, end to end."""
-    return F.flatten(F.sort_array(F.collect_list(F.struct(place, urls.alias("urls"))))["urls"])
+def _in_order(place: str, item: str) -> Column:
+    """An aggregate: the group's items as a list, ordered by ``place`` and then by themselves."""
+    return F.sort_array(F.collect_list(F.struct(place, item)))[item]

@@ -1,30 +1,23 @@
-"""Gap sessions in batch, without ever sorting all events of one key in one task.
+"""Gap sessions in batch.
 
-A *span* is a row with key columns, ``first_ts``, ``last_ts`` and any number of measures. Spans of
-one key merge when they are at most a gap apart, and a session is a span that can merge no more.
-Sessions are built in three steps, each of which leaves less for the next:
-
-1. Events are aggregated per key and gap-wide tick. Events in one tick always share a session, and
-   the aggregation combines on the map side, so floods and repeats shrink before any shuffle.
-2. Ticks are merged within time slices. A key has at most ``GAPS_PER_SLICE`` ticks in a slice.
-3. Only the pieces at the edges of slices, two per slice at most, meet per key to be stitched.
-
-Times are integers in any one unit; the defaults fit events with ``user_id`` and ``ts_ms``.
+All three functions return the same rows: one per session, with the keys, ``first_ts``,
+``last_ts``, ``clicks`` and the measures. Events exactly a gap apart share a session. Times are
+integers in any one unit; the defaults fit events with ``user_id`` and ``ts_ms``.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import floor_to
+from footfall.operators.skew import by_load
+from footfall.operators.spans import BY_USER, Merge, merge_spans
 from footfall.rules import GAP_MS, require_positive
 
 GAPS_PER_SLICE = 720
-BY_USER = ("user_id",)
-
-Merge = Callable[[str], Column]
 
 
 class Measure(NamedTuple):
@@ -40,124 +33,78 @@ class Measure(NamedTuple):
 
 def sessionize(
     events: DataFrame,
-    gap: int | Column = GAP_MS,
+    gap: int = GAP_MS,
     *,
     keys: Sequence[str] = BY_USER,
     time: str = "ts_ms",
     measures: Mapping[str, Measure] | None = None,
-    earlier: DataFrame | None = None,
+    sampled_from: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per session: the keys, ``first_ts``, ``last_ts``, ``clicks`` and the measures.
-
-    Events exactly ``gap`` apart share a session. The gap may be an expression over the keys.
-    ``earlier`` holds sessions from a previous call, which the events may extend or join.
-    """
-    if not isinstance(gap, Column):
-        require_positive("gap", gap)
-    measures = {"clicks": Measure(F.count("*"), F.sum), **(measures or {})}
-    merges = {name: measure.merge for name, measure in measures.items()}
-    width = F.lit(gap).cast("bigint") * GAPS_PER_SLICE
-    parts = (
-        events.groupBy(*keys, floor_to(time, gap).alias("_tick"))
-        .agg(
-            F.min(time).alias("first_ts"),
-            F.max(time).alias("last_ts"),
-            *(measure.of_events.alias(name) for name, measure in measures.items()),
-        )
-        .withColumn("_slice", floor_to("_tick", width))
-        .drop("_tick")
+    """Sessions by the plan that suits each key. See ``by_load`` for ``sampled_from``."""
+    require_positive("gap", gap)
+    settings = {"gap": gap, "keys": keys, "time": time, "measures": measures}
+    return by_load(
+        events,
+        keys,
+        ordinary=partial(sessionize_whole, **settings),
+        busy=partial(sessionize_sliced, **settings),
+        sampled_from=sampled_from,
     )
-    if earlier is not None:
-        parts = parts.unionByName(_cut_at_slices(earlier, keys, width, merges))
-    return _merge_and_stitch(parts, keys, gap, width, merges)
 
 
-def merge_spans(
-    spans: DataFrame,
-    gap: int,
-    merges: Mapping[str, Merge],
+def sessionize_whole(
+    events: DataFrame,
+    gap: int = GAP_MS,
     *,
-    slice_width: int,
     keys: Sequence[str] = BY_USER,
+    time: str = "ts_ms",
+    measures: Mapping[str, Measure] | None = None,
 ) -> DataFrame:
-    """Merge spans that overlap or lie at most ``gap`` apart, e.g. sessions into longer visits.
-
-    The spans of one key within ``slice_width`` are sorted together, so choose it to suit their
-    density.
-    """
-    parts = _cut_at_slices(spans, keys, slice_width, merges)
-    return _merge_and_stitch(parts, keys, gap, slice_width, merges)
+    """Sessions from one shuffle, with each key whole in one task."""
+    grouped = events.groupBy(*keys, gap_window(time, gap))
+    return grouped.agg(*_aggregates(time, _with_clicks(measures))).drop("session_window")
 
 
-def join_spans(
-    rows: DataFrame,
-    spans: DataFrame,
-    time: str,
+def sessionize_sliced(
+    events: DataFrame,
+    gap: int | Column = GAP_MS,
     *,
-    slice_width: int,
     keys: Sequence[str] = BY_USER,
+    time: str = "ts_ms",
+    measures: Mapping[str, Measure] | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """Join each row to the span of its key that contains ``time``; rows in no span are left out.
+    """Sessions of keys of any size. The gap may be an expression over the keys.
 
-    It is an equi-join on key and time slice, so a row is compared with one slice's spans only.
+    Events in one gap-wide tick always share a session, so they are aggregated first, and floods
+    shrink on the map side. A key then has at most ``GAPS_PER_SLICE`` spans in each slice of time.
+    ``earlier`` holds sessions from a previous call, which the events may extend or join.
     """
-    located = rows.withColumn("_slice", floor_to(time, slice_width))
-    return (
-        located.join(_with_slices(spans, slice_width), [*keys, "_slice"])
-        .where(F.col(time).between(F.col("first_ts"), F.col("last_ts")))
-        .drop("_slice")
-    )
-
-
-def _with_slices(spans: DataFrame, width: int | Column) -> DataFrame:
-    slices = F.sequence(floor_to("first_ts", width), floor_to("last_ts", width), F.lit(width))
-    return spans.withColumn("_slice", F.explode(slices))
+    if not isinstance(gap, Column):
+        require_positive("gap", gap)
+    measures = _with_clicks(measures)
+    ticks = events.groupBy(*keys, floor_to(time, gap).alias("_tick"))
+    spans = ticks.agg(*_aggregates(time, measures)).drop("_tick")
+    if earlier is not None:
+        spans = spans.unionByName(earlier.select(spans.columns))
+    merges = {name: measure.merge for name, measure in measures.items()}
+    width = F.lit(gap).cast("bigint") * GAPS_PER_SLICE
+    return merge_spans(spans, gap, merges, slice_width=width, keys=keys)
 
 
-def _cut_at_slices(
-    spans: DataFrame, keys: Sequence[str], width: int | Column, merges: Mapping[str, Merge]
-) -> DataFrame:
-    """Cut spans into touching parts, one per slice. The first part keeps the measures."""
-    start = F.col("_slice")
-    return _with_slices(spans, width).select(
-        *keys,
-        start,
-        F.greatest("first_ts", start).alias("first_ts"),
-        F.least("last_ts", start + width).alias("last_ts"),
-        *(F.when(F.col("first_ts") >= start, F.col(name)).alias(name) for name in merges),
-    )
+def gap_window(time: str, gap: int) -> Column:
+    """Spark's session window over integer times, which it is given as if they were microseconds."""
+    require_positive("gap", gap)
+    return F.session_window(F.timestamp_micros(time), f"{gap} microseconds")
 
 
-def _merge_and_stitch(
-    parts: DataFrame,
-    keys: Sequence[str],
-    gap: int | Column,
-    width: int | Column,
-    merges: Mapping[str, Merge],
-) -> DataFrame:
-    group = [*keys, "_slice"]
-    pieces = _merge_neighbours(parts, group, gap, merges)
-    start = F.col("_slice")
-    is_inner = (F.col("first_ts") - start > gap) & (start + width - F.col("last_ts") > gap)
-    # Inner pieces are finished and stay spread by slice; edge pieces meet under a null slice.
-    regrouped = pieces.withColumn("_slice", F.when(is_inner, start))
-    return _merge_neighbours(regrouped, group, gap, merges).drop("_slice")
+def _with_clicks(measures: Mapping[str, Measure] | None) -> dict[str, Measure]:
+    return {"clicks": Measure(F.count("*"), F.sum), **(measures or {})}
 
 
-def _merge_neighbours(
-    spans: DataFrame, group: Sequence[str], gap: int | Column, merges: Mapping[str, Merge]
-) -> DataFrame:
-    in_order = Window.partitionBy(*group).orderBy("first_ts")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pause = F.col("_pause")
-    opening = F.when(pause.isNull() | (pause > gap), F.col("first_ts"))
-    return (
-        spans.withColumn("_pause", F.try_subtract("first_ts", F.max("last_ts").over(before)))
-        .withColumn("first_ts", F.max(opening).over(so_far))
-        .groupBy(*group, "first_ts")
-        .agg(
-            F.max("last_ts").alias("last_ts"),
-            *(merge(name).alias(name) for name, merge in merges.items()),
-        )
-    )
+def _aggregates(time: str, measures: Mapping[str, Measure]) -> list[Column]:
+    return [
+        F.min(time).alias("first_ts"),
+        F.max(time).alias("last_ts"),
+        *(measure.of_events.alias(name) for name, measure in measures.items()),
+    ]

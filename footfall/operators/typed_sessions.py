@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from footfall.functions.clock import MICROS_PER_MS, floor_div, micros_to_naive, naive_to_micros
-from footfall.operators.sessions import join_spans, sessionize
+from footfall.operators.sessions import gap_window, sessionize_sliced
+from footfall.operators.skew import by_load
+from footfall.operators.spans import join_spans
+from footfall.rules import require_positive
+from footfall.runtime.shared import materialize
 
 _TO_AND_FROM_MICROS = {
     TimestampType: (F.unix_micros, F.timestamp_micros),
     TimestampNTZType: (naive_to_micros, micros_to_naive),
 }
+_TIME = "_time_us"
 
 
 def aggregate_sessions(
@@ -27,8 +32,8 @@ def aggregate_sessions(
     """One row per session with its start, end, ``duration_ms``, ``total_clicks`` and aggregates.
 
     Rows with a null key or time are left out. Start and end have the type of the time column.
-    The sessions are found first and the rows are then grouped by session, so any of Spark's
-    aggregates can be used, distinct ones included, and each combines on the map side.
+    Any of Spark's aggregates can be used, distinct ones included: a busy key's sessions are found
+    first, and its rows are then grouped by session, which combines them on the map side.
     """
     keys = [key] if isinstance(key, str) else list(key)
     time_type = rows.schema[time].dataType
@@ -36,19 +41,25 @@ def aggregate_sessions(
         raise TypeError(f"{time} must be a timestamp, got {time_type.simpleString()}")
     to_micros, from_micros = _TO_AND_FROM_MICROS[type(time_type)]
     gap_us = gap // timedelta(microseconds=1)
+    require_positive("gap", gap_us)
 
-    timed = rows.dropna(subset=[*keys, time]).withColumn("_time_us", to_micros(F.col(time)))
-    spans = sessionize(timed, gap_us, keys=keys, time="_time_us").drop("clicks")
-    first, last = F.col("first_ts"), F.col("last_ts")
-    return (
-        join_spans(timed, spans, "_time_us", slice_width=gap_us, keys=keys)
-        .groupBy(*keys, first, last)
-        .agg(
-            from_micros(first).alias("session_start_time"),
-            from_micros(last + gap_us).alias("window_end_time"),
-            floor_div(last - first, MICROS_PER_MS).alias("duration_ms"),
-            F.count("*").alias("total_clicks"),
-            *aggregates,
-        )
-        .drop("first_ts", "last_ts")
-    )
+    first, last = F.min(_TIME), F.max(_TIME)
+    results = [
+        from_micros(first).alias("session_start_time"),
+        from_micros(last + gap_us).alias("window_end_time"),
+        floor_div(last - first, MICROS_PER_MS).alias("duration_ms"),
+        F.count("*").alias("total_clicks"),
+        *aggregates,
+    ]
+
+    def in_windows(timed: DataFrame) -> DataFrame:
+        return timed.groupBy(*keys, gap_window(_TIME, gap_us)).agg(*results).drop("session_window")
+
+    def in_spans(timed: DataFrame) -> DataFrame:
+        bounds = ["first_ts", "last_ts"]
+        spans = sessionize_sliced(timed, gap_us, keys=keys, time=_TIME).select(*keys, *bounds)
+        placed = join_spans(timed, materialize(spans), _TIME, slice_width=gap_us, keys=keys)
+        return placed.groupBy(*keys, *bounds).agg(*results).drop(*bounds)
+
+    complete = rows.dropna(subset=[*keys, time]).withColumn(_TIME, to_micros(F.col(time)))
+    return by_load(complete, keys, ordinary=in_windows, busy=in_spans)

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import floor_to
 from footfall.layouts import SESSION_SPANS, Layout
-from footfall.operators.sessions import sessionize
-from footfall.rules import GAP_MS
+from footfall.operators.sessions import GAPS_PER_SLICE, Measure, sessionize_sliced
+from footfall.rules import GAP_MS, require_positive
 from footfall.runtime.shared import materialize
 from footfall.sinks.output import OutputFolder
 from footfall.sinks.parquet_table import DELETED
@@ -22,24 +23,29 @@ LOADED_SESSIONS = Layout(
 def session_changes(stored: DataFrame, events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """The spans to ``insert``, ``update`` or ``delete`` so that ``stored`` includes the events.
 
-    Only stored sessions within reach of the new events are merged again, and old events are not
-    needed. A deleted span has just its key.
+    Old events are not needed. Each merged session lists the starts of the stored ones that went
+    into it, and all but its own are deleted. A deleted span has just its key.
     """
-    key = list(SESSION_SPANS.key)
-    reach = events.groupBy("user_id").agg(
-        (F.min("ts_ms") - gap_ms).alias("low"), (F.max("ts_ms") + gap_ms).alias("high")
-    )
-    nearby = stored.join(reach, "user_id").where("last_ts >= low AND first_ts <= high")
-    change_type = (
-        F.when(F.isnull("clicks_before"), "insert")
-        .when(F.isnull("clicks"), "delete")
-        .when(F.col("clicks") != F.col("clicks_before"), "update")
-    )
+    first, old_starts = F.col("first_ts"), F.col("old_starts")
+    measures = {
+        "has_changed": Measure(F.lit(True), F.bool_or),
+        "old_starts": Measure(
+            F.lit(None).cast("array<bigint>"), lambda name: F.flatten(F.collect_list(name))
+        ),
+    }
+    earlier = stored.withColumns({"has_changed": F.lit(False), "old_starts": F.array(first)})
+    remains = F.col("start") == first
+    change_type = F.when(~remains, "delete").when(F.array_contains(old_starts, first), "update")
     return (
-        sessionize(events, gap_ms, earlier=nearby)
-        .join(nearby.select(*key, F.col("clicks").alias("clicks_before")), key, "full")
-        .select(*SESSION_SPANS.columns, change_type.alias("change_type"))
-        .where(F.isnotnull("change_type"))
+        sessionize_sliced(events, gap_ms, measures=measures, earlier=earlier)
+        .where("has_changed")
+        .withColumn("start", F.explode(F.array_union(F.array(first), old_starts)))
+        .select(
+            "user_id",
+            F.col("start").alias("first_ts"),
+            *(F.when(remains, F.col(name)).alias(name) for name in SESSION_SPANS.values),
+            change_type.otherwise("insert").alias("change_type"),
+        )
     )
 
 
@@ -47,25 +53,42 @@ class IncrementalSessions:
     """The session table in ``output``. Each load is one upsert, which is also its change log."""
 
     def __init__(self, output: OutputFolder, gap_ms: int = GAP_MS):
-        self._sessions = output.table(LOADED_SESSIONS)
+        require_positive("gap", gap_ms)
+        self._table = output.table(LOADED_SESSIONS)
         self._gap_ms = gap_ms
 
     def sessions(self) -> DataFrame:
-        return self._sessions.read()
+        return self._table.read().select(*SESSION_SPANS.columns)
 
     def changes(self) -> DataFrame:
-        return self._sessions.upserted()
+        return self._table.upserted()
 
     def load(self, day: date, events: DataFrame) -> None:
         """Apply a whole day's events. The write is labelled with the day, so it happens once."""
-        changes = session_changes(self._sessions.read(), events, self._gap_ms)
+        nearby = self._table.read(narrow=lambda stored: self._within_reach(stored, events))
+        changes = session_changes(nearby, events, self._gap_ms)
         marks = {"load_day": F.lit(day), DELETED: F.col("change_type") == "delete"}
-        self._sessions.upsert(changes.withColumns(marks), day.isoformat())
+        self._table.upsert(changes.withColumns(marks), day.isoformat())
 
     def load_new_days(self, events: DataFrame) -> None:
         """Load, in order, each ``load_day`` of the events that comes after the last loaded one."""
-        if loaded := self._sessions.batches():
+        if loaded := self._table.batches():
             events = events.where(F.col("load_day") > date.fromisoformat(loaded[-1]))
         by_day = materialize(events, partition_by="load_day")
         for (day,) in sorted(by_day.select("load_day").distinct().collect()):
             self.load(day, by_day.where(F.col("load_day") == day))
+
+    def _within_reach(self, stored: DataFrame, events: DataFrame) -> DataFrame:
+        """Leave out the sessions that lie wholly in a slice of time that no new event touches."""
+        gap_ms, width = self._gap_ms, self._gap_ms * GAPS_PER_SLICE
+        edges = (floor_to(F.col("ts_ms") + reach, width) for reach in (-gap_ms, gap_ms))
+        touched = events.select(
+            "user_id", F.explode(F.array(*edges)).alias("slice"), F.lit(True).alias("is_touched")
+        )
+        ends_elsewhere = ~F.col("slice").eqNullSafe(floor_to("last_ts", width))
+        return (
+            stored.withColumn("slice", floor_to("first_ts", width))
+            .join(touched.distinct(), ["user_id", "slice"], "left")
+            .where(F.col("is_touched") | ends_elsewhere)
+            .select(stored.columns)
+        )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import floor_div
-from footfall.operators.arrivals import ARRIVAL_ORDER, arrival_block, arrival_lag_ms
+from footfall.operators.arrivals import arrival_lag_ms, arrival_order
 from footfall.operators.decode import accepted, decode
 from footfall.operators.ranking import lower_median
-from footfall.operators.running import range_block, with_running_totals
+from footfall.operators.running import with_running_totals_in_blocks
 from footfall.rules import DEFAULT_RULES, DELAY_MS, GAP_MS, SessionRules, require_positive
 from footfall.runtime.shared import materialize
 
@@ -23,12 +23,12 @@ def late_events(records: DataFrame, rules: SessionRules = DEFAULT_RULES) -> Data
 
     ``too_late`` marks those whose own session window would already have closed.
     """
-    events = with_running_totals(
+    events = with_running_totals_in_blocks(
         accepted(decode(records)),
         keys=["topic_partition"],
-        block=range_block(records, [F.col("topic_partition"), F.col("record_offset")]),
-        order=["record_offset"],
+        order=[F.col("record_offset")],
         maxima={"newest": F.col("ts_ms")},
+        sampled_from=records,
     )
     behind = F.col("newest") - F.col("ts_ms")
     return events.where(behind > rules.delay_ms).select(
@@ -50,15 +50,12 @@ def delay_sweep(
     """
     scopes = F.explode(F.lit(["partition", "topic"])).alias("time_scope")
     clock = F.when(F.col("time_scope") == "partition", F.col("topic_partition")).otherwise(0)
-    events = with_running_totals(
-        accepted(decode(records))
-        .withColumn("block", arrival_block(records))
-        .select("*", scopes)
-        .withColumn("clock", clock),
+    events = with_running_totals_in_blocks(
+        accepted(decode(records)).select("*", scopes).withColumn("clock", clock),
         keys=["time_scope", "clock"],
-        block=F.col("block"),
-        order=ARRIVAL_ORDER,
+        order=arrival_order(),
         maxima={"newest": F.col("ts_ms")},
+        sampled_from=records,
     )
     overdue = F.col("newest") - F.col("ts_ms") - gap_ms
     late = {f"late_{delay_ms}": delay_ms for delay_ms in delays_ms}
@@ -93,11 +90,12 @@ def bridges(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """
     require_positive("gap", gap_ms)
     ts, tick, centre = F.col("ts_ms"), F.col("tick"), F.col("centre")
+    arrival = ["broker_time", "topic_partition", "record_offset"]
     first_slice, last_slice = (floor_div(tick + step, _TICKS_PER_SLICE) for step in (-1, 1))
     # Rows are shuffled once per slice that needs them and only then tripled.
     around = (
         events.groupBy("user_id", ts)
-        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
+        .agg(F.min(F.struct(*arrival)).alias("first"))
         .select("user_id", ts, "first.*", floor_div(ts, gap_ms).alias("tick"))
         .withColumn("slice", F.explode(F.sequence(first_slice, last_slice)))
         .repartition("user_id", "slice")
@@ -106,7 +104,7 @@ def bridges(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     )
     earlier = (
         Window.partitionBy(centre, "user_id", "slice")
-        .orderBy(*ARRIVAL_ORDER)
+        .orderBy(*arrival)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     extremes = around.withColumns(

@@ -1,78 +1,89 @@
-"""How sessions move through pages. ``clicks`` are the rows of ``footfall.operators.clicks``."""
+"""How sessions move through pages."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.clicks import steps
+from footfall.operators.clicks import SESSION, link_clicks, number_clicks
 from footfall.operators.ranking import top_per_group
+from footfall.rules import GAP_MS
 from footfall.runtime.shared import materialize
 
-_SESSION = ["user_id", "session_start"]
 
-
-def session_summaries(numbered_clicks: DataFrame) -> DataFrame:
+def session_summaries(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Per session: clicks, distinct urls, entry, exit and top url, and the longest pause."""
-    pause = F.coalesce("dwell_ms", F.when(F.col("copies") > 1, 0))
-    return (
-        numbered_clicks.groupBy(*_SESSION, "url")
-        .agg(
-            F.sum("copies").alias("views"),
-            F.min("click_number").alias("first_click"),
-            F.max("click_number").alias("last_click"),
-            F.max(pause).alias("pause_ms"),
-        )
-        .groupBy("user_id", F.timestamp_millis("session_start").alias("session_start_time"))
-        .agg(
-            F.sum("views").alias("total_clicks"),
-            F.count("*").alias("distinct_urls"),
-            F.min_by("url", "first_click").alias("entry_url"),
-            F.max_by("url", "last_click").alias("exit_url"),
-            F.min(F.struct(-F.col("views"), "url"))["url"].alias("top_url"),
-            F.max("pause_ms").alias("longest_pause_ms"),
+
+    def summarize(clicks: DataFrame) -> DataFrame:
+        return (
+            clicks.groupBy(*SESSION, "url")
+            .agg(
+                F.count("*").alias("views"),
+                F.min("click_number").alias("first_click"),
+                F.max("click_number").alias("last_click"),
+                F.max("dwell_ms").alias("pause_ms"),
+            )
+            .groupBy("user_id", F.timestamp_millis("session_start").alias("session_start_time"))
+            .agg(
+                F.sum("views").alias("total_clicks"),
+                F.count("*").alias("distinct_urls"),
+                F.min_by("url", "first_click").alias("entry_url"),
+                F.max_by("url", "last_click").alias("exit_url"),
+                F.min(F.struct(-F.col("views"), "url"))["url"].alias("top_url"),
+                F.max("pause_ms").alias("longest_pause_ms"),
+            )
         )
-    )
 
+    return number_clicks(events, gap_ms, then=summarize)
 
-def page_figures(numbered_clicks: DataFrame) -> DataFrame:
+
+def page_figures(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Per url: views, sessions, entries, exits, bounces and the mean time to the next click."""
     is_entry, is_exit = F.col("opens_session"), F.isnull("dwell_ms")
-    views, exits = F.sum("copies"), F.count_if(is_exit)
-    return numbered_clicks.groupBy("url").agg(
-        views.alias("page_views"),
-        F.count_distinct(*_SESSION).alias("sessions"),
-        F.count_if(is_entry).alias("entries"),
-        exits.alias("exits"),
-        F.count_if(is_entry & is_exit & (F.col("copies") == 1)).alias("bounces"),
-        F.try_divide(F.sum(F.zeroifnull("dwell_ms")), views - exits).alias("mean_dwell_ms"),
+
+    def per_session(clicks: DataFrame) -> DataFrame:
+        return clicks.groupBy(*SESSION, "url").agg(
+            F.count("*").alias("page_views"),
+            F.count_if(is_entry).alias("entries"),
+            F.count_if(is_exit).alias("exits"),
+            F.count_if(is_entry & is_exit).alias("bounces"),
+            F.sum("dwell_ms").alias("dwell_ms"),
+        )
+
+    onward_views = F.sum("page_views") - F.sum("exits")
+    return (
+        number_clicks(events, gap_ms, then=per_session)
+        .groupBy("url")
+        .agg(
+            F.sum("page_views").alias("page_views"),
+            F.count("*").alias("sessions"),
+            *(F.sum(name).alias(name) for name in ("entries", "exits", "bounces")),
+            F.try_divide(F.sum("dwell_ms"), onward_views).alias("mean_dwell_ms"),
+        )
     )
 
 
-def transitions(clicks: DataFrame) -> DataFrame:
+def transitions(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """How often and by how many users each url follows another, and its share of the way out."""
-    counted = materialize(
-        steps(clicks)
-        .where(F.isnotnull("to_url"))
-        .groupBy("from_url", "to_url")
-        .agg(F.sum("moves").alias("moves"), F.count_distinct("user_id").alias("users"))
-    )
-    return with_probability(counted).withColumnRenamed("moves", "transitions")
 
+    def per_user(clicks: DataFrame) -> DataFrame:
+        return clicks.where(F.isnotnull("next_url")).groupBy("user_id", "url", "next_url").count()
 
-def with_probability(moves: DataFrame) -> DataFrame:
-    """Add each row's share of all the ``moves`` that leave its ``from_url``."""
-    leaving = moves.groupBy("from_url").agg(F.sum("moves").alias("leaving"))
-    share = F.col("moves") / F.col("leaving")
-    return moves.join(materialize(leaving), "from_url").select(
-        *moves.columns, share.alias("probability")
+    counted = materialize(
+        link_clicks(events, gap_ms, then=per_user)
+        .groupBy(F.col("url").alias("from_url"), F.col("next_url").alias("to_url"))
+        .agg(F.sum("count").alias("moves"), F.count("*").alias("users"))
     )
+    return _with_probability(counted).withColumnRenamed("moves", "transitions")
 
 
 class SiteGraph:
     """The pages that were viewed and the links that users followed between them."""
 
-    def __init__(self, clicks: DataFrame):
+    def __init__(self, events: DataFrame, gap_ms: int = GAP_MS):
+        # A move to a null url is the end of a session.
         self._moves = materialize(
-            steps(clicks).groupBy("from_url", "to_url").agg(F.sum("moves").alias("moves"))
+            link_clicks(events, gap_ms)
+            .groupBy(F.col("url").alias("from_url"), F.col("next_url").alias("to_url"))
+            .agg(F.count("*").alias("moves"))
         )
 
     def pages(self) -> DataFrame:
@@ -83,30 +94,46 @@ class SiteGraph:
 
     def links_by_click(self) -> DataFrame:
         """Links with their probability given that the user clicks on."""
-        return with_probability(self.links())
+        return _with_probability(self.links())
 
     def links_by_view(self) -> DataFrame:
         """Links with their probability given a view, after which the user may also leave."""
-        return with_probability(self._moves).where(F.isnotnull("to_url"))
+        return _with_probability(self._moves).where(F.isnotnull("to_url"))
 
 
-def co_visits(numbered_clicks: DataFrame, places: int) -> DataFrame:
-    """For each url, the other urls that are near it in most sessions.
+def co_visits(events: DataFrame, *, places: int, distance: int, gap_ms: int = GAP_MS) -> DataFrame:
+    """For each url, the other urls that are within ``distance`` clicks of it in most sessions.
 
-    A click is paired only with its few ``nearby_urls``, never with its whole session.
+    A click is paired only with the next few, never with its whole session.
     """
     url, near = F.col("url"), F.col("near")
     low, high = F.col("low"), F.col("high")
+
+    def pairs_per_session(clicks: DataFrame) -> DataFrame:
+        return (
+            clicks.withColumn("near", F.explode(F.array_remove("next_urls", url)))
+            .select(*SESSION, F.least(url, near).alias("low"), F.greatest(url, near).alias("high"))
+            .distinct()
+        )
+
     both_ways = F.array(
         F.struct(low.alias("url"), high.alias("other_url")),
         F.struct(high.alias("url"), low.alias("other_url")),
     )
     pairs = (
-        numbered_clicks.withColumn("near", F.explode("nearby_urls"))
-        .where(url != near)
-        .groupBy(F.least(url, near).alias("low"), F.greatest(url, near).alias("high"))
-        .agg(F.count_distinct(*_SESSION).alias("sessions"))
+        number_clicks(events, gap_ms, ahead=distance, then=pairs_per_session)
+        .groupBy(low, high)
+        .agg(F.count("*").alias("sessions"))
         .select(F.inline(both_ways), "sessions")
     )
     leaders = top_per_group(pairs, ["url"], [F.desc("sessions"), "other_url"], places)
     return leaders.select("url", "place", "other_url", "sessions")
+
+
+def _with_probability(moves: DataFrame) -> DataFrame:
+    """Add each row's share of all the ``moves`` that leave its ``from_url``."""
+    leaving = moves.groupBy("from_url").agg(F.sum("moves").alias("leaving"))
+    share = F.col("moves") / F.col("leaving")
+    return moves.join(materialize(leaving), "from_url").select(
+        *moves.columns, share.alias("probability")
+    )

@@ -1,12 +1,15 @@
 """Tables of sessions, visits and labelled events, built from events."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE_MS
 from footfall.functions.session_text import group_key
-from footfall.operators.clicks import number_clicks, unfold_copies
-from footfall.operators.sessions import Measure, merge_spans, sessionize
+from footfall.operators.clicks import number_clicks
+from footfall.operators.decode import accepted, decode, outcome_counts, senders
+from footfall.operators.sessions import Measure, sessionize, sessionize_sliced, sessionize_whole
+from footfall.operators.skew import by_load
+from footfall.operators.spans import merge_spans
 from footfall.plans.results import as_results, duration_ms
 from footfall.rules import GAP_MS, require_positive
 
@@ -17,9 +20,19 @@ _VISIT_GAPS_PER_SLICE = 48
 _HASH_VALUES = 2**32
 
 
+def replayed_sessions(
+    records: DataFrame, gap_ms: int = GAP_MS, outcomes: Observation | None = None
+) -> DataFrame:
+    """The sessions of all decodable records. ``outcomes`` receives the ``outcome_counts``."""
+    decoded = decode(records)
+    if outcomes is not None:
+        decoded = decoded.observe(outcomes, *outcome_counts())
+    return sessionize(accepted(decoded), gap_ms, sampled_from=senders(records))
+
+
 def labelled_events(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Every event with its session, its place in that session and the time to the next click."""
-    return unfold_copies(number_clicks(events, gap_ms)).select(
+    return number_clicks(events, gap_ms).select(
         "user_id",
         "session_number",
         "click_number",
@@ -30,26 +43,40 @@ def labelled_events(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     )
 
 
-def combined_sessions(logged: DataFrame, sent: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
-    """Sessions over the events of the log and the topic, each with its ``origin``.
+def combined_sessions(logged: DataFrame, records: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """Sessions over the logged events and the topic's records, each with its ``origin``.
 
     An event that both hold counts as often as the one that holds it more often.
     """
     event = ["user_id", "ts_ms", "url"]
     in_log, in_topic = F.col("in_log"), F.col("in_topic")
-    counted = (
-        logged.select(*event, F.lit(True).alias("in_log"))
-        .unionByName(sent.select(*event, F.lit(False).alias("in_log")))
-        .groupBy(event)
-        .agg(F.count_if(in_log).alias("in_log"), F.count_if(~in_log).alias("in_topic"))
-    )
     measures = {
         "clicks": Measure(F.sum(F.greatest(in_log, in_topic)), F.sum),
         "in_log": Measure(F.bool_or(in_log > 0), F.bool_or),
         "in_topic": Measure(F.bool_or(in_topic > 0), F.bool_or),
     }
+
+    def counted(events: DataFrame) -> DataFrame:
+        return events.groupBy(event).agg(
+            F.count_if(in_log).alias("in_log"), F.count_if(~in_log).alias("in_topic")
+        )
+
+    def ordinary(events: DataFrame) -> DataFrame:
+        return sessionize_whole(counted(events.repartition("user_id")), gap_ms, measures=measures)
+
+    def busy(events: DataFrame) -> DataFrame:
+        return sessionize_sliced(counted(events), gap_ms, measures=measures)
+
+    sent = accepted(decode(records)).select(*event, F.lit(False).alias("in_log"))
+    sessions = by_load(
+        logged.select(*event, F.lit(True).alias("in_log")).unionByName(sent),
+        ["user_id"],
+        ordinary=ordinary,
+        busy=busy,
+        sampled_from=logged.select("user_id").union(senders(records)),
+    )
     origin = F.when(~in_topic, "log").when(~in_log, "topic").otherwise("both")
-    return as_results(sessionize(counted, gap_ms, measures=measures), origin.alias("origin"))
+    return as_results(sessions, origin.alias("origin"))
 
 
 def visits(sessions: DataFrame, visit_gap_ms: int = VISIT_GAP_MS) -> DataFrame:

@@ -82,12 +82,13 @@ def with_stored_history(results: DataFrame, stored: DataFrame) -> DataFrame:
     counted = with_running_totals(
         time_line,
         keys=["user_id"],
-        block=_start_day(),
-        order=[start, is_stored],
+        order=[F.unix_micros(start), is_stored.cast("int")],
         sums={"stored_sessions": is_stored.cast("bigint")},
         maxima={"last_stored_start": F.when(is_stored, start)},
+        sampled_from=stored.select("user_id").union(results.select("user_id")),
     )
-    return counted.where(~is_stored).select(*results.columns, "stored_sessions", "last_stored_start")
+    history = ["stored_sessions", "last_stored_start"]
+    return counted.where(~is_stored).select(*results.columns, *history)
 
 
 def is_retained(records: DataFrame) -> Column:

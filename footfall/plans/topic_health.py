@@ -14,7 +14,7 @@ from footfall.functions.message import (
     trim_field,
 )
 from footfall.operators.decode import MALFORMED, decode, is_complete_view, outcome_counts
-from footfall.operators.running import range_block, with_running_totals
+from footfall.operators.running import with_running_totals_in_blocks
 from footfall.rules import IDLE_TIMEOUT_MS, require_positive
 from footfall.runtime.shared import materialize
 
@@ -51,42 +51,51 @@ def badly_keyed_users(events: DataFrame) -> DataFrame:
 def idle_spells(records: DataFrame, idle_ms: int = IDLE_TIMEOUT_MS) -> DataFrame:
     """Each silence of a partition longer than ``idle_ms``, with what the others got meanwhile.
 
-    That count is the difference of the topic's running record count at the two ends.
+    No such silence fits inside a tick of that length, so the first and last record of each tick
+    reveal them all. The count is the difference of the topic's running count at the two ends, for
+    which only the ticks that hold an end need their records' exact times.
     """
     require_positive("idle timeout", idle_ms)
-    time, count, before = F.col("time_us"), F.col("count"), F.col("records_before")
-    arrivals = records.select("topic_partition", F.unix_micros("broker_time").alias("time_us"))
-    block = range_block(arrivals, [time])
-    counted = with_running_totals(
-        arrivals.groupBy(arrivals.columns).count(),
-        keys=[],
-        block=block,
-        order=[time, "topic_partition"],
-        sums={"records_before": count},
+    idle_us = idle_ms * MICROS_PER_MS
+    time, side = F.col("time_us"), F.col("side")
+    tick = floor_to(time, idle_us).alias("tick")
+    arrivals = records.withColumn("time_us", F.unix_micros("broker_time")).select("*", tick)
+    ticks = arrivals.groupBy("topic_partition", "tick").agg(
+        F.min(time).alias("until_us"), F.max(time).alias("last_us")
     )
-    instant = Window.partitionBy(time)
-    marks = materialize(
-        counted.select(
-            *arrivals.columns,
-            F.min(before).over(instant).alias("records_before"),
-            F.max(before + count).over(instant).alias("records_through"),
+    # A spell begins just after the records of its first instant and ends just before its last's.
+    sides = F.create_map(F.lit(1), "from_us", F.lit(-1), "until_us")
+    spell = ["topic_partition", "from_us", "until_us"]
+    ends = materialize(
+        with_running_totals_in_blocks(
+            materialize(ticks),
+            keys=["topic_partition"],
+            order=[F.col("tick")],
+            maxima={"from_us": F.col("last_us")},
         )
+        .where(F.col("until_us") - F.col("from_us") > idle_us)
+        .select(*spell, F.explode(sides).alias("side", "time_us"))
+    )
+    ticks_with_ends = materialize(ends.select(tick, F.lit(True).alias("has_end")).distinct())
+    counts = (
+        arrivals.join(ticks_with_ends, "tick", "left")
+        .groupBy(F.when(F.col("has_end"), time).otherwise(F.col("tick")).alias("time_us"))
+        .agg(F.count("*").alias("records"), F.lit(0).alias("side"))
+    )
+    counted = with_running_totals_in_blocks(
+        materialize(ends.unionByName(counts, allowMissingColumns=True)),
+        keys=[],
+        order=[time, side],
+        sums={"records_before": F.col("records")},
     )
     return (
-        with_running_totals(
-            marks,
-            keys=["topic_partition"],
-            block=block,
-            order=[time],
-            maxima={"previous_us": time, "previous_through": F.col("records_through")},
-        )
-        .where(time - F.col("previous_us") > idle_ms * MICROS_PER_MS)
-        .select(
+        counted.where(side != 0)
+        .groupBy(
             "topic_partition",
-            F.timestamp_micros("previous_us").alias("silent_from"),
-            F.timestamp_micros(time).alias("silent_until"),
-            (before - F.col("previous_through")).alias("other_records"),
+            F.timestamp_micros("from_us").alias("silent_from"),
+            F.timestamp_micros("until_us").alias("silent_until"),
         )
+        .agg(F.sum(-side * F.col("records_before")).alias("other_records"))
     )
 
 

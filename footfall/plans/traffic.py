@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR_MS, clamped_timestamp, floor_to, utc_day
 from footfall.operators.ranking import lower_median
-from footfall.operators.sessions import sessionize
+from footfall.operators.sessions import sessionize_sliced
+from footfall.operators.skew import by_load
 from footfall.plans.results import duration_ms
 from footfall.rules import GAP_MS, require_positive
 from footfall.runtime.shared import materialize
@@ -67,10 +68,19 @@ def daily_quantiles(sessions: DataFrame, percentiles: Sequence[int] = PERCENTILE
 
 
 def gap_sweep(events: DataFrame, gaps_ms: Sequence[int] = CANDIDATE_GAPS_MS) -> DataFrame:
-    """The number and size of the sessions that each gap gives, from one scan of the events."""
-    require_positive("gap", min(gaps_ms))
-    gaps = F.explode(F.lit(sorted(set(gaps_ms))).cast("array<bigint>")).alias("gap_ms")
-    sessions = sessionize(events.select("*", gaps), F.col("gap_ms"), keys=["user_id", "gap_ms"])
+    """The number and size of the sessions that each gap gives."""
+    gaps_ms = sorted(set(gaps_ms))
+    require_positive("gap", gaps_ms[0])
+    gaps = F.explode(F.lit(gaps_ms).cast("array<bigint>")).alias("gap_ms")
+
+    def per_gap(rows: DataFrame) -> DataFrame:
+        keyed = rows.select("*", gaps)
+        sessions = sessionize_sliced(keyed, F.col("gap_ms"), keys=["user_id", "gap_ms"])
+        return sessions.select("gap_ms", "clicks", duration_ms())
+
+    sessions = by_load(
+        events, ["user_id"], ordinary=lambda rows: _sweep_once(rows, gaps_ms), busy=per_gap
+    )
     every_gap = events.sparkSession.range(1).select(gaps)
     return (
         sessions.unionByName(every_gap, allowMissingColumns=True)
@@ -79,9 +89,38 @@ def gap_sweep(events: DataFrame, gaps_ms: Sequence[int] = CANDIDATE_GAPS_MS) ->
             F.count("clicks").alias("sessions"),
             F.count_if(F.col("clicks") == 1).alias("single_click_sessions"),
             F.zeroifnull(F.max("clicks")).alias("max_clicks"),
-            F.zeroifnull(F.sum(duration_ms())).alias("total_duration_ms"),
+            F.zeroifnull(F.sum("duration_ms")).alias("total_duration_ms"),
+        )
+    )
+
+
+def _sweep_once(events: DataFrame, gaps_ms: Sequence[int]) -> DataFrame:
+    """The sessions of all gaps from one sort: an event reports each session that it ends."""
+    ts, place = F.col("ts_ms"), F.col("place")
+    in_order = Window.partitionBy("user_id").orderBy(ts)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def exceeds(pause: str, gap_ms: int) -> Column:
+        return F.isnull(pause) | (F.col(pause) > gap_ms)
+
+    def session_so_far(gap_ms: int) -> Column:
+        opens = exceeds("pause_before", gap_ms)
+        return F.struct(
+            F.lit(gap_ms).cast("bigint").alias("gap_ms"),
+            (place - F.max(F.when(opens, place)).over(so_far) + 1).alias("clicks"),
+            (ts - F.max(F.when(opens, ts)).over(so_far)).alias("duration_ms"),
+            exceeds("pause_after", gap_ms).alias("ends"),
         )
+
+    paused = events.withColumns(
+        {
+            "place": F.count("*").over(so_far),
+            "pause_before": ts - F.lag(ts).over(in_order),
+            "pause_after": F.lead(ts).over(in_order) - ts,
+        }
     )
+    swept = paused.select(*(session_so_far(gap).alias(f"gap_{gap}") for gap in gaps_ms))
+    return swept.select(F.inline(F.array(*swept.columns))).where("ends").drop("ends")
 
 
 def hourly_peaks(sessions: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.layouts import SESSION_RESULTS, SESSION_SPANS, Layout
-from footfall.operators.sessions import Measure, sessionize
+from footfall.operators.sessions import Measure, sessionize_sliced
 from footfall.plans.results import as_results, end_time, start_time
 from footfall.rules import require_positive
 from footfall.sinks.parquet_table import DELETED, ParquetTable
@@ -65,7 +65,8 @@ class OpenSessions:
         """Merge the events that are not late into ``earlier``, then save and return the result."""
         gap_ms = self._rules.gap_ms
         on_time = events.where(F.col("ts_ms") + gap_ms > watermark_ms)
-        self._table.replace(sessionize(on_time, gap_ms, measures=measures, earlier=earlier), batch)
+        sessions = sessionize_sliced(on_time, gap_ms, measures=measures, earlier=earlier)
+        self._table.replace(sessions, batch)
         self._table.discard_history(before=batch)
         return self._table.read()
 
