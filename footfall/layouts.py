@@ -26,6 +26,10 @@ class Layout:
         """The columns outside the key."""
         return [name for name in self.columns if name not in self.key]
 
+    def of_type(self, kind: str) -> list[str]:
+        """The columns of one type."""
+        return [name for name in self.columns if self.columns[name] == kind]
+
     def refusal(self) -> Column:
         """Why a database with this key would refuse a row, or null for an acceptable row."""
         missing = [F.when(F.isnull(name), f"{name}_null") for name in self.key]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY_MS, floor_div
 from footfall.models.classifier import fit_classifier
-from footfall.runtime.shared import materialize
+from footfall.runtime.shared import materialize, shuffle_partitions
 
 HORIZON_DAYS = 7
 # Longer absences are all alike, which keeps wrong clocks from dominating the scale.
@@ -44,7 +44,6 @@ def fit_return_model(days: DataFrame) -> PipelineModel:
     """Learn from who came back in the last week before the cutoff; later days are never read."""
     examples = user_examples(days.where(F.col("day") < 0), as_of_day=-HORIZON_DAYS)
     # A fixed layout fixes the order of floating-point sums, and so the model, for given examples.
-    partitions = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = materialize(examples).repartition(partitions, "user_id")
+    laid_out = materialize(examples).repartition(shuffle_partitions(days.sparkSession), "user_id")
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     return fit_classifier(laid_out.sortWithinPartitions("user_id"), "returned", [assembler])

@@ -4,15 +4,17 @@
 ``url``. Long iterations write their state to the shared folder every few steps.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+import math
+import sys
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.runtime.shared import materialize
 
 DAMPING = 0.85
-RANK_TOLERANCE = 1e-9
-RANK_STEPS_PER_PASS = 12
+RANK_TOLERANCE = 5e-7
+RANK_STEPS_PER_PASS = 16
 LEVELS_PER_PASS = 6
 
 
@@ -22,68 +24,38 @@ def page_rank(
     """The stationary ``score`` of each page, with a relative error of about ``tolerance`` at most.
 
     Scores are proportional to the solution of ``visits = 1 + damping * inflow(visits)``, which
-    needs no special case for dead ends. What a guess leaves unexplained is its ``residual``, and
-    the largest residual bounds the relative error of every page. Each pass pushes the residual
-    along the links several times and then takes the best mix of those steps (restarted GMRES).
+    needs no special case for dead ends, and so no total between the steps of a pass. What a guess
+    leaves unexplained is its ``residual``, and the largest one bounds every page's relative error.
     """
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
+    if not 0 < damping < 1:
+        raise ValueError(f"damping must lie between 0 and 1, got {damping}")
+    # Every page also has a route without a weight to itself, so that none drops out of a step.
     stays = pages.select(F.col("url").alias("from_url"), F.col("url").alias("to_url"))
     moves = links.select("from_url", "to_url", (F.col("probability") * damping).alias("weight"))
     routes = materialize(moves.unionByName(stays, allowMissingColumns=True))
 
-    state = pages.select("url", F.lit(0.0).alias("visits"), F.lit(1.0).alias("residual"))
-    largest = 1.0
-    while largest > tolerance:
-        state, largest = _best_mix(materialize(_push_residual(state, routes)))
-    total = state.agg(F.sum("visits")).first()[0]
-    return state.select("url", (F.col("visits") / F.lit(total).cast("double")).alias("score"))
-
-
-def _push_residual(state: DataFrame, routes: DataFrame) -> DataFrame:
-    """``visits`` and the residual after 0, 1, ... steps (``r0``, ``r1``, ...) for each page.
-
-    A page's route without a weight leads back to it and carries the columns computed so far.
-    """
-    pushed = state.withColumnRenamed("residual", "r0")
-    for step in range(RANK_STEPS_PER_PASS):
-        kept = [F.expr(f"sum({c}) FILTER (WHERE weight IS NULL) AS {c}") for c in pushed.columns[1:]]
-        inflow = F.coalesce(F.sum(F.col("weight") * F.col(f"r{step}")), F.lit(0.0))
-        pushed = (
-            pushed.join(routes, F.col("url") == F.col("from_url"))
-            .groupBy(F.col("to_url").alias("url"))
-            .agg(*kept, inflow.alias(f"r{step + 1}"))
-        )
-    return pushed
-
-
-def _best_mix(pushed: DataFrame) -> tuple[DataFrame, float]:
-    """The next state and its largest residual.
-
-    Adding ``r<k>`` to the visits takes ``r<k> - r<k+1>`` off the residual. The least-squares mix
-    is used unless taking every step once, which always converges, leaves less.
-    """
-    count = RANK_STEPS_PER_PASS
-    terms = [f"(r{step} - r{step + 1})" for step in range(count)] + ["r0"]
-    pairs = [(i, j) for i in range(count) for j in range(i, count + 1)]
-    sums = pushed.selectExpr(*(f"sum({terms[i]} * {terms[j]})" for i, j in pairs)).first()
-    products = np.zeros((count + 1, count + 1))
-    for (i, j), value in zip(pairs, sums, strict=True):
-        products[i, j] = products[j, i] = value or 0.0
-    scale = np.sqrt(products.diagonal()[:count]).clip(min=np.finfo(float).eps ** 2)
-    gram, target = products[:count, :count] / np.outer(scale, scale), products[:count, count] / scale
-    fitted = np.linalg.lstsq(gram, target, rcond=1e-14)[0] / scale
-
-    def mixed(weights: np.ndarray, parts: list[str]) -> Column:
-        return F.expr(" + ".join(f"{w:.17e} * {part}" for w, part in zip(weights, parts, strict=True)))
-
-    mixes = [fitted, np.ones(count)]
-    residuals = [F.col("r0") - mixed(weights, terms[:count]) for weights in mixes]
-    sizes = pushed.agg(*(F.struct(F.sum(F.abs(r)), F.max(F.abs(r))) for r in residuals)).first()
-    best = min(range(len(mixes)), key=lambda choice: sizes[choice][0] or 0.0)
-    visits = F.col("visits") + mixed(mixes[best], [f"r{step}" for step in range(count)])
-    state = pushed.select("url", visits.alias("visits"), residuals[best].alias("residual"))
-    return state, sizes[best][1] or 0.0
+    visits, weight, is_loop = F.col("visits"), F.col("weight"), F.expr("from_url = to_url")
+    # A page's link to itself is solved for directly, as iterating it would converge slowly.
+    arriving = 1 + F.zeroifnull(F.sum(F.when(~is_loop, weight * visits)))
+    leaving = 1 - F.zeroifnull(F.sum(F.when(is_loop, weight)))
+    residual = arriving - leaving * F.sum(F.when(weight.isNull(), visits))
+    step = [(arriving / leaving).alias("visits"), residual.alias("residual")]
+    from_page, to_page = F.expr("url = from_url"), F.col("to_url").alias("url")
+
+    state, total = pages.select("url", F.lit(1.0).alias("visits")), 1.0
+    steps_to_full_precision = math.log(sys.float_info.epsilon, damping)
+    for _ in range(math.ceil(steps_to_full_precision / RANK_STEPS_PER_PASS)):
+        for _ in range(RANK_STEPS_PER_PASS):
+            state = state.join(routes, from_page).groupBy(to_page).agg(*step)
+        state = materialize(state)
+        figures = state.agg(F.sum(visits), F.max(F.abs("residual")), F.avg("residual"))
+        total, largest_residual, mean_residual = figures.fillna(0).first()
+        if largest_residual <= tolerance:
+            break
+        # Scaling the visits until they balance on average removes the slowest part of the error.
+        scale = 1 / (1 - mean_residual)
+        state, total = state.withColumn("visits", visits * scale), total * scale
+    return state.select("url", (visits / total).alias("score"))
 
 
 def reach_probability(pages: DataFrame, links: DataFrame, goal: str, steps: int) -> DataFrame:

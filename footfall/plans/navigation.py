@@ -134,6 +134,4 @@ def _with_probability(moves: DataFrame) -> DataFrame:
     """Add each row's share of all the ``moves`` that leave its ``from_url``."""
     leaving = moves.groupBy("from_url").agg(F.sum("moves").alias("leaving"))
     share = F.col("moves") / F.col("leaving")
-    return moves.join(materialize(leaving), "from_url").select(
-        *moves.columns, share.alias("probability")
-    )
+    return moves.join(leaving, "from_url").select(*moves.columns, share.alias("probability"))

@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.layouts import Layout
@@ -45,6 +45,10 @@ class ParquetTable:
         """Create the table, empty, if it is absent."""
         self._files.make_folder(self._path)
 
+    def refusal(self) -> Column:
+        """Why a row does not fit the table, or null for an acceptable row."""
+        return self.layout.refusal()
+
     def batches(self) -> list[str]:
         """The labels of the completed writes, in order."""
         return [write.batch for write in self._writes() if write.batch]

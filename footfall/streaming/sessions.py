@@ -48,13 +48,12 @@ def write_results(
     A result whose key is stored overwrites the row, or leaves it alone without ``overwrite``.
     Results that the table would refuse go to ``refused_<table>`` with the reason.
     """
-    layout = table.layout
-    refusals = stream.output.table(layout.refused())
+    refusals = stream.output.table(table.layout.refused())
     write = table.upsert if overwrite else table.insert
 
     @computed_once
     def deliver(rows: DataFrame, batch: str) -> None:
-        fitting, refused = split_refused(rows, layout)
+        fitting, refused = split_refused(rows, table)
         if echo:
             print_results(rows)
         write(fitting, batch)

@@ -17,6 +17,13 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+# On a local disk, Spark's default starts several processes for each checkpoint file.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
 
 _LOCK = threading.Lock()
 
@@ -31,6 +38,7 @@ def stream_defaults(spark: SparkSession, *, in_one_batch: bool) -> Iterator[None
     """
     defaults = _STATE_STORE | {_MERGE_BEFORE_SHUFFLE: str(in_one_batch).lower()}
     if runs_in_one_process(spark):
+        defaults |= _LOCAL_CHECKPOINTS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _LOCK:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]
