@@ -32,8 +32,11 @@ def user_profiles(sessions: DataFrame) -> DataFrame:
 
 
 def fit_segment_model(profiles: DataFrame, segments: int = SEGMENTS) -> PipelineModel:
-    """The scaling and the centres of k-means, from the best of a few seeded starts."""
-    if profiles.isEmpty():
+    """The scaling and the centres of k-means, from the best of a few seeded starts.
+
+    If all users are alike there is nothing to cluster, and everyone is put in segment 0.
+    """
+    if len(profiles.drop("user_id").distinct().take(2)) < 2:
         return PipelineModel([SQLTransformer(statement="SELECT *, 0 AS segment FROM __THIS__")])
     scaling = Pipeline(
         stages=[

@@ -71,14 +71,18 @@ def result(session: list[Event]) -> tuple[str, int, int]:
 
 
 def emitted_per_batch(batches: Iterable[list[Event]]) -> list[list[tuple]]:
-    """The results after each batch, under a watermark that moves between batches."""
-    watermark, waiting, emitted = 0, [], []
+    """The results of each micro-batch.
+
+    A batch closes sessions by the watermark of the batches before it, and drops the events whose
+    sessions the previous batch would have closed. A run therefore ends with an empty batch.
+    """
+    closed_until, watermark, waiting, emitted = 0, 0, [], []
     for batch in batches:
-        waiting += [event for event in batch if event.ts > 0 and event.ts + GAP > watermark]
-        watermark = max([watermark, *(event.ts - DELAY for event in waiting)])
+        waiting += [event for event in batch if event.ts > 0 and event.ts + GAP > closed_until]
+        closed_until, watermark = watermark, max([watermark, *(e.ts - DELAY for e in batch)])
         found = sessions(waiting)
-        emitted.append([result(each) for each in found if each[-1].ts + GAP <= watermark])
-        waiting = [event for each in found if each[-1].ts + GAP > watermark for event in each]
+        emitted.append([result(each) for each in found if each[-1].ts + GAP <= closed_until])
+        waiting = [event for each in found if each[-1].ts + GAP > closed_until for event in each]
     return emitted
 
 

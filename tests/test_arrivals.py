@@ -1,8 +1,8 @@
 """Results that depend on the order in which records arrived."""
 
 import logging
+from collections import defaultdict
 from datetime import date, timedelta
-from itertools import groupby
 from random import Random
 
 import pytest
@@ -51,9 +51,11 @@ def test_late_events_chain_back_from_an_open_session(spark, tmp_path):
 
 
 def test_scheduled_runs(spark, data_dir):
-    by_day = groupby(plain.arrivals(data_dir), lambda sent: sent[0]["broker_time"] // 1_000 // DAY_MS)
-    days = {day(number): [event for _, event in sent] for number, sent in by_day}
-    emitted = zip(days, plain.emitted_per_batch(days.values()), strict=True)
+    days = defaultdict(list)
+    for record, event in plain.arrivals(data_dir):
+        days[day(record["broker_time"] // 1_000 // DAY_MS)].append(event)
+    batches = [batch for events in days.values() for batch in (events, [])]
+    emitted = zip(days, plain.emitted_per_batch(batches)[1::2], strict=True)
     expected = [(*result, run_day) for run_day, results in emitted for result in results]
     assert rows_of(session_scheduled_runs(spark, data_dir)) == in_order(expected)
 

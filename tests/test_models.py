@@ -165,9 +165,11 @@ def test_a_script_stands_out_among_shoppers(spark, shop_dir, tmp_path):
     ]
     write_table(tmp_path, ACTIVITY_EVENTS, plain.logged_events(shop_dir) + script)
     scored = models.unusual_sessions(spark, str(tmp_path)).drop("session_start_time").toPandas()
-    assert set(scored.nlargest(30, "score")["user_id"]) == {"script"}
-    flagged = scored.groupby(scored["user_id"] == "script")["is_unusual"].mean()
-    assert flagged[True] == 1 and flagged[False] < 0.02
+    # The shop's own traffic has a crawler too.
+    kind = scored["user_id"].map({"script": "script", "svc-sweeper": "crawler"}).fillna("shopper")
+    scores, flagged = scored.groupby(kind)["score"], scored.groupby(kind)["is_unusual"].mean()
+    assert scores.min()["script"] > scores.max()["shopper"]
+    assert flagged["script"] == 1 and flagged["crawler"] > 0.5 and flagged["shopper"] < 0.02
 
 
 @pytest.mark.parametrize(

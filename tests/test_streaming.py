@@ -74,7 +74,7 @@ def test_micro_batches_follow_the_watermark(site, caplog):
     for batch in batches:
         site.send(*(",".join(map(str, event)) for event in batch))
     topic = FileTopic(table_path(site.data_dir, USER_ACTIVITY.name), batch_limit=1)
-    expected = [result for results in plain.emitted_per_batch(batches) for result in results]
+    expected = [result for results in plain.emitted_per_batch([*batches, []]) for result in results]
     assert site.run(streams.session_count_stream, topic=topic, echo=False) == in_order(expected)
     assert "as late" in caplog.text
 
