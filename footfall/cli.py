@@ -14,7 +14,6 @@ from typing import Any, get_args, get_type_hints
 from pyspark.sql import SparkSession
 
 from footfall.jobs import Job, all_jobs
-from footfall.jobs.streams import StreamOptions
 from footfall.layouts import USER_ACTIVITY
 from footfall.sinks.database import Database
 from footfall.sources.tables import table_path
@@ -24,6 +23,7 @@ PASSWORD_VARIABLE = "FOOTFALL_DATABASE_PASSWORD"
 
 _HELP = {
     "output_dir": "folder for tables and checkpoints; give it again to resume",
+    "results_dir": "read the results table from this output folder of another job",
     "group": "name of the saved progress; a new one starts at the earliest record",
     "gap_ms": "a longer pause ends a session",
     "delay_ms": "how far out of order events may arrive",
@@ -82,7 +82,8 @@ def _option_types(job: Job) -> dict[str, Any]:
         if parameter.kind is parameter.KEYWORD_ONLY:
             types[name] = parameter.annotation
         elif parameter.kind is parameter.VAR_KEYWORD:
-            types |= get_type_hints(StreamOptions)
+            (unpacked,) = get_args(parameter.annotation)
+            types |= get_type_hints(unpacked)
     return types
 
 
@@ -94,7 +95,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any) -> None:
         add("--kafka-option", metavar=("NAME", "VALUE"), nargs=2, action="append", default=[])
         add("--batch-limit", type=int, help="most Kafka records, or files, in a micro-batch")
     elif name == "database":
-        add("--database-url", metavar="JDBC_URL", help="write to this database")
+        add("--database-url", metavar="JDBC_URL", help="the database of the results table")
         add("--database-user", help=f"the password is taken from {PASSWORD_VARIABLE}")
     elif kind is bool:
         add(flag, action=argparse.BooleanOptionalAction, help=_HELP.get(name))

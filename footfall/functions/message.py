@@ -21,9 +21,19 @@ def as_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def split_fields(line: Column, limit: int = -1) -> Column:
-    """The untrimmed fields of a line. Empty fields at its end do not count."""
-    return F.split(F.rtrim(line, F.lit(SEPARATOR)), SEPARATOR, limit)
+def without_empty_tail(line: Column) -> Column:
+    """A line without the empty fields at its end, which do not count."""
+    return F.when(line.endswith(SEPARATOR), F.rtrim(line, F.lit(SEPARATOR))).otherwise(line)
+
+
+def first_fields(line: Column, count: int) -> Column:
+    """The start of a line, up to the end of field number ``count``."""
+    return F.substring_index(line, SEPARATOR, count)
+
+
+def last_field(line: Column) -> Column:
+    """What follows the last comma of a line."""
+    return F.substring_index(line, SEPARATOR, -1)
 
 
 def trim_field(field: Column) -> Column:
@@ -31,9 +41,9 @@ def trim_field(field: Column) -> Column:
     return F.btrim(field, F.lit(_PADDING))
 
 
-def first_field(value: Column) -> Column:
-    """The trimmed text before the first comma of message bytes, without decoding the rest."""
-    return trim_field(as_text(F.substring_index(value.cast("string"), SEPARATOR, 1)))
+def sender(value: Column) -> Column:
+    """The user that message bytes name, found without decoding the rest."""
+    return trim_field(as_text(first_fields(value.cast("string"), 1)))
 
 
 def parse_integer(field: Column) -> Column:

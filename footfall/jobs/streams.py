@@ -4,7 +4,7 @@ from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.layouts import AGGREGATED_COUNTS, SESSION_RESULTS
+from footfall.layouts import AGGREGATED_COUNTS, SESSION_RESULTS, USER_ACTIVITY
 from footfall.operators.decode import rejected
 from footfall.plans.results import as_aggregated_counts, as_results
 from footfall.rules import DELAY_MS, GAP_MS, IDLE_TIMEOUT_MS, SessionRules
@@ -31,7 +31,9 @@ class StreamOptions(TypedDict, total=False):
     quarantine: bool
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, options: StreamOptions) -> ActivityStream:
+def _stream(
+    spark: SparkSession, data_dir: str, name: str, options: StreamOptions
+) -> ActivityStream:
     return ActivityStream(spark, name, **({"topic": archived_topic(data_dir)} | options))
 
 
@@ -117,6 +119,24 @@ def quarantine_rejected_records(
     return stream.append(rejected(stream.decoded()))
 
 
+def archive_topic_records(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: Topic | None = None,
+    output_dir: str | None = None,
+    trigger_ms: int | None = None,
+) -> DataFrame:
+    """Copy each raw record once into files that outlast the broker's retention.
+
+    The output folder can then be the data folder of every job that reads the topic.
+    """
+    source = topic or archived_topic(data_dir)
+    stream = ActivityStream(spark, "archive", source, output_dir=output_dir, trigger_ms=trigger_ms)
+    records = stream.records().select(*USER_ACTIVITY.columns)
+    return stream.append(records, archived_topic(stream.output.path).path)
+
+
 def stream_deduplicated_sessions(
     spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.layouts import ACTIVITY_EVENTS
 from footfall.operators.decode import TOPIC_PARTITIONS, encode, is_complete_view
 from footfall.plans import lateness, topic_health
+from footfall.plans.session_tables import replayed_sessions
 from footfall.rules import DELAY_MS, GAP_MS, IDLE_TIMEOUT_MS, SessionRules
 from footfall.sinks.output import OutputFolder
 from footfall.sources.tables import archived_topic, read_table, topic_events, topic_records
@@ -97,6 +98,23 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str, *, gap_ms: int = G
     return lateness.delay_sweep(topic_records(spark, data_dir), gap_ms=gap_ms)
 
 
+def fast_clock_harm(
+    spark: SparkSession, data_dir: str, *, gap_ms: int = GAP_MS, delay_ms: int = DELAY_MS
+) -> DataFrame:
+    """Find the users whose fast clocks push the watermark past other users' punctual events."""
+    rules = SessionRules(gap_ms, delay_ms)
+    return lateness.watermark_pushers(topic_records(spark, data_dir), rules)
+
+
+def session_closing_waits(
+    spark: SparkSession, data_dir: str, *, gap_ms: int = GAP_MS, delay_ms: int = DELAY_MS
+) -> DataFrame:
+    """Report per day how long after its last click the live job can write a session."""
+    rules = SessionRules(gap_ms, delay_ms)
+    sessions = replayed_sessions(topic_records(spark, data_dir), gap_ms)
+    return lateness.closing_waits(sessions, topic_events(spark, data_dir), rules)
+
+
 def bridging_events(spark: SparkSession, data_dir: str, *, gap_ms: int = GAP_MS) -> DataFrame:
     """Find the out-of-order events that joined two separate sessions into one."""
     return lateness.bridges(topic_events(spark, data_dir), gap_ms)

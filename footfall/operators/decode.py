@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import is_representable
 from footfall.functions.message import (
-    FIELD_COUNT,
     as_text,
-    first_field,
+    first_fields,
+    last_field,
     message_line,
     parse_integer,
-    split_fields,
+    sender,
     trim_field,
+    without_empty_tail,
 )
 from footfall.rules import require_positive
 
@@ -34,27 +35,32 @@ def decode(records: DataFrame) -> DataFrame:
     for a missing value or an unreadable time and ``out_of_range`` for a time that no timestamp
     can hold. No record raises an error.
     """
-    fields = F.col("_fields")
-    line = as_text(F.col("record_value"))
+    value, text, head = F.col("record_value"), F.col("_text"), F.col("_head")
+    # There are three fields if the first two, a comma and the last one make up the whole text.
+    size = F.octet_length
+    parsed = F.struct(
+        (size(head) + 1 + size(last_field(text)) == size(text)).alias("_has_three_fields"),
+        parse_integer(last_field(head)).alias("ts_ms"),
+        last_field(text).alias("url"),
+    )
     reason = (
-        F.when(F.isnull("record_value"), ERROR)
-        .when(F.size(fields) != FIELD_COUNT, MALFORMED)
+        F.when(value.isNull(), ERROR)
+        .when(~F.col("_has_three_fields"), MALFORMED)
         .when(F.isnull("ts_ms"), ERROR)
         .when(~is_representable(F.col("ts_ms")), OUT_OF_RANGE)
     )
-    # The one-row generator keeps later filters from repeating the split and the parse.
-    parsed = F.struct(
-        F.col("_split").alias("_fields"), parse_integer(F.get("_split", 1)).alias("ts_ms")
-    )
+    # The one-row generator keeps later filters from repeating the parse. The user does not pass
+    # through it, so a filter on users runs first and spares the others' records the parse.
     return (
-        records.withColumn("_split", split_fields(line))
+        records.withColumn("_text", without_empty_tail(as_text(value)))
+        .withColumn("_head", first_fields(text, 2))
         .select(*records.columns, F.inline(F.array(parsed)))
         .select(
             *records.columns,
-            line.alias("line"),
-            first_field(F.col("record_value")).alias("user_id"),
+            as_text(value).alias("line"),
+            sender(value).alias("user_id"),
             "ts_ms",
-            trim_field(F.get(fields, 2)).alias("url"),
+            trim_field(F.col("url")).alias("url"),
             reason.alias("reason"),
         )
     )
@@ -62,7 +68,7 @@ def decode(records: DataFrame) -> DataFrame:
 
 def senders(records: DataFrame) -> DataFrame:
     """The ``user_id`` that each record names, decodable or not; much cheaper than decoding."""
-    return records.select(first_field(F.col("record_value")).alias("user_id"))
+    return records.select(sender(F.col("record_value")).alias("user_id"))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

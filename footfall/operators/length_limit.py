@@ -71,18 +71,23 @@ def _cut_runs(events: DataFrame, runs: DataFrame, limit_ms: int, gap_ms: int) ->
         .agg(F.count("*").alias("copies"))
     )
 
-    def cut_block(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("ts_ms")
-        times, copies = block["ts_ms"].to_numpy(), block["copies"].to_numpy()
-        pieces = _pieces(times, copies, block["open_since"].iat[0], limit_ms)
-        return pd.DataFrame([(*key[: len(_RUN)], *piece) for piece in pieces])
-
-    piece_schema = "user_id string, run_start long, first_ts long, last_ts long, clicks long"
+    def cut(block: Iterator[dict]) -> Iterator[dict]:
+        piece = None
+        for instant in block:
+            if piece is None:
+                piece = {"first_ts": instant["open_since"], "last_ts": None, "clicks": 0}
+            if instant["ts_ms"] > piece["first_ts"] + limit_ms:
+                yield piece
+                piece = {"first_ts": instant["ts_ms"], "clicks": 0}
+            piece["last_ts"] = instant["ts_ms"]
+            piece["clicks"] += instant["copies"]
+        yield piece
+
+    entered = instants.join(_block_entries(instants, limit_ms), _BLOCK, "left").select(
+        *_BLOCK, "ts_ms", "copies", F.coalesce("open_since", "run_start").alias("open_since")
+    )
     return (
-        instants.join(_block_entries(instants, limit_ms), _BLOCK, "left")
-        .withColumn("open_since", F.coalesce("open_since", "run_start"))
-        .groupBy(_BLOCK)
-        .applyInPandas(cut_block, piece_schema)
+        scan_groups(entered, _BLOCK, ["ts_ms"], cut, "first_ts long, last_ts long, clicks long")
         .groupBy(*_RUN, "first_ts")
         .agg(F.max("last_ts").alias("last_ts"), F.sum("clicks").alias("clicks"))
     )
@@ -127,16 +132,3 @@ def _cut_choices(times: np.ndarray, limit_ms: int) -> tuple[np.ndarray, np.ndarr
         last = np.where(goes_on, following[last], last)
     differs_from_next = np.append(last[:-1] != last[1:], True)
     return times[first[differs_from_next]], times[last[differs_from_next]]
-
-
-def _pieces(
-    times: np.ndarray, copies: np.ndarray, open_since: int, limit_ms: int
-) -> Iterator[tuple[int, int, int]]:
-    """The session start, last time and clicks of each piece of a block."""
-    begin = 0
-    while begin < len(times):
-        if times[begin] > open_since + limit_ms:
-            open_since = times[begin]
-        end = np.searchsorted(times, open_since + limit_ms, side="right")
-        yield open_since, times[end - 1], copies[begin:end].sum()
-        begin = end

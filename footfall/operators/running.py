@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from footfall.operators.skew import by_load
 from footfall.runtime.shared import shuffle_partitions
 
-BLOCKS_PER_PARTITION = 8
+BLOCKS_PER_PARTITION = 16
 MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 16
 
@@ -59,9 +59,9 @@ def with_running_totals_in_blocks(
     """
     sums, maxima = sums or {}, maxima or {}
     group = [*keys, "_block"]
-    block = _range_block(rows if sampled_from is None else sampled_from, order)
-    # The one-row generator keeps the join's null check from evaluating the block a second time.
-    blocked = rows.withColumn("_block", F.explode(F.array(block)))
+    position = F.array(*(part.cast("bigint") for part in order))
+    borders = _sample_borders(rows if sampled_from is None else sampled_from, position)
+    blocked = _with_block(rows, position, borders)
     summaries = blocked.groupBy(group).agg(
         *(F.sum(value).alias(name) for name, value in sums.items()),
         *(F.max(value).alias(name) for name, value in maxima.items()),
@@ -94,28 +94,25 @@ def _in_window(
     )
 
 
-def _range_block(rows: DataFrame, order: Sequence[Column]) -> Column:
-    """A block number that rises along ``order`` and gives each block a like share of ``rows``.
+def _sample_borders(rows: DataFrame, position: Column) -> list[list[int]]:
+    """Positions that cut the rows into blocks of like size, from a sample of bounded size.
 
-    Block borders come from a sample of bounded size and are fixed in the expression, so a
-    recomputed task puts its rows in the same blocks. The sample decides only the balance.
+    They are fixed in the plan, so a recomputed task puts its rows in the same blocks.
     """
     blocks = min(shuffle_partitions(rows.sparkSession) * BLOCKS_PER_PARTITION, MAX_BLOCKS)
-    position = F.array(*(part.cast("bigint") for part in order))
     fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(rows.count(), 1))
     sample = sorted(row[0] for row in rows.select(position).sample(fraction, seed=1).collect())
-    return _count_at_or_below(sample[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK], position)
-
-
-def _count_at_or_below(borders: list[list[int]], position: Column) -> Column:
-    """Binary search for a position among sorted borders."""
-    if not borders:
-        return F.lit(0)
-    table = F.from_json(F.lit(json.dumps(borders)), "array<array<bigint>>")
-    strides = [1 << bit for bit in reversed(range(len(borders).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        is_passed = F.try_element_at(table, passed + stride) <= position
-        return F.when(is_passed, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    return sample[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
+
+
+def _with_block(rows: DataFrame, position: Column, borders: list[list[int]]) -> DataFrame:
+    """Add as ``_block`` the number of borders at or below the position, found bit by bit."""
+    block = F.col("_block")
+    searched = rows.withColumns({"_position": position, "_block": F.lit(0)})
+    for bit in reversed(range(len(borders).bit_length())):
+        deciding = borders[2**bit - 1 :: 2 ** (bit + 1)]
+        border = F.get(F.from_json(F.lit(json.dumps(deciding)), "array<array<bigint>>"), block)
+        is_passed = F.when(border <= F.col("_position"), 1).otherwise(0)
+        searched = searched.withColumn("_block", 2 * block + is_passed)
+    # The one-row generator keeps the filters that a join infers from repeating the search.
+    return searched.select(*rows.columns, F.explode(F.array(block)).alias("_block"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import floor_div
+from footfall.functions.clock import floor_div, utc_day
 from footfall.operators.arrivals import arrival_lag_ms, arrival_order
 from footfall.operators.decode import accepted, decode
 from footfall.operators.ranking import lower_median
@@ -82,6 +82,73 @@ def delay_sweep(
     )
 
 
+def watermark_pushers(records: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+    """The users whose fast clocks made other users' events late, and the harm that each did.
+
+    An event is harmed if it is late under the topic's watermark but would not be under one that
+    followed the broker's clock. It is charged to the user of the newest event before it.
+    """
+    allowed_ms = rules.delay_ms + rules.gap_ms
+    events = with_running_totals_in_blocks(
+        accepted(decode(records)),
+        keys=[],
+        order=arrival_order(),
+        maxima={"newest": F.struct("ts_ms", "user_id")},
+        sampled_from=records,
+    )
+    newest_ts, pusher = F.col("newest.ts_ms"), F.col("newest.user_id")
+    is_harmed = (newest_ts - F.col("ts_ms") >= allowed_ms) & (arrival_lag_ms() < allowed_ms)
+    return (
+        events.where(is_harmed & (pusher != F.col("user_id")))
+        .groupBy(pusher.alias("user_id"))
+        .agg(
+            F.count("*").alias("harmed_events"),
+            F.count_distinct("user_id").alias("harmed_users"),
+            F.max(newest_ts - F.unix_millis("broker_time")).alias("max_lead_ms"),
+        )
+    )
+
+
+def closing_waits(
+    sessions: DataFrame, events: DataFrame, rules: SessionRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per day of their last click, how long sessions waited for an event that closed them.
+
+    Time moves only with events, so a quiet site delays its results. The closing event is the first
+    to arrive among those a gap and a delay after the last click. Sessions and events are laid on
+    one line from newest to oldest, along which the earliest arrival is carried.
+    """
+    due = sessions.select(
+        (F.col("last_ts") + rules.gap_ms + rules.delay_ms).alias("ts_ms"), "last_ts"
+    )
+    arrived = events.select("ts_ms", F.unix_millis("broker_time").alias("arrival_ms"))
+    instants = materialize(
+        due.unionByName(arrived, allowMissingColumns=True)
+        .groupBy("ts_ms")
+        .agg(
+            F.max(-F.col("arrival_ms")).alias("earliness"),
+            F.max("last_ts").alias("last_ts"),
+            F.count("last_ts").alias("sessions"),
+        )
+    )
+    carried = with_running_totals_in_blocks(
+        instants, keys=[], order=[-F.col("ts_ms")], maxima={"carried": F.col("earliness")}
+    )
+    count, wait = F.col("sessions"), -F.greatest("earliness", "carried") - F.col("last_ts")
+    closed = F.sum(F.when(wait.isNotNull(), count).otherwise(0))
+    total_wait = F.sum(wait.cast("decimal(20)") * count).cast("double")
+    return (
+        carried.where(count > 0)
+        .groupBy(utc_day("last_ts").alias("session_day"))
+        .agg(
+            closed.alias("closed_sessions"),
+            (F.sum(count) - closed).alias("open_sessions"),
+            F.try_divide(total_wait, closed).alias("mean_wait_ms"),
+            F.max(wait).alias("max_wait_ms"),
+        )
+    )
+
+
 def bridges(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """The events that joined two sessions on arrival, with their neighbours on either side.
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import HOUR_MS, MICROS_PER_MS, floor_to, is_representable
 from footfall.functions.message import (
     FIELD_COUNT,
+    SEPARATOR,
     message_line,
     parse_integer,
-    split_fields,
     trim_field,
+    without_empty_tail,
 )
 from footfall.operators.decode import MALFORMED, decode, is_complete_view, outcome_counts
 from footfall.operators.running import with_running_totals_in_blocks
@@ -156,7 +157,7 @@ def recoverable_events(records: DataFrame) -> DataFrame:
         decode(records)
         .where(F.col("reason") == MALFORMED)
         .select("*", F.posexplode(F.split("line", "\n")).alias("index", "text"))
-        .withColumn("fields", split_fields(F.col("text"), limit=FIELD_COUNT))
+        .withColumn("fields", F.split(without_empty_tail(F.col("text")), SEPARATOR, FIELD_COUNT))
         .select(
             "topic_partition",
             "record_offset",

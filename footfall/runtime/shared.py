@@ -21,14 +21,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only local mode may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder is None:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
-        folder = tempfile.mkdtemp(prefix="footfall-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -19,7 +19,7 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = fresh_folder(spark) if path is None else path.rstrip("/")
-        log.info("writing to %s", self.path)
+        log.info("the output folder is %s", self.path)
 
     def table(self, layout: Layout) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.path}/{layout.name}", layout)

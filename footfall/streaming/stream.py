@@ -75,9 +75,13 @@ class ActivityStream:
         self._quarantine = quarantine and name != QUARANTINE
         self._checkpoint = Checkpoint(spark, self._checkpoint_path(name))
 
+    def records(self) -> DataFrame:
+        """The raw records."""
+        return self._topic.stream(self._spark)
+
     def decoded(self) -> DataFrame:
         """All records, each with its event fields or its reason for rejection."""
-        return decode(self._topic.stream(self._spark))
+        return decode(self.records())
 
     def events(self, after_ms: int = 0) -> DataFrame:
         """The events after a time; the others count as late. Event time starts at the epoch."""
@@ -100,11 +104,11 @@ class ActivityStream:
         """A table that belongs to the checkpoint, for what a micro-batch hands to the next."""
         return ParquetTable(self._spark, f"{self._checkpoint.path}/carried/{layout.name}", layout)
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, path: str | None = None) -> DataFrame:
         """Run the job, appending each row once to its Parquet table, and return that table."""
-        self._run(self._appender(self.name, rows))
-        path = escape_glob(self._table_path(self.name))
-        return self._spark.read.schema(rows.schema).parquet(path)
+        path = path or self._table_path(self.name)
+        self._run(self._appender(self.name, rows, path))
+        return self._spark.read.schema(rows.schema).parquet(escape_glob(path))
 
     def deliver(self, rows: DataFrame, deliver: Deliver, output_mode: str = "append") -> None:
         """Run the job, handing each micro-batch of ``rows`` to ``deliver``."""
@@ -122,8 +126,8 @@ class ActivityStream:
         # The file sink skips batch numbers that it has seen, so it cannot serve two checkpoints.
         return f"{self.output.path}/{name}/{self._group}"
 
-    def _appender(self, name: str, rows: DataFrame) -> DataStreamWriter:
-        return self._writer(name, rows).format("parquet").option("path", self._table_path(name))
+    def _appender(self, name: str, rows: DataFrame, path: str) -> DataStreamWriter:
+        return self._writer(name, rows).format("parquet").option("path", path)
 
     def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self._checkpoint_path(name))
@@ -134,7 +138,8 @@ class ActivityStream:
     def _run(self, writer: DataStreamWriter) -> None:
         writers = [writer]
         if self._quarantine:
-            writers.append(self._appender(QUARANTINE, rejected(self.decoded())))
+            undecodable = rejected(self.decoded())
+            writers.append(self._appender(QUARANTINE, undecodable, self._table_path(QUARANTINE)))
         in_one_batch = self._trigger_ms is None and self._topic.batch_limit is None
         queries: list[StreamingQuery] = []
         try:
