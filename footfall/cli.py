@@ -1,4 +1,4 @@
-"""The command line: ``python -m footfall JOB DATA_DIR [options]``.
+"""The command line: ``python -m footfall JOB [DATA_DIR] [options]``.
 
 A job's options are its keyword parameters, so they are listed by ``JOB --help``.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from footfall.jobs import Job, all_jobs
 from footfall.layouts import USER_ACTIVITY
+from footfall.runtime.shared import discard_intermediates
 from footfall.sinks.database import Database
 from footfall.sources.tables import table_path
 from footfall.sources.topic import FileTopic, KafkaTopic
@@ -29,6 +30,7 @@ _HELP = {
     "delay_ms": "how far out of order events may arrive",
     "trigger_ms": "keep running, and look for new records at this interval",
     "quarantine": "also keep undecodable records in a table",
+    "seed": "start from a copy of the data folder's table",
     "echo": "print each closed session",
 }
 
@@ -39,11 +41,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(stream=sys.stderr, format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"footfall {parsed.job}").getOrCreate()
-    result = all_jobs()[parsed.job](spark, parsed.data_dir, **job_options(parsed))
-    if parsed.save_to:
-        result.write.parquet(parsed.save_to)
-    else:
-        result.show(truncate=60)
+    try:
+        result = all_jobs()[parsed.job](spark, parsed.data_dir, **job_options(parsed))
+        if parsed.save_to:
+            result.write.parquet(parsed.save_to)
+        else:
+            result.show(truncate=60)
+    finally:
+        discard_intermediates()
 
 
 def parser() -> argparse.ArgumentParser:
@@ -53,7 +58,7 @@ def parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="folder of the input tables")
+        command.add_argument("data_dir", nargs="?", default=".", help="folder of the input tables")
         command.add_argument("--save-to", metavar="PATH", help="new Parquet folder for the result")
         for option, kind in _option_types(job).items():
             _add_option(command, option, kind)

@@ -1,21 +1,21 @@
 """What each exact job returns, stated plainly in DuckDB SQL, to check the jobs against.
 
-A statement reads the input tables by name and may use the common tables of ``common.sql``.
-It expects the UTC time zone.
+A statement reads the input tables by name and may use those that ``events_and_sessions.sql``
+derives from them. It expects the UTC time zone.
 """
 
 from importlib.resources import files
 
-_COMMON = "common"
+_SHARED = "events_and_sessions"
 
 
 def stated_jobs() -> list[str]:
     """The names of the jobs that have a statement."""
-    names = (path.name for path in files(__name__).iterdir())
-    return sorted({name.removesuffix(".sql") for name in names if name.endswith(".sql")} - {_COMMON})
+    names = (path.name for path in files(__name__).iterdir() if path.name.endswith(".sql"))
+    return sorted({name.removesuffix(".sql") for name in names} - {_SHARED})
 
 
 def statement(job: str) -> str:
     """The complete statement for a job."""
-    common, body = (files(__name__).joinpath(f"{name}.sql").read_text() for name in (_COMMON, job))
-    return f"{common}SELECT * FROM (\n{body})"
+    shared, body = (files(__name__).joinpath(f"{name}.sql").read_text() for name in (_SHARED, job))
+    return f"{shared}SELECT * FROM (\n{body})"

@@ -1,7 +1,11 @@
-WITH active AS (
-    SELECT max(ts_ms) AS newest FROM stream_events GROUP BY topic_partition
-    HAVING (SELECT max(epoch_us(broker_time) // 1000) FROM stream_events)
-        - max(epoch_us(broker_time) // 1000) <= 10000
+WITH heard AS (
+    SELECT topic_partition, ts_ms, epoch_us(broker_time) // 1000 AS heard_ms FROM stream_events
+    UNION ALL
+    SELECT unnest([0, 1, 2]), 0, min(epoch_us(broker_time) // 1000) FROM stream_events
+),
+active AS (
+    SELECT max(ts_ms) AS newest FROM heard GROUP BY topic_partition
+    HAVING (SELECT max(heard_ms) FROM heard) - max(heard_ms) <= 10000
 )
 SELECT user_id, total_clicks, session_start_time FROM stream_sessions
 WHERE last_ts + 5000 <= (SELECT min(newest) - 5000 FROM active)

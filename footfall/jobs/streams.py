@@ -5,7 +5,7 @@ from typing import TypedDict, Unpack
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.layouts import AGGREGATED_COUNTS, SESSION_RESULTS, USER_ACTIVITY
-from footfall.operators.decode import rejected
+from footfall.operators.decode import TOPIC_PARTITIONS, rejected
 from footfall.plans.results import as_aggregated_counts, as_results
 from footfall.rules import DELAY_MS, GAP_MS, IDLE_TIMEOUT_MS, SessionRules
 from footfall.sinks.database import Database
@@ -60,11 +60,15 @@ def session_upsert_restart(
     data_dir: str,
     *,
     database: Database | None = None,
+    seed: bool = True,
     **options: Unpack[StreamOptions],
 ) -> DataFrame:
-    """Upsert closed sessions into a copy of the stored results, so that restarts do no harm."""
+    """Upsert closed sessions into the results table, so that restarts do no harm.
+
+    With ``seed`` the table starts as a copy of the data folder's.
+    """
     stream = _stream(spark, data_dir, "session_upserts", {"quarantine": True} | options)
-    stored = read_table(spark, data_dir, SESSION_RESULTS)
+    stored = read_table(spark, data_dir, SESSION_RESULTS) if seed else None
     table = open_table(stream.output, SESSION_RESULTS, database, copy_of=stored)
     write_results(stream, as_results(closed_sessions(stream)), table)
     return table.read()
@@ -75,11 +79,15 @@ def aggregated_counts_stream(
     data_dir: str,
     *,
     database: Database | None = None,
+    seed: bool = True,
     **options: Unpack[StreamOptions],
 ) -> DataFrame:
-    """Upsert each closed session's count and closing time into a copy of ``aggregated_counts``."""
+    """Upsert each closed session's count and closing time into ``aggregated_counts``.
+
+    With ``seed`` the table starts as a copy of the data folder's.
+    """
     stream = _stream(spark, data_dir, AGGREGATED_COUNTS.name, {"quarantine": True} | options)
-    stored = read_table(spark, data_dir, AGGREGATED_COUNTS)
+    stored = read_table(spark, data_dir, AGGREGATED_COUNTS) if seed else None
     table = open_table(stream.output, AGGREGATED_COUNTS, database, copy_of=stored)
     write_results(stream, as_aggregated_counts(closed_sessions(stream), stream.rules.gap_ms), table)
     return table.read()
@@ -104,11 +112,12 @@ def idle_partition_stream(
     data_dir: str,
     *,
     idle_ms: int = IDLE_TIMEOUT_MS,
+    partitions: int = TOPIC_PARTITIONS,
     **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Stream sessions with event time held back by the slowest partition that is not idle."""
     stream = _stream(spark, data_dir, "partition_clocks", options)
-    return partition_clocks.count_sessions_by_partition_clocks(stream, idle_ms).read()
+    return partition_clocks.count_sessions_by_partition_clocks(stream, idle_ms, partitions).read()
 
 
 def quarantine_rejected_records(

@@ -1,8 +1,8 @@
 """How unusual a session is.
 
 Each trait of a session is put in a coarse bin. The model is the share of normal behaviour in every
-bin, where each user weighs the same however many sessions they make, so that a crawler cannot
-make itself normal. A session's score is the surprise of its bins, in bits.
+bin. Each user weighs the same however many sessions they make, and a bin's heaviest user is left
+out, so a crawler cannot make itself normal. A session's score is the surprise of its bins, in bits.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +15,8 @@ from footfall.rules import GAP_MS
 
 # A session is flagged when one of its traits is rarer than this among normal sessions.
 RARE_SHARE = 0.001
-# The share assumed for a bin that training never saw.
-LEAST_SHARE = 1e-9
+# No bin counts as rarer than this, even one that training never saw.
+LEAST_SHARE = 1e-6
 
 NORMAL_TRAITS = Layout("normal_traits", {"trait": "string", "bin": "bigint", "share": "double"})
 
@@ -51,9 +51,9 @@ def fit_normal_traits(sessions: DataFrame) -> DataFrame:
         .count()
         .withColumn("count", count / F.sum(count).over(Window.partitionBy("user_id", "trait")))
         .groupBy("trait", "bin")
-        .agg(F.sum(count).alias("count"))
-        .withColumn("share", count / F.sum(count).over(Window.partitionBy("trait")))
-        .drop("count")
+        .agg(F.sum(count).alias("count"), (F.sum(count) - F.max(count)).alias("others"))
+        .withColumn("share", F.col("others") / F.sum(count).over(Window.partitionBy("trait")))
+        .select(*NORMAL_TRAITS.columns)
     )
 
 

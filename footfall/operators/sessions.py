@@ -61,8 +61,11 @@ def sessionize_whole(
     measures: Mapping[str, Measure] | None = None,
 ) -> DataFrame:
     """Sessions from one shuffle, with each key whole in one task."""
-    grouped = events.groupBy(*keys, gap_window(time, gap))
-    return grouped.agg(*_aggregates(time, _with_clicks(measures))).drop("session_window")
+    require_positive("gap", gap)
+    # Passing the integers off as microseconds suits any unit, and no window's end overflows.
+    window = F.session_window(F.timestamp_micros(time), f"{gap} microseconds")
+    aggregates = _aggregates(time, _with_clicks(measures))
+    return events.groupBy(*keys, window).agg(*aggregates).drop("session_window")
 
 
 def sessionize_sliced(
@@ -92,12 +95,6 @@ def sessionize_sliced(
     return merge_spans(spans, gap, merges, slice_width=width, keys=keys)
 
 
-def gap_window(time: str, gap: int) -> Column:
-    """Spark's session window over integer times, which it is given as if they were microseconds."""
-    require_positive("gap", gap)
-    return F.session_window(F.timestamp_micros(time), f"{gap} microseconds")
-
-
 def _with_clicks(measures: Mapping[str, Measure] | None) -> dict[str, Measure]:
     return {"clicks": Measure(F.count("*"), F.sum), **(measures or {})}
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from footfall.functions.clock import MICROS_PER_MS, floor_div, micros_to_naive, naive_to_micros
-from footfall.operators.sessions import gap_window, sessionize_sliced
+from footfall.operators.sessions import sessionize_sliced
 from footfall.operators.skew import by_load
 from footfall.operators.spans import join_spans
 from footfall.rules import require_positive
@@ -33,7 +33,8 @@ def aggregate_sessions(
 
     Rows with a null key or time are left out. Start and end have the type of the time column.
     Any of Spark's aggregates can be used, distinct ones included: a busy key's sessions are found
-    first, and its rows are then grouped by session, which combines them on the map side.
+    first, and its rows are then grouped by session, which combines them on the map side. A stream
+    needs a watermark on the time column and allows no distinct aggregates.
     """
     keys = [key] if isinstance(key, str) else list(key)
     time_type = rows.schema[time].dataType
@@ -53,7 +54,8 @@ def aggregate_sessions(
     ]
 
     def in_windows(timed: DataFrame) -> DataFrame:
-        return timed.groupBy(*keys, gap_window(_TIME, gap_us)).agg(*results).drop("session_window")
+        window = F.session_window(time, f"{gap_us} microseconds")
+        return timed.groupBy(*keys, window).agg(*results).drop("session_window")
 
     def in_spans(timed: DataFrame) -> DataFrame:
         bounds = ["first_ts", "last_ts"]
@@ -62,4 +64,6 @@ def aggregate_sessions(
         return placed.groupBy(*keys, *bounds).agg(*results).drop(*bounds)
 
     complete = rows.dropna(subset=[*keys, time]).withColumn(_TIME, to_micros(F.col(time)))
+    if rows.isStreaming:
+        return in_windows(complete)
     return by_load(complete, keys, ordinary=in_windows, busy=in_spans)

@@ -6,8 +6,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.runtime.files import Files, escape_glob
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_intermediates: list[tuple[Files, str]] = []
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where tasks run inside the session's own JVM."""
@@ -40,6 +44,19 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     Later steps read only the columns they need, and are planned with the table's real size.
     """
-    path = fresh_folder(rows.sparkSession)
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    files = Files(spark)
+    path = files.new_folder(f"{shared_folder(spark)}/footfall-intermediate-")
+    _intermediates.append((files, path))
+    rows.write.parquet(path, mode="append", partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def discard_intermediates() -> None:
+    """Remove the tables that ``materialize`` has made in this process.
+
+    The results of jobs may still read from them, so call it once those have been used.
+    """
+    while _intermediates:
+        files, path = _intermediates.pop()
+        files.discard_if_own(path)

@@ -34,12 +34,10 @@ ALERTS = Layout(
 class OpenSessions:
     """The sessions that the latest micro-batch left open or has just closed."""
 
-    def __init__(
-        self, stream: ActivityStream, name: str, measure_types: Mapping[str, str] | None = None
-    ):
+    def __init__(self, stream: ActivityStream, measure_types: Mapping[str, str] | None = None):
         self._rules = stream.rules
         self._table = stream.state_table(
-            Layout(name, {**SESSION_SPANS.columns, **(measure_types or {})})
+            Layout("open_sessions", {**SESSION_SPANS.columns, **(measure_types or {})})
         )
 
     def is_closed(self, watermark_ms: int) -> Column:
@@ -78,7 +76,7 @@ def keep_live_sessions(stream: ActivityStream) -> ParquetTable:
     deletes the keys of open ones that now start earlier or were merged into another.
     """
     table = stream.output.table(LIVE_SESSIONS)
-    state = OpenSessions(stream, LIVE_SESSIONS.name)
+    state = OpenSessions(stream)
 
     def deliver(events: DataFrame, batch: str) -> None:
         watermark_ms = state.watermark_ms(before=batch)
@@ -103,7 +101,7 @@ def raise_long_session_alerts(stream: ActivityStream, clicks: int = ALERT_CLICKS
     """
     require_positive("clicks", clicks)
     table = stream.output.table(ALERTS)
-    state = OpenSessions(stream, ALERTS.name, {"earliest": "array<bigint>", "alerted": "boolean"})
+    state = OpenSessions(stream, {"earliest": "array<bigint>", "alerted": "boolean"})
     is_long = F.col("clicks") >= clicks
 
     def earliest_of(times: Column | str) -> Column:

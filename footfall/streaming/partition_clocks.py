@@ -8,54 +8,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.layouts import SESSION_RESULTS, Layout
+from footfall.operators.decode import TOPIC_PARTITIONS
 from footfall.plans.results import as_results
 from footfall.rules import IDLE_TIMEOUT_MS, require_positive
 from footfall.sinks.parquet_table import ParquetTable
 from footfall.streaming.open_sessions import OpenSessions
 from footfall.streaming.stream import ActivityStream, computed_once
 
+# Per partition: its newest event time, when it was last heard from, and the topic's watermark.
 PARTITION_CLOCKS = Layout(
     "partition_clocks",
-    {
-        "topic_partition": "int",
-        "ts_ms": "bigint",
-        "arrival_ms": "bigint",
-        "watermark_ms": "bigint",
-    },
+    {"topic_partition": "int", "ts_ms": "bigint", "heard_ms": "bigint", "watermark_ms": "bigint"},
 )
 
 
-def advance_clocks(clocks: DataFrame, events: DataFrame, delay_ms: int, idle_ms: int) -> DataFrame:
-    """One row per partition: its newest event time and arrival, and the watermark of them all.
-
-    A partition is idle when the topic's newest arrival is more than ``idle_ms`` after its own.
-    That is measured on the broker's clock, so a replay gives the same result as the live run.
-    The watermark never moves back, even when an idle partition returns with old events.
-    """
-    newest = (
-        clocks.unionByName(events, allowMissingColumns=True)
-        .groupBy("topic_partition")
-        .agg(*(F.max(name).alias(name) for name in ("ts_ms", "arrival_ms", "watermark_ms")))
-    )
-    all_partitions = Window.partitionBy()
-    silence = F.max("arrival_ms").over(all_partitions) - F.col("arrival_ms")
-    slowest = F.min("active_ts").over(all_partitions)
-    watermark = F.greatest(slowest - delay_ms, F.max("watermark_ms").over(all_partitions))
-    return (
-        newest.withColumn("active_ts", F.when(silence <= idle_ms, F.col("ts_ms")))
-        .withColumn("watermark_ms", watermark)
-        .drop("active_ts")
-    )
-
-
 def count_sessions_by_partition_clocks(
-    stream: ActivityStream, idle_ms: int = IDLE_TIMEOUT_MS
+    stream: ActivityStream, idle_ms: int = IDLE_TIMEOUT_MS, partitions: int = TOPIC_PARTITIONS
 ) -> ParquetTable:
-    """Write each session once every active partition has passed its end by the delay."""
+    """Write each session once every active partition has passed its end by the delay.
+
+    Each of the topic's ``partitions`` counts as active at the start, even before it has sent.
+    """
     require_positive("idle timeout", idle_ms)
+    require_positive("partitions", partitions)
     results = stream.output.table(SESSION_RESULTS)
     clocks = stream.state_table(PARTITION_CLOCKS)
-    state = OpenSessions(stream, "partition_clock_sessions")
+    state = OpenSessions(stream)
 
     def watermark_ms(before: str | None = None) -> int:
         return clocks.read(before=before).agg(F.max("watermark_ms")).first()[0] or 0
@@ -63,14 +41,50 @@ def count_sessions_by_partition_clocks(
     @computed_once
     def deliver(events: DataFrame, batch: str) -> None:
         previous_ms = watermark_ms(before=batch)
-        advanced = advance_clocks(clocks.read(before=batch), events, stream.rules.delay_ms, idle_ms)
-        clocks.replace(advanced, batch)
-        sessions = state.advance(state.open_before(batch, previous_ms), events, batch, previous_ms)
+        earlier = clocks.read(before=batch)
+        if earlier.isEmpty():
+            earlier = _starting_clocks(events, partitions)
+        clocks.replace(_advance_clocks(earlier, events, stream.rules.delay_ms, idle_ms), batch)
         clocks.discard_history(before=batch)
+        sessions = state.advance(state.open_before(batch, previous_ms), events, batch, previous_ms)
         results.upsert(as_results(sessions.where(state.is_closed(watermark_ms()))), batch)
 
-    events = stream.events().select(
-        "user_id", "ts_ms", "topic_partition", F.unix_millis("broker_time").alias("arrival_ms")
-    )
-    stream.deliver(events, deliver)
+    # Silence is measured on the broker's clock, so that a replay gives what the live run gave.
+    # Under a batch limit that would mistake an unread backlog for silence, so the time of the
+    # micro-batch is used, which Spark keeps the same when it runs a batch again.
+    heard = F.current_timestamp() if stream.has_batch_limit else F.col("broker_time")
+    columns = ["user_id", "ts_ms", "topic_partition", F.unix_millis(heard).alias("heard_ms")]
+    stream.deliver(stream.events().select(columns), deliver)
     return results
+
+
+def _starting_clocks(events: DataFrame, partitions: int) -> DataFrame:
+    return events.agg(F.min("heard_ms").alias("heard_ms")).withColumns(
+        {
+            "topic_partition": F.explode(F.sequence(F.lit(0), F.lit(partitions - 1))),
+            "ts_ms": F.lit(0),
+            "watermark_ms": F.lit(0),
+        }
+    )
+
+
+def _advance_clocks(clocks: DataFrame, events: DataFrame, delay_ms: int, idle_ms: int) -> DataFrame:
+    """The clocks after a micro-batch.
+
+    A partition is idle once another has been heard from more than ``idle_ms`` after it. The
+    watermark never moves back, even when an idle partition returns with old events.
+    """
+    newest = (
+        clocks.unionByName(events, allowMissingColumns=True)
+        .groupBy("topic_partition")
+        .agg(*(F.max(name).alias(name) for name in ("ts_ms", "heard_ms", "watermark_ms")))
+    )
+    all_partitions = Window.partitionBy()
+    silence = F.max("heard_ms").over(all_partitions) - F.col("heard_ms")
+    slowest = F.min("active_ts").over(all_partitions)
+    watermark = F.greatest(slowest - delay_ms, F.max("watermark_ms").over(all_partitions))
+    return (
+        newest.withColumn("active_ts", F.when(silence <= idle_ms, F.col("ts_ms")))
+        .withColumn("watermark_ms", watermark)
+        .drop("active_ts")
+    )

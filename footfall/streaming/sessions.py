@@ -1,6 +1,8 @@
 """Closed sessions from Spark's session windows, and their delivery to the results tables."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.sinks.console import print_results
@@ -9,7 +11,11 @@ from footfall.streaming.stream import ActivityStream, computed_once
 
 
 def session_windows(
-    stream: ActivityStream, *, count_repeats: bool = True, room_ms: int = 0
+    stream: ActivityStream,
+    aggregates: Sequence[Column] = (),
+    *,
+    count_repeats: bool = True,
+    room_ms: int = 0,
 ) -> DataFrame:
     """``clicks`` per user and ``session_window``, emitted once the watermark reaches its end.
 
@@ -22,17 +28,22 @@ def session_windows(
         # Unlike dropDuplicates, an aggregation folds a flood of repeats before the shuffle.
         events = events.groupBy("user_id", "url", "event_time").count()
     window = F.session_window("event_time", f"{gap_ms} milliseconds")
-    return events.groupBy("user_id", window).agg(F.count("*").alias("clicks"))
+    return events.groupBy("user_id", window).agg(F.count("*").alias("clicks"), *aggregates)
 
 
-def closed_sessions(stream: ActivityStream, *, count_repeats: bool = True) -> DataFrame:
-    """Each session as it closes: ``user_id``, ``first_ts``, ``last_ts`` and ``clicks``."""
-    return session_windows(stream, count_repeats=count_repeats).select(
-        "user_id",
-        F.unix_millis("session_window.start").alias("first_ts"),
-        (F.unix_millis("session_window.end") - stream.rules.gap_ms).alias("last_ts"),
-        "clicks",
-    )
+def closed_sessions(
+    stream: ActivityStream, aggregates: Sequence[Column] = (), *, count_repeats: bool = True
+) -> DataFrame:
+    """Each session as it closes: ``user_id``, ``clicks``, ``first_ts`` and ``last_ts``.
+
+    ``aggregates`` over the events' ``url`` and ``event_time`` add further columns.
+    """
+    bounds = {
+        "first_ts": F.unix_millis("session_window.start"),
+        "last_ts": F.unix_millis("session_window.end") - stream.rules.gap_ms,
+    }
+    windows = session_windows(stream, aggregates, count_repeats=count_repeats)
+    return windows.withColumns(bounds).drop("session_window")
 
 
 def write_results(

@@ -75,6 +75,11 @@ class ActivityStream:
         self._quarantine = quarantine and name != QUARANTINE
         self._checkpoint = Checkpoint(spark, self._checkpoint_path(name))
 
+    @property
+    def has_batch_limit(self) -> bool:
+        """Whether a micro-batch may leave records unread that have already arrived."""
+        return self._topic.batch_limit is not None
+
     def records(self) -> DataFrame:
         """The raw records."""
         return self._topic.stream(self._spark)
@@ -140,7 +145,7 @@ class ActivityStream:
         if self._quarantine:
             undecodable = rejected(self.decoded())
             writers.append(self._appender(QUARANTINE, undecodable, self._table_path(QUARANTINE)))
-        in_one_batch = self._trigger_ms is None and self._topic.batch_limit is None
+        in_one_batch = self._trigger_ms is None and not self.has_batch_limit
         queries: list[StreamingQuery] = []
         try:
             with stream_defaults(self._spark, in_one_batch=in_one_batch):

@@ -26,7 +26,8 @@ _ARROW_TYPES = {
 
 # Its ``ts`` is given in microseconds.
 TYPED_EVENTS = Layout(
-    "events", {"user_id": "bigint", "ts": "timestamp_ntz", "event_type": "string", "value": "double"}
+    "events",
+    {"user_id": "bigint", "ts": "timestamp_ntz", "event_type": "string", "value": "double"},
 )
 
 

@@ -19,7 +19,7 @@ def options(line: str) -> dict:
 
 def test_only_given_options_reach_the_job():
     assert options("session_replay data") == {}
-    assert options("sample_user_sessions data --share 0.5 --gap-ms 7") == {"share": 0.5, "gap_ms": 7}
+    assert options("sample_user_sessions --share 0.5 --gap-ms 7") == {"share": 0.5, "gap_ms": 7}
     assert options("stream_live_sessions data --batch-limit 2 --quarantine") == {
         "topic": FileTopic("data/user_activity.parquet", 2),
         "quarantine": True,

@@ -19,8 +19,8 @@ from tests import plain
 from tests.tables import Sender, frame, in_order, read_rows, rows_of, write_table
 
 VERDICTS = {
-    b"user_A,1678886401000,/login": ("user_A", 1678886401000, "/login"),
-    b" user_A , 1000 , /x ": ("user_A", 1000, "/x"),
+    b"ana,1740355140000,/signin": ("ana", 1740355140000, "/signin"),
+    b" ana , 1000 , /x ": ("ana", 1000, "/x"),
     b"\ta\n,\r1\x00,\x1fb\x0b": ("a", 1, "b"),
     b"a,1,b,": ("a", 1, "b"),
     b"a,1,b,,,": ("a", 1, "b"),
@@ -36,7 +36,7 @@ VERDICTS = {
     b"a,9223372036854775,b": ("a", 9223372036854775, "b"),
     b"": "malformed",
     b",,,": "malformed",
-    b"user_A,1000": "malformed",
+    b"ana,1000": "malformed",
     b"a,1,": "malformed",
     b"a,1,b,c": "malformed",
     b"a,1,b, ": "malformed",
@@ -115,7 +115,8 @@ def test_publishing_sends_each_complete_view_under_its_user(spark, data_dir, tmp
 
 def test_the_session_stream_reads_what_was_published(spark, tmp_path):
     log_dir, topic_dir = str(tmp_path / "log"), str(tmp_path / "topic")
-    write_table(log_dir, ACTIVITY_EVENTS, [("a", 1_000, "/"), ("b", 2_000, "/"), ("c", 20_000, "/")])
+    views = [("a", 1_000, "/"), ("b", 2_000, "/"), ("c", 20_000, "/")]
+    write_table(log_dir, ACTIVITY_EVENTS, views)
     for _ in range(2):
         publish_activity_records(spark, log_dir, output_dir=topic_dir)
 

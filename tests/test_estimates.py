@@ -73,8 +73,8 @@ def test_session_quantiles(spark, data_dir):
 
 
 def test_heavy_keys(spark, data_dir):
-    records = read_rows(data_dir, USER_ACTIVITY)
-    keyed = [(r["topic_partition"], r["record_key"]) for r in records if r["record_key"] is not None]
+    records = [row for row in read_rows(data_dir, USER_ACTIVITY) if row["record_key"] is not None]
+    keyed = [(row["topic_partition"], row["record_key"]) for row in records]
     check_heavy_keys(topic.approx_heavy_keys(spark, data_dir), keyed)
 
 

@@ -1,4 +1,4 @@
-"""The Kafka topic's use of Spark's connector. No broker is needed: the connector is stood in for."""
+"""What the Kafka topic asks of Spark's connector, which is replaced by a stand-in here."""
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter

@@ -17,6 +17,10 @@ from tests import plain
 from tests.tables import frame, in_order, rows_of, write_table
 
 
+def as_events(paths: list[list[str]]) -> list[tuple]:
+    return [(str(user), *click) for user, path in enumerate(paths) for click in enumerate(path)]
+
+
 @pytest.fixture(scope="module")
 def traps_dir(tmp_path_factory):
     """A long chain, a dead end, a page that leads only to itself, a closed ring and an island."""
@@ -28,8 +32,7 @@ def traps_dir(tmp_path_factory):
         ["/island"],
     ]
     folder = tmp_path_factory.mktemp("traps")
-    events = [(str(user), ts, url) for user, path in enumerate(paths) for ts, url in enumerate(path)]
-    write_table(folder, ACTIVITY_EVENTS, events)
+    write_table(folder, ACTIVITY_EVENTS, as_events(paths))
     return str(folder)
 
 
@@ -111,9 +114,8 @@ def test_long_sessions_are_mined_whole(spark, monkeypatch):
     monkeypatch.setattr(sequences, "CHUNKS_PER_MERGE", 4)
     chance = Random(6)
     paths = [chance.choices("abcd", [60, 4, 2, 1], k=length) for length in [1, 5, 9, 40, 200] * 3]
-    events = [(str(user), ts, url) for user, path in enumerate(paths) for ts, url in enumerate(path)]
     mined = sequences.frequent_sequences(
-        frame(spark, events), min_sessions=2, min_share=0.0, max_length=4
+        frame(spark, as_events(paths)), min_sessions=2, min_share=0.0, max_length=4
     )
     assert rows_of(mined) == frequent(paths, 2, 4)
 

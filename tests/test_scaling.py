@@ -1,7 +1,10 @@
 """The operators that spread busy keys, and the shape of the plans."""
 
 from itertools import accumulate
+from pathlib import Path
 from random import Random
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,7 +55,8 @@ def test_a_full_list_leaves_out_only_keys_that_fit_a_task(spark, busy_from, monk
 
 @pytest.mark.parametrize("step_ms", [0, 1_000])
 def test_no_task_gets_most_of_a_busy_user(spark, step_ms):
-    events = spark.range(400_000).selectExpr("'bot' AS user_id", f"id * {step_ms} AS ts_ms", "'/' url")
+    columns = ["'bot' AS user_id", f"id * {step_ms} AS ts_ms", "'/' AS url"]
+    events = spark.range(400_000).selectExpr(*columns)
     numbered = clicks.number_clicks(events)
     per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("click_number"))
     _, counts, sums = zip(*per_task.collect(), strict=True)
@@ -105,7 +109,16 @@ def test_lower_median(spark):
     assert rows_of(medians) == [(n, sorted(values)[(n - 1) // 2]) for n, values in groups.items()]
 
 
-def test_intermediate_results_lie_in_the_shared_folder(spark):
-    files = shared.materialize(spark.range(3)).inputFiles()
-    folder = shared.shared_folder(spark).removeprefix("file:")
-    assert files and all(folder in path for path in files)
+def test_intermediate_results_lie_in_the_shared_folder_until_discarded(spark):
+    written = Path(urlparse(shared.materialize(spark.range(3)).inputFiles()[0]).path)
+    folder = Path(urlparse(shared.shared_folder(spark)).path)
+    assert written.exists() and written.is_relative_to(folder)
+    shared.discard_intermediates()
+    assert folder.exists() and not written.parent.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    session.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match=shared.SHARED_FOLDER_SETTING):
+        shared.shared_folder(session)

@@ -11,6 +11,7 @@ from footfall.operators import clicks, length_limit
 from footfall.operators.sessions import GAPS_PER_SLICE, Measure, sessionize, sessionize_sliced
 from footfall.operators.spans import merge_spans
 from footfall.operators.typed_sessions import aggregate_sessions
+from footfall.plans.results import as_results, duration_ms
 from tests import plain
 from tests.tables import frame, in_order, rows_of
 
@@ -133,5 +134,5 @@ def test_length_limited_sessions(spark, data_dir):
 def test_a_length_limit_is_followed_across_blocks(spark, limit):
     events = random_events(4)
     found = length_limit.sessionize_with_limit(frame(spark, events), limit, SMALL_GAP)
-    shaped = found.selectExpr("user_id", "clicks", "first_ts", "last_ts - first_ts AS d", "opened_by")
+    shaped = as_results(found, duration_ms(), "opened_by")
     assert rows_of(shaped) == in_order(plain.length_limited(events, limit, SMALL_GAP))

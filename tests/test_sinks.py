@@ -142,7 +142,8 @@ def test_unknown_databases_are_refused_and_secrets_are_not_shown():
 def test_labelled_writes_happen_once_and_can_be_looked_behind(output, rows):
     output.table(SESSION_RESULTS).upsert(rows(("a", 1, 0), ("b", 1, 0)), "first")
     table = output.table(SESSION_RESULTS)
-    table.upsert(rows(("a", 2, 0), ("b", 2, 0)).withColumn(DELETED, F.col("user_id") == "b"), "next")
+    changes = rows(("a", 2, 0), ("b", 2, 0)).withColumn(DELETED, F.col("user_id") == "b")
+    table.upsert(changes, "next")
     table.upsert(rows(("a", 1, 0), ("b", 1, 0)), "first")
     assert rows_of(table.read(before="next")) == [("a", 1, 0), ("b", 1, 0)]
     assert rows_of(table.read()) == [("a", 2, 0)]

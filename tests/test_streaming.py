@@ -2,18 +2,23 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from footfall.jobs import streams
+from footfall.jobs import results, sessions, streams
 from footfall.layouts import AGGREGATED_COUNTS, SESSION_RESULTS, USER_ACTIVITY
+from footfall.operators.typed_sessions import aggregate_sessions
 from footfall.sinks.database import Database
 from footfall.sinks.output import OutputFolder
 from footfall.sinks.parquet_table import ParquetTable
 from footfall.sources.tables import table_path
 from footfall.sources.topic import FileTopic
+from footfall.streaming.sessions import closed_sessions
+from footfall.streaming.stream import ActivityStream
 from tests import plain
 from tests.tables import Sender, in_order, rows_of, write_table
 
@@ -31,6 +36,9 @@ class Site(Sender):
             self.send(*lines)
         return rows_of(job(self.spark, self.data_dir, output_dir=self.output.path, **options))
 
+    def topic(self, batch_limit=None):
+        return FileTopic(table_path(self.data_dir, USER_ACTIVITY.name), batch_limit)
+
 
 @pytest.fixture
 def site(spark, tmp_path):
@@ -67,14 +75,14 @@ def test_gap_and_delay_are_options(site):
 def test_micro_batches_follow_the_watermark(site, caplog):
     chance = Random(5)
     events = [
-        plain.Event(chance.choice("abcde"), now - int(chance.expovariate(1 / 9_000)), "/")
-        for now in range(100_000, 340_000, 800)
+        plain.Event(chance.choice("abcde"), now - int(chance.expovariate(1 / 30_000)), "/")
+        for now in range(900_000, 1_140_000, 800)
     ]
     batches = [events[start : start + 60] for start in range(0, len(events), 60)]
     for batch in batches:
         site.send(*(",".join(map(str, event)) for event in batch))
-    topic = FileTopic(table_path(site.data_dir, USER_ACTIVITY.name), batch_limit=1)
-    expected = [result for results in plain.emitted_per_batch([*batches, []]) for result in results]
+    topic = site.topic(batch_limit=1)
+    expected = [result for emitted in plain.emitted_per_batch([*batches, []]) for result in emitted]
     assert site.run(streams.session_count_stream, topic=topic, echo=False) == in_order(expected)
     assert "as late" in caplog.text
 
@@ -238,3 +246,47 @@ def test_a_slow_partition_holds_time_back_until_it_is_idle(site):
 
     site.send("slow,4000,/", partition=1, arrival_ms=12_000)
     assert site.run(job) == closed
+
+
+def test_a_backlog_that_is_still_being_read_is_not_silence(site):
+    site.send("fast,1000,/", "fast,900000,/", partition=0, arrival_ms=900_000)
+    site.send("slow,1000,/", partition=1, arrival_ms=1_000)
+    site.send("slow,2000,/", "slow,20000,/", partition=1, arrival_ms=20_000)
+    options = {"topic": site.topic(batch_limit=1), "partitions": 2, "idle_ms": 600_000}
+    closed = site.run(streams.idle_partition_stream, **options)
+    assert closed == [("fast", 1, 1_000), ("slow", 2, 1_000)]
+
+
+def test_streamed_sessions_take_further_aggregates(spark, site):
+    site.send("a,2000,/y", "a,1000,/x", "b,30000,/")
+    pages = F.sort_array(F.collect_list(F.struct("event_time", "url")))["url"].alias("pages")
+
+    stream = ActivityStream(spark, "paths", site.topic())
+    paths = stream.append(closed_sessions(stream, [pages]))
+    assert rows_of(paths) == [("a", 2, ["/x", "/y"], 1_000, 2_000)]
+
+    stream = ActivityStream(spark, "typed", site.topic())
+    typed = aggregate_sessions(
+        stream.timed_events(1_000),
+        key="user_id",
+        time="event_time",
+        gap=timedelta(seconds=1),
+        aggregates=[pages],
+    )
+    assert rows_of(stream.append(typed)) == [("a", 1_000, 3_000, 1_000, 2, ["/x", "/y"])]
+
+
+def test_the_archive_feeds_other_jobs(spark, site):
+    assert len(site.run(streams.archive_topic_records, "a,1000,/", None)) == 2
+    assert len(site.run(streams.archive_topic_records, "a,30000,/")) == 3
+    assert sessions.session_replay(spark, site.output.path).count() == 2
+    assert rows_of(streams.session_count_stream(spark, site.output.path)) == [("a", 1, 1_000)]
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_reports_read_what_a_stream_wrote(spark, site, in_database):
+    sink = {"database": Database.embedded(spark, site.output.path)} if in_database else {}
+    site.run(streams.session_upsert_restart, "a,1000,/", "b,30000,/", seed=False, **sink)
+    source = sink or {"results_dir": site.output.path}
+    disagreements = results.reconcile_stored_sessions(spark, site.data_dir, **source)
+    assert rows_of(disagreements) == [("b", 30_000, "missing", None, 1)]
