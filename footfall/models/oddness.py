@@ -13,8 +13,8 @@ from footfall.layouts import Layout
 from footfall.operators.clicks import number_clicks
 from footfall.rules import GAP_MS
 
-# A session is flagged when one of its traits is rarer than this among normal sessions.
-RARE_SHARE = 0.001
+# A session is flagged when its combination of traits is a chance of one in a million.
+UNUSUAL_BITS = 20
 # No bin counts as rarer than this, even one that training never saw.
 LEAST_SHARE = 1e-6
 
@@ -70,11 +70,12 @@ def with_oddness(normal_traits: DataFrame, sessions: DataFrame) -> DataFrame:
     rarest = F.least(
         *(F.struct(shares[name].alias("share"), F.lit(name).alias("trait")) for name in shares)
     )
+    score = F.round(sum(-F.log2(share) for share in shares.values()), 6)
     return scored.select(
         *sessions.columns,
-        F.round(sum(-F.log2(share) for share in shares.values()), 6).alias("score"),
+        score.alias("score"),
         rarest["trait"].alias("rarest_trait"),
-        (rarest["share"] < RARE_SHARE).alias("is_unusual"),
+        (score >= UNUSUAL_BITS).alias("is_unusual"),
     )
 
 

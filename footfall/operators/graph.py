@@ -15,6 +15,8 @@ from footfall.runtime.shared import materialize
 DAMPING = 0.85
 RANK_TOLERANCE = 5e-7
 RANK_STEPS_PER_PASS = 16
+# Later passes are plain, so that they converge whatever the damping and the shape of the site.
+ACCELERATED_PASSES = 8
 LEVELS_PER_PASS = 6
 
 
@@ -24,38 +26,58 @@ def page_rank(
     """The stationary ``score`` of each page, with a relative error of about ``tolerance`` at most.
 
     Scores are proportional to the solution of ``visits = 1 + damping * inflow(visits)``, which
-    needs no special case for dead ends, and so no total between the steps of a pass. What a guess
-    leaves unexplained is its ``residual``, and the largest one bounds every page's relative error.
+    needs no special case for dead ends, and so no total between the steps of a pass. The largest
+    change in a step bounds the relative error of every page.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, got {damping}")
-    # Every page also has a route without a weight to itself, so that none drops out of a step.
-    stays = pages.select(F.col("url").alias("from_url"), F.col("url").alias("to_url"))
-    moves = links.select("from_url", "to_url", (F.col("probability") * damping).alias("weight"))
-    routes = materialize(moves.unionByName(stays, allowMissingColumns=True))
-
-    visits, weight, is_loop = F.col("visits"), F.col("weight"), F.expr("from_url = to_url")
-    # A page's link to itself is solved for directly, as iterating it would converge slowly.
-    arriving = 1 + F.zeroifnull(F.sum(F.when(~is_loop, weight * visits)))
-    leaving = 1 - F.zeroifnull(F.sum(F.when(is_loop, weight)))
-    residual = arriving - leaving * F.sum(F.when(weight.isNull(), visits))
-    step = [(arriving / leaving).alias("visits"), residual.alias("residual")]
-    from_page, to_page = F.expr("url = from_url"), F.col("to_url").alias("url")
-
-    state, total = pages.select("url", F.lit(1.0).alias("visits")), 1.0
-    steps_to_full_precision = math.log(sys.float_info.epsilon, damping)
-    for _ in range(math.ceil(steps_to_full_precision / RANK_STEPS_PER_PASS)):
-        for _ in range(RANK_STEPS_PER_PASS):
-            state = state.join(routes, from_page).groupBy(to_page).agg(*step)
-        state = materialize(state)
-        figures = state.agg(F.sum(visits), F.max(F.abs("residual")), F.avg("residual"))
-        total, largest_residual, mean_residual = figures.fillna(0).first()
-        if largest_residual <= tolerance:
+    numbered = materialize(pages.withColumn("page", F.monotonically_increasing_id()))
+    routes = materialize(_routes(numbered, links, damping))
+    visits = F.col("visits")
+    change = visits - F.col("previous")
+
+    state, total = numbered.selectExpr("page", "1D AS visits", "0D AS previous"), 1.0
+    passes_to_full_precision = math.log(sys.float_info.epsilon, damping) / RANK_STEPS_PER_PASS
+    for number in range(ACCELERATED_PASSES + math.ceil(passes_to_full_precision)):
+        state = _walk(state, routes, 2)
+        if number < ACCELERATED_PASSES:
+            # On pages that trap the walk the error falls slowly, but at a known rate.
+            limit = (visits - damping**2 * F.col("before_previous")) / (1 - damping**2)
+            state = state.withColumn("visits", limit)
+        state = materialize(_walk(state, routes, RANK_STEPS_PER_PASS - 2))
+        figures = state.agg(F.sum(visits), F.max(F.abs(change)), F.avg(change))
+        total, largest_change, mean_change = figures.fillna(0).first()
+        if largest_change <= tolerance:
             break
-        # Scaling the visits until they balance on average removes the slowest part of the error.
-        scale = 1 / (1 - mean_residual)
-        state, total = state.withColumn("visits", visits * scale), total * scale
-    return state.select("url", (visits / total).alias("score"))
+        if number < ACCELERATED_PASSES:
+            # Scaling the visits until they balance removes the error that all pages share.
+            state = state.withColumn("visits", visits / (1 - mean_change))
+    return state.join(numbered, "page").select("url", (visits / total).alias("score"))
+
+
+def _routes(numbered: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """Weighted links between page numbers, and from each page to itself one without a weight."""
+    sources = numbered.selectExpr("url AS from_url", "page AS source")
+    targets = numbered.selectExpr("url AS to_url", "page AS target")
+    return (
+        links.join(sources, "from_url")
+        .join(targets, "to_url")
+        .select("source", "target", (F.col("probability") * damping).alias("weight"))
+        .union(numbered.selectExpr("page", "page", "NULL"))
+    )
+
+
+def _walk(state: DataFrame, routes: DataFrame, steps: int) -> DataFrame:
+    """The ``visits`` some steps later. The routes without a weight carry their earlier values."""
+    leaves, arrives = F.expr("page = source"), F.col("target").alias("page")
+    columns = [
+        F.expr("1 + zeroifnull(sum(weight * visits)) AS visits"),
+        F.expr("sum(visits) FILTER (WHERE weight IS NULL) AS previous"),
+        F.expr("sum(previous) FILTER (WHERE weight IS NULL) AS before_previous"),
+    ]
+    for _ in range(steps):
+        state = state.join(routes, leaves).groupBy(arrives).agg(*columns)
+    return state
 
 
 def reach_probability(pages: DataFrame, links: DataFrame, goal: str, steps: int) -> DataFrame:

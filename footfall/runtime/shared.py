@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,12 +46,19 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     Later steps read only the columns they need, and are planned with the table's real size.
     """
-    spark = rows.sparkSession
-    files = Files(spark)
-    path = files.new_folder(f"{shared_folder(spark)}/footfall-intermediate-")
+    files, path = _new_intermediate(rows.sparkSession)
     _intermediates.append((files, path))
-    rows.write.parquet(path, mode="append", partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    return _write_and_read(rows, path, partition_by)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table lasts only as long as the ``with`` block."""
+    files, path = _new_intermediate(rows.sparkSession)
+    try:
+        yield _write_and_read(rows, path)
+    finally:
+        files.discard_if_own(path)
 
 
 def discard_intermediates() -> None:
@@ -60,3 +69,13 @@ def discard_intermediates() -> None:
     while _intermediates:
         files, path = _intermediates.pop()
         files.discard_if_own(path)
+
+
+def _new_intermediate(spark: SparkSession) -> tuple[Files, str]:
+    files = Files(spark)
+    return files, files.new_folder(f"{shared_folder(spark)}/footfall-intermediate-")
+
+
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, mode="append", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

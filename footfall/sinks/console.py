@@ -5,23 +5,35 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.functions.session_text import printed_line
 from footfall.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A pipe never splits a write of up to this size, which keeps concurrent tasks' lines apart.
+_WHOLE_WRITE_BYTES = 4_096
+
 
 def print_results(results: DataFrame) -> None:
     """Print one line per result from the task that holds it, into that executor's log."""
-    lines = results.select(printed_line().cast("binary").alias("line"))
+    lines = results.select(F.concat(printed_line(), F.lit("\n")).cast("binary").alias("line"))
     lines.mapInArrow(_print_lines, lines.schema).write.format("noop").mode("append").save()
 
 
 def _print_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        chunk = b""
         for line in batch.column(0).to_pylist():
-            # One write per line keeps the lines of concurrent tasks apart.
-            sys.stdout.buffer.write(line + b"\n")
-            sys.stdout.buffer.flush()
+            if len(chunk) + len(line) > _WHOLE_WRITE_BYTES:
+                _write(chunk)
+                chunk = b""
+            chunk += line
+        _write(chunk)
     return iter(())
+
+
+def _write(chunk: bytes) -> None:
+    sys.stdout.buffer.write(chunk)
+    sys.stdout.buffer.flush()

@@ -22,6 +22,7 @@ from footfall.operators.decode import (
 )
 from footfall.rules import DELAY_MS, GAP_MS, SessionRules
 from footfall.runtime.files import escape_glob
+from footfall.runtime.shared import staged
 from footfall.sinks.output import OutputFolder
 from footfall.sinks.parquet_table import ParquetTable
 from footfall.sources.topic import Topic
@@ -198,3 +199,17 @@ def computed_once(deliver: Deliver) -> Deliver:
             rows.unpersist()
 
     return deliver_kept
+
+
+def staged_once(deliver: Deliver) -> Deliver:
+    """Like ``computed_once``, for a ``deliver`` that joins the micro-batch with itself.
+
+    Only one side of such a join would find the cache, so the rows go to the shared folder.
+    """
+
+    def deliver_staged(rows: DataFrame, batch: str) -> None:
+        with staged(rows) as kept:
+            if not kept.isEmpty():
+                deliver(kept, batch)
+
+    return deliver_staged

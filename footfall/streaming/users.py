@@ -8,7 +8,7 @@ from footfall.plans.results import as_results, duration_ms
 from footfall.plans.stored_sessions import with_stored_history
 from footfall.sinks.parquet_table import ParquetTable
 from footfall.streaming.sessions import closed_sessions
-from footfall.streaming.stream import ActivityStream, computed_once
+from footfall.streaming.stream import ActivityStream, staged_once
 
 WRITES_BETWEEN_COMPACTIONS = 32
 
@@ -39,7 +39,7 @@ def keep_user_totals(stream: ActivityStream) -> ParquetTable:
     """
     table = stream.output.table(USER_TOTALS)
 
-    @computed_once
+    @staged_once
     def deliver(sessions: DataFrame, batch: str) -> None:
         users = sessions.select("user_id").distinct()
         stored = table.read(narrow=lambda rows: rows.join(users, "user_id", "left_semi"))
@@ -54,7 +54,7 @@ def mark_returning_sessions(stream: ActivityStream, stored: DataFrame) -> Parque
     """Write each closed session with the number and latest start of earlier ``stored`` ones."""
     table = stream.output.table(RETURNING_SESSIONS)
 
-    @computed_once
+    @staged_once
     def deliver(results: DataFrame, batch: str) -> None:
         table.upsert(with_stored_history(results, stored), batch)
 

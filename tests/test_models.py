@@ -167,9 +167,12 @@ def test_a_script_stands_out_among_shoppers(spark, shop_dir, tmp_path):
     scored = models.unusual_sessions(spark, str(tmp_path)).drop("session_start_time").toPandas()
     # The shop's own traffic has a crawler too.
     kind = scored["user_id"].map({"script": "script", "svc-sweeper": "crawler"}).fillna("shopper")
-    scores, flagged = scored.groupby(kind)["score"], scored.groupby(kind)["is_unusual"].mean()
-    assert scores.min()["script"] > scores.max()["shopper"]
-    assert flagged["script"] == 1 and flagged["crawler"] > 0.5 and flagged["shopper"] < 0.02
+    by_kind = scored.assign(caught=scored["total_clicks"] * scored["is_unusual"]).groupby(kind)
+    assert by_kind["score"].min()["script"] > by_kind["score"].max()["shopper"]
+    assert by_kind["is_unusual"].mean()["shopper"] < 0.02
+    # Half of the crawler's sessions are single clicks like anyone's, so its clicks are counted.
+    caught = by_kind["caught"].sum() / by_kind["total_clicks"].sum()
+    assert caught["script"] == 1 and caught["crawler"] > 0.7
 
 
 @pytest.mark.parametrize(
