@@ -15,7 +15,7 @@ from footfall.sources.tables import archived_topic, read_table, topic_records
 from footfall.sources.topic import Topic
 from footfall.streaming import baskets, dashboards, open_sessions, partition_clocks, users
 from footfall.streaming.scheduled import catch_up_day_by_day
-from footfall.streaming.sessions import closed_sessions, write_results
+from footfall.streaming.sessions import closed_sessions, results_writer
 from footfall.streaming.stream import QUARANTINE, ActivityStream
 
 
@@ -51,7 +51,8 @@ def session_count_stream(
     """
     stream = _stream(spark, data_dir, "session_inserts", options)
     table = open_table(stream.output, SESSION_RESULTS, database)
-    write_results(stream, as_results(closed_sessions(stream)), table, overwrite=False, echo=echo)
+    insert = results_writer(stream.output, table, overwrite=False, echo=echo)
+    stream.deliver(as_results(closed_sessions(stream)), insert)
     return table.read()
 
 
@@ -70,7 +71,7 @@ def session_upsert_restart(
     stream = _stream(spark, data_dir, "session_upserts", {"quarantine": True} | options)
     stored = read_table(spark, data_dir, SESSION_RESULTS) if seed else None
     table = open_table(stream.output, SESSION_RESULTS, database, copy_of=stored)
-    write_results(stream, as_results(closed_sessions(stream)), table)
+    stream.deliver(as_results(closed_sessions(stream)), results_writer(stream.output, table))
     return table.read()
 
 
@@ -89,7 +90,8 @@ def aggregated_counts_stream(
     stream = _stream(spark, data_dir, AGGREGATED_COUNTS.name, {"quarantine": True} | options)
     stored = read_table(spark, data_dir, AGGREGATED_COUNTS) if seed else None
     table = open_table(stream.output, AGGREGATED_COUNTS, database, copy_of=stored)
-    write_results(stream, as_aggregated_counts(closed_sessions(stream), stream.rules.gap_ms), table)
+    counts = as_aggregated_counts(closed_sessions(stream), stream.rules.gap_ms)
+    stream.deliver(counts, results_writer(stream.output, table))
     return table.read()
 
 
@@ -111,13 +113,17 @@ def idle_partition_stream(
     spark: SparkSession,
     data_dir: str,
     *,
+    database: Database | None = None,
     idle_ms: int = IDLE_TIMEOUT_MS,
     partitions: int = TOPIC_PARTITIONS,
     **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Stream sessions with event time held back by the slowest partition that is not idle."""
     stream = _stream(spark, data_dir, "partition_clocks", options)
-    return partition_clocks.count_sessions_by_partition_clocks(stream, idle_ms, partitions).read()
+    table = open_table(stream.output, SESSION_RESULTS, database)
+    upsert = results_writer(stream.output, table)
+    partition_clocks.count_sessions_by_partition_clocks(stream, upsert, idle_ms, partitions)
+    return table.read()
 
 
 def quarantine_rejected_records(

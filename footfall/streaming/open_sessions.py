@@ -41,8 +41,13 @@ class OpenSessions:
         )
 
     def is_closed(self, watermark_ms: int) -> Column:
+        """Whether the watermark has reached a session's end."""
         return F.col("last_ts") + self._rules.gap_ms <= watermark_ms
 
+    def is_late(self, watermark_ms: int) -> Column:
+        """Whether a session of an event alone would already be closed."""
+        return F.col("ts_ms") <= watermark_ms - self._rules.gap_ms
+
     def watermark_ms(self, before: str | None = None) -> int:
         """The newest event time less the delay. That event's session is always still here."""
         newest = self._table.read(before=before).agg(F.max("last_ts")).first()[0]
@@ -62,7 +67,7 @@ class OpenSessions:
     ) -> DataFrame:
         """Merge the events that are not late into ``earlier``, then save and return the result."""
         gap_ms = self._rules.gap_ms
-        on_time = events.where(F.col("ts_ms") + gap_ms > watermark_ms)
+        on_time = events.where(~self.is_late(watermark_ms))
         sessions = sessionize_sliced(on_time, gap_ms, measures=measures, earlier=earlier)
         self._table.replace(sessions, batch)
         self._table.discard_history(before=batch)

@@ -7,13 +7,12 @@ delay loses its events. Here every partition has its own clock.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.layouts import SESSION_RESULTS, Layout
+from footfall.layouts import Layout
 from footfall.operators.decode import TOPIC_PARTITIONS
 from footfall.plans.results import as_results
 from footfall.rules import IDLE_TIMEOUT_MS, require_positive
-from footfall.sinks.parquet_table import ParquetTable
 from footfall.streaming.open_sessions import OpenSessions
-from footfall.streaming.stream import ActivityStream, computed_once
+from footfall.streaming.stream import ActivityStream, Deliver, computed_once
 
 # Per partition: its newest event time, when it was last heard from, and the topic's watermark.
 PARTITION_CLOCKS = Layout(
@@ -23,15 +22,17 @@ PARTITION_CLOCKS = Layout(
 
 
 def count_sessions_by_partition_clocks(
-    stream: ActivityStream, idle_ms: int = IDLE_TIMEOUT_MS, partitions: int = TOPIC_PARTITIONS
-) -> ParquetTable:
-    """Write each session once every active partition has passed its end by the delay.
+    stream: ActivityStream,
+    write: Deliver,
+    idle_ms: int = IDLE_TIMEOUT_MS,
+    partitions: int = TOPIC_PARTITIONS,
+) -> None:
+    """Write each session's result once every active partition has passed its end by the delay.
 
     Each of the topic's ``partitions`` counts as active at the start, even before it has sent.
     """
     require_positive("idle timeout", idle_ms)
     require_positive("partitions", partitions)
-    results = stream.output.table(SESSION_RESULTS)
     clocks = stream.state_table(PARTITION_CLOCKS)
     state = OpenSessions(stream)
 
@@ -47,7 +48,8 @@ def count_sessions_by_partition_clocks(
         clocks.replace(_advance_clocks(earlier, events, stream.rules.delay_ms, idle_ms), batch)
         clocks.discard_history(before=batch)
         sessions = state.advance(state.open_before(batch, previous_ms), events, batch, previous_ms)
-        results.upsert(as_results(sessions.where(state.is_closed(watermark_ms()))), batch)
+        write(as_results(sessions.where(state.is_closed(watermark_ms()))), batch)
+        stream.report_late(events.where(state.is_late(previous_ms)).count())
 
     # Silence is measured on the broker's clock, so that a replay gives what the live run gave.
     # Under a batch limit that would mistake an unread backlog for silence, so the time of the
@@ -55,7 +57,6 @@ def count_sessions_by_partition_clocks(
     heard = F.current_timestamp() if stream.has_batch_limit else F.col("broker_time")
     columns = ["user_id", "ts_ms", "topic_partition", F.unix_millis(heard).alias("heard_ms")]
     stream.deliver(stream.events().select(columns), deliver)
-    return results
 
 
 def _starting_clocks(events: DataFrame, partitions: int) -> DataFrame:
@@ -79,6 +80,7 @@ def _advance_clocks(clocks: DataFrame, events: DataFrame, delay_ms: int, idle_ms
         .groupBy("topic_partition")
         .agg(*(F.max(name).alias(name) for name in ("ts_ms", "heard_ms", "watermark_ms")))
     )
+    # There is one row per partition of the topic here.
     all_partitions = Window.partitionBy()
     silence = F.max("heard_ms").over(all_partitions) - F.col("heard_ms")
     slowest = F.min("active_ts").over(all_partitions)

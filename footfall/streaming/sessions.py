@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from footfall.sinks.console import print_results
 from footfall.sinks.delivery import KeyedTable, split_refused
-from footfall.streaming.stream import ActivityStream, computed_once
+from footfall.sinks.output import OutputFolder
+from footfall.streaming.stream import ActivityStream, Deliver, computed_once
 
 
 def session_windows(
@@ -19,8 +20,9 @@ def session_windows(
 ) -> DataFrame:
     """``clicks`` per user and ``session_window``, emitted once the watermark reaches its end.
 
-    Without ``count_repeats``, equal events count once and are remembered until the watermark
-    passes them. ``room_ms`` is the length of any window that is laid over the sessions' ends.
+    Without ``count_repeats``, equal events count once. They are remembered until the watermark
+    passes them, and any event behind the watermark is then late. ``room_ms`` is the length of any
+    window that is laid over the sessions' ends.
     """
     gap_ms = stream.rules.gap_ms
     events = stream.timed_events(gap_ms + room_ms, after_ms=stream.closed_until_ms())
@@ -46,20 +48,15 @@ def closed_sessions(
     return windows.withColumns(bounds).drop("session_window")
 
 
-def write_results(
-    stream: ActivityStream,
-    results: DataFrame,
-    table: KeyedTable,
-    *,
-    overwrite: bool = True,
-    echo: bool = False,
-) -> None:
-    """Run one stream of results into a keyed table and, with ``echo``, to the console as well.
+def results_writer(
+    output: OutputFolder, table: KeyedTable, *, overwrite: bool = True, echo: bool = False
+) -> Deliver:
+    """Sends each batch of results to a keyed table and, with ``echo``, to the console as well.
 
     A result whose key is stored overwrites the row, or leaves it alone without ``overwrite``.
     Results that the table would refuse go to ``refused_<table>`` with the reason.
     """
-    refusals = stream.output.table(table.layout.refused())
+    refusals = output.table(table.layout.refused())
     write = table.upsert if overwrite else table.insert
 
     @computed_once
@@ -68,6 +65,7 @@ def write_results(
         if echo:
             print_results(rows)
         write(fitting, batch)
-        refusals.upsert(refused, batch)
+        if not refused.isEmpty():
+            refusals.upsert(refused, batch)
 
-    stream.deliver(results, deliver)
+    return deliver

@@ -125,6 +125,12 @@ class ActivityStream:
         writer = self._writer(self.name, rows).outputMode(output_mode)
         self._run(writer.foreachBatch(deliver_labelled))
 
+    def report_late(self, events: int) -> None:
+        """Count and log events that were dropped as late."""
+        self.counts["late"] += events
+        if events:
+            log.warning("dropped at least %d events as late", events)
+
     def _checkpoint_path(self, name: str) -> str:
         return f"{self.output.path}/checkpoints/{name}/{self._group}"
 
@@ -176,11 +182,10 @@ class ActivityStream:
         if counts is None:
             return
         # Spark counts late rows after combining them, so this is a lower bound on late events.
-        counts["late"] += sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
+        dropped = sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
+        self.report_late(counts.pop("late") + dropped)
         self.counts.update(counts)
         report_rejections(counts)
-        if counts["late"]:
-            log.warning("dropped at least %d events as late", counts["late"])
 
 
 def computed_once(deliver: Deliver) -> Deliver:

@@ -23,7 +23,7 @@ _URLS = ["/", "/", "/article/1", "/article/2", "/basket", "/pay", "/pay/done", "
 _RARE_URLS = ["", " /padded ", "/find?q=a,b", "/\uff5e", "/🙂", "/end,"]
 _CLICKING_MS = [0, 0, 1, 700, 1_500, 3_000, 4_999, 5_000]
 _PAUSING_MS = [5_001, 9_000, 60_000, 1_800_000, 1_800_001, DAY_MS]
-_LAGS_MS = [0] * 12 + [1, 2_000, 4_999, 5_001, 8_000, 10_000, 14_000, 30_000, DAY_MS]
+_LAGS_MS = [0] * 12 + [-7_000, 1, 2_000, 4_999, 5_001, 8_000, 10_000, 14_000, 30_000, DAY_MS]
 _BROKEN_VALUES = [
     None,
     b"",

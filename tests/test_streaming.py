@@ -157,7 +157,8 @@ def test_a_failed_batch_is_applied_once(site, monkeypatch, job, expected, after_
     assert site.run(job) == expected
 
 
-def test_user_totals_count_no_session_twice(site):
+def test_user_totals_count_no_session_twice(site, monkeypatch):
+    monkeypatch.setattr("footfall.streaming.users.WRITES_BETWEEN_COMPACTIONS", 1)
     job = streams.user_session_totals_stream
     assert site.run(job, "a,1000,/", "a,3000,/", "a,20000,/") == [("a", 1, 2, 2_000, 2_000)]
     assert site.run(job, "a,20500,/", "b,40000,/") == [("a", 2, 4, 2_500, 2_000)]
@@ -230,7 +231,7 @@ def test_lag_summaries_last_across_runs(site):
     assert estimates == [(0, 500, 10, 3), (0, 950, 20, 3), (0, 990, 20, 3), (0, 999, 20, 3)]
 
 
-def test_a_slow_partition_holds_time_back_until_it_is_idle(site):
+def test_a_slow_partition_holds_time_back_until_it_is_idle(site, caplog):
     job = streams.idle_partition_stream
     site.send("fast,1000,/", "fast,60000,/", partition=0, arrival_ms=0)
     site.send("slow,1000,/", partition=1, arrival_ms=0)
@@ -246,6 +247,7 @@ def test_a_slow_partition_holds_time_back_until_it_is_idle(site):
 
     site.send("slow,4000,/", partition=1, arrival_ms=12_000)
     assert site.run(job) == closed
+    assert "1 events as late" in caplog.text
 
 
 def test_a_backlog_that_is_still_being_read_is_not_silence(site):
