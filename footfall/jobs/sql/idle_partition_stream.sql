@@ -8,4 +8,4 @@ active AS (
     HAVING (SELECT max(heard_ms) FROM heard) - max(heard_ms) <= 10000
 )
 SELECT user_id, total_clicks, session_start_time FROM stream_sessions
-WHERE last_ts + 5000 <= (SELECT min(newest) - 5000 FROM active)
+WHERE last_ts + 5000 <= (SELECT min(newest) - 5000 FROM active) AND length(user_id) <= 255

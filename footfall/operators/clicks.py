@@ -1,204 +1,152 @@
-"""Events in session order, with their neighbours and their place in the session.
+"""Events in session order, with their place in the session and what follows them.
 
-Within a session events are ordered by ``ts_ms``, then ``url``. An ordinary user's events are sorted
-together, after one shuffle. For a busy user, identical events are first folded into one row with a
-number of ``copies``, and the rows are sorted per slice of time, so neither a flood of repeats nor
-a user who never pauses ends up in one task.
-
-``then`` is applied to the clicks of ordinary and of busy users separately. Pass it whatever groups
-by user or session: for ordinary users that needs no further shuffle.
+Within a session events are ordered by ``ts_ms``, then ``url``. An ordinary user's events are
+numbered together, after one shuffle. A busy user's are cut into blocks of like size, which are
+numbered on their own and then corrected from one summary row per block. So neither a flood of
+repeats, nor a burst, nor a user who never pauses ends up in one task.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import floor_to
+from footfall.operators.blocks import BLOCK, with_block
 from footfall.operators.skew import Transform, by_load
 from footfall.rules import GAP_MS, require_positive
-from footfall.runtime.shared import shuffle_partitions
-
-GAPS_PER_SLICE = 24
-COPIES_PER_CHUNK = 10_000
+from footfall.runtime.shared import materialize, shuffle_partitions
 
 SESSION = ("user_id", "session_start")
 
-_USER = ["user_id"]
-_SLICE = ["user_id", "slice"]
 _EVENT = ["user_id", "ts_ms", "url"]
-_LINKED = [*_EVENT, "opens_session", "next_url", "next_urls", "dwell_ms"]
-_NUMBERED = [*_LINKED, "session_start", "session_number", "click_number"]
-
-
-def link_clicks(
-    events: DataFrame, gap_ms: int = GAP_MS, *, ahead: int = 1, then: Transform = lambda rows: rows
-) -> DataFrame:
-    """One row per event, with what surrounds it in its session.
-
-    ``opens_session`` marks a session's first event. ``next_url`` and ``dwell_ms`` describe the
-    step to the next one and are null at the session's end. ``next_urls`` looks ``ahead`` events on.
-    """
-    require_positive("gap", gap_ms)
-    require_positive("ahead", ahead)
-
-    def ordinary(rows: DataFrame) -> DataFrame:
-        return then(_link_whole(rows, gap_ms, ahead).select(_LINKED))
-
-    def busy(rows: DataFrame) -> DataFrame:
-        return then(_unfold_copies(_link_sliced(rows, gap_ms, ahead), ahead).select(_LINKED))
-
-    return by_load(events, _USER, ordinary=ordinary, busy=busy)
+_USER = ["user_id"]
+_USER_BLOCK = ["user_id", BLOCK]
 
 
 def number_clicks(
     events: DataFrame, gap_ms: int = GAP_MS, *, ahead: int = 1, then: Transform = lambda rows: rows
 ) -> DataFrame:
-    """The rows of ``link_clicks`` with ``session_start``, ``session_number`` and ``click_number``.
+    """Each event with its ``session_start``, ``session_number`` and ``click_number``.
+
+    Sessions count from 1 per user, and clicks from 1 per session. ``next_url`` and ``dwell_ms``
+    describe the step to the next event and are null at the session's end. ``next_urls`` looks
+    ``ahead`` events on.
 
-    Sessions count from 1 per user, and clicks from 1 per session.
+    ``then`` is applied to the clicks of ordinary and of busy users separately. Pass it whatever
+    groups by user or session: for ordinary users that needs no further shuffle.
     """
     require_positive("gap", gap_ms)
     require_positive("ahead", ahead)
 
-    def finish(counted: DataFrame) -> DataFrame:
-        click_number = F.col("place") - F.col("start_place") + 1
-        return then(counted.withColumn("click_number", click_number).select(_NUMBERED))
-
     def ordinary(rows: DataFrame) -> DataFrame:
-        return finish(_count_sessions(_link_whole(rows, gap_ms, ahead), _USER))
+        return then(_link(_number(rows, _USER, gap_ms, ahead), gap_ms, ahead))
 
     def busy(rows: DataFrame) -> DataFrame:
-        counted = _count_sessions_across_slices(_link_sliced(rows, gap_ms, ahead))
-        return finish(_unfold_copies(counted, ahead))
-
-    return by_load(events, _USER, ordinary=ordinary, busy=busy)
-
-
-def _link_whole(events: DataFrame, gap_ms: int, ahead: int) -> DataFrame:
-    return _link(events.select(*_EVENT, F.lit(1).alias("copies")), _USER, gap_ms, ahead)
-
-
-def _link_sliced(events: DataFrame, gap_ms: int, ahead: int) -> DataFrame:
-    """Rows near the edge of a slice are lent to the adjacent one, to be seen as neighbours."""
-    ts, width = F.col("ts_ms"), gap_ms * GAPS_PER_SLICE * ahead
-    seen_in = F.sequence(
-        floor_to(ts - ahead * gap_ms, width), floor_to(ts + gap_ms, width), F.lit(width)
-    )
-    folded = events.groupBy(_EVENT).agg(F.count("*").alias("copies"))
-    linked = _link(folded.withColumn("slice", F.explode(seen_in)), _SLICE, gap_ms, ahead)
-    return linked.where(F.col("slice") == floor_to(ts, width))
-
-
-def _link(clicks: DataFrame, group: list[str], gap_ms: int, ahead: int) -> DataFrame:
-    """Add the neighbours, and as ``place`` the number of events before each row in its group."""
-    ts, in_order = F.col("ts_ms"), _in_order(group)
-    steps = range(1, ahead + 1)
+        # A stored row number lets a border fall between identical events.
+        told_apart = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+        blocked = with_block(told_apart, [F.col(name) for name in told_apart.columns])
+        # Repeats compress so well that adaptive execution would put their blocks in one task.
+        spread = blocked.repartition(shuffle_partitions(rows.sparkSession), *_USER_BLOCK)
+        numbered = _number(spread, _USER_BLOCK, gap_ms, ahead)
+        return then(_link(_continue_across_blocks(numbered, gap_ms, ahead), gap_ms, ahead))
+
+    return by_load(events.select(_EVENT), _USER, ordinary=ordinary, busy=busy)
+
+
+def _number(events: DataFrame, group: list[str], gap_ms: int, ahead: int) -> DataFrame:
+    """Number each group as if it were all of a user's events, and add the next events' fields."""
+    ts, place = F.col("ts_ms"), F.col("place")
+    in_order = Window.partitionBy(group).orderBy(ts, "url")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     neighbours = {
-        f"{name}_{step}": F.lead(name, step).over(in_order)
-        for name in ("ts_ms", "url", "copies")
-        for step in steps
+        "place": F.count("*").over(so_far),
+        "previous_ts": F.lag(ts).over(in_order),
+        **{name: F.lead(field, step).over(in_order) for name, field, step in _next_fields(ahead)},
     }
-    neighbours["previous_ts"] = F.lag(ts).over(in_order)
-    neighbours["place"] = F.sum("copies").over(_so_far(group)) - F.col("copies")
-
-    following, reached_ts, in_session = [], ts, F.lit(True)
-    for step in steps:
-        in_session &= F.col(f"ts_ms_{step}") - reached_ts <= gap_ms
-        reached_ts = F.col(f"ts_ms_{step}")
-        copies = F.when(in_session, F.col(f"copies_{step}")).otherwise(0)
-        following.append(_repeated(f"url_{step}", copies, ahead))
-
-    pause_after = F.col("ts_ms_1") - ts
-    return clicks.withColumns(neighbours).withColumns(
+    opens = F.coalesce(ts - F.col("previous_ts") > gap_ms, F.lit(True))
+    return events.withColumns(neighbours).withColumns(
         {
-            "opens_session": F.coalesce(ts - F.col("previous_ts") > gap_ms, F.lit(True)),
-            "next_url": F.when(pause_after <= gap_ms, F.col("url_1")),
-            "next_urls": F.slice(F.concat(*following), 1, ahead),
-            "dwell_ms": F.when(pause_after <= gap_ms, pause_after),
+            "session_start": F.max(F.when(opens, ts)).over(so_far),
+            "session_number": F.count_if(opens).over(so_far),
+            "click_number": place - F.max(F.when(opens, place)).over(so_far) + 1,
         }
     )
 
 
-def _session_progress() -> dict[str, Column]:
-    """Aggregates over successive rows: the sessions that they open, and where the last begins."""
-    opens = F.col("opens_session")
-    return {
-        "session_number": F.count_if(opens),
-        "session_start": F.max(F.when(opens, F.col("ts_ms"))),
-        "start_place": F.max(F.when(opens, F.col("place"))),
+def _continue_across_blocks(numbered: DataFrame, gap_ms: int, ahead: int) -> DataFrame:
+    """Correct the numbers for the earlier blocks, and the next events for the later ones."""
+    is_carried = F.col("continues") & (F.col("session_number") == 1)
+    start, beyond_block = F.col("session_start"), F.col("place") - F.col("events") - 1
+    corrections = {
+        "session_start": F.when(is_carried, F.col("carried_start")).otherwise(start),
+        "session_number": F.col("session_number") + F.col("sessions_before"),
+        "click_number": F.col("click_number") + F.when(is_carried, F.col("carried")).otherwise(0),
+        **{
+            name: F.coalesce(name, F.get("following", beyond_block + step)[field])
+            for name, field, step in _next_fields(ahead)
+        },
     }
+    surroundings = _surroundings(numbered, gap_ms, ahead)
+    return numbered.join(surroundings.hint("merge"), _USER_BLOCK).withColumns(corrections)
 
 
-def _count_sessions(linked: DataFrame, group: list[str]) -> DataFrame:
-    progress = _session_progress()
-    return linked.withColumns({name: progress[name].over(_so_far(group)) for name in progress})
-
-
-def _count_sessions_across_slices(linked: DataFrame) -> DataFrame:
-    """Count each slice on its own, then add what the earlier ones held, from one row per slice."""
-    earlier = Window.partitionBy(_USER).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Adding a slice's shift to a place in it gives the place among all of the user's events.
-    shift = F.col("shift")
-    carried = (
-        linked.groupBy(_SLICE)
-        .agg(
-            F.sum("copies").alias("events"),
-            F.min("place").alias("first_place"),
-            *(total.alias(name) for name, total in _session_progress().items()),
-        )
-        .withColumn("shift", F.zeroifnull(F.sum("events").over(earlier)) - F.col("first_place"))
-        .select(
-            *_SLICE,
-            F.zeroifnull(F.sum("session_number").over(earlier)).alias("sessions_before"),
-            F.max("session_start").over(earlier).alias("carried_start"),
-            (F.max(shift + F.col("start_place")).over(earlier) - shift).alias("carried_place"),
-        )
-    )
-    return (
-        _count_sessions(linked, _SLICE)
-        .join(carried.hint("merge"), _SLICE)
-        .withColumns(
-            {
-                "session_number": F.col("sessions_before") + F.col("session_number"),
-                "session_start": F.coalesce("session_start", "carried_start"),
-                "start_place": F.coalesce("start_place", "carried_place"),
-            }
-        )
-    )
-
-
-def _unfold_copies(clicks: DataFrame, ahead: int) -> DataFrame:
-    """Turn folded rows back into one per event; copies follow each other with no dwell.
+def _surroundings(numbered: DataFrame, gap_ms: int, ahead: int) -> DataFrame:
+    """Per block: the events ``following`` it, and whether it ``continues`` a session.
 
-    Copies are dealt out in chunks first, so that many tasks share a much repeated event.
+    That session began at ``carried_start`` and has ``carried`` clicks in earlier blocks.
     """
-    last_copy = F.col("copies") - 1
-    copy, chunk = F.col("copy"), F.col("chunk")
-    chunks = F.sequence(F.lit(0), last_copy, F.lit(COPIES_PER_CHUNK))
-    in_chunk = F.sequence(chunk, F.least(chunk + COPIES_PER_CHUNK - 1, last_copy))
-    later_copies = _repeated("url", last_copy - copy, ahead)
-    return (
-        clicks.withColumn("chunk", F.explode(chunks))
-        .repartition(shuffle_partitions(clicks.sparkSession), *_SLICE, chunk)
-        .withColumn("copy", F.explode(in_chunk))
-        .withColumns(
-            {
-                "place": F.col("place") + copy,
-                "opens_session": F.col("opens_session") & (copy == 0),
-                "next_url": F.when(copy < last_copy, F.col("url")).otherwise(F.col("next_url")),
-                "next_urls": F.slice(F.concat(later_copies, "next_urls"), 1, ahead),
-                "dwell_ms": F.when(copy < last_copy, 0).otherwise(F.col("dwell_ms")),
-            }
-        )
+    ts, place = F.col("ts_ms"), F.col("place")
+    in_order = Window.partitionBy(_USER).orderBy(BLOCK)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    summaries = numbered.groupBy(_USER_BLOCK).agg(
+        F.count("*").alias("events"),
+        F.min(ts).alias("first_ts"),
+        F.max(ts).alias("last_ts"),
+        F.sort_array(F.collect_list(F.when(place <= ahead, F.struct(ts, "url")))).alias("head"),
+        F.max("session_number").alias("sessions"),
+        F.max("session_start").alias("last_start"),
+        F.max(place - F.col("click_number")).alias("before_last_start"),
+    )
+    pause = F.col("first_ts") - F.lag("last_ts").over(in_order)
+    placed = summaries.withColumns(
+        {
+            "continues": F.coalesce(pause <= gap_ms, F.lit(False)),
+            "events_before": F.zeroifnull(F.sum("events").over(earlier)),
+        }
     )
 
-
-def _repeated(url: str, times: Column, at_most: int) -> Column:
-    return F.array_repeat(url, F.least(times, F.lit(at_most)).cast("int"))
+    continued, before = F.col("continues").cast("int"), F.col("events_before")
+    opened = F.col("sessions") - continued
+    before_last_opened = F.when(opened > 0, before + F.col("before_last_start"))
+    return placed.select(
+        *_USER_BLOCK,
+        "events",
+        "continues",
+        (F.zeroifnull(F.sum(opened).over(earlier)) - continued).alias("sessions_before"),
+        F.max(F.when(opened > 0, F.col("last_start"))).over(earlier).alias("carried_start"),
+        (before - F.max(before_last_opened).over(earlier)).alias("carried"),
+        F.flatten(F.collect_list("head").over(in_order.rowsBetween(1, ahead))).alias("following"),
+    )
 
 
-def _in_order(group: list[str]) -> WindowSpec:
-    return Window.partitionBy(group).orderBy("ts_ms", "url")
+def _link(numbered: DataFrame, gap_ms: int, ahead: int) -> DataFrame:
+    """The final columns, in which next events count only as far as the session goes."""
+    next_urls, reached_ts, in_session = [], F.col("ts_ms"), F.lit(True)
+    for step in range(1, ahead + 1):
+        in_session &= F.col(f"ts_ms_{step}") - reached_ts <= gap_ms
+        next_urls.append(F.when(in_session, F.col(f"url_{step}")))
+        reached_ts = F.col(f"ts_ms_{step}")
+    pause = F.col("ts_ms_1") - F.col("ts_ms")
+    return numbered.select(
+        *_EVENT,
+        "session_start",
+        "session_number",
+        "click_number",
+        next_urls[0].alias("next_url"),
+        F.array_compact(F.array(*next_urls)).alias("next_urls"),
+        F.when(pause <= gap_ms, pause).alias("dwell_ms"),
+    )
 
 
-def _so_far(group: list[str]) -> WindowSpec:
-    return _in_order(group).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _next_fields(ahead: int) -> list[tuple[str, str, int]]:
+    """The column name, field and distance for each field of the next events."""
+    steps = range(1, ahead + 1)
+    return [(f"{field}_{step}", field, step) for field in ("ts_ms", "url") for step in steps]

@@ -5,19 +5,14 @@ Without earlier rows a sum is 0 and a maximum null. Keys must not be null, and t
 of non-null integers that tell the rows of a key apart.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.blocks import BLOCK, with_block
 from footfall.operators.skew import by_load
-from footfall.runtime.shared import shuffle_partitions
-
-BLOCKS_PER_PARTITION = 16
-MAX_BLOCKS = 16_384
-SAMPLES_PER_BLOCK = 16
 
 Totals = Mapping[str, Column]
 
@@ -54,14 +49,11 @@ def with_running_totals_in_blocks(
     """Running totals for a few huge keys, or for the whole table.
 
     The order is cut into blocks of like size. Each block is scanned on its own, and only one
-    summary row per block takes part in the scan across blocks. The borders are sampled from
-    ``sampled_from`` if it is given: cheaper rows that are spread along the order in the same way.
+    summary row per block takes part in the scan across blocks. See ``with_block`` for the sample.
     """
     sums, maxima = sums or {}, maxima or {}
-    group = [*keys, "_block"]
-    position = F.array(*(part.cast("bigint") for part in order))
-    borders = _sample_borders(rows if sampled_from is None else sampled_from, position)
-    blocked = _with_block(rows, position, borders)
+    group = [*keys, BLOCK]
+    blocked = with_block(rows, order, sampled_from)
     summaries = blocked.groupBy(group).agg(
         *(F.sum(value).alias(name) for name, value in sums.items()),
         *(F.max(value).alias(name) for name, value in maxima.items()),
@@ -69,7 +61,7 @@ def with_running_totals_in_blocks(
     carried = _in_window(
         summaries,
         keys,
-        [F.col("_block")],
+        [F.col(BLOCK)],
         sums={f"_carried_{name}": F.col(name) for name in sums},
         maxima={f"_carried_{name}": F.col(name) for name in maxima},
     ).drop(*sums, *maxima)
@@ -92,27 +84,3 @@ def _in_window(
         *(F.zeroifnull(F.sum(value).over(earlier)).alias(name) for name, value in sums.items()),
         *(F.max(value).over(earlier).alias(name) for name, value in maxima.items()),
     )
-
-
-def _sample_borders(rows: DataFrame, position: Column) -> list[list[int]]:
-    """Positions that cut the rows into blocks of like size, from a sample of bounded size.
-
-    They are fixed in the plan, so a recomputed task puts its rows in the same blocks.
-    """
-    blocks = min(shuffle_partitions(rows.sparkSession) * BLOCKS_PER_PARTITION, MAX_BLOCKS)
-    fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(rows.count(), 1))
-    sample = sorted(row[0] for row in rows.select(position).sample(fraction, seed=1).collect())
-    return sample[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
-
-
-def _with_block(rows: DataFrame, position: Column, borders: list[list[int]]) -> DataFrame:
-    """Add as ``_block`` the number of borders at or below the position, found bit by bit."""
-    block = F.col("_block")
-    searched = rows.withColumns({"_position": position, "_block": F.lit(0)})
-    for bit in reversed(range(len(borders).bit_length())):
-        deciding = borders[2**bit - 1 :: 2 ** (bit + 1)]
-        border = F.get(F.from_json(F.lit(json.dumps(deciding)), "array<array<bigint>>"), block)
-        is_passed = F.when(border <= F.col("_position"), 1).otherwise(0)
-        searched = searched.withColumn("_block", 2 * block + is_passed)
-    # The one-row generator keeps the filters that a join infers from repeating the search.
-    return searched.select(*rows.columns, F.explode(F.array(block)).alias("_block"))

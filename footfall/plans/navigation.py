@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.clicks import SESSION, link_clicks, number_clicks
+from footfall.operators.clicks import SESSION, number_clicks
 from footfall.operators.ranking import top_per_group
 from footfall.rules import GAP_MS
 from footfall.runtime.shared import materialize
@@ -37,7 +37,7 @@ def session_summaries(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
 
 def page_figures(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Per url: views, sessions, entries, exits, bounces and the mean time to the next click."""
-    is_entry, is_exit = F.col("opens_session"), F.isnull("dwell_ms")
+    is_entry, is_exit = F.col("click_number") == 1, F.isnull("dwell_ms")
 
     def per_session(clicks: DataFrame) -> DataFrame:
         return clicks.groupBy(*SESSION, "url").agg(
@@ -68,7 +68,7 @@ def transitions(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
         return clicks.where(F.isnotnull("next_url")).groupBy("user_id", "url", "next_url").count()
 
     counted = materialize(
-        link_clicks(events, gap_ms, then=per_user)
+        number_clicks(events, gap_ms, then=per_user)
         .groupBy(F.col("url").alias("from_url"), F.col("next_url").alias("to_url"))
         .agg(F.sum("count").alias("moves"), F.count("*").alias("users"))
     )
@@ -81,7 +81,7 @@ class SiteGraph:
     def __init__(self, events: DataFrame, gap_ms: int = GAP_MS):
         # A move to a null url is the end of a session.
         self._moves = materialize(
-            link_clicks(events, gap_ms)
+            number_clicks(events, gap_ms)
             .groupBy(F.col("url").alias("from_url"), F.col("next_url").alias("to_url"))
             .agg(F.count("*").alias("moves"))
         )

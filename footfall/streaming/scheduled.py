@@ -16,6 +16,9 @@ from footfall.streaming.stream import ActivityStream
 
 SCHEDULED_SESSIONS = "scheduled_sessions"
 
+_FILES_PER_CORE = 8
+_LEAST_RECORDS_PER_FILE = 20_000
+
 
 def drain(stream: ActivityStream, run_day: date | None) -> DataFrame:
     """One run: resume from the checkpoint and append the sessions that close, with ``run_day``."""
@@ -26,8 +29,8 @@ def drain(stream: ActivityStream, run_day: date | None) -> DataFrame:
 def catch_up_day_by_day(records: DataFrame, output: OutputFolder, rules: SessionRules) -> DataFrame:
     """Make up the daily runs for retained records, handing the stream one day of them at a time.
 
-    Days that an earlier call handed over are not handed over again, and a run that was cut short
-    is completed first.
+    Days that an earlier call handed over are not handed over again, so give it finished days only.
+    A run that was cut short is completed first.
     """
     files, inbox = Files(output.spark), f"{output.path}/inbox"
     stream = ActivityStream(
@@ -50,10 +53,17 @@ def catch_up_day_by_day(records: DataFrame, output: OutputFolder, rules: Session
         pending = pending.where(F.col("day") > handed_over[-1])
 
     staging = files.new_folder(f"{output.path}/staging-")
-    pending.write.mode("append").partitionBy("day").parquet(staging)
+    writer = pending.write.option("maxRecordsPerFile", _records_per_file(records))
+    writer.parquet(staging, mode="append", partitionBy="day")
     files.make_folder(inbox)
     for day in days_in(staging):
         files.move(f"{staging}/day={day}", f"{inbox}/day={day}")
         sessions = drain(stream, day)
     files.discard_if_own(staging)
     return drain(stream, None) if sessions is None else sessions
+
+
+def _records_per_file(records: DataFrame) -> int:
+    """Few enough that even a short topic's single day is read by all cores."""
+    files = records.sparkSession.sparkContext.defaultParallelism * _FILES_PER_CORE
+    return max(records.count() // files, _LEAST_RECORDS_PER_FILE)

@@ -8,17 +8,25 @@ from pyspark.sql import SparkSession
 
 from footfall.runtime.shared import runs_in_one_process
 
-# RocksDB keeps state off the heap, and saves only what a micro-batch has changed.
-_STATE_STORE = {
+# RocksDB keeps state off the heap.
+_ALWAYS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+# A small micro-batch saves only what it has changed.
+_IN_MANY_BATCHES = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+_IN_ONE_BATCH = {
+    # Merging sessions before the shuffle keeps a busy user's backlog from going to one task. Spark
+    # merges before it drops late events, so the job must drop them itself, which it can when the
+    # watermark is known from the start.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Nearly all of a backlog's state is deleted again, and the traces would slow the next run.
+    "spark.sql.streaming.stateStore.rocksdb.compactOnCommit": "true",
+}
 # On a local disk, Spark's default starts several processes for each checkpoint file.
-_LOCAL_CHECKPOINTS = {
+_IN_LOCAL_MODE = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
@@ -30,15 +38,10 @@ _LOCK = threading.Lock()
 
 @contextmanager
 def stream_defaults(spark: SparkSession, *, in_one_batch: bool) -> Iterator[None]:
-    """Apply the defaults only while queries start; each takes its own copy of the settings.
-
-    When a backlog is taken ``in_one_batch``, sessions are merged before the shuffle, so that a
-    very busy user's events do not all go to one task. Spark merges before it drops late events,
-    so this is safe only when the watermark is known beforehand and the job drops them itself.
-    """
-    defaults = _STATE_STORE | {_MERGE_BEFORE_SHUFFLE: str(in_one_batch).lower()}
+    """Apply the defaults only while queries start; each takes its own copy of the settings."""
+    defaults = _ALWAYS | (_IN_ONE_BATCH if in_one_batch else _IN_MANY_BATCHES)
     if runs_in_one_process(spark):
-        defaults |= _LOCAL_CHECKPOINTS
+        defaults |= _IN_LOCAL_MODE
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _LOCK:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]

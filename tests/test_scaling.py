@@ -53,16 +53,16 @@ def test_a_full_list_leaves_out_only_keys_that_fit_a_task(spark, busy_from, monk
     assert busy_keys(spark) == sorted(ROWS_PER_KEY)
 
 
-@pytest.mark.parametrize("step_ms", [0, 1_000])
-def test_no_task_gets_most_of_a_busy_user(spark, step_ms):
-    columns = ["'bot' AS user_id", f"id * {step_ms} AS ts_ms", "'/' AS url"]
+@pytest.mark.parametrize("span_ms", [0, 1_000, 400_000_000])
+def test_no_task_gets_most_of_a_busy_user(spark, span_ms):
+    columns = ["'bot' AS user_id", f"id * {span_ms} DIV 399999 AS ts_ms", "'/' AS url"]
     events = spark.range(400_000).selectExpr(*columns)
     numbered = clicks.number_clicks(events)
     per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("click_number"))
     _, counts, sums = zip(*per_task.collect(), strict=True)
     assert max(counts) < 400_000 / 3
     assert sum(sums) == 400_000 * 400_001 // 2
-    assert rows_of(sessionize(events)) == [("bot", 0, 399_999 * step_ms, 400_000)]
+    assert rows_of(sessionize(events)) == [("bot", 0, span_ms, 400_000)]
 
 
 def test_a_replay_reads_one_column_decodes_once_and_shuffles_once(spark, shop_dir, capsys):

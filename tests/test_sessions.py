@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.jobs.sessions import length_limited_sessions
-from footfall.operators import clicks, length_limit
+from footfall.operators import blocks, clicks, length_limit
 from footfall.operators.sessions import GAPS_PER_SLICE, Measure, sessionize, sessionize_sliced
 from footfall.operators.spans import merge_spans
 from footfall.operators.typed_sessions import aggregate_sessions
@@ -50,7 +50,7 @@ def test_the_gap_is_inclusive_and_repeats_count(spark, either_plan):
 @pytest.mark.parametrize("gap", [0, -1])
 def test_a_gap_must_be_positive(spark, gap):
     events = frame(spark, [])
-    for operator in (sessionize, sessionize_sliced, clicks.link_clicks, clicks.number_clicks):
+    for operator in (sessionize, sessionize_sliced, clicks.number_clicks):
         with pytest.raises(ValueError, match="gap"):
             operator(events, gap)
     typed = events.withColumn("ts", F.timestamp_millis("ts_ms"))
@@ -90,17 +90,18 @@ def test_a_span_absorbs_those_inside_it(spark):
     assert rows_of(merged) == [("a", 0, 98, 7), ("a", 101, 101, 8)]
 
 
-def test_numbered_clicks_agree_with_brute_force(spark, either_plan, monkeypatch):
-    monkeypatch.setattr(clicks, "COPIES_PER_CHUNK", 3)
-    events = random_events(3, count=500) + [("never", 0, "b")] * 10
+@pytest.mark.parametrize("block_size", [1, 16])
+def test_numbered_clicks_agree_with_brute_force(spark, either_plan, monkeypatch, block_size):
+    monkeypatch.setattr(blocks, "SAMPLES_PER_BLOCK", block_size)
+    events = random_events(3, count=300) + [("never", 0, "b")] * 50
     expected, numbers = [], {}
     for session in plain.sessions(events, SMALL_GAP):
         number = numbers[session[0].user] = numbers.get(session[0].user, 0) + 1
         for place, event in enumerate(session, start=1):
             ahead = session[place : place + 3]
             next_url, dwell = (ahead[0].url, ahead[0].ts - event.ts) if ahead else (None, None)
-            links = (place == 1, next_url, [later.url for later in ahead], dwell)
-            expected.append((*event, *links, session[0].ts, number, place))
+            links = (next_url, [later.url for later in ahead], dwell)
+            expected.append((*event, session[0].ts, number, place, *links))
 
     numbered = clicks.number_clicks(frame(spark, events), SMALL_GAP, ahead=3)
     assert rows_of(numbered) == in_order(expected)
