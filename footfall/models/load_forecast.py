@@ -1,5 +1,7 @@
 """A week's hourly session starts, forecast from the weeks before it."""
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from footfall.runtime.shared import materialize
 HISTORY_WEEKS = 8
 # History begins on the first day with at least this share of the last week's daily traffic.
 LAUNCH_SHARE = 0.1
+# An hour counts at most this many times its usual starts plus an average hour's.
+RUSH_FACTOR = 3
 
 _DAYS, _HOURS = 7, 24
 _WEEK_HOURS = _DAYS * _HOURS
@@ -44,11 +48,9 @@ def _next_week(weeks: np.ndarray) -> np.ndarray:
     The shape is a weekday factor times an hour-of-day factor. What single hours add to that is
     kept only as far as it stands out from the noise between weeks.
     """
-    level = weeks[-1].sum()
-    if level == 0:
+    if not weeks[-1].any():
         return weeks[-1]
-    launch_day = np.argmax(weeks.sum(axis=2).ravel() >= LAUNCH_SHARE * level / _DAYS)
-    weeks = weeks[min(-(-launch_day // _DAYS), len(weeks) - 1) :]
+    weeks = _without_rushes(_since_launch(weeks))
     totals = weeks.sum(axis=(1, 2), keepdims=True)
 
     usual = weeks.sum(axis=0) / totals.sum()
@@ -58,4 +60,17 @@ def _next_week(weeks: np.ndarray) -> np.ndarray:
     noise = scatter * len(weeks) / max(len(weeks) - 1, 1)
     signal = (detail**2).sum()
     trust = 1 - noise / signal if signal > noise else 0.0
-    return (level * (smooth + trust * detail)).clip(min=0)
+    return (totals[-1] * (smooth + trust * detail)).clip(min=0)
+
+
+def _since_launch(weeks: np.ndarray) -> np.ndarray:
+    """The whole weeks with real traffic, and at least the last one."""
+    is_real = weeks.sum(axis=2).ravel() >= LAUNCH_SHARE * weeks[-1].sum() / _DAYS
+    first_week = math.ceil(np.argmax(is_real) / _DAYS)
+    return weeks[min(first_week, len(weeks) - 1) :]
+
+
+def _without_rushes(weeks: np.ndarray) -> np.ndarray:
+    """The weeks with one-off rushes cut down, so that they do not shape the forecast."""
+    usual = np.median(weeks, axis=0)
+    return np.minimum(weeks, RUSH_FACTOR * (usual + max(usual.mean(), 1)))

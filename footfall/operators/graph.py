@@ -6,18 +6,26 @@
 
 import math
 import sys
+from collections import defaultdict
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.scan import scan_groups
 from footfall.runtime.shared import materialize
+from footfall.runtime.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 DAMPING = 0.85
 RANK_TOLERANCE = 5e-7
-RANK_STEPS_PER_PASS = 16
+STEPS_PER_PASS = 16
 # Later passes are plain, so that they converge whatever the damping and the shape of the site.
 ACCELERATED_PASSES = 8
 LEVELS_PER_PASS = 6
+# A search with no more than this many links left to follow is finished by a single task.
+LINKS_IN_TAIL = 200_000
 
 
 def page_rank(
@@ -37,14 +45,14 @@ def page_rank(
     change = visits - F.col("previous")
 
     state, total = numbered.selectExpr("page", "1D AS visits", "0D AS previous"), 1.0
-    passes_to_full_precision = math.log(sys.float_info.epsilon, damping) / RANK_STEPS_PER_PASS
+    passes_to_full_precision = math.log(sys.float_info.epsilon, damping) / STEPS_PER_PASS
     for number in range(ACCELERATED_PASSES + math.ceil(passes_to_full_precision)):
         state = _walk(state, routes, 2)
         if number < ACCELERATED_PASSES:
             # On pages that trap the walk the error falls slowly, but at a known rate.
             limit = (visits - damping**2 * F.col("before_previous")) / (1 - damping**2)
             state = state.withColumn("visits", limit)
-        state = materialize(_walk(state, routes, RANK_STEPS_PER_PASS - 2))
+        state = materialize(_walk(state, routes, STEPS_PER_PASS - 2))
         figures = state.agg(F.sum(visits), F.max(F.abs(change)), F.avg(change))
         total, largest_change, mean_change = figures.fillna(0).first()
         if largest_change <= tolerance:
@@ -91,7 +99,9 @@ def reach_probability(pages: DataFrame, links: DataFrame, goal: str, steps: int)
         links.where(F.col("from_url") != goal).select(absorbing.columns).unionByName(absorbing)
     )
     chances = at_goal
-    for _ in range(steps):
+    for step in range(steps):
+        if step > 0 and step % STEPS_PER_PASS == 0:
+            chances = materialize(chances)
         chances = (
             chances.join(routes, F.col("url") == F.col("to_url"))
             .groupBy(F.col("from_url").alias("url"))
@@ -105,7 +115,8 @@ def shortest_depths(pages: DataFrame, links: DataFrame, origin: str) -> DataFram
     """Breadth-first search: each page's ``click_depth`` from ``origin`` and its least ``via_url``.
 
     Both are null for a page that cannot be reached. Links into reached pages are dropped after
-    each pass, so the long thin tail of a site costs little.
+    each pass. What soon remains is a crawler's long thin trails, which would take a shuffle per
+    page, so they are followed in one go once they are few enough.
     """
     depth = F.col("click_depth")
     frontier = pages.where(F.col("url") == origin).select(
@@ -123,6 +134,9 @@ def shortest_depths(pages: DataFrame, links: DataFrame, origin: str) -> DataFram
         if frontier.isEmpty():
             return pages.join(reached, "url", "left")
         unused = materialize(unused.join(wave, F.col("to_url") == F.col("url"), "left_anti"))
+        if unused.count() <= LINKS_IN_TAIL:
+            reached = reached.unionByName(_follow_tail(frontier, unused, level))
+            return pages.join(reached, "url", "left")
 
 
 def _add_level(wave: DataFrame, links: DataFrame, level: int) -> DataFrame:
@@ -141,3 +155,23 @@ def _add_level(wave: DataFrame, links: DataFrame, level: int) -> DataFrame:
         .agg(F.min(F.struct("click_depth", "via_url")).alias("best"))
         .select("url", "best.*")
     )
+
+
+def _follow_tail(frontier: DataFrame, links: DataFrame, level: int) -> DataFrame:
+    def search(rows: Iterator[dict]) -> Iterator[dict]:
+        successors = defaultdict(list)
+        for row in rows:
+            successors[row["from_url"]].append(row["to_url"])
+        wave, depth, seen = successors[None], level, set()
+        while wave:
+            sources, wave, depth = sorted(wave), [], depth + 1
+            for via_url in sources:
+                for url in set(successors[via_url]) - seen:
+                    seen.add(url)
+                    wave.append(url)
+                    yield {"url": url, "click_depth": depth, "via_url": via_url}
+
+    # The frontier goes along as links from nowhere.
+    tail = links.union(frontier.selectExpr("NULL", "url")).withColumn("level", F.lit(level))
+    returns = "url string, click_depth int, via_url string"
+    return scan_groups(tail, ["level"], [], search, returns).drop("level")

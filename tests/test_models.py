@@ -13,6 +13,7 @@ from footfall.jobs import models
 from footfall.jobs.models import CUTOFF_MS
 from footfall.layouts import ACTIVITY_EVENTS
 from footfall.models.conversion import session_examples
+from footfall.models.load_forecast import forecast_week
 from footfall.models.pauses import fit_pause_mixture
 from footfall.models.segments import with_segment
 from tests import plain
@@ -142,6 +143,13 @@ def test_the_forecast_rivals_last_week_and_uses_the_past_alone(spark, shop_dir,
     assert [value for *_, value in blind] == list(forecast)
 
 
+def test_a_one_off_rush_does_not_shape_the_forecast(spark):
+    hours = [hour for hour in range(-3 * 168, 168) for _ in range(10 + hour % 24)] + [-400] * 20_000
+    sessions = frame(spark, [(hour * HOUR_MS,) for hour in hours], first_ts="bigint")
+    _, actual, forecast = zip(*rows_of(forecast_week(sessions, 0)), strict=True)
+    assert forecast == pytest.approx(actual, rel=0.4)
+
+
 def test_the_pause_mixture_fits_better_than_fixed_bands(spark, data_dir):
     steps = pairwise(sorted(plain.logged_events(data_dir)))
     pauses = [two.ts - one.ts for one, two in steps if one.user == two.user and one.ts < two.ts]

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from footfall.jobs import navigation
 from footfall.layouts import ACTIVITY_EVENTS
-from footfall.operators import sequences
+from footfall.operators import graph, sequences
 from tests import plain
 from tests.tables import frame, in_order, rows_of, write_table
 
@@ -84,7 +84,9 @@ def test_goal_reach_probability(spark, site_dir):
     assert computed == pytest.approx(dict(zip(urls, chances, strict=True)), rel=1e-9)
 
 
-def test_click_depth(spark, site_dir):
+@pytest.mark.parametrize("links_in_tail", [-1, graph.LINKS_IN_TAIL])
+def test_click_depth(spark, site_dir, monkeypatch, links_in_tail):
+    monkeypatch.setattr(graph, "LINKS_IN_TAIL", links_in_tail)
     paths = plain.paths(site_dir)
     links = sorted({link for path in paths for link in pairwise(path)})
     reached, frontier, depth = {"/": (0, None)}, {"/"}, 0
@@ -98,6 +100,14 @@ def test_click_depth(spark, site_dir):
     assert rows_of(navigation.page_click_depth(spark, site_dir)) == in_order(expected)
 
 
+def test_a_very_long_trail_is_followed_to_its_end(spark, tmp_path):
+    trail = ["/", *(f"/page/{step}" for step in range(1, 3_001))]
+    forks = [[trail[-1], fork, "/end"] for fork in ("/b", "/a", "/c")]
+    write_table(tmp_path, ACTIVITY_EVENTS, as_events([trail, *forks]))
+    depths = navigation.page_click_depth(spark, str(tmp_path))
+    assert rows_of(depths.where("url = '/end'")) == [("/end", 3_002, "/a")]
+
+
 def test_nothing_is_reached_from_a_page_that_nobody_viewed(spark, traps_dir):
     depths = navigation.page_click_depth(spark, traps_dir, origin="/missing")
     assert rows_of(depths.drop("url").distinct()) == [(None, None)]

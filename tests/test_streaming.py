@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -87,6 +88,25 @@ def test_micro_batches_follow_the_watermark(site, caplog):
     assert "as late" in caplog.text
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_deduplicated_sessions,
+        streams.user_session_totals_stream,
+        streams.stream_live_sessions,
+        streams.stream_long_session_alerts,
+        streams.stream_abandoned_baskets,
+        streams.stream_sessions_per_minute,
+    ],
+)
+def test_punctual_events_give_the_same_however_they_are_batched(spark, site, awkward_dir, job):
+    events = sorted((event for _, event in plain.arrivals(awkward_dir)), key=lambda event: event.ts)
+    for begin, end in pairwise([0, 200, 500, 1_000, len(events)]):
+        site.send(*(",".join(map(str, event)) for event in events[begin:end]))
+    at_once = rows_of(job(spark, site.data_dir))
+    assert at_once and site.run(job, topic=site.topic(batch_limit=1)) == at_once
+
+
 def test_a_continuous_run_delivers_until_it_is_stopped(spark, site):
     def wait_for(expected):
         deadline = time.monotonic() + 120
