@@ -19,6 +19,7 @@ class Layout:
 
     @property
     def schema(self) -> str:
+        """The columns as a DDL string."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
     @property

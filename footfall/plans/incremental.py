@@ -58,9 +58,11 @@ class IncrementalSessions:
         self._gap_ms = gap_ms
 
     def sessions(self) -> DataFrame:
+        """The sessions of all events loaded so far."""
         return self._table.read().select(*SESSION_SPANS.columns)
 
     def changes(self) -> DataFrame:
+        """What each ``load_day`` inserted, updated and deleted."""
         return self._table.upserted()
 
     def load(self, day: date, events: DataFrame) -> None:

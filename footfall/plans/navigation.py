@@ -87,9 +87,11 @@ class SiteGraph:
         )
 
     def pages(self) -> DataFrame:
+        """Every ``url`` that was viewed."""
         return self._moves.select(F.col("from_url").alias("url")).distinct()
 
     def links(self) -> DataFrame:
+        """Every ``from_url`` and ``to_url`` on successive clicks, with the number of ``moves``."""
         return self._moves.where(F.isnotnull("to_url"))
 
     def links_by_click(self) -> DataFrame:

@@ -8,6 +8,7 @@ from footfall.functions.session_text import group_key
 
 
 def start_time() -> Column:
+    """The time of a session's first event."""
     return F.timestamp_millis("first_ts").alias("session_start_time")
 
 

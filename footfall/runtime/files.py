@@ -24,6 +24,7 @@ class Files:
         return location.getFileSystem(self._configuration), location
 
     def is_folder(self, path: str) -> bool:
+        """Whether a path, which must exist, is a folder."""
         system, location = self._resolve(path)
         return system.getFileStatus(location).isDirectory()
 
@@ -42,10 +43,12 @@ class Files:
             stream.close()
 
     def make_folder(self, path: str) -> None:
+        """Make a folder and its parents where they are absent."""
         system, location = self._resolve(path)
         system.mkdirs(location)
 
     def move(self, source: str, target: str) -> None:
+        """Rename a file or a folder."""
         system, location = self._resolve(source)
         if not system.rename(location, self._hadoop_path(target)):
             raise OSError(f"could not move {source} to {target}")

@@ -22,6 +22,7 @@ class OutputFolder:
         log.info("the output folder is %s", self.path)
 
     def table(self, layout: Layout) -> ParquetTable:
+        """The table that ``layout`` names."""
         return ParquetTable(self.spark, f"{self.path}/{layout.name}", layout)
 
     def table_like(self, name: str, rows: DataFrame, key: tuple[str, ...] = ()) -> ParquetTable:

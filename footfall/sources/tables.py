@@ -8,6 +8,7 @@ from footfall.sources.topic import FileTopic
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -35,9 +35,11 @@ class FileTopic:
     batch_limit: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The records that have arrived so far."""
         return spark.read.schema(USER_ACTIVITY.schema).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """All records as a stream, oldest file first."""
         reader = spark.readStream.schema(USER_ACTIVITY.schema)
         if self.batch_limit is not None:
             reader = reader.option("maxFilesPerTrigger", self.batch_limit)
@@ -79,9 +81,11 @@ class KafkaTopic:
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The records that the brokers still retain."""
         return self._load(spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The records as a stream."""
         reader = spark.readStream
         if self.batch_limit is not None:
             reader = reader.option("maxOffsetsPerTrigger", self.batch_limit)
