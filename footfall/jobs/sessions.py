@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR_MS, MINUTE_MS
 from footfall.operators.arrivals import arrival_day, sessionize_in_arrival_order
-from footfall.operators.decode import decode, outcome_counts, report_rejections
+from footfall.operators.decode import report_rejections
 from footfall.operators.length_limit import sessionize_with_limit
 from footfall.operators.sessions import sessionize
 from footfall.operators.typed_sessions import aggregate_sessions
@@ -44,11 +44,7 @@ def session_replay(
     sessions = session_tables.replayed_sessions(records, gap_ms, outcomes)
     results = as_results(sessions, end_time(gap_ms), duration_ms())
     stored = OutputFolder(spark, output_dir).store("replayed_sessions", results)
-    if stored.isEmpty():
-        # Spark drops a stage that turns out empty, and what was observed in it.
-        report_rejections(decode(records).agg(*outcome_counts()).first().asDict())
-    else:
-        report_rejections(outcomes.get)
+    report_rejections(outcomes.get)
     return stored
 
 

@@ -83,15 +83,19 @@ def rejected(decoded: DataFrame) -> DataFrame:
     )
 
 
-def outcome_counts() -> list[Column]:
+def outcome_counts(records_per_row: Column | int = 1) -> list[Column]:
     """Aggregates over decoded records: how many there are and how each one fared."""
     reason = F.col("reason")
+    outcomes = {
+        "records": F.lit(True),
+        "accepted": reason.isNull(),
+        "malformed": reason == MALFORMED,
+        "errors": reason == ERROR,
+        "out_of_range": reason == OUT_OF_RANGE,
+    }
     return [
-        F.count("*").alias("records"),
-        F.count_if(reason.isNull()).alias("accepted"),
-        F.count_if(reason == MALFORMED).alias("malformed"),
-        F.count_if(reason == ERROR).alias("errors"),
-        F.count_if(reason == OUT_OF_RANGE).alias("out_of_range"),
+        F.coalesce(F.sum(F.when(applies, records_per_row)), F.lit(0)).alias(name)
+        for name, applies in outcomes.items()
     ]
 
 

@@ -73,7 +73,10 @@ class IncrementalSessions:
         self._table.upsert(changes.withColumns(marks), day.isoformat())
 
     def load_new_days(self, events: DataFrame) -> None:
-        """Load, in order, each ``load_day`` of the events that comes after the last loaded one."""
+        """Load, in order, each ``load_day`` of the events that comes after the last loaded one.
+
+        A day is loaded only once, so give it finished days only.
+        """
         if loaded := self._table.batches():
             events = events.where(F.col("load_day") > date.fromisoformat(loaded[-1]))
         by_day = materialize(events, partition_by="load_day")

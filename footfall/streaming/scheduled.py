@@ -1,5 +1,6 @@
 """The session stream as a scheduled job that drains the topic and stops."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from footfall.operators.arrivals import arrival_day
 from footfall.plans.results import as_results
 from footfall.rules import SessionRules
 from footfall.runtime.files import Files, escape_glob
+from footfall.runtime.shared import materialize
 from footfall.sinks.output import OutputFolder
 from footfall.sources.topic import FileTopic
 from footfall.streaming.sessions import closed_sessions
@@ -16,6 +18,7 @@ from footfall.streaming.stream import ActivityStream
 
 SCHEDULED_SESSIONS = "scheduled_sessions"
 
+_HANDED_OVER = ("topic_partition", "record_offset", "record_value")
 _FILES_PER_CORE = 8
 _LEAST_RECORDS_PER_FILE = 20_000
 
@@ -29,40 +32,51 @@ def drain(stream: ActivityStream, run_day: date | None) -> DataFrame:
 def catch_up_day_by_day(records: DataFrame, output: OutputFolder, rules: SessionRules) -> DataFrame:
     """Make up the daily runs for retained records, handing the stream one day of them at a time.
 
-    Days that an earlier call handed over are not handed over again, so give it finished days only.
-    A run that was cut short is completed first.
+    Records that an earlier call handed over are not handed over again, and a run that was cut
+    short is completed first.
     """
-    files, inbox = Files(output.spark), f"{output.path}/inbox"
+    files, inbox = Files(output.spark), FileTopic(f"{output.path}/inbox")
     stream = ActivityStream(
         output.spark,
         SCHEDULED_SESSIONS,
-        FileTopic(inbox),
+        inbox,
         output_dir=output.path,
         gap_ms=rules.gap_ms,
         delay_ms=rules.delay_ms,
     )
 
     def days_in(folder: str) -> list[date]:
-        paths = files.glob(f"{escape_glob(folder)}/day=*")
-        return [date.fromisoformat(path.rpartition("=")[2]) for path in paths]
+        names = {path.split("/")[-2] for path in files.glob(f"{escape_glob(folder)}/day=*/*")}
+        return sorted(date.fromisoformat(name.removeprefix("day=")) for name in names)
 
     sessions = None
-    pending = records.select("record_value", arrival_day().alias("day"))
-    if handed_over := days_in(inbox):
-        sessions = drain(stream, handed_over[-1])
-        pending = pending.where(F.col("day") > handed_over[-1])
+    pending = records.select(*_HANDED_OVER, arrival_day().alias("day"))
+    if earlier_days := days_in(inbox.path):
+        sessions = drain(stream, earlier_days[-1])
+        pending = _beyond(pending, inbox.read(output.spark))
 
     staging = files.new_folder(f"{output.path}/staging-")
     writer = pending.write.option("maxRecordsPerFile", _records_per_file(records))
     writer.parquet(staging, mode="append", partitionBy="day")
-    files.make_folder(inbox)
+    files.make_folder(inbox.path)
     for day in days_in(staging):
-        files.move(f"{staging}/day={day}", f"{inbox}/day={day}")
+        files.make_folder(f"{inbox.path}/day={day}")
+        files.move(f"{staging}/day={day}", f"{inbox.path}/day={day}/handover={uuid.uuid4()}")
         sessions = drain(stream, day)
     files.discard_if_own(staging)
     return drain(stream, None) if sessions is None else sessions
 
 
+def _beyond(records: DataFrame, handed_over: DataFrame) -> DataFrame:
+    """The records after the last offset that was handed over in their partition."""
+    last = handed_over.groupBy("topic_partition").agg(F.max("record_offset").alias("last_offset"))
+    return (
+        records.join(materialize(last), "topic_partition", "left")
+        .where("last_offset IS NULL OR record_offset > last_offset")
+        .select(records.columns)
+    )
+
+
 def _records_per_file(records: DataFrame) -> int:
     """Few enough that even a short topic's single day is read by all cores."""
     files = records.sparkSession.sparkContext.defaultParallelism * _FILES_PER_CORE

@@ -74,6 +74,9 @@ def test_scheduled_runs_resume_and_report_late_events(spark, tmp_path, caplog):
     assert run() == [("a", 1, 1_000, day(0)), ("b", 2, 20_000, day(1)), ("c", 1, 10_001, day(1))]
     assert "1 events as late" in caplog.text
 
+    sender.send("d,41000,/", "e,60000,/", arrival_ms=DAY_MS + 1)
+    assert run()[3:] == [("d", 2, 40_000, day(1))]
+
 
 def test_daily_loads_extend_move_and_merge_sessions(spark, tmp_path):
     sender, output_dir = Sender(tmp_path), f"{tmp_path}/out"

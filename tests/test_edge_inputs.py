@@ -43,6 +43,11 @@ def test_empty_tables(spark, empty_dir, name):
     assert len(all_jobs()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
+def test_replay_of_a_topic_without_files(spark, tmp_path):
+    (tmp_path / "user_activity.parquet").mkdir()
+    assert sessions.session_replay(spark, str(tmp_path)).isEmpty()
+
+
 def test_replay_at_the_ends_of_time(spark, extreme_dir, either_plan):
     assert rows_of(sessions.session_replay(spark, extreme_dir)) == [
         ("a", 1, 1, 5_001, 0),
