@@ -18,16 +18,17 @@ class Checkpoint:
     @cached_property
     def query_id(self) -> str:
         """An id that lasts across restarts. It exists once the query has started."""
-        return self._read(f"{self.path}/metadata")["id"]
+        return json.loads(self._files.read_text(f"{self.path}/metadata"))["id"]
 
     def watermark_ms(self) -> int:
-        """The watermark after the last completed micro-batch, or 0 before the first."""
+        """The watermark of the last completed micro-batch, by which the next one judges lateness.
+
+        It is 0 before the first.
+        """
         commits = self._files.glob(f"{escape_glob(self.path)}/commits/[0-9]*")
         names = (path.rpartition("/")[2] for path in commits)
         latest = max((int(name) for name in names if name.isdigit()), default=None)
         if latest is None:
             return 0
-        return self._read(f"{self.path}/commits/{latest}")["nextBatchWatermarkMs"]
-
-    def _read(self, path: str) -> dict:
-        return json.loads(self._files.read_text(path).splitlines()[-1])
+        _version, metadata, *_ = self._files.read_text(f"{self.path}/offsets/{latest}").splitlines()
+        return json.loads(metadata)["batchWatermarkMs"]

@@ -177,6 +177,19 @@ def test_a_failed_batch_is_applied_once(site, monkeypatch, job, expected, after_
     assert site.run(job) == expected
 
 
+def test_a_batch_that_is_run_again_keeps_the_same_events(site, monkeypatch):
+    def fail(*_):
+        raise OSError("the machine went away")
+
+    site.send("a,1000,/", "b,30000,/")
+    site.send("a,2000,/")
+    options = {"topic": site.topic(batch_limit=1), "echo": False}
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
+        patch.setattr(ParquetTable, "insert", fail)
+        site.run(streams.session_count_stream, **options)
+    assert site.run(streams.session_count_stream, **options) == [("a", 2, 1_000)]
+
+
 def test_user_totals_count_no_session_twice(site, monkeypatch):
     monkeypatch.setattr("footfall.streaming.users.WRITES_BETWEEN_COMPACTIONS", 1)
     job = streams.user_session_totals_stream
