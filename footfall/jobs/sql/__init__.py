@@ -1,7 +1,7 @@
 """What each exact job returns, stated plainly in DuckDB SQL, to check the jobs against.
 
 A statement reads the input tables by name and may use those that ``events_and_sessions.sql``
-derives from them. It expects the UTC time zone.
+derives from them. Its timestamps are UTC wall-clock times.
 """
 
 from importlib.resources import files

@@ -7,7 +7,7 @@ WITH marked AS (
         USING (user_id, ts_ms, url)
 )
 SELECT user_id, sum(greatest(logged, sent))::BIGINT AS total_clicks,
-    make_timestamptz(first_ts * 1000) AS session_start_time,
+    make_timestamp(first_ts * 1000) AS session_start_time,
     CASE WHEN count(sent) = 0 THEN 'log' WHEN count(logged) = 0 THEN 'topic' ELSE 'both' END
         AS origin
 FROM (SELECT *, max(opening) OVER (PARTITION BY user_id ORDER BY ts_ms) AS first_ts FROM marked)

@@ -1,3 +1,3 @@
 SELECT topic_partition, record_offset, user_id, ts_ms, url,
-    make_timestamptz(ts_ms * 1000) AS event_time
+    make_timestamp(ts_ms * 1000) AS event_time
 FROM topic_events

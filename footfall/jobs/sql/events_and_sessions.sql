@@ -1,4 +1,20 @@
 WITH
+-- Instants are read as UTC wall-clock times, so that nothing depends on a time zone setting.
+user_activity AS (
+    SELECT * REPLACE (make_timestamp(epoch_us(broker_time)) AS broker_time) FROM user_activity
+),
+session_results AS (
+    SELECT * REPLACE (make_timestamp(epoch_us(session_start_time)) AS session_start_time)
+    FROM session_results
+),
+session_deliveries AS (
+    SELECT * REPLACE (make_timestamp(epoch_us(session_start_time)) AS session_start_time)
+    FROM session_deliveries
+),
+aggregated_counts AS (
+    SELECT * REPLACE (make_timestamp(epoch_us(window_end_time)) AS window_end_time)
+    FROM aggregated_counts
+),
 -- Bytes that are not UTF-8 are cut into whole characters and longest broken starts of one.
 lines AS (
     SELECT *, coalesce(try(decode(record_value)), array_to_string([
@@ -38,7 +54,7 @@ logged_events AS (
 ),
 topic_sessions AS (
     SELECT user_id, first_ts, max(ts_ms) AS last_ts, count(*) AS total_clicks,
-        make_timestamptz(first_ts * 1000) AS session_start_time
+        make_timestamp(first_ts * 1000) AS session_start_time
     FROM (
         SELECT *, max(if(pause <= 5000, NULL, ts_ms))
             OVER (PARTITION BY user_id ORDER BY ts_ms) AS first_ts
@@ -51,7 +67,7 @@ topic_sessions AS (
 ),
 stream_sessions AS (
     SELECT user_id, first_ts, max(ts_ms) AS last_ts, count(*) AS total_clicks,
-        make_timestamptz(first_ts * 1000) AS session_start_time
+        make_timestamp(first_ts * 1000) AS session_start_time
     FROM (
         SELECT *, max(if(pause <= 5000, NULL, ts_ms))
             OVER (PARTITION BY user_id ORDER BY ts_ms) AS first_ts

@@ -20,7 +20,7 @@ before_load AS (
     SELECT next_day AS load_day, user_id, first_ts, total_clicks AS clicks_before
     FROM after_load WHERE next_day IS NOT NULL
 )
-SELECT load_day, user_id, make_timestamptz(first_ts * 1000) AS session_start_time,
+SELECT load_day, user_id, make_timestamp(first_ts * 1000) AS session_start_time,
     CASE WHEN clicks_before IS NULL THEN 'insert' WHEN total_clicks IS NULL THEN 'delete'
         ELSE 'update' END AS change_type,
     total_clicks

@@ -1,5 +1,5 @@
 WITH counts AS (
-    SELECT part.user_id, make_timestamptz(part.start::BIGINT * 1000) AS session_start_time,
+    SELECT part.user_id, make_timestamp(part.start::BIGINT * 1000) AS session_start_time,
         count_value, window_end_time
     FROM (
         SELECT *, regexp_extract(group_key, '(?s)^(.*)\|(0|-?[1-9][0-9]*)$', ['user_id', 'start'])

@@ -6,7 +6,7 @@ WITH edges AS (
     )), 0 FROM logged_sessions
 ),
 levels AS (SELECT *, sum(change) OVER (ORDER BY instant)::BIGINT AS open FROM edges)
-SELECT date_trunc('hour', instant)::TIMESTAMPTZ AS hour_start, max(open) AS peak_open,
-    first(instant ORDER BY open DESC, instant)::TIMESTAMPTZ AS peak_time,
+SELECT date_trunc('hour', instant) AS hour_start, max(open) AS peak_open,
+    first(instant ORDER BY open DESC, instant) AS peak_time,
     count(*) FILTER (change = 1) AS started_sessions
 FROM levels GROUP BY hour_start HAVING peak_open > 0

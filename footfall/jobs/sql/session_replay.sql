@@ -1,3 +1,3 @@
 SELECT user_id, total_clicks, session_start_time,
-    make_timestamptz((last_ts + 5000) * 1000) AS window_end_time, last_ts - first_ts AS duration_ms
+    make_timestamp((last_ts + 5000) * 1000) AS window_end_time, last_ts - first_ts AS duration_ms
 FROM topic_sessions

@@ -1,4 +1,4 @@
-SELECT DISTINCT user_id, make_timestamptz(ts_ms * 1000) AS basket_time
+SELECT DISTINCT user_id, make_timestamp(ts_ms * 1000) AS basket_time
 FROM stream_events basket
 WHERE url = '/basket' AND ts_ms + 1800000 < (FROM watermark) AND NOT EXISTS (
     FROM stream_events paid

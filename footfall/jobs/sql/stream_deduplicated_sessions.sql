@@ -1,7 +1,7 @@
 WITH distinct_events AS (SELECT DISTINCT user_id, ts_ms, url FROM stream_events),
 distinct_sessions AS (
     SELECT user_id, first_ts, max(ts_ms) AS last_ts, count(*) AS total_clicks,
-        make_timestamptz(first_ts * 1000) AS session_start_time
+        make_timestamp(first_ts * 1000) AS session_start_time
     FROM (
         SELECT *, max(if(pause <= 5000, NULL, ts_ms))
             OVER (PARTITION BY user_id ORDER BY ts_ms) AS first_ts

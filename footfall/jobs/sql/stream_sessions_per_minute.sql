@@ -1,4 +1,4 @@
-SELECT make_timestamptz(minute_ms * 1000) AS minute_start, count(*) AS sessions,
+SELECT make_timestamp(minute_ms * 1000) AS minute_start, count(*) AS sessions,
     sum(total_clicks)::BIGINT AS total_clicks,
     count(*) FILTER (total_clicks = 1) AS single_click_sessions
 FROM (SELECT *, (last_ts + 4999) // 60000 * 60000 AS minute_ms FROM stream_sessions)
