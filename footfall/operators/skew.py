@@ -7,7 +7,7 @@ only their rows take the longer way. The sample chooses a plan; it never affects
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.rules import require_positive
@@ -25,6 +25,13 @@ HEADROOM = 100
 _SAMPLED_ROWS_AT_MARK = 100
 
 
+def busy_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key is busy in this session."""
+    rows = int(spark.conf.get(BUSY_ROWS_SETTING, str(BUSY_ROWS)))
+    require_positive(BUSY_ROWS_SETTING, rows)
+    return rows
+
+
 def by_load(
     rows: DataFrame,
     keys: Sequence[str],
@@ -46,12 +53,11 @@ def by_load(
 
 def _find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of busy keys, or None if there are none."""
-    busy_rows = int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, str(BUSY_ROWS)))
-    require_positive(BUSY_ROWS_SETTING, busy_rows)
-    mark = min(busy_rows, _SAMPLED_ROWS_AT_MARK)
+    busy_from = busy_rows(rows.sparkSession)
+    mark = min(busy_from, _SAMPLED_ROWS_AT_MARK)
     key = F.xxhash64(*keys)
     busiest = (
-        rows.sample(mark / busy_rows, seed=1)
+        rows.sample(mark / busy_from, seed=1)
         .groupBy(key.alias("key"))
         .count()
         .where(F.col("count") >= mark)
