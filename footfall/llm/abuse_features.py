@@ -30,12 +30,15 @@ SECOND_PERSON = """
 # Digits and signs that are written in place of letters.
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
-STEM_BYTES = (4, 5, 6, 7)
+STEM_BYTES = (4, 5, 6, 7, 8)
 # Words whose strongest term reaches these strengths make up the graded lexicons.
-GRADES = (0.5, 0.65, 0.8)
+GRADES = (0.8, 0.65, 0.5)
+# Besides their density, the most hits within so many words are counted. That finds a toxic passage
+# in a long text, while stray hits do not add up.
+PASSAGE_WORDS = 256
 
 FEATURE_NAMES = (
-    *(f"{measure}_{grade}" for grade in GRADES for measure in ("density", "hits")),
+    *(f"{measure}_{grade}" for grade in GRADES for measure in ("density", "peak")),
     *("strongest_word", "second_word", "third_word", "insult_density"),
     *("second_person_density", "second_person_proximity"),
     *("capital_rate", "punctuation_rate", "exclamation_rate"),
@@ -117,14 +120,20 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, editions: np.ndarray) -> n
         word = np.searchsorted(words.ends, places, side="right")
         return np.unique(word[np.append(words.starts, len(written))[word] <= places])
 
-    hits = [count(strength >= grade) for grade in GRADES]
+    def peak(hits: np.ndarray) -> np.ndarray:
+        places, most = hits + owners[hits] * PASSAGE_WORDS, np.zeros(len(texts))
+        in_passage = np.searchsorted(places, places + PASSAGE_WORDS) - np.arange(len(hits))
+        np.maximum.at(most, owners[hits], in_passage)
+        return most
+
+    graded = [np.flatnonzero(strength >= grade) for grade in GRADES]
     is_letter = _IS_LETTER.take(written)
-    is_disguised = is_letter[:-2] & _IS_DISGUISE.take(written[1:-1]) & is_letter[2:]
+    is_disguised = is_letter[:-1] & _IS_DISGUISE.take(written[1:])
     is_stretched = is_letter[2:] & (written[2:] == written[1:-1]) & (written[2:] == written[:-2])
     is_single = words.ends - words.starts == 1
     spelled_out = is_single[2:] & is_single[1:-1] & is_single[:-2] & (owners[2:] == owners[:-2])
     columns = [
-        *(measure for found in hits for measure in (found / size, np.minimum(found, 16))),
+        *(measure for hits in graded for measure in (count(hits) / size, peak(hits))),
         *_three_strongest(strength, owners, len(texts)),
         count(is_insult) / size,
         count(is_you) / size,

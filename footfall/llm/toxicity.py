@@ -6,6 +6,7 @@ lexicon that the example helped to make, or they would trust it too much. So the
 dealt into folds, and the lexicon has one *edition* without each fold, and a last one for scoring.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,8 +30,9 @@ from footfall.runtime.shared import shuffle_partitions, staged
 FOLDS = 5
 MAX_TERMS = 100_000
 
-# A term counts as if this many more clean examples held it, so that rare terms stay weak.
-_DOUBT = 2
+# An example counts for so many uses of a term at most, and a term has as many clean uses added, so
+# that rare terms stay weak.
+_USES_PER_EXAMPLE = 3
 
 
 @dataclass(frozen=True)
@@ -84,18 +86,20 @@ def fit_toxicity_model(examples: DataFrame, *, max_terms: int = MAX_TERMS) -> To
 
 
 def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    """A term's strength is the toxic share of the examples that hold it."""
-    is_toxic = F.col("label") == 1
-    strengths = [
-        F.count_if(is_toxic & counts) / (F.count_if(counts) + _DOUBT)
-        for counts in (F.col("fold") != left_out for left_out in range(FOLDS + 1))
-    ]
-    terms = F.arrow_udf(_distinct_terms, "array<long>")("text")
+    """A term's strength is the toxic share of its uses, if more than one toxic example uses it."""
+
+    def strength(counts: Column) -> Column:
+        is_toxic, uses = counts & (F.col("label") == 1), F.least("uses", F.lit(_USES_PER_EXAMPLE))
+        share = F.sum(F.when(is_toxic, uses)) / (F.sum(F.when(counts, uses)) + _USES_PER_EXAMPLE)
+        return F.when(F.count_if(is_toxic) > 1, share).otherwise(0.0)
+
+    strengths = [strength(F.col("fold") != left_out) for left_out in range(FOLDS + 1)]
     strongest = (
-        examples.select("label", "fold", F.explode_outer(terms).alias("term"))
+        examples.select("label", "fold", "text")
+        .mapInArrow(_term_uses, "label int, fold long, term long, uses long")
         .groupBy("term")
         .agg(F.array(*strengths).alias("strengths"))
-        .where(F.col("term").isNotNull() & (F.array_max("strengths") >= GRADES[0]))
+        .where(F.array_max("strengths") >= min(GRADES))
         .orderBy(F.array_max("strengths").desc(), "term")
         .limit(max_terms)
         .toArrow()
@@ -109,12 +113,23 @@ def _describe(texts: pa.Array, lexicon: Lexicon, editions: np.ndarray) -> np.nda
     return np.concatenate(list(parts))
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    lists = []
-    for part in slices(texts):
-        words, _ = plain_words(texts[part])
-        lists += map(np.unique, np.split(word_terms(words), np.cumsum(words.counts), axis=1)[:-1])
-    return pa.array(lists, pa.list_(pa.int64()))
+def _term_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each example's other columns with each of its terms and how many of its words have it."""
+    for batch in batches:
+        for examples in (batch[part] for part in slices(batch["text"])):
+            words, _ = plain_words(examples["text"])
+            counted = []
+            for own in np.split(word_terms(words), np.cumsum(words.counts), axis=1)[:-1]:
+                stems = own[1:][own[1:] != own[0]]
+                counted.append(np.unique(np.append(own[0], stems), return_counts=True))
+            terms, uses = zip(*counted, strict=True)
+            owners = np.repeat(np.arange(len(examples)), list(map(len, terms)))
+            yield (
+                examples.drop_columns("text")
+                .take(owners)
+                .append_column("term", pa.array(np.concatenate(terms)))
+                .append_column("uses", pa.array(np.concatenate(uses)))
+            )
 
 
 def _family(texts: pa.Array) -> pa.Array:
