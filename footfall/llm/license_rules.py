@@ -21,9 +21,11 @@ CATEGORIES = ("proprietary", "restricted", "copyleft", "permissive", "public_dom
 # Each known sentence holds one of these, so all other sentences can be passed over.
 KEYWORDS = ("licen", "right", "under", "redistribut", "permission", "provided", "public", "advert")
 
+_NOT_DENIED = r"(?<!\bnot |\bnot be |\bnever |\bno longer )"
 _GRANT = (
-    r"(?:(?:licensed|released|distributed|published|available|provided|shared|modify it) under"
-    r"(?: the terms(?: and conditions)? of)?(?: the| an?)?|spdx license identifier|^license)"
+    rf"(?:{_NOT_DENIED}(?:licensed|released|distributed|published|available|provided|shared"
+    r"|modify it) under(?: the terms(?: and conditions)? of)?(?: the| an?)?"
+    r"|spdx license identifier|^license)"
 )
 _GNU = r"(?: as published by the free software foundation)?(?: either)?"
 _CC_BY = r"(?:cc by|creative commons (?:by|attribution))"
@@ -72,7 +74,7 @@ _CLAUSES = {
     "unlicense_grant": r"free and unencumbered software released into the public domain",
     "gpl_3_title": r"gnu general public license 3 29 june 2007",
     "gpl_2_title": r"gnu general public license 2 june 1991",
-    "public_domain": r"(?:dedicated to|placed in(?:to)?|is released into) the public domain",
+    "public_domain": rf"{_NOT_DENIED}(?:dedicated to|placed in|is released into) the public domain",
     "copyright": r"copyright (?:c )?(?:19|20)\d\d",
     "rights_reserved": r"all rights reserved",
 }

@@ -25,7 +25,6 @@ _NORMALISING = (
     (r"(?<!\d)\.|\.(?!\d)", " "),
     (r"[^\p{L}\p{N}.]+", " "),
 )
-_NOT_DENIED = r"\b(?<!\bnot |\bnot be |\bnever |\bno longer )"
 
 
 def scan_licenses(
@@ -79,12 +78,7 @@ def _normalised(sentence: Column) -> Column:
 
 def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
     """The known sentences within one, in order. Lines without full stops run several together."""
-    places = F.array(
-        *(
-            F.regexp_instr(sentence, F.lit(rf"{_NOT_DENIED}(?:{pattern})\b"))
-            for pattern in known.values()
-        )
-    )
+    places = F.array(*(F.regexp_instr(sentence, F.lit(rf"\b(?:{p})\b")) for p in known.values()))
     placed = F.arrays_zip(places.alias("place"), F.lit(list(known)).alias("identifier"))
     return F.sort_array(F.filter(placed, lambda entry: entry["place"] > 0))["identifier"]
 
