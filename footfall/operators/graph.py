@@ -6,17 +6,11 @@
 
 import math
 import sys
-from collections import defaultdict
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.scan import scan_groups
 from footfall.runtime.shared import materialize
-from footfall.runtime.tasks import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 DAMPING = 0.85
 RANK_TOLERANCE = 5e-7
@@ -24,8 +18,6 @@ STEPS_PER_PASS = 16
 # Later passes are plain, so that they converge whatever the damping and the shape of the site.
 ACCELERATED_PASSES = 8
 LEVELS_PER_PASS = 6
-# A search with no more than this many links left to follow is finished by a single task.
-LINKS_IN_TAIL = 200_000
 
 
 def page_rank(
@@ -112,66 +104,76 @@ def reach_probability(pages: DataFrame, links: DataFrame, goal: str, steps: int)
 
 
 def shortest_depths(pages: DataFrame, links: DataFrame, origin: str) -> DataFrame:
-    """Breadth-first search: each page's ``click_depth`` from ``origin`` and its least ``via_url``.
+    """Each page's ``click_depth`` from ``origin`` and its least ``via_url``; null if unreachable.
 
-    Both are null for a page that cannot be reached. Links into reached pages are dropped after
-    each pass. What soon remains is a crawler's long thin trails, which would take a shuffle per
-    page, so they are followed in one go once they are few enough.
+    A crawler leaves long trails of pages that have a single link leading in, which a search would
+    follow at one shuffle per page. Each trail is therefore shortened to one weighted link from the
+    *junction* at which it begins, and only the junctions are searched.
     """
-    depth = F.col("click_depth")
-    frontier = pages.where(F.col("url") == origin).select(
-        "url", F.lit(0).alias("click_depth"), F.lit(None).cast("string").alias("via_url")
+    source, target, url = F.col("from_url"), F.col("to_url"), F.col("url")
+    links = materialize(links.where((source != target) & (target != origin)).select(source, target))
+    trails = _trails(links)
+    routes = materialize(
+        links.join(trails, target == url, "left_anti")
+        .join(trails, source == url, "left")
+        .groupBy(F.coalesce("junction", source).alias("from_url"), target)
+        .agg((F.min(F.zeroifnull("distance")) + 1).alias("distance"))
+    )
+    junctions = pages.where(url == origin).selectExpr("url", "0L AS depth", "true AS is_new")
+    while not junctions.where("is_new").isEmpty():
+        for _ in range(LEVELS_PER_PASS):
+            junctions = _relax(junctions, routes)
+        junctions = materialize(junctions)
+
+    on_trails = trails.join(junctions.withColumnRenamed("url", "junction"), "junction")
+    depths = junctions.select(url, "depth").union(on_trails.selectExpr("url", "depth + distance"))
+    entries = (
+        links.join(depths, source == url)
+        .groupBy(target.alias("url"))
+        .agg(F.min(F.struct("depth", source)).alias("entry"))
+    )
+    depth = F.when(url == origin, 0).otherwise(F.col("entry.depth") + 1)
+    return pages.join(entries, "url", "left").select(
+        url, depth.cast("int").alias("click_depth"), F.col("entry.from_url").alias("via_url")
     )
-    reached, unused, level = frontier, links.select("from_url", "to_url"), 0
-    while True:
-        wave = frontier
-        for offset in range(LEVELS_PER_PASS):
-            wave = _add_level(wave, unused, level + offset)
-        wave = materialize(wave)
-        reached = reached.unionByName(wave.where(depth > level))
-        level += LEVELS_PER_PASS
-        frontier = wave.where(depth == level)
-        if frontier.isEmpty():
-            return pages.join(reached, "url", "left")
-        unused = materialize(unused.join(wave, F.col("to_url") == F.col("url"), "left_anti"))
-        if unused.count() <= LINKS_IN_TAIL:
-            reached = reached.unionByName(_follow_tail(frontier, unused, level))
-            return pages.join(reached, "url", "left")
-
-
-def _add_level(wave: DataFrame, links: DataFrame, level: int) -> DataFrame:
-    leaves_level = (F.col("url") == F.col("from_url")) & (F.col("click_depth") == level)
-    known = F.struct("url", "click_depth", "via_url")
+
+
+def _trails(links: DataFrame) -> DataFrame:
+    """Each ``url`` with a single link leading in, and its ``distance`` from its ``junction``.
+
+    Every round doubles how far a page looks back. Pages on a ring never find a junction, so the
+    rounds end when no more pages do.
+    """
+    trails = materialize(
+        links.groupBy(F.col("to_url").alias("url"))
+        .agg(F.min("from_url").alias("junction"), F.count("*").alias("distance"))
+        .where(F.col("distance") == 1)
+    )
+    looking, looked = trails.count(), math.inf
+    while 0 < looking < looked:
+        trails = materialize(
+            trails.join(trails.toDF("junction", "further", "more"), "junction", "left")
+        )
+        looking, looked = trails.where(F.isnotnull("further")).count(), looking
+        trails = trails.selectExpr(
+            "url", "ifnull(further, junction) AS junction", "distance + ifnull(more, 0) AS distance"
+        )
+    return trails
+
+
+def _relax(junctions: DataFrame, routes: DataFrame) -> DataFrame:
+    """Follow the routes out of the junctions whose ``depth`` has just fallen."""
+    known = F.struct("url", "depth", F.lit(False).alias("is_new"))
     found = F.struct(
         F.col("to_url").alias("url"),
-        F.lit(level + 1).alias("click_depth"),
-        F.col("url").alias("via_url"),
+        (F.col("depth") + F.col("distance")).alias("depth"),
+        F.lit(True).alias("is_new"),
     )
     return (
-        wave.join(links, leaves_level, "left")
+        junctions.join(routes, (F.col("url") == F.col("from_url")) & F.col("is_new"), "left")
         .select(F.inline(F.array(known, found)))
         .where(F.isnotnull("url"))
         .groupBy("url")
-        .agg(F.min(F.struct("click_depth", "via_url")).alias("best"))
+        .agg(F.min(F.struct("depth", "is_new")).alias("best"))
         .select("url", "best.*")
     )
-
-
-def _follow_tail(frontier: DataFrame, links: DataFrame, level: int) -> DataFrame:
-    def search(rows: Iterator[dict]) -> Iterator[dict]:
-        successors = defaultdict(list)
-        for row in rows:
-            successors[row["from_url"]].append(row["to_url"])
-        wave, depth, seen = successors[None], level, set()
-        while wave:
-            sources, wave, depth = sorted(wave), [], depth + 1
-            for via_url in sources:
-                for url in set(successors[via_url]) - seen:
-                    seen.add(url)
-                    wave.append(url)
-                    yield {"url": url, "click_depth": depth, "via_url": via_url}
-
-    # The frontier goes along as links from nowhere.
-    tail = links.union(frontier.selectExpr("NULL", "url")).withColumn("level", F.lit(level))
-    returns = "url string, click_depth int, via_url string"
-    return scan_groups(tail, ["level"], [], search, returns).drop("level")

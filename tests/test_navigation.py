@@ -84,9 +84,7 @@ def test_goal_reach_probability(spark, site_dir):
     assert computed == pytest.approx(dict(zip(urls, chances, strict=True)), rel=1e-9)
 
 
-@pytest.mark.parametrize("links_in_tail", [-1, graph.LINKS_IN_TAIL])
-def test_click_depth(spark, site_dir, monkeypatch, links_in_tail):
-    monkeypatch.setattr(graph, "LINKS_IN_TAIL", links_in_tail)
+def test_click_depth(spark, site_dir):
     paths = plain.paths(site_dir)
     links = sorted({link for path in paths for link in pairwise(path)})
     reached, frontier, depth = {"/": (0, None)}, {"/"}, 0
@@ -108,6 +106,16 @@ def test_a_very_long_trail_is_followed_to_its_end(spark, tmp_path):
     assert rows_of(depths.where("url = '/end'")) == [("/end", 3_002, "/a")]
 
 
+def test_many_short_links_beat_one_long_trail_and_rings_stay_unreached(spark, tmp_path):
+    trail = ["/", *(f"/slow/{step}" for step in range(40)), "/end", "/beyond"]
+    ladder = ["/", *(f"/rung/{step}" for step in range(9)), "/end"]
+    ring = ["/ring/a", "/ring/b", "/ring/c", "/ring/a", "/ring/exit"]
+    write_table(tmp_path, ACTIVITY_EVENTS, as_events([trail, ladder, ladder[::-1], ring]))
+    depths = {url: rest for url, *rest in navigation.page_click_depth(spark, str(tmp_path)).collect()}
+    assert (depths["/end"], depths["/beyond"]) == ([10, "/rung/8"], [11, "/end"])
+    assert all(depths[url] == [None, None] for url in ring)
+
+
 def test_nothing_is_reached_from_a_page_that_nobody_viewed(spark, traps_dir):
     depths = navigation.page_click_depth(spark, traps_dir, origin="/missing")
     assert rows_of(depths.drop("url").distinct()) == [(None, None)]
