@@ -1,7 +1,7 @@
 """Whether a session will reach the completed payment, judged at its first click."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,8 @@ from footfall.rules import GAP_MS
 from footfall.runtime.shared import materialize
 from footfall.shop import BASKET_URL, PAID_URL
 
-ENTRY_KINDS = 64
+# The kinds of entry page are hashed into so many features, so that every kind has one.
+ENTRY_FEATURES = 4_096
 # A user's rates are damped as if they had this many more sessions in which nothing happened.
 DAMPING_SESSIONS = 10
 
@@ -59,9 +60,9 @@ def session_examples(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
 
 
 def fit_conversion_model(examples: DataFrame) -> PipelineModel:
-    """A logistic regression on the history features and the most common kinds of entry page."""
+    """A logistic regression on the history features and the kind of entry page."""
     stages = [
-        CountVectorizer(inputCol="entry_kind", outputCol="entry_vector", vocabSize=ENTRY_KINDS),
+        HashingTF(inputCol="entry_kind", outputCol="entry_vector", numFeatures=ENTRY_FEATURES),
         VectorAssembler(inputCols=["entry_vector", *_HISTORY], outputCol="features"),
     ]
     return fit_classifier(examples, "converted", stages)

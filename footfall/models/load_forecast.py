@@ -1,17 +1,21 @@
-"""A week's hourly session starts, forecast from the weeks before it."""
+"""A week's hourly session starts, forecast from all the weeks before it.
 
-import math
+Two rules keep outliers from shaping the forecast. A week counts only if the site was up on each of
+its days, which leaves out the week of a launch or an outage and the stray weeks of wrong clocks.
+And an hour counts only up to a few times its usual traffic, which cuts one-off rushes down.
+"""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR_MS, floor_div
 from footfall.runtime.shared import materialize
 
-HISTORY_WEEKS = 8
-# History begins on the first day with at least this share of the last week's daily traffic.
-LAUNCH_SHARE = 0.1
+# A week weighs half as much as the one so many weeks after it.
+HALF_LIFE_WEEKS = 8
+# The site was up on a day with this share of last week's same day, or of its median day if less.
+UP_SHARE = 0.1
 # An hour counts at most this many times its usual starts plus an average hour's.
 RUSH_FACTOR = 3
 
@@ -22,16 +26,10 @@ _WEEK_HOURS = _DAYS * _HOURS
 def forecast_week(sessions: DataFrame, week_start_ms: int) -> DataFrame:
     """For each hour of the week, the ``sessions`` that started and their ``forecast``."""
     hour = F.col("hour")
-    past_hours = HISTORY_WEEKS * _WEEK_HOURS
     starts = materialize(
-        sessions.groupBy(floor_div(F.col("first_ts") - week_start_ms, HOUR_MS).alias("hour"))
-        .count()
-        .where(hour.between(-past_hours, _WEEK_HOURS - 1))
+        sessions.groupBy(floor_div(F.col("first_ts") - week_start_ms, HOUR_MS).alias("hour")).count()
     )
-    history = np.zeros(past_hours)
-    past = starts.where(hour < 0).toArrow()
-    history[past["hour"].to_numpy()] = past["count"].to_numpy()
-    forecast = _next_week(history.reshape(HISTORY_WEEKS, _DAYS, _HOURS))
+    forecast = _next_week(materialize(_as_weeks(starts.where(hour < 0))))
 
     hours = F.posexplode(F.lit(forecast.ravel())).alias("hour", "forecast")
     week = sessions.sparkSession.range(1).select(hours)
@@ -42,35 +40,62 @@ def forecast_week(sessions: DataFrame, week_start_ms: int) -> DataFrame:
     )
 
 
-def _next_week(weeks: np.ndarray) -> np.ndarray:
+def _as_weeks(past: DataFrame) -> DataFrame:
+    """Each week's ``age``, 0 for the last one, and the array of its hourly ``starts``."""
+    by_hour = F.map_from_entries(F.collect_list(F.struct(F.pmod("hour", _WEEK_HOURS), "count")))
+    hours = F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))
+    starts = F.transform(hours, lambda hour: F.zeroifnull(F.col("by_hour")[hour]))
+    return (
+        past.groupBy((-1 - floor_div("hour", _WEEK_HOURS)).alias("age"))
+        .agg(by_hour.alias("by_hour"))
+        .select("age", starts.alias("starts"))
+    )
+
+
+def _next_week(weeks: DataFrame) -> np.ndarray:
     """Last week's total, spread by the usual weekly shape.
 
     The shape is a weekday factor times an hour-of-day factor. What single hours add to that is
     kept only as far as it stands out from the noise between weeks.
     """
-    if not weeks[-1].any():
-        return weeks[-1]
-    weeks = _without_rushes(_since_launch(weeks))
-    totals = weeks.sum(axis=(1, 2), keepdims=True)
+    last = weeks.where(F.col("age") == 0).first()
+    if last is None:
+        return np.zeros(_WEEK_HOURS)
+    last_week = np.reshape(last["starts"], (_DAYS, _HOURS))
+    weeks = _while_up(weeks, last_week.sum(axis=1))
+    (median,) = _per_hour(weeks, F.median("count"))
+    caps = RUSH_FACTOR * (median + max(median.mean(), 1))
+
+    weight = F.pow(0.5, F.col("age") / HALF_LIFE_WEEKS)
+    capped = F.zip_with("starts", F.lit(caps.ravel()), lambda n, cap: weight * F.least(n, cap))
+    count, total = F.col("count"), F.aggregate("starts", F.lit(0.0), lambda so_far, n: so_far + n)
+    # Decimal sums are the same in any order, so the forecast is too.
+    counts, squares, products, total_squares = _per_hour(
+        weeks.select(capped.alias("starts")),
+        *(F.sum(x.cast("decimal(38, 9)")) for x in (count, count**2, count * total, total**2)),
+    )
 
-    usual = weeks.sum(axis=0) / totals.sum()
+    usual = counts / counts.sum()
     smooth = np.outer(usual.sum(axis=1), usual.sum(axis=0))
     detail = usual - smooth
-    scatter = ((weeks - totals * usual) ** 2).sum() / totals.sum() ** 2
-    noise = scatter * len(weeks) / max(len(weeks) - 1, 1)
+    scatter = (squares - 2 * usual * products + usual**2 * total_squares).sum() / counts.sum() ** 2
+    effective_weeks = counts.sum() ** 2 / total_squares.max()
+    noise = max(scatter, 0) * effective_weeks / max(effective_weeks - 1, 1)
     signal = (detail**2).sum()
     trust = 1 - noise / signal if signal > noise else 0.0
-    return (totals[-1] * (smooth + trust * detail)).clip(min=0)
+    return (np.minimum(last_week, caps).sum() * (smooth + trust * detail)).clip(min=0)
 
 
-def _since_launch(weeks: np.ndarray) -> np.ndarray:
-    """The whole weeks with real traffic, and at least the last one."""
-    is_real = weeks.sum(axis=2).ravel() >= LAUNCH_SHARE * weeks[-1].sum() / _DAYS
-    first_week = math.ceil(np.argmax(is_real) / _DAYS)
-    return weeks[min(first_week, len(weeks) - 1) :]
+def _while_up(weeks: DataFrame, last_days: np.ndarray) -> DataFrame:
+    for day, least in enumerate(UP_SHARE * np.minimum(last_days, np.median(last_days))):
+        hours = F.slice("starts", day * _HOURS + 1, _HOURS)
+        total = F.aggregate(hours, F.lit(0.0), lambda so_far, count: so_far + count)
+        weeks = weeks.where(total >= float(least))
+    return weeks
 
 
-def _without_rushes(weeks: np.ndarray) -> np.ndarray:
-    """The weeks with one-off rushes cut down, so that they do not shape the forecast."""
-    usual = np.median(weeks, axis=0)
-    return np.minimum(weeks, RUSH_FACTOR * (usual + max(usual.mean(), 1)))
+def _per_hour(weeks: DataFrame, *aggregates: Column) -> np.ndarray:
+    """Aggregates of each hour's ``count`` over the weeks, each as a table of days by hours."""
+    hours = weeks.select("starts", F.posexplode("starts").alias("hour", "count"))
+    rows = sorted(hours.groupBy("hour").agg(*aggregates).collect())
+    return np.array(rows, float).T[1:].reshape(-1, _DAYS, _HOURS)

@@ -150,6 +150,16 @@ def test_a_one_off_rush_does_not_shape_the_forecast(spark):
     assert forecast == pytest.approx(actual, rel=0.4)
 
 
+def test_weeks_of_any_age_shape_the_forecast_unless_the_site_was_down(spark):
+    def forecast(*extra_hours):
+        hours = [*range(-9 * 168, 0), *extra_hours]
+        sessions = frame(spark, [(hour * HOUR_MS,) for hour in hours], first_ts="bigint")
+        return [value for *_, value in rows_of(forecast_week(sessions, 0))]
+
+    assert forecast(-10 * 168, -10 * 168) == pytest.approx([1] * 168)
+    assert forecast(-9 * 168, -9 * 168)[0] > 1.01
+
+
 def test_the_pause_mixture_fits_better_than_fixed_bands(spark, data_dir):
     steps = pairwise(sorted(plain.logged_events(data_dir)))
     pauses = [two.ts - one.ts for one, two in steps if one.user == two.user and one.ts < two.ts]
