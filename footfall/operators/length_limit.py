@@ -71,23 +71,25 @@ def _cut_runs(events: DataFrame, runs: DataFrame, limit_ms: int, gap_ms: int) ->
         .agg(F.count("*").alias("copies"))
     )
 
-    def cut(block: Iterator[dict]) -> Iterator[dict]:
-        piece = None
-        for instant in block:
-            if piece is None:
-                piece = {"first_ts": instant["open_since"], "last_ts": None, "clicks": 0}
-            if instant["ts_ms"] > piece["first_ts"] + limit_ms:
-                yield piece
-                piece = {"first_ts": instant["ts_ms"], "clicks": 0}
-            piece["last_ts"] = instant["ts_ms"]
-            piece["clicks"] += instant["copies"]
-        yield piece
+    def cut(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("ts_ms")
+        times, starts = block["ts_ms"].to_numpy(), [block["open_since"].iloc[0]]
+        while (following := np.searchsorted(times, starts[-1] + limit_ms, "right")) < len(times):
+            starts.append(times[following])
+        firsts = np.unique(np.searchsorted(times, starts))
+        pieces = {
+            "first_ts": starts[-len(firsts) :],
+            "last_ts": np.maximum.reduceat(times, firsts),
+            "clicks": np.add.reduceat(block["copies"].to_numpy(), firsts),
+        }
+        return pd.DataFrame(dict(zip(_RUN, key, strict=False)) | pieces)
 
     entered = instants.join(_block_entries(instants, limit_ms), _BLOCK, "left").select(
         *_BLOCK, "ts_ms", "copies", F.coalesce("open_since", "run_start").alias("open_since")
     )
     return (
-        scan_groups(entered, _BLOCK, ["ts_ms"], cut, "first_ts long, last_ts long, clicks long")
+        entered.groupBy(_BLOCK)
+        .applyInPandas(cut, "user_id string, run_start long, first_ts long, last_ts long, clicks long")
         .groupBy(*_RUN, "first_ts")
         .agg(F.max("last_ts").alias("last_ts"), F.sum("clicks").alias("clicks"))
     )
