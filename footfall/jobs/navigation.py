@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import graph, sequences
-from footfall.plans import funnel, navigation
+from footfall.plans import attribution, funnel, navigation
 from footfall.rules import GAP_MS
 from footfall.shop import HOME_URL, PAID_URL
 from footfall.sources.tables import logged_events
@@ -63,6 +63,17 @@ def session_funnel(spark: SparkSession, data_dir: str, *, gap_ms: int = GAP_MS)
     return funnel.daily_funnel(logged_events(spark, data_dir), funnel.checkout_steps(), gap_ms)
 
 
+def payment_attribution(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gap_ms: int = GAP_MS,
+    lookback_ms: int = attribution.LOOKBACK_MS,
+) -> DataFrame:
+    """Credit each payment to the entry pages that led to it: first touch, last touch and linear."""
+    return attribution.entry_page_credits(logged_events(spark, data_dir), gap_ms, lookback_ms)
+
+
 def page_importance(
     spark: SparkSession, data_dir: str, *, gap_ms: int = GAP_MS, damping: float = graph.DAMPING
 ) -> DataFrame:
