@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from footfall.layouts import ACTIVITY_EVENTS
 from footfall.operators.decode import TOPIC_PARTITIONS, encode, is_complete_view
 from footfall.plans import lateness, topic_health
-from footfall.plans.session_tables import replayed_sessions
 from footfall.rules import DELAY_MS, GAP_MS, IDLE_TIMEOUT_MS, SessionRules
 from footfall.sinks.output import OutputFolder
 from footfall.sources.tables import archived_topic, read_table, topic_events, topic_records
@@ -21,7 +20,7 @@ def publish_activity_records(
     topic: Topic | None = None,
     partitions: int = TOPIC_PARTITIONS,
 ) -> DataFrame:
-    """Publish the logged page views as keyed messages, and return the topic's messages.
+    """Publish the logged page views as keyed messages, and return the messages of this run.
 
     Without ``topic`` they go to the output folder, which can then be another job's data folder.
     Views with a null field are set aside in ``incomplete_views``. Like any sender, a second run
@@ -33,7 +32,7 @@ def publish_activity_records(
     messages = encode(views, partitions)
     output.store("incomplete_views", views.where(~is_complete_view()))
     topic.publish(messages)
-    return topic.read(spark).select(messages.columns)
+    return messages
 
 
 def decode_activity(
@@ -110,9 +109,7 @@ def session_closing_waits(
     spark: SparkSession, data_dir: str, *, gap_ms: int = GAP_MS, delay_ms: int = DELAY_MS
 ) -> DataFrame:
     """Report per day how long after its last click the live job can write a session."""
-    rules = SessionRules(gap_ms, delay_ms)
-    sessions = replayed_sessions(topic_records(spark, data_dir), gap_ms)
-    return lateness.closing_waits(sessions, topic_events(spark, data_dir), rules)
+    return lateness.closing_waits(topic_events(spark, data_dir), SessionRules(gap_ms, delay_ms))
 
 
 def bridging_events(spark: SparkSession, data_dir: str, *, gap_ms: int = GAP_MS) -> DataFrame:

@@ -10,6 +10,7 @@ from footfall.operators.arrivals import arrival_lag_ms, arrival_order
 from footfall.operators.decode import accepted, decode
 from footfall.operators.ranking import lower_median
 from footfall.operators.running import with_running_totals_in_blocks
+from footfall.operators.sessions import Measure, sessionize
 from footfall.rules import DEFAULT_RULES, DELAY_MS, GAP_MS, SessionRules, require_positive
 from footfall.runtime.shared import materialize
 
@@ -24,11 +25,10 @@ def late_events(records: DataFrame, rules: SessionRules = DEFAULT_RULES) -> Data
     ``too_late`` marks those whose own session window would already have closed.
     """
     events = with_running_totals_in_blocks(
-        accepted(decode(records)),
+        _decoded_once(records),
         keys=["topic_partition"],
         order=[F.col("record_offset")],
         maxima={"newest": F.col("ts_ms")},
-        sampled_from=records,
     )
     behind = F.col("newest") - F.col("ts_ms")
     return events.where(behind > rules.delay_ms).select(
@@ -51,11 +51,10 @@ def delay_sweep(
     scopes = F.explode(F.lit(["partition", "topic"])).alias("time_scope")
     clock = F.when(F.col("time_scope") == "partition", F.col("topic_partition")).otherwise(0)
     events = with_running_totals_in_blocks(
-        accepted(decode(records)).select("*", scopes).withColumn("clock", clock),
+        _decoded_once(records).select("*", scopes).withColumn("clock", clock),
         keys=["time_scope", "clock"],
         order=arrival_order(),
         maxima={"newest": F.col("ts_ms")},
-        sampled_from=records,
     )
     overdue = F.col("newest") - F.col("ts_ms") - gap_ms
     late = {f"late_{delay_ms}": delay_ms for delay_ms in delays_ms}
@@ -90,11 +89,10 @@ def watermark_pushers(records: DataFrame, rules: SessionRules = DEFAULT_RULES) -
     """
     allowed_ms = rules.delay_ms + rules.gap_ms
     events = with_running_totals_in_blocks(
-        accepted(decode(records)),
+        _decoded_once(records),
         keys=[],
         order=arrival_order(),
         maxima={"newest": F.struct("ts_ms", "user_id")},
-        sampled_from=records,
     )
     newest_ts, pusher = F.col("newest.ts_ms"), F.col("newest.user_id")
     is_harmed = (newest_ts - F.col("ts_ms") >= allowed_ms) & (arrival_lag_ms() < allowed_ms)
@@ -109,41 +107,45 @@ def watermark_pushers(records: DataFrame, rules: SessionRules = DEFAULT_RULES) -
     )
 
 
-def closing_waits(
-    sessions: DataFrame, events: DataFrame, rules: SessionRules = DEFAULT_RULES
-) -> DataFrame:
+def closing_waits(events: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Per day of their last click, how long sessions waited for an event that closed them.
 
     Time moves only with events, so a quiet site delays its results. The closing event is the first
     to arrive among those a gap and a delay after the last click. Sessions and events are laid on
     one line from newest to oldest, along which the earliest arrival is carried.
+
+    A session is *late* if one of its own events arrived after the closing one or is not after 1970.
+    The live job never writes such a session whole, so it has no wait.
     """
-    due = sessions.select(
-        (F.col("last_ts") + rules.gap_ms + rules.delay_ms).alias("ts_ms"), "last_ts"
+    arrived = materialize(
+        events.select("user_id", "ts_ms", F.unix_millis("broker_time").alias("arrival_ms"))
     )
-    arrived = events.select("ts_ms", F.unix_millis("broker_time").alias("arrival_ms"))
-    instants = materialize(
-        due.unionByName(arrived, allowMissingColumns=True)
-        .groupBy("ts_ms")
-        .agg(
-            F.max(-F.col("arrival_ms")).alias("earliness"),
-            F.max("last_ts").alias("last_ts"),
-            F.count("last_ts").alias("sessions"),
-        )
+    measures = {"complete_ms": Measure(F.max("arrival_ms"), F.max)}
+    due = sessionize(arrived, rules.gap_ms, measures=measures).select(
+        (F.col("last_ts") + rules.gap_ms + rules.delay_ms).alias("ts_ms"),
+        F.xxhash64("user_id").alias("user"),
+        *("first_ts", "last_ts", "complete_ms"),
     )
+    instants = arrived.groupBy("ts_ms").agg(F.max(-F.col("arrival_ms")).alias("earliness"))
+    is_session = F.isnotnull("last_ts")
     carried = with_running_totals_in_blocks(
-        instants, keys=[], order=[-F.col("ts_ms")], maxima={"carried": F.col("earliness")}
+        materialize(due.unionByName(instants, allowMissingColumns=True)),
+        keys=[],
+        order=[-F.col("ts_ms"), is_session.cast("int"), F.zeroifnull("user")],
+        maxima={"carried": F.col("earliness")},
     )
-    count, wait = F.col("sessions"), -F.greatest("earliness", "carried") - F.col("last_ts")
-    closed = F.sum(F.when(wait.isNotNull(), count).otherwise(0))
-    total_wait = F.sum(wait.cast("decimal(20)") * count).cast("double")
+    closed_ms = -F.col("carried")
+    is_late = (F.col("first_ts") <= 0) | (F.col("complete_ms") > closed_ms).eqNullSafe(True)
+    wait = F.when(~is_late, closed_ms - F.col("last_ts"))
+    total_wait = F.sum(wait.cast("decimal(20)")).cast("double")
     return (
-        carried.where(count > 0)
+        carried.where(is_session)
         .groupBy(utc_day("last_ts").alias("session_day"))
         .agg(
-            closed.alias("closed_sessions"),
-            (F.sum(count) - closed).alias("open_sessions"),
-            F.try_divide(total_wait, closed).alias("mean_wait_ms"),
+            F.count(wait).alias("closed_sessions"),
+            F.count_if(~is_late & closed_ms.isNull()).alias("open_sessions"),
+            F.count_if(is_late).alias("late_sessions"),
+            F.try_divide(total_wait, F.count(wait)).alias("mean_wait_ms"),
             F.max(wait).alias("max_wait_ms"),
         )
     )
@@ -221,3 +223,9 @@ def skewed_clocks(events: DataFrame, tolerance_ms: int = DELAY_MS) -> DataFrame:
     return skewed.join(medians, "user_id").select(
         "user_id", "total_events", "median_lag_ms", "min_lag_ms", "max_lag_ms", "direction"
     )
+
+
+def _decoded_once(records: DataFrame) -> DataFrame:
+    """The events' narrow columns, stored, since a running total reads its rows several times."""
+    columns = ["topic_partition", "record_offset", "broker_time", "user_id", "ts_ms"]
+    return materialize(accepted(decode(records)).select(columns))
