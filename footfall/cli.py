@@ -8,7 +8,7 @@ import inspect
 import logging
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import SparkSession
@@ -32,17 +32,27 @@ _HELP = {
     "quarantine": "also keep undecodable records in a table",
     "seed": "start from a copy of the data folder's table",
     "echo": "print each closed session",
+    "overwrite": "upsert results instead of inserting them",
+    "step_ms": "take a backlog in steps of this much broker time",
+    "in_files": "keep the table as Parquet in the output folder instead of in a database",
+}
+_DATABASE_SETTINGS = {
+    "batch_size": "rows in one JDBC batch",
+    "chunk_rows": "rows that are committed, and retried, together",
+    "retries": "further attempts for each chunk",
+    "retry_pause_ms": "pause before the first retry; later ones are longer",
+    "connections": "connections used at once",
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, then show the start of its result or save all of it."""
-    parsed = parser().parse_args(arguments)
+    parsed = parser(jobs).parse_args(arguments)
     logging.basicConfig(stream=sys.stderr, format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"footfall {parsed.job}").getOrCreate()
     try:
-        result = all_jobs()[parsed.job](spark, parsed.data_dir, **job_options(parsed))
+        result = parsed.function(spark, parsed.data_dir, **job_options(parsed))
         if parsed.save_to:
             result.write.parquet(parsed.save_to)
         else:
@@ -51,13 +61,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         discard_intermediates()
 
 
-def parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
+def parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """One subcommand for each of the given jobs, or else for each session job."""
     root = argparse.ArgumentParser(prog="footfall", description="Click-stream sessions on Spark.")
     commands = root.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(function=job)
         command.add_argument("data_dir", nargs="?", default=".", help="folder of the input tables")
         command.add_argument("--save-to", metavar="PATH", help="new Parquet folder for the result")
         for option, kind in _option_types(job).items():
@@ -77,8 +88,10 @@ def job_options(parsed: argparse.Namespace) -> dict[str, Any]:
         given["topic"] = FileTopic(path, parsed.batch_limit)
     if "database_url" in given:
         password = os.environ.get(PASSWORD_VARIABLE)
-        given["database"] = Database(parsed.database_url, parsed.database_user, password)
-    return {name: given[name] for name in _option_types(all_jobs()[parsed.job]) if name in given}
+        chosen = (name for name in _DATABASE_SETTINGS if f"database_{name}" in given)
+        settings = {name: given[f"database_{name}"] for name in chosen}
+        given["database"] = Database(parsed.database_url, parsed.database_user, password, **settings)
+    return {name: given[name] for name in _option_types(parsed.function) if name in given}
 
 
 def _option_types(job: Job) -> dict[str, Any]:
@@ -102,7 +115,9 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any) -> None:
     elif name == "database":
         add("--database-url", metavar="JDBC_URL", help="the database of the results table")
         add("--database-user", help=f"the password is taken from {PASSWORD_VARIABLE}")
-    elif kind is bool:
+        for setting, about in _DATABASE_SETTINGS.items():
+            add(f"--database-{setting.replace('_', '-')}", metavar="N", type=int, help=about)
+    elif bool in (kind, *get_args(kind)):
         add(flag, action=argparse.BooleanOptionalAction, help=_HELP.get(name))
     else:
         add(flag, type=(get_args(kind) or [kind])[0], help=_HELP.get(name))

@@ -1,13 +1,13 @@
 """Batch jobs that build tables of sessions."""
 
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR_MS, MINUTE_MS
-from footfall.operators.arrivals import arrival_day, sessionize_in_arrival_order
+from footfall.functions.clock import DAY_MS, HOUR_MS, MAX_EPOCH_MS, MINUTE_MS
+from footfall.operators.arrivals import sessionize_in_arrival_order
 from footfall.operators.decode import report_rejections
 from footfall.operators.length_limit import sessionize_with_limit
 from footfall.operators.sessions import sessionize
@@ -18,14 +18,9 @@ from footfall.plans.results import as_results, duration_ms, end_time, start_time
 from footfall.rules import DELAY_MS, GAP_MS, SessionRules
 from footfall.runtime.shared import materialize
 from footfall.sinks.output import OutputFolder
-from footfall.sources.tables import (
-    archived_topic,
-    logged_events,
-    table_path,
-    topic_events,
-    topic_records,
-)
+from footfall.sources.tables import archived_topic, logged_events, table_path, topic_records
 from footfall.sources.topic import Topic
+from footfall.streaming.stream import ActivityStream
 
 log = logging.getLogger(__name__)
 
@@ -65,12 +60,25 @@ def arrival_order_sessions(
 
 
 def incremental_session_changes(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, gap_ms: int = GAP_MS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    topic: Topic | None = None,
+    gap_ms: int = GAP_MS,
 ) -> DataFrame:
-    """Keep a session table exact under daily loads, and return the changes of every load."""
-    table = IncrementalSessions(OutputFolder(spark, output_dir), gap_ms)
-    events = topic_events(spark, data_dir)
-    table.load_new_days(events.select(arrival_day().alias("load_day"), "user_id", "ts_ms"))
+    """Keep a session table exact under daily loads, and return the changes of every load.
+
+    A run reads only the records that are new. Those of a day that was loaded in part complete it.
+    """
+    source = topic or archived_topic(data_dir)
+    stream = ActivityStream(spark, "daily_loads", source, output_dir=output_dir, gap_ms=gap_ms)
+    table = IncrementalSessions(stream.output, gap_ms)
+
+    def load(events: DataFrame, portion: str, day: int) -> None:
+        table.load(date(1970, 1, 1) + timedelta(days=day), events, portion)
+
+    stream.deliver_in_steps(load, DAY_MS, after_ms=-MAX_EPOCH_MS - 1)
     return table.changes().select(
         "load_day", "user_id", start_time(), "change_type", F.col("clicks").alias("total_clicks")
     )

@@ -4,18 +4,22 @@ from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.clock import DAY_MS
 from footfall.layouts import AGGREGATED_COUNTS, SESSION_RESULTS, USER_ACTIVITY
 from footfall.operators.decode import TOPIC_PARTITIONS, rejected
 from footfall.plans.results import as_aggregated_counts, as_results
-from footfall.rules import DELAY_MS, GAP_MS, IDLE_TIMEOUT_MS, SessionRules
+from footfall.rules import IDLE_TIMEOUT_MS
 from footfall.sinks.database import Database
 from footfall.sinks.delivery import open_table
-from footfall.sinks.output import OutputFolder
-from footfall.sources.tables import archived_topic, read_table, topic_records
+from footfall.sources.tables import archived_topic, read_table
 from footfall.sources.topic import Topic
 from footfall.streaming import baskets, dashboards, open_sessions, partition_clocks, users
 from footfall.streaming.scheduled import catch_up_day_by_day
-from footfall.streaming.sessions import closed_sessions, results_writer
+from footfall.streaming.sessions import (
+    count_distinct_events,
+    deliver_closed_sessions,
+    results_writer,
+)
 from footfall.streaming.stream import QUARANTINE, ActivityStream
 
 
@@ -52,7 +56,7 @@ def session_count_stream(
     stream = _stream(spark, data_dir, "session_inserts", options)
     table = open_table(stream.output, SESSION_RESULTS, database)
     insert = results_writer(stream.output, table, overwrite=False, echo=echo)
-    stream.deliver(as_results(closed_sessions(stream)), insert)
+    deliver_closed_sessions(stream, lambda sessions, batch: insert(as_results(sessions), batch))
     return table.read()
 
 
@@ -71,7 +75,8 @@ def session_upsert_restart(
     stream = _stream(spark, data_dir, "session_upserts", {"quarantine": True} | options)
     stored = read_table(spark, data_dir, SESSION_RESULTS) if seed else None
     table = open_table(stream.output, SESSION_RESULTS, database, copy_of=stored)
-    stream.deliver(as_results(closed_sessions(stream)), results_writer(stream.output, table))
+    upsert = results_writer(stream.output, table)
+    deliver_closed_sessions(stream, lambda sessions, batch: upsert(as_results(sessions), batch))
     return table.read()
 
 
@@ -90,8 +95,12 @@ def aggregated_counts_stream(
     stream = _stream(spark, data_dir, AGGREGATED_COUNTS.name, {"quarantine": True} | options)
     stored = read_table(spark, data_dir, AGGREGATED_COUNTS) if seed else None
     table = open_table(stream.output, AGGREGATED_COUNTS, database, copy_of=stored)
-    counts = as_aggregated_counts(closed_sessions(stream), stream.rules.gap_ms)
-    stream.deliver(counts, results_writer(stream.output, table))
+    upsert = results_writer(stream.output, table)
+
+    def deliver(sessions: DataFrame, batch: str) -> None:
+        upsert(as_aggregated_counts(sessions, stream.rules.gap_ms), batch)
+
+    deliver_closed_sessions(stream, deliver)
     return table.read()
 
 
@@ -99,14 +108,18 @@ def session_scheduled_runs(
     spark: SparkSession,
     data_dir: str,
     *,
-    output_dir: str | None = None,
-    gap_ms: int = GAP_MS,
-    delay_ms: int = DELAY_MS,
+    database: Database | None = None,
+    **options: Unpack[StreamOptions],
 ) -> DataFrame:
-    """Run the session stream once per day of records, keeping open sessions between the runs."""
-    rules = SessionRules(gap_ms, delay_ms)
-    records, output = topic_records(spark, data_dir), OutputFolder(spark, output_dir)
-    return catch_up_day_by_day(records, output, rules)
+    """Run the session stream once per day of records, keeping open sessions between the runs.
+
+    With ``database`` the closed sessions are also upserted into the results table there.
+    """
+    stream = _stream(spark, data_dir, "scheduled_sessions", options)
+    if database is None:
+        return catch_up_day_by_day(stream).read()
+    table = open_table(stream.output, SESSION_RESULTS, database)
+    return catch_up_day_by_day(stream, results_writer(stream.output, table)).read()
 
 
 def idle_partition_stream(
@@ -114,15 +127,22 @@ def idle_partition_stream(
     data_dir: str,
     *,
     database: Database | None = None,
+    echo: bool = True,
+    overwrite: bool = False,
     idle_ms: int = IDLE_TIMEOUT_MS,
     partitions: int = TOPIC_PARTITIONS,
+    step_ms: int = DAY_MS,
     **options: Unpack[StreamOptions],
 ) -> DataFrame:
-    """Stream sessions with event time held back by the slowest partition that is not idle."""
+    """Stream sessions with event time held back by the slowest partition that is not idle.
+
+    Closed sessions are printed and inserted into the results table. A backlog is taken in steps of
+    broker time, a day each by default; the shorter they are, the more it is like a live run.
+    """
     stream = _stream(spark, data_dir, "partition_clocks", options)
     table = open_table(stream.output, SESSION_RESULTS, database)
-    upsert = results_writer(stream.output, table)
-    partition_clocks.count_sessions_by_partition_clocks(stream, upsert, idle_ms, partitions)
+    write = results_writer(stream.output, table, overwrite=overwrite, echo=echo)
+    partition_clocks.count_sessions_by_partition_clocks(stream, write, idle_ms, partitions, step_ms)
     return table.read()
 
 
@@ -157,7 +177,7 @@ def stream_deduplicated_sessions(
 ) -> DataFrame:
     """Stream session counts in which a message that the sender repeated counts once."""
     stream = _stream(spark, data_dir, "deduplicated_sessions", options)
-    return stream.append(as_results(closed_sessions(stream, count_repeats=False)))
+    return count_distinct_events(stream).read()
 
 
 def user_session_totals_stream(
@@ -214,7 +234,7 @@ def stream_sessions_per_minute(
 ) -> DataFrame:
     """Stream the sessions that ended in each minute, with their clicks and bounces."""
     stream = _stream(spark, data_dir, "sessions_per_minute", options)
-    return dashboards.count_sessions_per_minute(stream)
+    return dashboards.count_sessions_per_minute(stream).read()
 
 
 def stream_trending_pages(

@@ -1,21 +1,38 @@
 """The declared layouts of the tables that Footfall reads and writes."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text keys of the results tables are VARCHAR(255), counted in code points.
 MAX_KEY_LENGTH = 255
+# Days that lie this many apart share a part of a table, so wrong clocks cannot multiply the parts.
+DAY_PARTS = 1_024
+HASH_PARTS = 16
+
+
+def by_day(epoch_ms: str) -> str:
+    """The ``part`` for a key that holds a time, given as SQL. Without a time it is that of 0."""
+    return f"CAST(pmod(floor(zeroifnull({epoch_ms}) / 86400000BD), {DAY_PARTS}) AS INT)"
+
+
+def by_hash(column: str) -> str:
+    """The ``part`` for a key that holds no time."""
+    return f"CAST(pmod(xxhash64({column}), {HASH_PARTS}) AS INT)"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, its columns with their Spark SQL types, and its primary key if any."""
+    """A table's name, its columns with their Spark SQL types, and its primary key if any.
+
+    ``part`` is SQL for a small integer that follows from the key. Files are partitioned by it.
+    """
 
     name: str
     columns: dict[str, str]
     key: tuple[str, ...] = ()
+    part: str | None = None
 
     @property
     def schema(self) -> str:
@@ -41,6 +58,10 @@ class Layout:
         ]
         return F.coalesce(*missing, *too_long)
 
+    def extended(self, name: str, **columns: str) -> "Layout":
+        """The layout of another table with the same key and any further columns."""
+        return replace(self, name=name, columns=self.columns | columns)
+
     def refused(self) -> "Layout":
         """The layout of the table in which refused rows are set aside, with their ``reason``."""
         return Layout(f"refused_{self.name}", {**self.columns, "reason": "string"}, self.key)
@@ -67,12 +88,14 @@ SESSION_RESULTS = Layout(
     "session_results",
     {"user_id": "string", "total_clicks": "bigint", "session_start_time": "timestamp"},
     key=("user_id", "session_start_time"),
+    part=by_day("unix_millis(session_start_time)"),
 )
 
 AGGREGATED_COUNTS = Layout(
     "aggregated_counts",
     {"group_key": "string", "count_value": "bigint", "window_end_time": "timestamp"},
     key=("group_key",),
+    part=by_day("TRY_CAST(substring_index(group_key, '|', -1) AS BIGINT)"),
 )
 
 SESSION_DELIVERIES = Layout(

@@ -1,11 +1,14 @@
 """Events in the order in which they reached the topic, and the sessions that this order gives."""
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import floor_div, floor_to, utc_day
+from footfall.functions.clock import floor_div, floor_to
 from footfall.operators.decode import accepted, decode
 from footfall.operators.running import with_running_totals_in_blocks
 from footfall.operators.scan import scan_groups
@@ -19,6 +22,7 @@ ship_with_tasks(__name__)
 
 _GAPS_PER_LOOKUP = 16
 _CORE = ["user_id", "start"]
+_STEP = [*_CORE, "step"]
 
 
 def arrival_lag_ms() -> Column:
@@ -26,11 +30,6 @@ def arrival_lag_ms() -> Column:
     return F.unix_millis("broker_time") - F.col("ts_ms")
 
 
-def arrival_day() -> Column:
-    """The UTC day on which a record reached the broker."""
-    return utc_day(F.unix_millis("broker_time"))
-
-
 def arrival_order() -> list[Column]:
     """The order in which records reached the topic, as integers."""
     return [F.unix_micros("broker_time"), F.col("topic_partition"), F.col("record_offset")]
@@ -106,6 +105,11 @@ def _admit_older(older: DataFrame, on_time: DataFrame, cores: DataFrame, gap_ms:
 
     Such an event must come within a gap of the earliest event that the session has at that
     moment. Of the core itself, only the events in its first gap can be that earliest event.
+
+    The time before the start is cut into gap-wide steps. A step *opens* when one of its events is
+    let in by an event of the nearer step, and from then on all of its events are. Each step works
+    out on its own when it would open for any opening of the nearer one, so the pass along a core's
+    chain reads one row per step.
     """
     candidates = materialize(_within_chain_reach(older, gap_ms))
     start = F.col("start")
@@ -118,17 +122,59 @@ def _admit_older(older: DataFrame, on_time: DataFrame, cores: DataFrame, gap_ms:
         .agg(F.min("arrival").alias("arrival"))
     )
 
-    def admit(events: Iterator[dict]) -> Iterator[dict]:
-        earliest, admitted = float("inf"), 0
-        for event in events:
-            is_older = event["ts_ms"] < event["start"]
-            if not is_older or event["ts_ms"] + gap_ms >= earliest:
-                earliest = min(earliest, event["ts_ms"])
-                admitted += is_older
-        yield {"ts_ms": earliest, "clicks": admitted}
+    def chances(key: tuple[pa.Scalar, ...], events: pa.Table) -> pa.Table:
+        ordered = events.sort_by("arrival")
+        columns = (ordered[name].to_numpy() for name in ("arrival", "ts_ms", "is_nearer"))
+        holds, openings = _opening_chances(*columns, gap_ms)
+        return pa.table([*([part] for part in key), [holds], [openings]], [*_STEP, "holds", "opens"])
+
+    def follow(steps: Iterator[dict]) -> Iterator[dict]:
+        opened = 0
+        for step in steps:
+            chance = bisect_left(step["holds"], opened)
+            if chance == len(step["holds"]):
+                return
+            opened = step["opens"][chance]
+            yield {"step": step["step"], "opened": opened}
+
+    nearer = candidates.withColumn("step", F.col("step") + 1).unionByName(
+        footholds.withColumn("step", F.lit(0))
+    )
+    schema = "user_id string, start long, step long, holds array<long>, opens array<long>"
+    steps = (
+        nearer.withColumn("is_nearer", F.lit(True))
+        .unionByName(candidates.withColumn("is_nearer", F.lit(False)))
+        .groupBy(_STEP)
+        .applyInArrow(chances, schema)
+    )
+    opened = scan_groups(steps, _CORE, ["step"], follow, "step long, opened long")
+    return (
+        candidates.join(opened, _STEP)
+        .where(F.col("arrival") >= F.col("opened"))
+        .groupBy(_CORE)
+        .agg(F.min("ts_ms").alias("ts_ms"), F.count("*").alias("clicks"))
+    )
+
 
-    contested = candidates.unionByName(footholds)
-    return scan_groups(contested, _CORE, ["arrival"], admit, "ts_ms bigint, clicks bigint")
+def _opening_chances(
+    arrivals: np.ndarray, times: np.ndarray, is_nearer: np.ndarray, gap_ms: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The arrivals that can open a step, each after the last *hold* within its reach.
+
+    A hold is an event of the nearer step. The step opens at the first of these arrivals whose hold
+    was let in. An arrival whose hold is no later than an earlier one's can never be that first.
+    """
+    holds, reach = arrivals[is_nearer], times[~is_nearer] + gap_ms
+    # The oldest time among each run of 1, 2, 4, ... holds, to skip those that are all out of reach.
+    oldest = [times[is_nearer]]
+    while (width := 1 << (len(oldest) - 1)) < len(oldest[-1]):
+        oldest.append(np.minimum(oldest[-1][:-width], oldest[-1][width:]))
+    left = np.cumsum(is_nearer)[~is_nearer]
+    for level in reversed(range(len(oldest))):
+        able = np.flatnonzero(left >= 1 << level)
+        left[able[oldest[level][left[able] - (1 << level)] > reach[able]]] -= 1 << level
+    is_chance = np.diff(np.maximum.accumulate(left), prepend=0) > 0
+    return holds[left[is_chance] - 1], arrivals[~is_nearer][is_chance]
 
 
 def _within_chain_reach(older: DataFrame, gap_ms: int) -> DataFrame:
@@ -136,7 +182,7 @@ def _within_chain_reach(older: DataFrame, gap_ms: int) -> DataFrame:
     stepped = older.withColumn("step", floor_div(F.col("start") - 1 - F.col("ts_ms"), gap_ms))
     nearer = Window.partitionBy(_CORE).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     unbroken = (
-        stepped.groupBy(*_CORE, "step")
+        stepped.groupBy(_STEP)
         .agg(F.min("arrival").alias("first_arrival"))
         .withColumns(
             {
@@ -147,7 +193,7 @@ def _within_chain_reach(older: DataFrame, gap_ms: int) -> DataFrame:
         .where(F.col("filled_steps") == F.col("step"))
     )
     return (
-        stepped.join(unbroken, [*_CORE, "step"])
+        stepped.join(unbroken, _STEP)
         .where((F.col("step") == 0) | (F.col("arrival") > F.col("bridged_at")))
-        .select(older.columns)
+        .select(*older.columns, "step")
     )

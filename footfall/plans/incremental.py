@@ -5,11 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import floor_to
-from footfall.layouts import SESSION_SPANS, Layout
+from footfall.functions.clock import DAY_MS, floor_to
+from footfall.layouts import SESSION_SPANS, Layout, by_day
 from footfall.operators.sessions import GAPS_PER_SLICE, Measure, sessionize_sliced
 from footfall.rules import GAP_MS, require_positive
-from footfall.runtime.shared import materialize
 from footfall.sinks.output import OutputFolder
 from footfall.sinks.parquet_table import DELETED
 
@@ -17,6 +16,11 @@ LOADED_SESSIONS = Layout(
     "loaded_sessions",
     {**SESSION_SPANS.columns, "load_day": "date", "change_type": "string"},
     SESSION_SPANS.key,
+    by_day("first_ts"),
+)
+# The days that sessions run into, each with the days on which those sessions start.
+_OVERNIGHT = Layout(
+    "overnight_days", {"day_ms": "bigint", "first_ts": "bigint"}, key=("day_ms", "first_ts")
 )
 
 
@@ -54,7 +58,8 @@ class IncrementalSessions:
 
     def __init__(self, output: OutputFolder, gap_ms: int = GAP_MS):
         require_positive("gap", gap_ms)
-        self._table = output.table(LOADED_SESSIONS)
+        self._table = output.table(LOADED_SESSIONS, keep_history=True)
+        self._overnight = output.table(_OVERNIGHT)
         self._gap_ms = gap_ms
 
     def sessions(self) -> DataFrame:
@@ -62,26 +67,51 @@ class IncrementalSessions:
         return self._table.read().select(*SESSION_SPANS.columns)
 
     def changes(self) -> DataFrame:
-        """What each ``load_day`` inserted, updated and deleted."""
-        return self._table.upserted()
-
-    def load(self, day: date, events: DataFrame) -> None:
-        """Apply a whole day's events. The write is labelled with the day, so it happens once."""
-        nearby = self._table.read(narrow=lambda stored: self._within_reach(stored, events))
-        changes = session_changes(nearby, events, self._gap_ms)
-        marks = {"load_day": F.lit(day), DELETED: F.col("change_type") == "delete"}
-        self._table.upsert(changes.withColumns(marks), day.isoformat())
+        """What each ``load_day`` inserted, updated and deleted, all its portions taken together."""
+        is_new, is_gone = (F.bool_or(F.col("change_type") == kind) for kind in ("insert", "delete"))
+        net_change = F.when(~is_gone, F.when(is_new, "insert").otherwise("update"))
+        return (
+            self._table.upserted()
+            .groupBy("load_day", *SESSION_SPANS.key)
+            .agg(
+                net_change.when(~is_new, "delete").alias("change_type"),
+                *(F.when(~is_gone, F.max(name)).alias(name) for name in SESSION_SPANS.values),
+            )
+            .where(F.isnotnull("change_type"))
+        )
 
-    def load_new_days(self, events: DataFrame) -> None:
-        """Load, in order, each ``load_day`` of the events that comes after the last loaded one.
+    def load(self, day: date, events: DataFrame, portion: str = "") -> None:
+        """Apply a whole day's events, or a labelled ``portion`` of them. Either happens once.
 
-        A day is loaded only once, so give it finished days only.
+        Events that turn up for a day before the last loaded one count for that last day, so that
+        the changes still apply in order. Only the days that the events can touch are read.
         """
-        if loaded := self._table.batches():
-            events = events.where(F.col("load_day") > date.fromisoformat(loaded[-1]))
-        by_day = materialize(events, partition_by="load_day")
-        for (day,) in sorted(by_day.select("load_day").distinct().collect()):
-            self.load(day, by_day.where(F.col("load_day") == day))
+        label = f"{day.isoformat()}-{portion}"
+        others = {date.fromisoformat(name[:10]) for name in self._table.batches() if name != label}
+        if day in others and not portion:
+            return
+        day = max({day} | others)
+        nearby = self._table.read(
+            parts=self._table.parts_of(self._days_within_reach(events)),
+            narrow=lambda stored: self._within_reach(stored, events),
+        )
+        changes = session_changes(nearby, events, self._gap_ms)
+        marks = {"load_day": F.lit(day), DELETED: F.col("change_type") == "delete"}
+        self._table.upsert(changes.withColumns(marks), label)
+
+        first_day, last_day = floor_to("first_ts", DAY_MS), floor_to("last_ts", DAY_MS)
+        later_days = F.explode(F.sequence(first_day + DAY_MS, last_day, F.lit(DAY_MS)))
+        overnight = self._table.upserted(label).where(first_day < last_day)
+        days = overnight.select(later_days.alias("day_ms"), first_day.alias("first_ts"))
+        self._overnight.upsert(days.distinct(), label)
+
+    def _days_within_reach(self, events: DataFrame) -> DataFrame:
+        """As ``first_ts``, the days on which a session that the events touch can start."""
+        edges = (floor_to(F.col("ts_ms") + by, DAY_MS) for by in (-self._gap_ms, self._gap_ms))
+        days = F.explode(F.sequence(*edges, F.lit(DAY_MS))).alias("day_ms")
+        starts = F.explode(F.array_compact(F.array("day_ms", "first_ts"))).alias("first_ts")
+        touched = events.select(days).distinct()
+        return touched.join(self._overnight.read(), "day_ms", "left").select(starts)
 
     def _within_reach(self, stored: DataFrame, events: DataFrame) -> DataFrame:
         """Leave out the sessions that lie wholly in a slice of time that no new event touches."""

@@ -47,12 +47,6 @@ class Files:
         system, location = self._resolve(path)
         system.mkdirs(location)
 
-    def move(self, source: str, target: str) -> None:
-        """Rename a file or a folder."""
-        system, location = self._resolve(source)
-        if not system.rename(location, self._hadoop_path(target)):
-            raise OSError(f"could not move {source} to {target}")
-
     def new_folder(self, prefix: str) -> str:
         """Make a folder whose path is ``prefix`` and a unique suffix."""
         path = f"{prefix}{uuid.uuid4().hex}"
@@ -60,9 +54,14 @@ class Files:
         self._own_folders.add(path)
         return path
 
-    def discard_if_own(self, path: str) -> None:
-        """Remove a folder that ``new_folder`` of this object made. Any other path is left alone."""
-        if path in self._own_folders:
-            system, location = self._resolve(path)
-            system.delete(location, True)
-            self._own_folders.remove(path)
+    def discard_if_own(self, path: str) -> bool:
+        """Remove a folder that ``new_folder`` of this object made, or a subfolder of one.
+
+        Any other path is left alone. Returns whether the folder was removed.
+        """
+        if self._own_folders.isdisjoint([path, path.rpartition("/")[0]]):
+            return False
+        system, location = self._resolve(path)
+        system.delete(location, True)
+        self._own_folders.discard(path)
+        return True

@@ -52,11 +52,11 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table lasts only as long as the ``with`` block."""
     files, path = _new_intermediate(rows.sparkSession)
     try:
-        yield _write_and_read(rows, path)
+        yield _write_and_read(rows, path, partition_by)
     finally:
         files.discard_if_own(path)
 

@@ -21,9 +21,9 @@ class OutputFolder:
         self.path = fresh_folder(spark) if path is None else path.rstrip("/")
         log.info("the output folder is %s", self.path)
 
-    def table(self, layout: Layout) -> ParquetTable:
+    def table(self, layout: Layout, *, keep_history: bool = False) -> ParquetTable:
         """The table that ``layout`` names."""
-        return ParquetTable(self.spark, f"{self.path}/{layout.name}", layout)
+        return ParquetTable(self.spark, f"{self.path}/{layout.name}", layout, keep_history)
 
     def table_like(self, name: str, rows: DataFrame, key: tuple[str, ...] = ()) -> ParquetTable:
         """The table ``name``, with the columns of ``rows``."""

@@ -1,7 +1,9 @@
 """A Parquet table that can be replaced and upserted without touching old files."""
 
 import re
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +13,10 @@ from footfall.layouts import Layout
 from footfall.runtime.files import Files, escape_glob
 
 DELETED = "_deleted"
-_PRECEDENCE = "_precedence"
-_REPLACE, _UPSERT, _INSERT = "replace", "upsert", "insert"
+WRITES_BETWEEN_COMPACTIONS = 32
+
+_PRECEDENCE, _PART = "_precedence", "_part"
+_REPLACE, _REWRITE, _UPSERT, _INSERT = "replace", "rewrite", "upsert", "insert"
 
 
 class _Write(NamedTuple):
@@ -20,6 +24,7 @@ class _Write(NamedTuple):
     kind: str
     batch: str
     path: str
+    folders: dict[int, str]
 
 
 class ParquetTable:
@@ -29,15 +34,17 @@ class ParquetTable:
     one, and a stopped write can simply be repeated. A write labelled with a ``batch`` is skipped
     when that label is already there, which turns at-least-once delivery into exactly-once.
 
-    Inserts and upserts write only the rows that they are given, whatever the size of the table.
-    A read takes each key's latest upsert, or else its first insert. ``compact`` folds the writes
-    into one.
+    Inserts and upserts write only the rows that they are given, partitioned by the layout's
+    ``part``. A read takes each key's latest upsert, or else its first insert, and shuffles only the
+    parts that several writes hold. Unless the table is to ``keep_history``, every so many writes
+    those parts are folded into one again, and this object's own unused folders are removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, keep_history: bool = False):
         self.layout = layout
         self._spark = spark
         self._path = path
+        self._keep_history = keep_history
         self._files = Files(spark)
         self._writers_view: list[_Write] | None = None
 
@@ -53,29 +60,36 @@ class ParquetTable:
         """The labels of the completed writes, in order."""
         return [write.batch for write in self._writes() if write.batch]
 
+    def parts_of(self, keys: DataFrame) -> set[int]:
+        """The parts that would hold the given keys."""
+        return {row[0] for row in keys.selectExpr(self.layout.part or "0").distinct().collect()}
+
     def read(
         self,
         *,
         before: str | None = None,
+        parts: Collection[int] | None = None,
         narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """The current rows, or the rows as they were ``before`` a labelled write.
+        """The current rows, or those ``before`` a labelled write, of all or the given ``parts``.
 
         ``narrow`` filters the written rows ahead of the shuffle that picks each key's current one.
         If it keeps a row, it must keep the later rows of that key too.
         """
-        writes = self._live_writes(before)
-        rows = narrow(self._scan(writes))
-        if len(writes) > 1:
+        live = [own for part, own in self._live(before).items() if parts is None or part in parts]
+        rows = narrow(self._scan(own[0] for own in live if len(own) == 1)).drop(_PRECEDENCE)
+        if layered := [folder for own in live if len(own) > 1 for folder in own]:
             values = (*self.layout.values, DELETED)
             current = (F.max_by(name, _PRECEDENCE).alias(name) for name in values)
-            rows = rows.groupBy(*self.layout.key).agg(*current)
+            merged = narrow(self._scan(layered)).groupBy(*self.layout.key).agg(*current)
+            rows = rows.unionByName(merged)
         return rows.where(~F.col(DELETED)).select(*self.layout.columns)
 
-    def upserted(self) -> DataFrame:
-        """Every row that was ever upserted, deletions included."""
-        upserts = [write for write in self._writes() if write.kind == _UPSERT]
-        return self._scan(upserts).select(*self.layout.columns)
+    def upserted(self, batch: str | None = None) -> DataFrame:
+        """The rows of one upsert or, in a table that keeps its history, of all; deletions too."""
+        upserts = (w for w in self._writes() if w.kind == _UPSERT and batch in (None, w.batch))
+        folders = chain.from_iterable(write.folders.values() for write in upserts)
+        return self._scan(folders).select(*self.layout.columns)
 
     def replace(self, rows: DataFrame, batch: str = "") -> None:
         """Make ``rows`` the whole content."""
@@ -89,50 +103,81 @@ class ParquetTable:
         """Add the rows, given one per key, whose keys have not been written before."""
         self._write(rows, _INSERT, batch)
 
+    def delete(self, keys: DataFrame) -> None:
+        """Write the parts that hold the given keys anew, without them."""
+        if parts := self.parts_of(keys):
+            rest = self.read(parts=parts).join(keys, list(self.layout.key), "left_anti")
+            self._write(rest, _REWRITE, parts=parts)
+
     def load(self, rows: DataFrame) -> None:
         """Give the table its starting rows, unless that has been done."""
         self.insert(rows, "starting-rows")
 
-    def compact(self, above: int = 1) -> None:
-        """Rewrite the table in one piece if a read has to combine more than ``above`` writes."""
-        if len(self._live_writes()) > above:
-            self.replace(self.read())
-
-    def discard_history(self, before: str) -> None:
-        """Free this object's own writes that ``read(before=before)`` and later reads don't use."""
-        if needed := self._live_writes(before):
-            writes = self._writes()
-            obsolete = writes.index(needed[0])
-            for write in writes[:obsolete]:
-                self._files.discard_if_own(write.path)
-            self._writers_view = writes[obsolete:]
-
-    def _scan(self, writes: list[_Write]) -> DataFrame:
+    def compact(self) -> None:
+        """Write each part anew that a read would have to combine from several writes."""
+        parts = [part for part, folders in self._live().items() if len(folders) > 1]
+        if parts or self.layout.part:
+            self._write(self.read(parts=parts), _REWRITE, parts=parts)
+
+    def discard_history(self, before: str | None = None) -> list[str]:
+        """Free this object's own folders that ``read(before=before)`` and later reads don't use.
+
+        Folders that earlier runs made are never removed. The unused ones among them are returned.
+        """
+        earlier, used = self._writes_before(before), set(chain(*self._live(before).values()))
+        # These matter even without rows: one hides all before it, the other must not happen twice.
+        lasting = [write for write in earlier if write.kind == _REPLACE][-1:]
+        lasting += [write for write in earlier if write.batch == "starting-rows"]
+        remaining, unused = [], []
+        for write in earlier:
+            folders = {part: path for part, path in write.folders.items() if path in used}
+            if folders or write in lasting:
+                remaining.append(write._replace(folders=folders))
+                unused += sorted(set(write.folders.values()) - used - {write.path})
+            else:
+                unused.append(write.path)
+        self._writers_view = remaining + self._writes()[len(earlier) :]
+        return [folder for folder in unused if not self._files.discard_if_own(folder)]
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         columns = {**self.layout.columns, DELETED: "boolean", _PRECEDENCE: "bigint"}
-        if not writes:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-            return self._spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self._spark.read.schema(Layout(self.layout.name, columns).schema)
-        return reader.parquet(*(escape_glob(write.path) for write in writes))
+        if paths := [escape_glob(folder) for folder in folders]:
+            return self._spark.read.schema(Layout(self.layout.name, columns).schema).parquet(*paths)
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+        return self._spark.range(0).selectExpr(*nulls).limit(0)
 
-    def _write(self, rows: DataFrame, kind: str, batch: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, batch: str = "", parts: Iterable[int] = ()) -> None:
+        """A rewrite names its ``parts``, which get a folder even if no row of them is left."""
         if kind != _REPLACE and not self.layout.key:
             raise ValueError(f"cannot {kind} into {self.layout.name}, which has no key")
         if not re.fullmatch(r"[A-Za-z0-9-]*", batch):
             raise ValueError(f"a batch label holds only letters, digits and hyphens: {batch!r}")
-        writes = self._writers_view = self._writes()
+        self._writers_view = self._writes()
         if batch in self.batches():
             return
-        number = writes[-1].number + 1 if writes else 1
+        number = self._writers_view[-1].number + 1 if self._writers_view else 1
+        is_due = number % (WRITES_BETWEEN_COMPACTIONS + 1) == 0
+        if is_due and kind in (_UPSERT, _INSERT) and not self._keep_history:
+            # Readers have had time to finish with what the previous compaction replaced.
+            self.discard_history()
+            self.compact()
+            number += 1
+
         path = self._files.new_folder(f"{self._path}/{number:010d}_{kind}_{batch}_")
         stored = rows.selectExpr(
             *(f"CAST({name} AS {type_}) AS {name}" for name, type_ in self.layout.columns.items()),
             DELETED if DELETED in rows.columns else f"false AS {DELETED}",
             f"{-number if kind == _INSERT else number}L AS {_PRECEDENCE}",
         )
-        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = stored.write
+        if self.layout.part:
+            for part in parts:
+                self._files.make_folder(f"{path}/{_PART}={part}")
+            by_part = stored.withColumn(_PART, F.expr(self.layout.part)).hint("rebalance", _PART)
+            writer = by_part.write.partitionBy(_PART)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("append").parquet(path)
-        writes.append(_Write(number, kind, batch, path))
+        self._writers_view.append(_Write(number, kind, batch, path, self._folders(path)))
 
     def _writes(self) -> list[_Write]:
         """All completed writes in order. The one writer lists them once; readers, every time."""
@@ -142,15 +187,28 @@ class ParquetTable:
         for marker in self._files.glob(f"{escape_glob(self._path)}/[0-9]*_*_*_*/_SUCCESS"):
             path = marker.rpartition("/")[0]
             number, kind, batch, _ = path.rpartition("/")[2].split("_")
-            writes.append(_Write(int(number), kind, batch, path))
+            writes.append(_Write(int(number), kind, batch, path, self._folders(path)))
         return writes
 
-    def _live_writes(self, before: str | None = None) -> list[_Write]:
-        live: list[_Write] = []
-        for write in self._writes():
-            if write.batch == before:
-                break
+    def _writes_before(self, batch: str | None) -> list[_Write]:
+        return list(takewhile(lambda write: write.batch != batch, self._writes()))
+
+    def _folders(self, path: str) -> dict[int, str]:
+        """The folder of each part of a write. Without a ``part``, the whole table is part 0."""
+        if not self.layout.part:
+            return {0: path}
+        found = self._files.glob(f"{escape_glob(path)}/{_PART}=*")
+        parts = (int(folder.rpartition("=")[2]) for folder in found)
+        return {part: f"{path}/{_PART}={part}" for part in parts}
+
+    def _live(self, before: str | None = None) -> dict[int, list[str]]:
+        """The folders that make up each part."""
+        live = defaultdict(list)
+        for write in self._writes_before(before):
             if write.kind == _REPLACE:
                 live.clear()
-            live.append(write)
+            for part, folder in write.folders.items():
+                if write.kind == _REWRITE:
+                    live[part].clear()
+                live[part].append(folder)
         return live

@@ -1,4 +1,4 @@
-"""The two facts that jobs need from a streaming query's checkpoint."""
+"""What jobs keep in, and need from, a streaming query's checkpoint."""
 
 import json
 from functools import cached_property
@@ -9,7 +9,7 @@ from footfall.runtime.files import Files, escape_glob
 
 
 class Checkpoint:
-    """A read-only view of the folder in which Spark saves a query's progress."""
+    """The folder in which Spark saves a query's progress."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -20,15 +20,10 @@ class Checkpoint:
         """An id that lasts across restarts. It exists once the query has started."""
         return json.loads(self._files.read_text(f"{self.path}/metadata"))["id"]
 
-    def watermark_ms(self) -> int:
-        """The watermark of the last completed micro-batch, by which the next one judges lateness.
-
-        It is 0 before the first.
-        """
-        commits = self._files.glob(f"{escape_glob(self.path)}/commits/[0-9]*")
-        names = (path.rpartition("/")[2] for path in commits)
-        latest = max((int(name) for name in names if name.isdigit()), default=None)
-        if latest is None:
-            return 0
-        _version, metadata, *_ = self._files.read_text(f"{self.path}/offsets/{latest}").splitlines()
-        return json.loads(metadata)["batchWatermarkMs"]
+    def has_finished(self, step: str) -> bool:
+        """Whether a labelled step within a micro-batch is done, though the batch may not be."""
+        return bool(self._files.glob(escape_glob(f"{self.path}/steps/{step}")))
+
+    def finish(self, step: str) -> None:
+        """Record that a step is done."""
+        self._files.make_folder(f"{self.path}/steps/{step}")

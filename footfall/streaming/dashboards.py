@@ -1,14 +1,14 @@
 """Streams that summarize the whole site or topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR_MS, MAX_EPOCH_MS, MINUTE_MS
-from footfall.layouts import Layout
+from footfall.functions.clock import HOUR_MS, MAX_EPOCH_MS, MINUTE_MS, floor_to
+from footfall.layouts import Layout, by_day
 from footfall.operators.arrivals import arrival_lag_ms
 from footfall.operators.ranking import top_per_group
 from footfall.sinks.parquet_table import ParquetTable
-from footfall.streaming.sessions import session_windows
+from footfall.streaming.open_sessions import OpenSessions
 from footfall.streaming.stream import ActivityStream, computed_once
 
 TRENDING_PLACES = 5
@@ -16,10 +16,22 @@ LAG_PER_MILLES = (500, 950, 990, 999)
 # Estimates are off by at most one part in this many, measured in rank.
 LAG_ACCURACY = 5_000
 
+SESSIONS_PER_MINUTE = Layout(
+    "sessions_per_minute",
+    {
+        "minute_start": "timestamp",
+        "sessions": "bigint",
+        "total_clicks": "bigint",
+        "single_click_sessions": "bigint",
+    },
+    key=("minute_start",),
+    part=by_day("unix_millis(minute_start)"),
+)
 TRENDING_PAGES = Layout(
     "trending_pages",
     {"window_start": "timestamp", "place": "int", "url": "string", "page_views": "bigint"},
     key=("window_start", "place"),
+    part=by_day("unix_millis(window_start)"),
 )
 ARRIVAL_LAG = Layout(
     "arrival_lag",
@@ -27,19 +39,33 @@ ARRIVAL_LAG = Layout(
 )
 
 
-def count_sessions_per_minute(stream: ActivityStream) -> DataFrame:
-    """Write the sessions that ended in each minute once the watermark has passed that minute."""
-    return stream.append(
-        session_windows(stream, room_ms=MINUTE_MS)
-        .groupBy(F.window("session_window", "1 minute"))
-        .agg(
-            F.count("*").alias("sessions"),
-            F.sum("clicks").alias("total_clicks"),
-            F.count_if(F.col("clicks") == 1).alias("single_click_sessions"),
+def count_sessions_per_minute(stream: ActivityStream) -> ParquetTable:
+    """Write the sessions that ended in each minute once the watermark has passed that minute.
+
+    A session that ends on a full minute belongs to the minute before.
+    """
+    table, state = stream.output.table(SESSIONS_PER_MINUTE), OpenSessions(stream)
+    minutes = stream.state_table(Layout("minutes", SESSIONS_PER_MINUTE.columns))
+    last_instant = F.col("last_ts") + stream.rules.gap_ms - 1
+
+    def is_finished(watermark_ms: int) -> Column:
+        return F.unix_millis("minute_start") + MINUTE_MS <= watermark_ms
+
+    def deliver(events: DataFrame, batch: str) -> None:
+        unfinished = minutes.read(before=batch).where(~is_finished(state.watermark_ms(batch)))
+        closed = state.close(events, batch).select(
+            F.timestamp_millis(floor_to(last_instant, MINUTE_MS)),
+            F.lit(1),
+            "clicks",
+            (F.col("clicks") == 1).cast("int"),
         )
-        .select(F.col("window.start").alias("minute_start"), "*")
-        .drop("window")
-    )
+        sums = (F.sum(name).alias(name) for name in SESSIONS_PER_MINUTE.values)
+        minutes.replace(unfinished.union(closed).groupBy("minute_start").agg(*sums), batch)
+        minutes.discard_history(before=batch)
+        table.upsert(minutes.read().where(is_finished(state.watermark_ms())), batch)
+
+    stream.deliver(stream.events().select("user_id", "ts_ms"), deliver)
+    return table
 
 
 def rank_trending_pages(stream: ActivityStream, places: int = TRENDING_PLACES) -> ParquetTable:

@@ -1,8 +1,9 @@
-"""Streams that act on sessions while they are still open.
+"""The sessions that a stream carries from one micro-batch to the next, and streams that show them.
 
-Spark's session windows show a session only when it closes, and always follow Spark's own
-watermark. These jobs instead merge each micro-batch with the open sessions of the one before,
-using the batch operator, and hand the result on in a table beside the checkpoint.
+Spark's session windows send all of a user's share of a micro-batch to one task, show a session only
+when it closes, and follow only Spark's own watermark. So each micro-batch instead loses its late
+events, is merged with the open sessions by the batch operator, which combines a user's events
+before the shuffle, and hands the result on in a table beside the checkpoint.
 """
 
 from collections.abc import Mapping
@@ -19,15 +20,14 @@ from footfall.streaming.stream import ActivityStream
 
 ALERT_CLICKS = 20
 
-LIVE_SESSIONS = Layout(
-    "live_sessions",
-    {**SESSION_RESULTS.columns, "window_end_time": "timestamp", "is_closed": "boolean"},
-    SESSION_RESULTS.key,
+LIVE_SESSIONS = SESSION_RESULTS.extended(
+    "live_sessions", window_end_time="timestamp", is_closed="boolean"
 )
 ALERTS = Layout(
     "long_session_alerts",
     {"user_id": "string", "session_start_time": "timestamp", "alert_time": "timestamp"},
     SESSION_RESULTS.key,
+    SESSION_RESULTS.part,
 )
 
 
@@ -36,13 +36,14 @@ class OpenSessions:
 
     def __init__(self, stream: ActivityStream, measure_types: Mapping[str, str] | None = None):
         self._rules = stream.rules
+        self._report_late = stream.report_late
         self._table = stream.state_table(
             Layout("open_sessions", {**SESSION_SPANS.columns, **(measure_types or {})})
         )
 
     def is_closed(self, watermark_ms: int) -> Column:
         """Whether the watermark has reached a session's end."""
-        return F.col("last_ts") + self._rules.gap_ms <= watermark_ms
+        return F.col("last_ts") <= watermark_ms - self._rules.gap_ms
 
     def is_late(self, watermark_ms: int) -> Column:
         """Whether a session of an event alone would already be closed."""
@@ -65,13 +66,31 @@ class OpenSessions:
         watermark_ms: int,
         measures: Mapping[str, Measure] | None = None,
     ) -> DataFrame:
-        """Merge the events that are not late into ``earlier``, then save and return the result."""
-        gap_ms = self._rules.gap_ms
-        on_time = events.where(~self.is_late(watermark_ms))
-        sessions = sessionize_sliced(on_time, gap_ms, measures=measures, earlier=earlier)
-        self._table.replace(sessions, batch)
+        """Merge the events that are not late into ``earlier``, then save and return the result.
+
+        The late events are counted by the same pass, as one long-closed session without a user.
+        """
+        gap_ms, is_late = self._rules.gap_ms, self.is_late(watermark_ms)
+        judged = events.withColumns(
+            {
+                "user_id": F.when(~is_late, F.col("user_id")),
+                "ts_ms": F.when(is_late, 0).otherwise(F.col("ts_ms")),
+            }
+        )
+        merged = sessionize_sliced(judged, gap_ms, measures=measures, earlier=earlier)
+        self._table.replace(merged, batch)
         self._table.discard_history(before=batch)
-        return self._table.read()
+        sessions = self._table.read()
+        if watermark_ms > gap_ms:
+            for late in sessions.where(F.isnull("user_id")).collect():
+                self._report_late(late["clicks"])
+        return sessions.where(F.isnotnull("user_id"))
+
+    def close(self, events: DataFrame, batch: str) -> DataFrame:
+        """Take in a micro-batch, and return the sessions that its newest event has closed."""
+        watermark_ms = self.watermark_ms(before=batch)
+        sessions = self.advance(self.open_before(batch, watermark_ms), events, batch, watermark_ms)
+        return sessions.where(self.is_closed(self.watermark_ms()))
 
 
 def keep_live_sessions(stream: ActivityStream) -> ParquetTable:

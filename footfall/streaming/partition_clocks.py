@@ -1,18 +1,21 @@
 """Sessions under a watermark that waits for the slowest partition that is still active.
 
 Spark's own watermark follows the fastest partition, so a partition that lags by more than the
-delay loses its events. Here every partition has its own clock.
+delay loses its events. Here every partition has its own clock. The clocks move after each step of
+broker time and at the end of each micro-batch, and silence is measured on the broker's clock too,
+so a replay does not depend on how fast the cluster is.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import DAY_MS
 from footfall.layouts import Layout
 from footfall.operators.decode import TOPIC_PARTITIONS
 from footfall.plans.results import as_results
 from footfall.rules import IDLE_TIMEOUT_MS, require_positive
 from footfall.streaming.open_sessions import OpenSessions
-from footfall.streaming.stream import ActivityStream, Deliver, computed_once
+from footfall.streaming.stream import ActivityStream, Deliver
 
 # Per partition: its newest event time, when it was last heard from, and the topic's watermark.
 PARTITION_CLOCKS = Layout(
@@ -26,6 +29,7 @@ def count_sessions_by_partition_clocks(
     write: Deliver,
     idle_ms: int = IDLE_TIMEOUT_MS,
     partitions: int = TOPIC_PARTITIONS,
+    step_ms: int = DAY_MS,
 ) -> None:
     """Write each session's result once every active partition has passed its end by the delay.
 
@@ -39,8 +43,8 @@ def count_sessions_by_partition_clocks(
     def watermark_ms(before: str | None = None) -> int:
         return clocks.read(before=before).agg(F.max("watermark_ms")).first()[0] or 0
 
-    @computed_once
-    def deliver(events: DataFrame, batch: str) -> None:
+    def deliver(arrived: DataFrame, batch: str, _step: int) -> None:
+        events = arrived.withColumn("heard_ms", F.unix_millis("broker_time"))
         previous_ms = watermark_ms(before=batch)
         earlier = clocks.read(before=batch)
         if earlier.isEmpty():
@@ -49,14 +53,8 @@ def count_sessions_by_partition_clocks(
         clocks.discard_history(before=batch)
         sessions = state.advance(state.open_before(batch, previous_ms), events, batch, previous_ms)
         write(as_results(sessions.where(state.is_closed(watermark_ms()))), batch)
-        stream.report_late(events.where(state.is_late(previous_ms)).count())
 
-    # Silence is measured on the broker's clock, so that a replay gives what the live run gave.
-    # Under a batch limit that would mistake an unread backlog for silence, so the time of the
-    # micro-batch is used, which Spark keeps the same when it runs a batch again.
-    heard = F.current_timestamp() if stream.has_batch_limit else F.col("broker_time")
-    columns = ["user_id", "ts_ms", "topic_partition", F.unix_millis(heard).alias("heard_ms")]
-    stream.deliver(stream.events().select(columns), deliver)
+    stream.deliver_in_steps(deliver, step_ms)
 
 
 def _starting_clocks(events: DataFrame, partitions: int) -> DataFrame:

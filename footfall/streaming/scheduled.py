@@ -1,83 +1,30 @@
 """The session stream as a scheduled job that drains the topic and stops."""
 
-import uuid
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.arrivals import arrival_day
+from footfall.functions.clock import DAY_MS
+from footfall.layouts import SESSION_RESULTS
 from footfall.plans.results import as_results
-from footfall.rules import SessionRules
-from footfall.runtime.files import Files, escape_glob
-from footfall.runtime.shared import materialize
-from footfall.sinks.output import OutputFolder
-from footfall.sources.topic import FileTopic
-from footfall.streaming.sessions import closed_sessions
-from footfall.streaming.stream import ActivityStream
-
-SCHEDULED_SESSIONS = "scheduled_sessions"
-
-_HANDED_OVER = ("topic_partition", "record_offset", "record_value")
-_FILES_PER_CORE = 8
-_LEAST_RECORDS_PER_FILE = 20_000
+from footfall.sinks.parquet_table import ParquetTable
+from footfall.streaming.open_sessions import OpenSessions
+from footfall.streaming.stream import ActivityStream, Deliver
 
+SCHEDULED_SESSIONS = SESSION_RESULTS.extended("scheduled_sessions", run_day="date")
 
-def drain(stream: ActivityStream, run_day: date | None) -> DataFrame:
-    """One run: resume from the checkpoint and append the sessions that close, with ``run_day``."""
-    day = F.lit(run_day).cast("date").alias("run_day")
-    return stream.append(as_results(closed_sessions(stream), day))
 
+def catch_up_day_by_day(stream: ActivityStream, forward: Deliver | None = None) -> ParquetTable:
+    """Read the records that are new since the last call, and make up one run for each day of them.
 
-def catch_up_day_by_day(records: DataFrame, output: OutputFolder, rules: SessionRules) -> DataFrame:
-    """Make up the daily runs for retained records, handing the stream one day of them at a time.
-
-    Records that an earlier call handed over are not handed over again, and a run that was cut
-    short is completed first.
+    The sessions that a run closes are stored with its ``run_day``, and also go to ``forward``.
     """
-    files, inbox = Files(output.spark), FileTopic(f"{output.path}/inbox")
-    stream = ActivityStream(
-        output.spark,
-        SCHEDULED_SESSIONS,
-        inbox,
-        output_dir=output.path,
-        gap_ms=rules.gap_ms,
-        delay_ms=rules.delay_ms,
-    )
-
-    def days_in(folder: str) -> list[date]:
-        names = {path.split("/")[-2] for path in files.glob(f"{escape_glob(folder)}/day=*/*")}
-        return sorted(date.fromisoformat(name.removeprefix("day=")) for name in names)
-
-    sessions = None
-    pending = records.select(*_HANDED_OVER, arrival_day().alias("day"))
-    if earlier_days := days_in(inbox.path):
-        sessions = drain(stream, earlier_days[-1])
-        pending = _beyond(pending, inbox.read(output.spark))
-
-    staging = files.new_folder(f"{output.path}/staging-")
-    writer = pending.write.option("maxRecordsPerFile", _records_per_file(records))
-    writer.parquet(staging, mode="append", partitionBy="day")
-    files.make_folder(inbox.path)
-    for day in days_in(staging):
-        files.make_folder(f"{inbox.path}/day={day}")
-        files.move(f"{staging}/day={day}", f"{inbox.path}/day={day}/handover={uuid.uuid4()}")
-        sessions = drain(stream, day)
-    files.discard_if_own(staging)
-    return drain(stream, None) if sessions is None else sessions
-
-
-def _beyond(records: DataFrame, handed_over: DataFrame) -> DataFrame:
-    """The records after the last offset that was handed over in their partition."""
-    last = handed_over.groupBy("topic_partition").agg(F.max("record_offset").alias("last_offset"))
-    return (
-        records.join(materialize(last), "topic_partition", "left")
-        .where("last_offset IS NULL OR record_offset > last_offset")
-        .select(records.columns)
-    )
+    table, state = stream.output.table(SCHEDULED_SESSIONS), OpenSessions(stream)
 
+    def run(events: DataFrame, batch: str, day: int) -> None:
+        results = as_results(state.close(events, batch))
+        table.upsert(results.withColumn("run_day", F.date_from_unix_date(F.lit(day))), batch)
+        if forward:
+            forward(results, batch)
 
-def _records_per_file(records: DataFrame) -> int:
-    """Few enough that even a short topic's single day is read by all cores."""
-    files = records.sparkSession.sparkContext.defaultParallelism * _FILES_PER_CORE
-    return max(records.count() // files, _LEAST_RECORDS_PER_FILE)
+    stream.deliver_in_steps(run, DAY_MS)
+    return table

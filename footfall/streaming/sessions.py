@@ -1,51 +1,79 @@
-"""Closed sessions from Spark's session windows, and their delivery to the results tables."""
+"""Closed sessions from the stream, and their delivery to the results tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.layouts import ACTIVITY_EVENTS, SESSION_RESULTS, Layout
+from footfall.plans.results import as_results
+from footfall.runtime.shared import staged
 from footfall.sinks.console import print_results
 from footfall.sinks.delivery import KeyedTable, split_refused
 from footfall.sinks.output import OutputFolder
-from footfall.streaming.stream import ActivityStream, Deliver, computed_once
+from footfall.sinks.parquet_table import ParquetTable
+from footfall.streaming.open_sessions import OpenSessions
+from footfall.streaming.stream import ActivityStream, Deliver
 
+DEDUPLICATED_SESSIONS = SESSION_RESULTS.extended("deduplicated_sessions")
 
-def session_windows(
-    stream: ActivityStream,
-    aggregates: Sequence[Column] = (),
-    *,
-    count_repeats: bool = True,
-    room_ms: int = 0,
-) -> DataFrame:
-    """``clicks`` per user and ``session_window``, emitted once the watermark reaches its end.
+_SEEN_EVENTS = Layout("seen_events", ACTIVITY_EVENTS.columns)
 
-    Without ``count_repeats``, equal events count once. They are remembered until the watermark
-    passes them, and any event behind the watermark is then late. ``room_ms`` is the length of any
-    window that is laid over the sessions' ends.
+
+def deliver_closed_sessions(stream: ActivityStream, deliver: Deliver) -> None:
+    """Run the job, handing on the sessions that each micro-batch closes.
+
+    They have ``user_id``, ``clicks``, ``first_ts`` and ``last_ts``, and are read from a stored
+    table, so they may be used any number of times. A batch that is run again closes the same ones.
     """
-    gap_ms = stream.rules.gap_ms
-    events = stream.timed_events(gap_ms + room_ms, after_ms=stream.closed_until_ms())
-    if not count_repeats:
-        # Unlike dropDuplicates, an aggregation folds a flood of repeats before the shuffle.
-        events = events.groupBy("user_id", "url", "event_time").count()
-    window = F.session_window("event_time", f"{gap_ms} milliseconds")
-    return events.groupBy("user_id", window).agg(F.count("*").alias("clicks"), *aggregates)
+    state = OpenSessions(stream)
+
+    def close(events: DataFrame, batch: str) -> None:
+        deliver(state.close(events, batch), batch)
+
+    stream.deliver(stream.events().select("user_id", "ts_ms"), close)
+
 
+def count_distinct_events(stream: ActivityStream) -> ParquetTable:
+    """Write each closed session with the number of its distinct events.
 
-def closed_sessions(
-    stream: ActivityStream, aggregates: Sequence[Column] = (), *, count_repeats: bool = True
-) -> DataFrame:
-    """Each session as it closes: ``user_id``, ``clicks``, ``first_ts`` and ``last_ts``.
+    An event is remembered exactly as long as a repeat of it would not be late.
+    """
+    table, seen = stream.output.table(DEDUPLICATED_SESSIONS), stream.state_table(_SEEN_EVENTS)
+    state, columns = OpenSessions(stream), list(_SEEN_EVENTS.columns)
+
+    def deliver(events: DataFrame, batch: str) -> None:
+        earlier = seen.read(before=batch)
+        # Folding the repeats comes first, so that a flood of them shrinks before the shuffle.
+        distinct = events.groupBy(columns).count().join(earlier, columns, "left_anti")
+        with staged(distinct) as new:
+            table.upsert(as_results(state.close(new, batch)), batch)
+            remembered = earlier.union(new.select(columns))
+            seen.replace(remembered.where(~state.is_late(state.watermark_ms())), batch)
+        seen.discard_history(before=batch)
+
+    stream.deliver(stream.events().select(columns), deliver)
+    return table
 
-    ``aggregates`` over the events' ``url`` and ``event_time`` add further columns.
+
+def session_windows(stream: ActivityStream, aggregates: Sequence[Column]) -> DataFrame:
+    """A stream of closed sessions with any ``aggregates`` over their ``url`` and ``event_time``.
+
+    Arbitrary aggregates cannot be merged piecewise, so this uses Spark's session windows, in which
+    one task gets all of a user's share of a micro-batch.
     """
+    gap_ms = stream.rules.gap_ms
     bounds = {
         "first_ts": F.unix_millis("session_window.start"),
-        "last_ts": F.unix_millis("session_window.end") - stream.rules.gap_ms,
+        "last_ts": F.unix_millis("session_window.end") - gap_ms,
     }
-    windows = session_windows(stream, aggregates, count_repeats=count_repeats)
-    return windows.withColumns(bounds).drop("session_window")
+    return (
+        stream.timed_events(gap_ms)
+        .groupBy("user_id", F.session_window("event_time", f"{gap_ms} milliseconds"))
+        .agg(F.count("*").alias("clicks"), *aggregates)
+        .withColumns(bounds)
+        .drop("session_window")
+    )
 
 
 def results_writer(
@@ -59,13 +87,14 @@ def results_writer(
     refusals = output.table(table.layout.refused())
     write = table.upsert if overwrite else table.insert
 
-    @computed_once
     def deliver(rows: DataFrame, batch: str) -> None:
+        offered, unfit = rows.agg(F.count("*"), F.count(table.refusal())).first()
         fitting, refused = split_refused(rows, table)
-        if echo:
+        if echo and offered:
             print_results(rows)
-        write(fitting, batch)
-        if not refused.isEmpty():
+        if offered > unfit:
+            write(fitting, batch)
+        if unfit:
             refusals.upsert(refused, batch)
 
     return deliver

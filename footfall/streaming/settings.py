@@ -17,14 +17,8 @@ _ALWAYS = {
 }
 # A small micro-batch saves only what it has changed.
 _IN_MANY_BATCHES = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
-_IN_ONE_BATCH = {
-    # Merging sessions before the shuffle keeps a busy user's backlog from going to one task. Spark
-    # merges before it drops late events, so the job must drop them itself, which it can when the
-    # watermark is known from the start.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # Nearly all of a backlog's state is deleted again, and the traces would slow the next run.
-    "spark.sql.streaming.stateStore.rocksdb.compactOnCommit": "true",
-}
+# Nearly all of a backlog's state is deleted again, and the traces would slow the next run.
+_IN_ONE_BATCH = {"spark.sql.streaming.stateStore.rocksdb.compactOnCommit": "true"}
 # On a local disk, Spark's default starts several processes for each checkpoint file.
 _IN_LOCAL_MODE = {
     "spark.sql.streaming.checkpointFileManagerClass": (

@@ -5,13 +5,14 @@ import logging
 import re
 from collections import Counter
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from footfall.functions.clock import MAX_EPOCH_MS
+from footfall.functions.clock import MAX_EPOCH_MS, floor_div
 from footfall.layouts import Layout
 from footfall.operators.decode import (
     accepted,
@@ -20,7 +21,7 @@ from footfall.operators.decode import (
     rejected,
     report_rejections,
 )
-from footfall.rules import DELAY_MS, GAP_MS, SessionRules
+from footfall.rules import DELAY_MS, GAP_MS, SessionRules, require_positive
 from footfall.runtime.files import escape_glob
 from footfall.runtime.shared import staged
 from footfall.sinks.output import OutputFolder
@@ -33,6 +34,8 @@ log = logging.getLogger(__name__)
 
 # Takes the rows of a micro-batch and a label. A batch that is run again has the same of both.
 Deliver = Callable[[DataFrame, str], None]
+# The same for one step of broker time, whose number since the epoch comes last.
+DeliverStep = Callable[[DataFrame, str, int], None]
 
 QUARANTINE = "quarantine"
 
@@ -76,11 +79,6 @@ class ActivityStream:
         self._quarantine = quarantine and name != QUARANTINE
         self._checkpoint = Checkpoint(spark, self._checkpoint_path(name))
 
-    @property
-    def has_batch_limit(self) -> bool:
-        """Whether a micro-batch may leave records unread that have already arrived."""
-        return self._topic.batch_limit is not None
-
     def records(self) -> DataFrame:
         """The raw records."""
         return self._topic.stream(self._spark)
@@ -91,21 +89,14 @@ class ActivityStream:
 
     def events(self, after_ms: int = 0) -> DataFrame:
         """The events after a time; the others count as late. Event time starts at the epoch."""
-        is_late = F.col("ts_ms") <= after_ms
-        late = F.count_if(F.isnull("reason") & is_late).alias("late")
-        counted = self.decoded().observe(_RECORD_COUNTS, *outcome_counts(), late)
-        return accepted(counted).where(~is_late)
+        return _events(self.decoded(), after_ms)
 
-    def timed_events(self, window_ms: int, after_ms: int = 0) -> DataFrame:
+    def timed_events(self, window_ms: int) -> DataFrame:
         """The events with a watermarked ``event_time`` that leaves room for a window after it."""
         event_time = F.timestamp_millis(F.least("ts_ms", F.lit(MAX_EPOCH_MS - window_ms)))
-        timed = self.events(after_ms).withColumn("event_time", event_time)
+        timed = self.events().withColumn("event_time", event_time)
         return timed.withWatermark("event_time", f"{self.rules.delay_ms} milliseconds")
 
-    def closed_until_ms(self) -> int:
-        """The latest event time whose session the earlier runs have closed."""
-        return max(0, self._checkpoint.watermark_ms() - self.rules.gap_ms)
-
     def state_table(self, layout: Layout) -> ParquetTable:
         """A table that belongs to the checkpoint, for what a micro-batch hands to the next."""
         return ParquetTable(self._spark, f"{self._checkpoint.path}/carried/{layout.name}", layout)
@@ -125,6 +116,29 @@ class ActivityStream:
         writer = self._writer(self.name, rows).outputMode(output_mode)
         self._run(writer.foreachBatch(deliver_labelled))
 
+    def deliver_in_steps(self, deliver: DeliverStep, step_ms: int, after_ms: int = 0) -> None:
+        """Run the job, handing on the events of each ``step_ms`` of broker time in turn.
+
+        A backlog is thus taken in the order and the portions in which it arrived. The steps take
+        the place of a batch limit, which could read one partition ahead of another.
+        """
+        require_positive("step", step_ms)
+
+        def take_steps(events: DataFrame, batch: str) -> None:
+            with staged(events, partition_by="step") as kept:
+                steps = sorted(row[0] for row in kept.select("step").distinct().collect())
+                for step in steps:
+                    if not self._checkpoint.has_finished(label := f"{batch}-{step}"):
+                        deliver(kept.where(F.col("step") == step).drop("step"), label, step)
+                    # The last step is finished when Spark commits the micro-batch.
+                    if step != steps[-1]:
+                        self._checkpoint.finish(label)
+
+        records = replace(self._topic, batch_limit=None).stream(self._spark)
+        step = floor_div(F.unix_millis("broker_time"), step_ms).alias("step")
+        columns = ["user_id", "ts_ms", "topic_partition", "broker_time", step]
+        self.deliver(_events(decode(records), after_ms).select(columns), take_steps)
+
     def report_late(self, events: int) -> None:
         """Count and log events that were dropped as late."""
         self.counts["late"] += events
@@ -152,7 +166,7 @@ class ActivityStream:
         if self._quarantine:
             undecodable = rejected(self.decoded())
             writers.append(self._appender(QUARANTINE, undecodable, self._table_path(QUARANTINE)))
-        in_one_batch = self._trigger_ms is None and not self.has_batch_limit
+        in_one_batch = self._trigger_ms is None and self._topic.batch_limit is None
         queries: list[StreamingQuery] = []
         try:
             with stream_defaults(self._spark, in_one_batch=in_one_batch):
@@ -188,6 +202,12 @@ class ActivityStream:
         report_rejections(counts)
 
 
+def _events(decoded: DataFrame, after_ms: int) -> DataFrame:
+    is_late = F.col("ts_ms") <= after_ms
+    late = F.count_if(F.isnull("reason") & is_late).alias("late")
+    return accepted(decoded.observe(_RECORD_COUNTS, *outcome_counts(), late)).where(~is_late)
+
+
 def computed_once(deliver: Deliver) -> Deliver:
     """Keep each micro-batch while ``deliver`` reads it, and skip the empty ones.
 
@@ -204,17 +224,3 @@ def computed_once(deliver: Deliver) -> Deliver:
             rows.unpersist()
 
     return deliver_kept
-
-
-def staged_once(deliver: Deliver) -> Deliver:
-    """Like ``computed_once``, for a ``deliver`` that joins the micro-batch with itself.
-
-    Only one side of such a join would find the cache, so the rows go to the shared folder.
-    """
-
-    def deliver_staged(rows: DataFrame, batch: str) -> None:
-        with staged(rows) as kept:
-            if not kept.isEmpty():
-                deliver(kept, batch)
-
-    return deliver_staged

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.layouts import SESSION_RESULTS, Layout
+from footfall.layouts import SESSION_RESULTS, Layout, by_hash
 from footfall.plans.results import as_results, duration_ms
 from footfall.plans.stored_sessions import with_stored_history
 from footfall.sinks.parquet_table import ParquetTable
-from footfall.streaming.sessions import closed_sessions
-from footfall.streaming.stream import ActivityStream, staged_once
-
-WRITES_BETWEEN_COMPACTIONS = 32
+from footfall.streaming.sessions import deliver_closed_sessions
+from footfall.streaming.stream import ActivityStream
 
 USER_TOTALS = Layout(
     "user_session_totals",
@@ -23,11 +21,10 @@ USER_TOTALS = Layout(
         "counted_until_ms": "bigint",
     },
     key=("user_id",),
+    part=by_hash("user_id"),
 )
-RETURNING_SESSIONS = Layout(
-    "returning_sessions",
-    {**SESSION_RESULTS.columns, "stored_sessions": "bigint", "last_stored_start": "timestamp"},
-    SESSION_RESULTS.key,
+RETURNING_SESSIONS = SESSION_RESULTS.extended(
+    "returning_sessions", stored_sessions="bigint", last_stored_start="timestamp"
 )
 
 
@@ -39,15 +36,13 @@ def keep_user_totals(stream: ActivityStream) -> ParquetTable:
     """
     table = stream.output.table(USER_TOTALS)
 
-    @staged_once
     def deliver(sessions: DataFrame, batch: str) -> None:
         users = sessions.select("user_id").distinct()
-        stored = table.read(narrow=lambda rows: rows.join(users, "user_id", "left_semi"))
-        table.upsert(_add_sessions(stored, sessions), batch)
-        table.compact(above=WRITES_BETWEEN_COMPACTIONS)
-        table.discard_history(before=batch)
+        if parts := table.parts_of(sessions):
+            stored = table.read(parts=parts, narrow=lambda rows: rows.join(users, "user_id", "semi"))
+            table.upsert(_add_sessions(stored, sessions), batch)
 
-    stream.deliver(closed_sessions(stream), deliver)
+    deliver_closed_sessions(stream, deliver)
     return table
 
 
@@ -55,11 +50,11 @@ def mark_returning_sessions(stream: ActivityStream, stored: DataFrame) -> Parque
     """Write each closed session with the number and latest start of earlier ``stored`` ones."""
     table = stream.output.table(RETURNING_SESSIONS)
 
-    @staged_once
-    def deliver(results: DataFrame, batch: str) -> None:
-        table.upsert(with_stored_history(results, stored), batch)
+    def deliver(sessions: DataFrame, batch: str) -> None:
+        if not sessions.isEmpty():
+            table.upsert(with_stored_history(as_results(sessions), stored), batch)
 
-    stream.deliver(as_results(closed_sessions(stream)), deliver)
+    deliver_closed_sessions(stream, deliver)
     return table
 
 

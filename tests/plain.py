@@ -70,16 +70,19 @@ def result(session: list[Event]) -> tuple[str, int, int]:
     return session[0].user, len(session), session[0].ts
 
 
-def emitted_per_batch(batches: Iterable[list[Event]]) -> list[list[tuple]]:
-    """The results of each micro-batch.
+def emitted_per_batch(
+    batches: Sequence[list[Event]], watermarks: Iterable[int] | None = None
+) -> list[list[tuple]]:
+    """The results of each micro-batch, given the watermark after each or else the usual one.
 
-    A batch closes sessions by the watermark of the batches before it, and drops the events whose
-    sessions the previous batch would have closed. A run therefore ends with an empty batch.
+    A batch drops the events whose sessions the watermark before it would have closed.
     """
-    closed_until, watermark, waiting, emitted = 0, 0, [], []
-    for batch in batches:
+    if watermarks is None:
+        watermarks = (max((event.ts - DELAY for event in batch), default=0) for batch in batches)
+    closed_until, waiting, emitted = 0, [], []
+    for batch, watermark in zip(batches, watermarks, strict=True):
         waiting += [event for event in batch if event.ts > 0 and event.ts + GAP > closed_until]
-        closed_until, watermark = watermark, max([watermark, *(e.ts - DELAY for e in batch)])
+        closed_until = max(closed_until, watermark)
         found = sessions(waiting)
         emitted.append([result(each) for each in found if each[-1].ts + GAP <= closed_until])
         waiting = [event for each in found if each[-1].ts + GAP > closed_until for event in each]

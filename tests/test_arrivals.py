@@ -9,8 +9,10 @@ import pytest
 
 from footfall.functions.clock import DAY_MS
 from footfall.jobs.sessions import arrival_order_sessions, incremental_session_changes
-from footfall.jobs.streams import session_scheduled_runs
+from footfall.jobs.streams import idle_partition_stream, session_scheduled_runs
+from footfall.layouts import SESSION_RESULTS
 from footfall.plans.incremental import IncrementalSessions
+from footfall.sinks.database import Database, DatabaseTable
 from footfall.sinks.output import OutputFolder
 from tests import plain
 from tests.tables import Sender, frame, in_order, rows_of
@@ -50,12 +52,36 @@ def test_late_events_chain_back_from_an_open_session(spark, tmp_path):
     assert rows_of(arrival_order_sessions(spark, sender.data_dir)) == [("a", 5, 10_000)]
 
 
+def test_a_flood_of_late_events_chains_back_step_by_step(spark, tmp_path, caplog):
+    chance, sender = Random(3), Sender(tmp_path)
+    lines = [f"{user},9000000,/" for user in range(20)]
+    for back in range(0, 300_000, 15):
+        lines.append(f"{chance.randrange(20)},{8_999_999 - back - chance.randrange(16_000)},/")
+    sender.send(*lines, "clock,9999999,/")
+    check_record_by_record(spark, sender.data_dir, caplog)
+
+
+def test_partition_clocks_move_day_by_day(spark, data_dir):
+    arrivals = [(record, event) for record, event in plain.arrivals(data_dir) if event.ts > 0]
+    newest = dict.fromkeys(range(3), 0)
+    heard = dict.fromkeys(range(3), arrivals[0][0]["broker_time"] // 1_000)
+    days, watermarks = defaultdict(list), {}
+    for record, event in arrivals:
+        partition, now = record["topic_partition"], record["broker_time"] // 1_000
+        newest[partition], heard[partition] = max(newest.get(partition, 0), event.ts), now
+        days[now // DAY_MS].append(event)
+        slowest = min(ts for own, ts in newest.items() if now - heard[own] <= 10_000)
+        watermarks[now // DAY_MS] = slowest - plain.DELAY
+    emitted = plain.emitted_per_batch(list(days.values()), watermarks.values())
+    expected = [result for results in emitted for result in results if len(result[0]) <= 255]
+    assert rows_of(idle_partition_stream(spark, data_dir, echo=False)) == in_order(expected)
+
+
 def test_scheduled_runs(spark, data_dir):
     days = defaultdict(list)
     for record, event in plain.arrivals(data_dir):
         days[day(record["broker_time"] // 1_000 // DAY_MS)].append(event)
-    batches = [batch for events in days.values() for batch in (events, [])]
-    emitted = zip(days, plain.emitted_per_batch(batches)[1::2], strict=True)
+    emitted = zip(days, plain.emitted_per_batch(list(days.values())), strict=True)
     expected = [(*result, run_day) for run_day, results in emitted for result in results]
     assert rows_of(session_scheduled_runs(spark, data_dir)) == in_order(expected)
 
@@ -78,6 +104,41 @@ def test_scheduled_runs_resume_and_report_late_events(spark, tmp_path, caplog):
     assert run()[3:] == [("d", 2, 40_000, day(1))]
 
 
+def test_scheduled_runs_fill_a_database(spark, tmp_path):
+    sender, database = Sender(tmp_path), Database.embedded(spark, f"{tmp_path}/db")
+    sender.send("a,1000,/", "b,20000,/")
+    session_scheduled_runs(spark, sender.data_dir, database=database)
+    assert rows_of(DatabaseTable(spark, database, SESSION_RESULTS).read()) == [("a", 1, 1_000)]
+
+
+def test_the_rest_of_a_day_gives_what_loading_it_whole_gives(spark, tmp_path):
+    sender = Sender(tmp_path)
+
+    def changes(**options):
+        return rows_of(incremental_session_changes(spark, sender.data_dir, **options))
+
+    sender.send("old,9000,/")
+    sender.send("a,1000,/", "moves,9000,/", "old,9001,/", arrival_ms=DAY_MS)
+    changes(output_dir=f"{tmp_path}/out")
+    sender.send("a,2000,/", "z,3000,/", "moves,8000,/", "old,8000,/", arrival_ms=DAY_MS + 1)
+    resumed = changes(output_dir=f"{tmp_path}/out")
+    assert resumed == changes() and (day(1), "a", 1_000, "insert", 2) in resumed
+
+
+def test_a_load_reads_only_the_days_that_it_can_touch(spark, tmp_path):
+    table = IncrementalSessions(OutputFolder(spark, str(tmp_path)), gap_ms=DAY_MS // 4)
+    long_run = [("bot", ts, "/") for ts in range(10 * DAY_MS, 14 * DAY_MS, DAY_MS // 4)]
+    table.load(day(20), frame(spark, [("old", 3 * DAY_MS, "/"), *long_run]))
+    # The untouched day's file is damaged on purpose, so that reading it would fail.
+    (untouched,) = tmp_path.glob("loaded_sessions/*/_part=3/*.parquet")
+    content = untouched.read_bytes()
+    untouched.write_bytes(bytes(len(content)))
+    table.load(day(19), frame(spark, [("bot", 14 * DAY_MS, "/")]))
+    untouched.write_bytes(content)
+    assert rows_of(table.sessions())[0] == ("bot", 10 * DAY_MS, 14 * DAY_MS, 17)
+    assert rows_of(table.changes().select("load_day").distinct()) == [(day(20),)]
+
+
 def test_daily_loads_extend_move_and_merge_sessions(spark, tmp_path):
     sender, output_dir = Sender(tmp_path), f"{tmp_path}/out"
 

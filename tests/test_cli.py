@@ -32,9 +32,10 @@ def test_broker_and_database_options(monkeypatch):
     assert options(
         "session_count_stream data --kafka-servers b.invalid:9092 --kafka-option kafka.group.id g"
         " --database-url jdbc:postgresql:shop --database-user me --trigger-ms 200 --no-echo"
+        " --database-batch-size 7 --database-retries 0 --database-connections 2"
     ) == {
         "topic": KafkaTopic("b.invalid:9092", options={"kafka.group.id": "g"}),
-        "database": Database("jdbc:postgresql:shop", "me", "secret"),
+        "database": Database("jdbc:postgresql:shop", "me", "secret", 7, 0, connections=2),
         "trigger_ms": 200,
         "echo": False,
     }

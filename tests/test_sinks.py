@@ -1,6 +1,7 @@
 """Keyed tables in Parquet and in an embedded database behave alike, also when writes fail."""
 
 from dataclasses import replace
+from itertools import cycle
 
 import duckdb
 import pytest
@@ -8,16 +9,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import DAY_MS
 from footfall.jobs import results
 from footfall.jobs.sessions import session_replay
-from footfall.layouts import SESSION_DELIVERIES, SESSION_RESULTS
+from footfall.layouts import AGGREGATED_COUNTS, SESSION_DELIVERIES, SESSION_RESULTS
 from footfall.sinks import database as database_module
 from footfall.sinks.database import Database, DatabaseTable
 from footfall.sinks.delivery import open_table, split_refused
 from footfall.sinks.dialects import PostgreSQL, dialect_of
 from footfall.sinks.output import OutputFolder
-from footfall.sinks.parquet_table import DELETED
-from tests.tables import frame, in_order, rows_of, write_table
+from footfall.sinks.parquet_table import DELETED, ParquetTable
+from tests.tables import Sender, frame, in_order, rows_of, write_table
 
 
 @pytest.fixture
@@ -118,6 +120,49 @@ def test_an_insert_is_retried_five_times(output, database, rows, monkeypatch, fa
         assert rows_of(table.read()) == [("a", 1, 0)]
 
 
+def test_each_chunk_has_its_own_retries(output, database, rows, monkeypatch):
+    table = open_table(output, SESSION_RESULTS, replace(database, chunk_rows=10))
+    outcomes, append, sizes = cycle([False, True]), DatabaseTable._append, []
+
+    def unreliable_append(self, target, chunk):
+        sizes.append(chunk.count())
+        append(self, target, chunk if (works := next(outcomes)) else chunk.limit(1))
+        if not works:
+            raise PySparkException(message="connection reset")
+
+    offered = [(f"it's {number % 20}{' ' * (number % 3)}", 1, number) for number in range(60)]
+    with monkeypatch.context() as patch:
+        patch.setattr(DatabaseTable, "_append", unreliable_append)
+        patch.delattr(DatabaseTable, "read")
+        table.insert(rows(*offered))
+    assert len(sizes) == 12 and max(sizes) < 20
+    assert table.read().rdd.getNumPartitions() > 3
+    assert rows_of(table.read()) == in_order(offered)
+
+
+def test_deleted_keys_are_gone(table, rows):
+    table.insert(rows(("a", 1, 0), ("a ", 1, 0), ("a", 1, DAY_MS)))
+    table.delete(rows(("a", 1, 0), ("a", 1, DAY_MS), ("absent", 1, 0)).drop("total_clicks"))
+    assert rows_of(table.read()) == [("a ", 1, 0)]
+
+
+def test_a_column_without_a_zone_gets_utc_whatever_the_connection():
+    dialect, layout = PostgreSQL(), AGGREGATED_COUNTS
+    # DuckDB understands the same statements.
+    with duckdb.connect() as connection:
+        connection.execute("SET TIME ZONE 'Asia/Tokyo'")
+        connection.execute(dialect.create_table(layout.name, layout).replace(" WITH TIME ZONE", ""))
+        connection.execute(dialect.create_table("staging", layout))
+        connection.execute("INSERT INTO staging VALUES ('a|0', 1, '2025-01-01 12:00:00+00')")
+        connection.execute(dialect.session_setup)
+        for _ in range(2):
+            connection.execute(dialect.insert_missing(layout.name, "staging", layout))
+        ends = f"SELECT window_end_time::VARCHAR FROM {layout.name}"
+        assert connection.execute(ends).fetchall() == [("2025-01-01 12:00:00",)]
+        connection.execute(dialect.delete(layout.name, "staging", layout))
+        assert connection.execute(ends).fetchall() == []
+
+
 def test_the_postgresql_statements_upsert_by_key():
     dialect = dialect_of("jdbc:postgresql://db.invalid/shop")
     assert isinstance(dialect, PostgreSQL)
@@ -160,16 +205,74 @@ def test_only_a_writers_own_history_is_discarded(output, rows, tmp_path):
     assert output.table(SESSION_RESULTS).batches() == ["foreign", "previous", "current"]
 
 
-@pytest.mark.parametrize("in_one_process", [True, False])
-def test_refused_deliveries_are_set_aside(spark, output, tmp_path, monkeypatch, in_one_process):
-    monkeypatch.setattr(database_module, "runs_in_one_process", lambda _: in_one_process)
+def test_many_small_writes_keep_few_folders_and_leave_history_alone(
+    output, rows, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("footfall.sinks.parquet_table.WRITES_BETWEEN_COMPACTIONS", 3)
+    table, history = output.table(SESSION_RESULTS), [("old", 1, n * DAY_MS) for n in range(3)]
+    table.load(rows(*history))
+    old_files = set(table.read().inputFiles())
+    for batch in range(24):
+        table.upsert(rows(("a", batch, 9 * DAY_MS)), str(batch))
+        assert len(list(tmp_path.glob("output/session_results/*"))) <= 1 + 2 * (3 + 1)
+
+    stored = output.table(SESSION_RESULTS)
+    assert rows_of(stored.read()) == [("a", 23, 9 * DAY_MS), *history]
+    assert old_files < set(stored.read().inputFiles())
+    assert not old_files & set(stored.read(parts=[9]).inputFiles())
+
+
+def test_a_cluster_must_choose_where_deliveries_go(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(database_module, "runs_in_one_process", lambda _: False)
+    with pytest.raises(ValueError, match="database address"):
+        results.session_database_insert(spark, str(tmp_path))
+
+
+def test_a_rebuild_removes_stale_keys_from_a_database(spark, tmp_path, database):
+    Sender(tmp_path).send("a,1000,/", "a,2000,/", arrival_ms=1_000)
+    write_table(tmp_path, SESSION_RESULTS, [("a", 1, 2_000), ("older", 1, 999)])
+    rebuilt = results.rebuild_stored_sessions(spark, str(tmp_path), database=database)
+    assert rows_of(rebuilt) == [("a", 2, 1_000), ("older", 1, 999)]
+
+
+@pytest.mark.parametrize("failing_step", ["upsert", "delete"])
+def test_an_expiry_that_was_cut_short_loses_and_doubles_nothing(
+    spark, output, tmp_path, monkeypatch, failing_step
+):
+    monday, step = 4 * DAY_MS, getattr(ParquetTable, failing_step)
+    stored = [("a", None, monday - 1), *(("a", 2**n, monday + n * DAY_MS) for n in range(3))]
+    write_table(tmp_path, SESSION_RESULTS, stored)
+
+    def expire(days):
+        options = {"output_dir": output.path, "cutoff_ms": monday + days * DAY_MS}
+        return rows_of(results.expire_stored_sessions(spark, str(tmp_path), **options))
+
+    def step_and_fail(*arguments):
+        step(*arguments)
+        raise OSError("the machine went away")
+
+    expire(days=1)
+    files = tmp_path.glob("output/session_results/*/*/*.parquet")
+    assert {file.parent.name for file in files} == {"_part=5", "_part=6"}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
+        patch.setattr(ParquetTable, failing_step, step_and_fail)
+        expire(days=2)
+    assert expire(days=2) == [
+        ("session", "a", monday + 2 * DAY_MS, 1, 4, 0),
+        ("week", "a", monday - 7 * DAY_MS, 1, None, 1),
+        ("week", "a", monday, 2, 3, 0),
+    ]
+
+
+@pytest.mark.parametrize("in_files", [False, True])
+def test_refused_deliveries_are_set_aside(spark, output, tmp_path, in_files):
     write_table(tmp_path, SESSION_RESULTS, [("old", 1, 0)])
     sent = [(1, 0, "old", 2, 0), (2, 0, "new", None, 0), (3, 0, "new", 4, 0), (4, 1, None, 5, 0)]
     write_table(tmp_path, SESSION_DELIVERIES, sent)
 
     def insert():
-        table = results.session_database_insert(spark, str(tmp_path), output_dir=output.path)
-        return rows_of(table)
+        options = {"output_dir": output.path, "in_files": in_files}
+        return rows_of(results.session_database_insert(spark, str(tmp_path), **options))
 
     assert insert() == [("new", None, 0), ("old", 1, 0)]
     refused = output.table(SESSION_DELIVERIES.refused()).read().select("delivery_id", "reason")

@@ -2,8 +2,9 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import timedelta
-from itertools import pairwise
+from itertools import count, pairwise
 from random import Random
 
 import pytest
@@ -18,11 +19,28 @@ from footfall.sinks.output import OutputFolder
 from footfall.sinks.parquet_table import ParquetTable
 from footfall.sources.tables import table_path
 from footfall.sources.topic import FileTopic
-from footfall.streaming.sessions import closed_sessions
+from footfall.streaming.sessions import session_windows
 from footfall.streaming.stream import ActivityStream
 from tests import plain
 from tests.tables import Sender, in_order, rows_of, write_table
 
+SURVIVING_SESSIONS = [("a", 1, 21_000), ("a", 3, 1_000), ("b", 1, 30_000)]
+
+
+@contextmanager
+def crashing_after_a_result(monkeypatch, spared=0):
+    """Expects the job to fail just after a write of results, when so many have been spared."""
+    write, turns = ParquetTable._write, count()
+
+    def write_and_fail(table, rows, kind, batch):
+        write(table, rows, kind, batch)
+        if kind != "replace" and batch != "starting-rows" and next(turns) >= spared:
+            raise OSError("the machine went away")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
+        patch.setattr(ParquetTable, "_write", write_and_fail)
+        yield
+
 
 class Site(Sender):
     """A topic and an output folder that successive runs of a job share."""
@@ -83,7 +101,7 @@ def test_micro_batches_follow_the_watermark(site, caplog):
     for batch in batches:
         site.send(*(",".join(map(str, event)) for event in batch))
     topic = site.topic(batch_limit=1)
-    expected = [result for emitted in plain.emitted_per_batch([*batches, []]) for result in emitted]
+    expected = [result for emitted in plain.emitted_per_batch(batches) for result in emitted]
     assert site.run(streams.session_count_stream, topic=topic, echo=False) == in_order(expected)
     assert "as late" in caplog.text
 
@@ -177,21 +195,42 @@ def test_a_failed_batch_is_applied_once(site, monkeypatch, job, expected, after_
     assert site.run(job) == expected
 
 
-def test_a_batch_that_is_run_again_keeps_the_same_events(site, monkeypatch):
-    def fail(*_):
-        raise OSError("the machine went away")
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (streams.session_count_stream, SURVIVING_SESSIONS),
+        (streams.session_upsert_restart, SURVIVING_SESSIONS),
+        (streams.stream_deduplicated_sessions, SURVIVING_SESSIONS),
+        (streams.stream_returning_sessions, [(*row, 0, None) for row in SURVIVING_SESSIONS]),
+        (
+            streams.aggregated_counts_stream,
+            [("a|1000", 3, 8_000), ("a|21000", 1, 26_000), ("b|30000", 1, 35_000)],
+        ),
+        (streams.user_session_totals_stream, [("a", 2, 4, 2_000, 2_000), ("b", 1, 1, 0, 0)]),
+        (streams.stream_sessions_per_minute, [(0, 3, 5, 2)]),
+    ],
+)
+def test_late_events_stay_late_after_a_crash(site, monkeypatch, job, expected):
+    write_table(site.data_dir, SESSION_RESULTS, [])
+    write_table(site.data_dir, AGGREGATED_COUNTS, [])
+    with crashing_after_a_result(monkeypatch):
+        site.run(job, "a,1000,/", "a,2000,/", "a,3000,/", "b,30000,/")
+    late_chain = [f"a,{ts},/" for ts in range(1_000, 21_001, 5_000)]
+    assert site.run(job, *late_chain, "c,65000,/") == expected
 
-    site.send("a,1000,/", "b,30000,/")
-    site.send("a,2000,/")
-    options = {"topic": site.topic(batch_limit=1), "echo": False}
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
-        patch.setattr(ParquetTable, "insert", fail)
-        site.run(streams.session_count_stream, **options)
-    assert site.run(streams.session_count_stream, **options) == [("a", 2, 1_000)]
+
+def test_a_backlog_is_resumed_at_the_step_that_failed(site, monkeypatch):
+    job = streams.idle_partition_stream
+    for step in range(5):
+        site.send(f"a,{step * 20_000 + 1},/", "late,1,/", arrival_ms=step)
+    with crashing_after_a_result(monkeypatch, spared=2):
+        site.run(job, step_ms=1, partitions=1, echo=False)
+    closed = site.run(job, step_ms=1, partitions=1, echo=False)
+    assert closed == [*(("a", 1, step * 20_000 + 1) for step in range(4)), ("late", 2, 1)]
 
 
 def test_user_totals_count_no_session_twice(site, monkeypatch):
-    monkeypatch.setattr("footfall.streaming.users.WRITES_BETWEEN_COMPACTIONS", 1)
+    monkeypatch.setattr("footfall.sinks.parquet_table.WRITES_BETWEEN_COMPACTIONS", 1)
     job = streams.user_session_totals_stream
     assert site.run(job, "a,1000,/", "a,3000,/", "a,20000,/") == [("a", 1, 2, 2_000, 2_000)]
     assert site.run(job, "a,20500,/", "b,40000,/") == [("a", 2, 4, 2_500, 2_000)]
@@ -211,6 +250,13 @@ def test_repeats_are_recognized_across_runs(site):
     assert site.run(job, *lines) == [("a", 4, 1_000)]
 
 
+def test_deduplication_drops_only_what_the_main_job_drops(site):
+    job = streams.stream_deduplicated_sessions
+    assert site.run(job, "a,22000,/", "b,30000,/") == []
+    lines = ["a,22000,/", "a,23000,/x", "d,24000,/", "late,20000,/", "c,60000,/"]
+    assert site.run(job, *lines) == [("a", 2, 22_000), ("b", 1, 30_000), ("d", 1, 24_000)]
+
+
 def test_live_sessions_grow_merge_move_and_close(site):
     job = streams.stream_live_sessions
     assert site.run(job, "a,11000,/", "a,18000,/", "b,15000,/") == [
@@ -283,13 +329,16 @@ def test_a_slow_partition_holds_time_back_until_it_is_idle(site, caplog):
     assert "1 events as late" in caplog.text
 
 
-def test_a_backlog_that_is_still_being_read_is_not_silence(site):
-    site.send("fast,1000,/", "fast,900000,/", partition=0, arrival_ms=900_000)
+@pytest.mark.parametrize("batch_limit", [None, 1])
+@pytest.mark.parametrize(("idle_ms", "slow_clicks"), [(10_000, 1), (60_000, 2)])
+def test_an_outage_within_a_backlog_counts_as_silence(site, batch_limit, idle_ms, slow_clicks):
+    for ts in (1_000, 30_000, 60_000):
+        site.send(f"fast,{ts},/", partition=0, arrival_ms=ts)
     site.send("slow,1000,/", partition=1, arrival_ms=1_000)
-    site.send("slow,2000,/", "slow,20000,/", partition=1, arrival_ms=20_000)
-    options = {"topic": site.topic(batch_limit=1), "partitions": 2, "idle_ms": 600_000}
-    closed = site.run(streams.idle_partition_stream, **options)
-    assert closed == [("fast", 1, 1_000), ("slow", 2, 1_000)]
+    site.send("slow,2000,/", "slow,60000,/", partition=1, arrival_ms=60_000)
+    options = {"partitions": 2, "idle_ms": idle_ms, "step_ms": 40_000, "echo": False}
+    closed = site.run(streams.idle_partition_stream, topic=site.topic(batch_limit), **options)
+    assert closed == [("fast", 1, 1_000), ("fast", 1, 30_000), ("slow", slow_clicks, 1_000)]
 
 
 def test_streamed_sessions_take_further_aggregates(spark, site):
@@ -297,7 +346,7 @@ def test_streamed_sessions_take_further_aggregates(spark, site):
     pages = F.sort_array(F.collect_list(F.struct("event_time", "url")))["url"].alias("pages")
 
     stream = ActivityStream(spark, "paths", site.topic())
-    paths = stream.append(closed_sessions(stream, [pages]))
+    paths = stream.append(session_windows(stream, [pages]))
     assert rows_of(paths) == [("a", 2, ["/x", "/y"], 1_000, 2_000)]
 
     stream = ActivityStream(spark, "typed", site.topic())
