@@ -90,7 +90,8 @@ def job_options(parsed: argparse.Namespace) -> dict[str, Any]:
         password = os.environ.get(PASSWORD_VARIABLE)
         chosen = (name for name in _DATABASE_SETTINGS if f"database_{name}" in given)
         settings = {name: given[f"database_{name}"] for name in chosen}
-        given["database"] = Database(parsed.database_url, parsed.database_user, password, **settings)
+        address = parsed.database_url, parsed.database_user, password
+        given["database"] = Database(*address, **settings)
     return {name: given[name] for name in _option_types(parsed.function) if name in given}
 
 

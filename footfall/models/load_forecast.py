@@ -26,9 +26,8 @@ _WEEK_HOURS = _DAYS * _HOURS
 def forecast_week(sessions: DataFrame, week_start_ms: int) -> DataFrame:
     """For each hour of the week, the ``sessions`` that started and their ``forecast``."""
     hour = F.col("hour")
-    starts = materialize(
-        sessions.groupBy(floor_div(F.col("first_ts") - week_start_ms, HOUR_MS).alias("hour")).count()
-    )
+    own_hour = floor_div(F.col("first_ts") - week_start_ms, HOUR_MS)
+    starts = materialize(sessions.groupBy(own_hour.alias("hour")).count())
     forecast = _next_week(materialize(_as_weeks(starts.where(hour < 0))))
 
     hours = F.posexplode(F.lit(forecast.ravel())).alias("hour", "forecast")

@@ -126,7 +126,7 @@ def _admit_older(older: DataFrame, on_time: DataFrame, cores: DataFrame, gap_ms:
         ordered = events.sort_by("arrival")
         columns = (ordered[name].to_numpy() for name in ("arrival", "ts_ms", "is_nearer"))
         holds, openings = _opening_chances(*columns, gap_ms)
-        return pa.table([*([part] for part in key), [holds], [openings]], [*_STEP, "holds", "opens"])
+        return pa.table([[value] for value in (*key, holds, openings)], [*_STEP, "holds", "opens"])
 
     def follow(steps: Iterator[dict]) -> Iterator[dict]:
         opened = 0

@@ -84,12 +84,13 @@ def _cut_runs(events: DataFrame, runs: DataFrame, limit_ms: int, gap_ms: int) ->
         }
         return pd.DataFrame(dict(zip(_RUN, key, strict=False)) | pieces)
 
+    schema = "user_id string, run_start long, first_ts long, last_ts long, clicks long"
     entered = instants.join(_block_entries(instants, limit_ms), _BLOCK, "left").select(
         *_BLOCK, "ts_ms", "copies", F.coalesce("open_since", "run_start").alias("open_since")
     )
     return (
         entered.groupBy(_BLOCK)
-        .applyInPandas(cut, "user_id string, run_start long, first_ts long, last_ts long, clicks long")
+        .applyInPandas(cut, schema)
         .groupBy(*_RUN, "first_ts")
         .agg(F.max("last_ts").alias("last_ts"), F.sum("clicks").alias("clicks"))
     )

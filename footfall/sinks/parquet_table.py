@@ -146,7 +146,9 @@ class ParquetTable:
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
         return self._spark.range(0).selectExpr(*nulls).limit(0)
 
-    def _write(self, rows: DataFrame, kind: str, batch: str = "", parts: Iterable[int] = ()) -> None:
+    def _write(
+        self, rows: DataFrame, kind: str, batch: str = "", parts: Iterable[int] = ()
+    ) -> None:
         """A rewrite names its ``parts``, which get a folder even if no row of them is left."""
         if kind != _REPLACE and not self.layout.key:
             raise ValueError(f"cannot {kind} into {self.layout.name}, which has no key")

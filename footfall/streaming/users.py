@@ -37,9 +37,11 @@ def keep_user_totals(stream: ActivityStream) -> ParquetTable:
     table = stream.output.table(USER_TOTALS)
 
     def deliver(sessions: DataFrame, batch: str) -> None:
-        users = sessions.select("user_id").distinct()
+        def of_these_users(rows: DataFrame) -> DataFrame:
+            return rows.join(sessions.select("user_id").distinct(), "user_id", "left_semi")
+
         if parts := table.parts_of(sessions):
-            stored = table.read(parts=parts, narrow=lambda rows: rows.join(users, "user_id", "semi"))
+            stored = table.read(parts=parts, narrow=of_these_users)
             table.upsert(_add_sessions(stored, sessions), batch)
 
     deliver_closed_sessions(stream, deliver)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from footfall.jobs import navigation
 from footfall.layouts import ACTIVITY_EVENTS
-from footfall.operators import graph, sequences
+from footfall.operators import sequences
 from tests import plain
 from tests.tables import frame, in_order, rows_of, write_table
 
@@ -111,7 +111,8 @@ def test_many_short_links_beat_one_long_trail_and_rings_stay_unreached(spark, tm
     ladder = ["/", *(f"/rung/{step}" for step in range(9)), "/end"]
     ring = ["/ring/a", "/ring/b", "/ring/c", "/ring/a", "/ring/exit"]
     write_table(tmp_path, ACTIVITY_EVENTS, as_events([trail, ladder, ladder[::-1], ring]))
-    depths = {url: rest for url, *rest in navigation.page_click_depth(spark, str(tmp_path)).collect()}
+    found = navigation.page_click_depth(spark, str(tmp_path))
+    depths = {url: rest for url, *rest in found.collect()}
     assert (depths["/end"], depths["/beyond"]) == ([10, "/rung/8"], [11, "/end"])
     assert all(depths[url] == [None, None] for url in ring)
 

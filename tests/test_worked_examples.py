@@ -45,13 +45,14 @@ def test_no_session_closes_before_its_own_events_arrive(shop):
 def test_a_second_publish_returns_only_its_own_messages(shop, tmp_path):
     shop.log("a", 1_000, "/")
     for _ in range(2):
-        sent = shop.run(topic.publish_activity_records, "record_value", output_dir=f"{tmp_path}/out")
-        assert sent == [(b"a,1000,/",)]
+        sent = shop.run(topic.publish_activity_records, output_dir=f"{tmp_path}/out")
+        assert [value for _, value, _ in sent] == [b"a,1000,/"]
     assert shop.spark.read.parquet(f"{tmp_path}/out/user_activity.parquet").count() == 2
 
 
 def test_a_fast_clock_harms_only_punctual_events_of_others(shop):
-    shop.send("fast,90000,/", "fast,50000,/", "a,50000,/", "a,49000,/", "slow,1,/", arrival_ms=50_000)
+    lines = ["fast,90000,/", "fast,50000,/", "a,50000,/", "a,49000,/", "slow,1,/"]
+    shop.send(*lines, arrival_ms=50_000)
     assert shop.run(topic.fast_clock_harm) == [("fast", 2, 1, 40_000)]
 
 
@@ -71,7 +72,8 @@ def test_rejected_records_are_won_back(shop):
 def test_a_backfill_counts_the_overlap_once(shop):
     shop.log("a", 1_000, "/x", "/y")
     shop.send("a,2000,/y", "a,7000,/z")
-    assert shop.run(sessions.backfill_log_and_topic, "total_clicks session_start_time") == [(3, 1_000)]
+    backfilled = shop.run(sessions.backfill_log_and_topic, "total_clicks session_start_time")
+    assert backfilled == [(3, 1_000)]
 
 
 def test_visits_end_after_thirty_idle_minutes(shop):
