@@ -24,8 +24,8 @@ INSULTS = """
 """.split()
 # Second-person pronouns in the same languages.
 SECOND_PERSON = """
-    you your yours yourself yourselves u ur du dich dir dein deine ihr euch tu toi ton tes vous votre
-    tú ti tus usted ustedes vosotros
+    you your yours yourself yourselves u ur du dich dir dein deine ihr euch tu toi ton tes vous
+    votre tú ti tus usted ustedes vosotros
 """.split()
 # Digits and signs that are written in place of letters.
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
@@ -95,7 +95,7 @@ def plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 
 def word_terms(words: Words) -> np.ndarray:
-    """A column of signed hashes per word: the word, then its stems, or the word if it is shorter."""
+    """A column of hashes per word: the word, then its stems, or the word if it is shorter."""
     whole, lengths = words.hashes(), words.ends - words.starts
     leading = words.leading_bytes(8)
     stems = (

@@ -23,8 +23,9 @@ def strip_boilerplate(
     text_column: str = "text",
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
+    count_column: str | None = "lines_removed",
 ) -> DataFrame:
-    """All rows and columns, with boilerplate gone from the text and counted in ``lines_removed``.
+    """All rows and columns, with boilerplate gone from the text and counted in ``count_column``.
 
     A line is boilerplate if more than ``max_ratio`` of its site's pages hold it, and at least
     ``min_pages`` of them. Lines end at line feeds and are compared without the white space around
@@ -33,7 +34,7 @@ def strip_boilerplate(
 
     Every row is a page, also a repeated one or one without text. The rows with a null site form
     one site. A null text stays null, and a page of nothing but boilerplate becomes empty. An
-    existing ``lines_removed`` is replaced, and no pages give no rows.
+    existing ``count_column`` is replaced, and no pages give no rows.
     """
     # A struct compares equal to itself even if it holds a null.
     site = F.struct(F.col(site_column).alias("name")).alias("site")
@@ -43,16 +44,16 @@ def strip_boilerplate(
     text = F.col("page")[text_column]
     lines = F.split(text, "\n")
     kept = F.filter(lines, lambda line: ~_is_among(_line_key(line), F.col("boilerplate")))
+    page = F.col("page").withField(text_column, F.array_join("kept", "\n"))
+    if count_column:
+        removed = F.zeroifnull(F.array_size(lines) - F.array_size("kept"))
+        page = page.withField(count_column, removed)
+    # Inside a struct, the columns of the pages cannot clash with those that are added here.
     wrapped = pages.select(site, F.struct("*").alias("page"))
     return (
-        look_up(wrapped, boilerplate, ["site"], load="pages", spread_by=_any(wrapped), how="left")
+        look_up(wrapped, boilerplate, ["site"], load="pages", spread_by=_fields(pages), how="left")
         .select("page", F.when(F.isnull("boilerplate"), lines).otherwise(kept).alias("kept"))
-        .select(
-            F.col("page")
-            .withField(text_column, F.array_join("kept", "\n"))
-            .withField("lines_removed", F.zeroifnull(F.array_size(lines) - F.array_size("kept")))
-            .alias("page")
-        )
+        .select(page.alias("page"))
         .select("page.*")
     )
 
@@ -80,10 +81,9 @@ def _boilerplate_by_site(pages: DataFrame, max_ratio: float, min_pages: int) ->
     )
 
 
-def _any(wrapped: DataFrame) -> Column:
-    """The text and number fields of a page, which tell even copies of one text apart."""
-    fields = wrapped.select("page.*").dtypes
-    plain = [name for name, kind in fields if kind in ("string", "bigint", "int")]
+def _fields(pages: DataFrame) -> Column:
+    """The text and integer fields of a wrapped page, which tell even copies of one text apart."""
+    plain = [name for name, kind in pages.dtypes if kind in ("string", "bigint", "int")]
     return F.struct(*(F.col("page")[name] for name in plain))
 
 

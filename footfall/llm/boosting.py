@@ -66,7 +66,7 @@ def fit_calibrated_trees(
 
 
 def fit_trees(rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
-    """Minimise the logistic loss by Newton steps, choosing splits from histograms of the features."""
+    """Minimise the logistic loss by Newton steps, choosing the splits from histograms."""
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     count = TREES if 0 < labels.sum() < len(labels) else 0
     features, thresholds = np.zeros((count, DEPTH), int), np.zeros((count, DEPTH))
@@ -90,7 +90,7 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
 
 
 def isotonic_curve(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The corners of the rising step function closest to the labels, by pooling adjacent violators."""
+    """The corners of the rising steps closest to the labels, by pooling adjacent violators."""
     levels, level_of = np.unique(scores, return_inverse=True)
     steps: list[tuple[float, float, float, float]] = []
     for high, ones, size in zip(levels, np.bincount(level_of, labels), np.bincount(level_of)):
@@ -104,7 +104,7 @@ def isotonic_curve(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray,
 
 
 def _bin_borders(values: np.ndarray) -> np.ndarray:
-    """``BINS - 1`` borders, each halfway between two values, spread evenly over the distinct ones."""
+    """``BINS - 1`` borders, each halfway between two values, spread over the distinct ones."""
     distinct = np.unique(values)
     if len(distinct) < 2:
         return np.full(BINS - 1, np.inf)

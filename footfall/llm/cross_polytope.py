@@ -2,8 +2,8 @@
 
 A hash rotates the vector at random and names the signed axis that is nearest. Three rounds of
 random signs and a fast Hadamard transform stand in for the rotation. A table's bucket joins several
-such hashes. Besides its own bucket a vector *probes* those that it missed most narrowly, which finds
-as many neighbours with far fewer tables.
+such hashes. Besides its own bucket a vector *probes* those that it missed most narrowly, which
+finds as many neighbours with far fewer tables.
 
 See Andoni and others, "Practical and optimal LSH for angular distance" (2015).
 """
@@ -31,7 +31,7 @@ class CrossPolytope:
 
     @classmethod
     def tuned(cls, buckets: float, cosine: float, miss_chance: float) -> "CrossPolytope":
-        """Tables of at least so many buckets that miss a pair at ``cosine`` no more often than given.
+        """Tables of so many buckets, enough to miss a pair at ``cosine`` only with that chance.
 
         The chance of a collision depends only on the angle, so random pairs can measure it.
         """
@@ -59,7 +59,8 @@ class CrossPolytope:
             nearest = np.argsort(-signed, axis=1, kind="stable")[:, : self.probes]
             reach = np.take_along_axis(signed, nearest, axis=1)
             buckets = (buckets[:, :, None] * 2 * axes + nearest[:, None]).reshape(len(units), -1)
-            costs = (costs[:, :, None] + (reach[:, :1] - reach)[:, None] ** 2).reshape(buckets.shape)
+            shortfalls = reach[:, :1] - reach
+            costs = (costs[:, :, None] + shortfalls[:, None] ** 2).reshape(buckets.shape)
             best = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
             buckets, costs = (np.take_along_axis(both, best, axis=1) for both in (buckets, costs))
         return buckets
@@ -83,7 +84,7 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def rotate(vectors: np.ndarray, seed: tuple[int, int]) -> np.ndarray:
-    """A pseudo-random rotation, after filling up with zeros to a power of two of ``AXES`` or more."""
+    """A pseudo-random rotation, after padding with zeros to a power of two of ``AXES`` or more."""
     count, length = vectors.shape
     width = max(AXES, 1 << (length - 1).bit_length())
     columns = np.zeros((width, count), np.float32)

@@ -1,7 +1,7 @@
 """Finding equal texts by their recipes of content-defined chunks, with DataFrame functions only.
 
 A text is cut where its own bytes say so, so equal passages give equal chunks wherever they stand.
-Each distinct chunk gets an identifier, and a text's *recipe* is the list of its chunks' identifiers.
+Each distinct chunk gets an identifier, and a text's *recipe* lists the identifiers of its chunks.
 Texts are equal exactly if their recipes are: an identifier is a hash that has been verified
 against the bytes, with a number that tells apart any different chunks of the same hash.
 

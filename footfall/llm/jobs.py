@@ -13,7 +13,7 @@ from footfall.llm.exact_duplicates import exact_duplicates
 from footfall.llm.licenses import scan_licenses
 from footfall.llm.mixing import Mix, measure, mix_sources, source_order
 from footfall.llm.near_duplicates import near_duplicates
-from footfall.llm.packing import pack_pieces
+from footfall.llm.packing import assemble_sequences, pack_pieces
 from footfall.llm.quality import QualityModel, fit_quality_model
 from footfall.llm.similar_vectors import link_similar_vectors
 from footfall.llm.tokenizing import token_pieces, tokenizer_file
@@ -53,7 +53,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from each document the lines that many documents of its source repeat."""
-    return without_boilerplate(read_corpus_table(spark, data_dir, "documents"))
+    return recounted(strip_boilerplate(read_corpus_table(spark, data_dir, "documents")))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +62,16 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 2048 tokens."""
+    """Tokenize the documents and give each piece its place in a sequence of 2048 tokens."""
     return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``packed_pieces``, but return the sequences themselves, with their token ids."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return assemble_sequences(pack_pieces(token_pieces(documents, tokenizer_file(TOKENIZER))))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity, holding a quarter of the labels out for evaluation."""
     held_out = _fold(4) == 2
@@ -102,6 +108,7 @@ JOBS = (
     documents_without_boilerplate,
     near_duplicate_classes,
     packed_pieces,
+    packed_sequences,
     toxicity_scores,
     document_licenses,
     exact_duplicate_groups,
@@ -120,13 +127,12 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return fit_quality_model(_examples(spark, data_dir, "quality", _held_out_for_quality()))
 
 
-def without_boilerplate(documents: DataFrame) -> DataFrame:
-    """The documents less their source's boilerplate, with any ``n_chars`` brought up to date."""
-    stripped = strip_boilerplate(documents)
+def recounted(documents: DataFrame) -> DataFrame:
+    """The documents with their ``n_chars``, if they have that column, made to fit their text."""
     if "n_chars" not in documents.columns:
-        return stripped
-    recounted = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return stripped.withColumn("n_chars", recounted)
+        return documents
+    kind = documents.schema["n_chars"].dataType
+    return documents.withColumn("n_chars", F.length("text").cast(kind))
 
 
 def weighted_mix(documents: DataFrame) -> Mix:

@@ -22,8 +22,8 @@ from footfall.runtime.shared import materialize
 BLOCK_WORDS = 2_048
 MAX_EPOCHS = 3
 
-# The points are cut into 2**12 cells, so that an equality join finds the source of a point.
-_CELL_BITS = 12
+# The points are cut into 2**20 cells, so that an equality join finds the source of a point.
+_CELL_BITS = 20
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,7 @@ from footfall.runtime.shared import materialize
 
 
 class Run(NamedTuple):
-    """``pieces`` of one length from ``first_rank`` on, ``per_sequence`` in each sequence of a range."""
+    """``pieces`` of one length from ``first_rank`` on, ``per_sequence`` in a row of sequences."""
 
     length: int
     first_rank: int
@@ -53,9 +53,8 @@ def pack_pieces(
     columns are kept, but for any of the two new names, and no pieces give no rows.
     """
     kept = pieces.drop("sequence_id", "offset")
-    stored = materialize(
-        kept.select("length", F.xxhash64(id_column, "piece").alias("draw"), F.struct("*").alias("row"))
-    )
+    draw = F.xxhash64(id_column, "piece").alias("draw")
+    stored = materialize(kept.select("length", draw, F.struct("*").alias("row")))
     # Counting all oversized pieces as one length keeps the histogram within the capacity.
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(length).count().collect())
@@ -97,7 +96,7 @@ def assemble_sequences(packed: DataFrame, *, id_column: str = "doc_id") -> DataF
 def plan_runs(histogram: Mapping[int, int], capacity: int) -> list[Run]:
     """Where the pieces go, given how many there are of each length.
 
-    A length splits at most two ranges, and a range's gap halves with nearly every run that it takes.
+    A length splits at most two ranges, and a range's gap halves with nearly every run it takes.
     So there are only some ``capacity * log(capacity)`` runs at most.
     """
     plan = _Plan(histogram, capacity)
@@ -132,7 +131,7 @@ class _Plan:
             insort(self._rooms, room)
 
     def best_fit(self, length: int) -> None:
-        """Place what is left of one length. The tightest gap stays the tightest until it is full."""
+        """Place the rest of one length. The tightest gap stays the tightest until it is full."""
         while left := self._left[length]:
             tightest = bisect_left(self._rooms, (length,))
             if tightest < len(self._rooms):

@@ -79,11 +79,11 @@ class Shingles:
 
 
 def signatures(shingles: Shingles, size: int) -> np.ndarray:
-    """``size`` shingles per text. Two texts agree in a slot with a chance equal to their similarity.
+    """``size`` shingles per text. The chance that two texts agree in a slot is their similarity.
 
     Each shingle arrives again and again, by a Poisson process whose rate is its weight, each time
     at a random slot; its hash seeds both. A slot keeps the shingle that arrives first. A shingle
-    stops once it is later than every slot of its text, so most shingles of a long text take one step.
+    stops once it is later than every slot of its text, which for most takes a single step.
     """
     texts = len(shingles.borders) - 1
     earliest, winners = np.full(texts * size, np.inf), np.zeros(texts * size, np.uint64)

@@ -123,7 +123,7 @@ def _log_count_ratios(examples: DataFrame) -> np.ndarray:
 
 
 def _dual_coordinate_descent(shard: pa.Table, ratios: np.ndarray, cost: float) -> np.ndarray:
-    """The weights, with the bias last, that minimise half their square plus ``cost`` times the loss.
+    """The weights, bias last, that minimise half their square plus ``cost`` times the hinge loss.
 
     Each step finds the best multiplier for one example, between 0 and ``cost``, given the others.
     """

@@ -48,7 +48,7 @@ class _Search:
     anchors: dict[int, np.ndarray]
 
     def describe(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's ``buckets``, its ``sketch`` and the number of its ``anchor``, if any."""
+        """Add each vector's ``buckets``, its ``sketch`` and its ``anchor``, if it has one."""
         for rows in _of_one_length(batches):
             units = _units(rows["vector"])
             anchors = self.anchors.get(units.shape[1], units[:1] * 0)

@@ -39,7 +39,7 @@ stripped AS (
         coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_boilerplate), '') AS rest
     FROM judged GROUP BY doc_id
 )
-SELECT doc_id, rest AS text, lang, source, if(lines_removed > 0, length(rest), n_chars) AS n_chars,
+SELECT doc_id, rest AS text, lang, source, length(rest) AS n_chars,
     coalesce(lines_removed, 0) AS lines_removed
 FROM documents LEFT JOIN stripped USING (doc_id)
 """

@@ -45,8 +45,9 @@ def token_pieces(
     Only documents longer than ``capacity`` are cut. The first piece takes the remainder, so a
     document's end always has a full context. ``token_ids`` are little-endian 32-bit integers.
 
-    A null text counts as empty and gives one piece of ``end_id`` alone. Every row is cut on its own,
-    also a repeated one or one with a null id. Other columns are ignored; no documents give no rows.
+    A null text counts as empty and gives one piece of ``end_id`` alone. Every row is cut on its
+    own, also a repeated one or one with a null id. Other columns are ignored, and no documents
+    give no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

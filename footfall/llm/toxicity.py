@@ -52,7 +52,7 @@ class ToxicityModel:
             rows = _describe(texts, Lexicon(*shared.value), np.zeros(len(texts), int))
             return pa.array(trees.probability(rows))
 
-        return toxicity_score(text)
+        return toxicity_score(F.make_valid_utf8(text))
 
 
 def fit_toxicity_model(examples: DataFrame, *, max_terms: int = MAX_TERMS) -> ToxicityModel:

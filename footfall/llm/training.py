@@ -37,6 +37,6 @@ def labelled_examples(
         documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
         .join(F.broadcast(chosen), "id")
         .groupBy("id", "label")
-        .agg(F.coalesce(F.min("text"), F.lit("")).alias("text"))
+        .agg(F.make_valid_utf8(F.coalesce(F.min("text"), F.lit(""))).alias("text"))
         .select("text", "label")
     )

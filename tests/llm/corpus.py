@@ -11,7 +11,7 @@ from tests.tables import frame
 
 DOCUMENTS = Layout(
     "documents",
-    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    dict(doc_id="bigint", text="string", lang="string", source="string", n_chars="bigint"),
 )
 LABELS = Layout("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 PAGES = Layout("pages", {"page_id": "bigint", "url": "string"})
@@ -31,7 +31,8 @@ def prose(seed: int, words: int) -> str:
     for place in range(words):
         word = "".join(chance.choices(_SYLLABLES, k=chance.choice([1, 2, 2, 3, 4])))
         starts = place == 0 or written[-1].endswith(".")
-        written.append((word.capitalize() if starts else word) + chance.choice([*[""] * 9, ".", ","]))
+        mark = chance.choice([*[""] * 9, ".", ","])
+        written.append((word.capitalize() if starts else word) + mark)
     return " ".join(written)
 
 
@@ -51,7 +52,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Rows of id, text and perhaps a source, with clashing columns."""
     filled = [(*row, "site")[:3] for row in rows]
-    return with_clashing_columns(frame(spark, filled, doc_id="bigint", text="string", source="string"))
+    table = frame(spark, filled, doc_id="bigint", text="string", source="string")
+    return with_clashing_columns(table)
 
 
 def smallest_reachable(nodes: Iterable[Hashable], links: Iterable[Sequence]) -> dict:

@@ -95,7 +95,8 @@ def test_dense_features():
     # The insults are made up for the test.
     texts = pa.array(["“You”, 1D10T!!", "an idiot is far from you", "sooo s i l l y", None])
     nothing = Lexicon(np.zeros(0, np.int64), np.zeros((0, 1)))
-    features = dict(zip(FEATURE_NAMES, dense_features(texts, nothing, np.zeros(4, int)).T, strict=True))
+    rows = dense_features(texts, nothing, np.zeros(4, int))
+    features = dict(zip(FEATURE_NAMES, rows.T, strict=True))
     expected = {
         "insult_density": [1 / 2, 1 / 6, 0, 0],
         "second_person_proximity": [1, 1 / 4, 0, 0],

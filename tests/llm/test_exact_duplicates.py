@@ -42,7 +42,7 @@ def plainly(rows) -> list[tuple]:
     for content, group in groups.items():
         keep_id, _ = min(group, key=lambda row: (-row[1], row[0] is None, row[0]))
         digest = hashlib.sha256(content.encode()).hexdigest()
-        expected += [(doc_id, keep_id, len(group), doc_id == keep_id, digest) for doc_id, _ in group]
+        expected += [(own, keep_id, len(group), own == keep_id, digest) for own, _ in group]
     return in_order(expected)
 
 
@@ -63,7 +63,7 @@ def test_no_documents(spark):
 def test_an_insertion_changes_only_the_chunks_around_it(spark, text):
     contents = [text.encode(), f"new start {text}".encode()]
     rows = frame(spark, [(content,) for content in contents], content="binary")
-    before, after = (row[0] for row in rows.select(exact.content_chunks(F.col("content"))).collect())
+    (before,), (after,) = rows.select(exact.content_chunks(F.col("content"))).collect()
     assert [b"".join(before), b"".join(after)] == contents
-    assert all(exact.MIN_CHUNK_BYTES <= len(chunk) <= exact.MAX_CHUNK_BYTES for chunk in before[:-1])
+    assert all(exact.MIN_CHUNK_BYTES <= len(each) <= exact.MAX_CHUNK_BYTES for each in before[:-1])
     assert len(before) > 50 and len(set(map(bytes, after)) - set(map(bytes, before))) <= 3

@@ -46,7 +46,7 @@ def test_members_of_different_groups_meet_once_and_a_huge_group_costs_little(spa
 
 def test_a_busy_key_is_dealt_over_the_partitions(spark, busy_from):
     busy_from(100)
-    rows = spark.range(9_000).withColumn("key", F.when(F.col("id") < 6_000, F.col("id")).otherwise(0))
+    rows = spark.range(9_000).selectExpr("id", "if(id < 6000, id, 0) AS key")
     table = rows.groupBy("key").count().hint("merge")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

@@ -31,7 +31,7 @@ CASES = [
     (MIT.split("#\n")[0] + AS_IS, ["MIT-0"], "permissive"),
     (GPL % ("", "2"), ["GPL-2.0"], "copyleft"),
     (GPL % ("Lesser ", "2.1"), ["LGPL-2.1"], "copyleft"),
-    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
+    ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
     ("Distributed under the GPLv3", ["GPL-3.0"], "copyleft"),
     ("Released under the GPL.", ["GPL"], "copyleft"),
     ("a | b |\nLicensed under the Apache License, Version 2.0.\nc", ["Apache-2.0"], "permissive"),

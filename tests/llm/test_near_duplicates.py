@@ -58,7 +58,8 @@ def test_classes_agree_with_comparing_all_pairs(spark, busy_from):
             texts.append(with_words_changed(original, places, "xy"[copy % 2]))
     drifting = prose(9, 200)
     for step in range(12):
-        texts.append(drifting := with_words_changed(drifting, range(step * 15, step * 15 + 15, 5), "z"))
+        drifting = with_words_changed(drifting, range(step * 15, step * 15 + 15, 5), "z")
+        texts.append(drifting)
     texts += [*[texts[0].upper()] * 30, *(prose(seed, 50) for seed in range(20, 40))]
     chance.shuffle(texts)
 

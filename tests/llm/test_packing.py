@@ -15,7 +15,8 @@ from footfall.llm.tokenizing import Encoder, token_pieces, tokenizer_file
 from tests.llm.corpus import documents, prose
 from tests.tables import frame, in_order, rows_of
 
-AWKWARD = [*"aZs't1.<|é日à🙂 \n\t\x00\x1c\x85\xa0\u2003\u2028\u3000\u0301", "'re", "  ", "<|endoftext|>"]
+AWKWARD = [*"aZs't1.<|é日à🙂 \n\t\x00\x1c\x85\xa0\u2003\u2028\u3000\u0301"]
+AWKWARD += ["'re", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER, "word_bpe_49k.json"])

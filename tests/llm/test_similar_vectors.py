@@ -42,7 +42,7 @@ def test_links_agree_with_comparing_all_pairs(spark, busy_from):
     busy_from(50)
     random = np.random.default_rng(2)
     clusters = [(400, 0.05), (150, 0.23), (60, 0.0), *[(3, 0.2)] * 60, *[(1, 0.0)] * 500]
-    parts = [random.normal(size=64) + spread * random.normal(size=(n, 64)) for n, spread in clusters]
+    parts = [random.normal(size=64) + noise * random.normal(size=(n, 64)) for n, noise in clusters]
     vectors = random.permutation(np.concatenate(parts)).astype(np.float32)
 
     is_link = (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)

@@ -31,11 +31,12 @@ def judged(spark, pages, rules=RULES):
 
 def fits(rule: str, host: str, path: str) -> bool:
     rule_host, slash, rest = rule.removesuffix("$").partition("/")
-    wanted = [".*".join(map(re.escape, part.split("*"))) for part in (rule_host.lower(), slash + rest)]
+    parts = rule_host.lower(), slash + rest
+    of_host, of_path = (".*".join(map(re.escape, part.split("*"))) for part in parts)
     labels = host.split(".")
     domains = (".".join(labels[skipped:]) for skipped in range(len(labels)))
     match_path = re.fullmatch if rule.endswith("$") else re.match
-    return any(re.fullmatch(wanted[0], domain) for domain in domains) and match_path(wanted[1], path)
+    return any(re.fullmatch(of_host, domain) and match_path(of_path, path) for domain in domains)
 
 
 def test_the_index_finds_every_fitting_rule(spark, either_plan):
@@ -44,7 +45,8 @@ def test_the_index_finds_every_fitting_rule(spark, either_plan):
     hosts = map("".join, product(labels, labels, ["test", "invalid", "example"]))
     paths = ["", "/", "/en", "/en/1", "/a.exe", "/a.exe/b", "/a+b(c", "/door", "/~x"]
     for page_id, (host, path) in enumerate(product(hosts, paths)):
-        pages.append((page_id, f"https://{host.upper()}{path}{chance.choice(['', '?q=/en/', '#x'])}"))
+        ending = chance.choice(["", "?q=/en/", "#x"])
+        pages.append((page_id, f"https://{host.upper()}{path}{ending}"))
         fitting = [(len(r), v, r) for r, v in RULES if r and v and fits(r, host, path)]
         _, verdict, rule = max(fitting, default=(0, "allow", None))
         expected.append((page_id, host, path, rule, verdict))
@@ -78,7 +80,8 @@ def test_no_pages_or_no_rules(spark):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    counts = frame(spark, [("", 9), ("test", 9), ("en", 5), ("shop", 2)], token="string", urls="int")
+    held = [("", 9), ("test", 9), ("en", 5), ("shop", 2)]
+    counts = frame(spark, held, token="string", urls="int")
     rules = [("shop.test/en/", ""), ("test/en/", ""), ("test/en", ""), ("shop*/*en", "")]
     index = index_rules(frame(spark, rules, rule="string", verdict="string"), counts)
     assert dict(rows_of(index.select("rule", "token"))) == {
