@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import jobs
+from footfall.llm.boilerplate import strip_boilerplate
 from footfall.llm.near_duplicates import near_duplicates
 from footfall.runtime.shared import materialize
 
@@ -22,9 +23,7 @@ def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many documents of a source repeat. All rows stay, even emptied ones."""
-    # The operator's own count must not displace a column of that name.
-    renamed = docs.withColumnRenamed("lines_removed", "lines_removed as given")
-    return jobs.without_boilerplate(renamed).drop("lines_removed").toDF(*docs.columns)
+    return jobs.recounted(strip_boilerplate(docs, count_column=None))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,15 +41,18 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A document comes once for each time that the mix takes it, under its own id. Texts stay whole:
     the one document per source that the mix takes in part counts if at least half of it is taken.
-    Documents without words go. Rows with the same id and source, null or not, are one document.
+    Documents without words go. Rows of a source with the same id are one document; a row without
+    an id is known by its text.
     """
-    key = F.struct(F.col("doc_id").alias("id"), "source").alias("key")
-    times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int")
-    usage = jobs.weighted_mix(docs).usage().withColumnRenamed("id", "doc_id")
+    identity = F.coalesce("doc_id", F.xxhash64("text"))
+    usage = jobs.weighted_mix(docs.select(identity.alias("doc_id"), "source", "text")).usage()
+    times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("times")
+    wanted = usage.groupBy(F.struct("id", "source").alias("key")).agg(times).where("times > 0")
     return (
-        docs.select(key, F.struct("*").alias("document"))
+        docs.select(F.struct(identity.alias("id"), "source"), F.struct("*"))
+        .toDF("key", "document")
         .dropDuplicates(["key"])
-        .join(usage.groupBy(key).agg(times.alias("times")).where("times > 0"), "key")
+        .join(wanted, "key")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
         .select("document.*")
     )
