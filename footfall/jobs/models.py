@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import SECOND_MS
-from footfall.models import conversion, next_page, oddness, pauses, returning, segments
+from footfall.layouts import USER_LABELS
+from footfall.models import conversion, next_page, oddness, pauses, returning, scripts, segments
 from footfall.models.classifier import with_score
 from footfall.models.load_forecast import forecast_week
 from footfall.operators.clicks import number_clicks
@@ -20,7 +21,7 @@ from footfall.plans.results import start_time
 from footfall.rules import GAP_MS
 from footfall.runtime.shared import materialize
 from footfall.sinks.output import OutputFolder
-from footfall.sources.tables import logged_events
+from footfall.sources.tables import logged_events, read_table
 
 CUTOFF_MS = int(datetime(2025, 2, 24, tzinfo=UTC).timestamp()) * SECOND_MS
 
@@ -121,3 +122,15 @@ def unusual_sessions(
     normal = OutputFolder(spark, output_dir).table(oddness.NORMAL_TRAITS)
     normal.replace(oddness.fit_normal_traits(sessions))
     return oddness.with_oddness(normal.read(), sessions)
+
+
+def script_user_prediction(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, gap_ms: int = GAP_MS
+) -> DataFrame:
+    """Score every user by the chance of being a script, learned from the verdicts of staff."""
+    sessions = oddness.session_traits(logged_events(spark, data_dir), gap_ms)
+    labels = read_table(spark, data_dir, USER_LABELS)
+    examples = materialize(scripts.user_examples(sessions, labels, gap_ms))
+    fitted = scripts.fit_script_model(examples)
+    model = _saved(fitted, OutputFolder(spark, output_dir), "script_model")
+    return with_score(model, examples).select("user_id", "is_script", "held_out", "score")

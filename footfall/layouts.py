@@ -103,6 +103,10 @@ SESSION_DELIVERIES = Layout(
     {"delivery_id": "bigint", "batch_id": "bigint", **SESSION_RESULTS.columns},
 )
 
+USER_LABELS = Layout(
+    "user_labels", {"label_id": "bigint", "user_id": "string", "is_script": "boolean"}
+)
+
 # Sessions as the operators return them, with times in epoch milliseconds.
 SESSION_SPANS = Layout(
     "session_spans",

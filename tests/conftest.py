@@ -47,7 +47,7 @@ def either_plan(request: pytest.FixtureRequest, busy_from: Callable[[int], None]
 def shop_dir() -> str:
     """Some weeks of a shop's traffic."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds the data folder sf0.01", False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the data folders", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -23,6 +23,7 @@ def empty_dir(tmp_path_factory):
         layouts.SESSION_RESULTS,
         layouts.AGGREGATED_COUNTS,
         layouts.SESSION_DELIVERIES,
+        layouts.USER_LABELS,
         TYPED_EVENTS,
     ):
         write_table(folder, layout, [])

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -193,6 +194,15 @@ def test_a_script_stands_out_among_shoppers(spark, shop_dir, tmp_path):
     assert caught["script"] == 1 and caught["crawler"] > 0.7
 
 
+def test_held_out_scripts_are_told_from_people(spark, shop_dir):
+    # Scripts are rare, so only the larger data folder has enough of them.
+    scored = models.script_user_prediction(spark, str(Path(shop_dir).with_name("sf0.1")))
+    judged = scored.where("held_out AND is_script IS NOT NULL").select("is_script", "score")
+    verdicts, scores = zip(*judged.collect(), strict=True)
+    assert sum(verdicts) >= 5 and area_under_curve(verdicts, scores) > 0.9
+    assert not scored.where("is_script IS NULL").isEmpty()
+
+
 @pytest.mark.parametrize(
     "job", [models.session_goal_prediction, models.user_return_prediction, models.user_segments]
 )
