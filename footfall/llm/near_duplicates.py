@@ -110,61 +110,57 @@ def near_duplicates(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_weight: int = 1_024,
+    block_weight: int = 256,
 ) -> DataFrame:
     """Each row's integer id with its ``class_id`` and whether it is ``kept``.
 
     Two texts are linked if the probability Jaccard index of their lower-case word shingles reaches
-    the threshold. A class is all that links connect, and is named by its smallest id, which is kept.
+    the threshold. A class is all that links connect, named by its smallest id, which is kept.
     ``block_weight`` bounds the memory of a task; it does not change the result.
 
     A text shorter than a shingle is linked only to texts with the same words. So null, empty and
-    blank texts form one class. Rows with the same id are in the same class, and a row with a null
-    id is kept, with a null class. Other columns are ignored, and no documents give no rows.
+    blank texts form one class. Every row gets the class of its text; two classes that would have
+    the same name are one. A row with a null id is kept, with a null class. Other columns are
+    ignored, and no documents give no rows.
     """
-    texts = documents.select(
-        F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text")
-    )
+    text = F.make_valid_utf8(F.coalesce(text_column, F.lit("")))
+    texts = documents.select(F.col(id_column).cast("long"), text).toDF("id", "text")
     sketch = F.arrow_udf(likeness.sketch, "fingerprint binary, signature binary")("text")
     weight = 1 + F.floor(F.octet_length("text") / _BYTES_PER_WEIGHT)
     sketched = materialize(
         texts.select("id", weight.alias("weight"), sketch.alias("s")).select("id", "weight", "s.*")
     )
-    copies = materialize(
-        sketched.groupBy("fingerprint").agg(F.min("id").alias("node"), F.count("*").alias("rows"))
+    distinct = materialize(
+        sketched.where(F.isnotnull("id"))
+        .groupBy("fingerprint", "signature")
+        .agg(F.min("id").alias("id"), F.max("weight").alias("weight"), F.count("*").alias("rows"))
     )
-    rows = materialize(
-        look_up(sketched.drop("signature"), copies, ["fingerprint"], load="rows", spread_by="id")
+    classes = _classes(distinct, texts, likeness, block_weight).toDF("id", "component")
+    labels = materialize(
+        distinct.join(classes, "id", "left")
+        .where((F.col("rows") > 1) | F.isnotnull("component"))
+        .select("fingerprint", "rows", F.coalesce("component", "id").alias("label"))
     )
-    distinct = sketched.join(copies.toDF("fingerprint", "id", "rows"), ["id", "fingerprint"], "semi")
-    classes = _classes(distinct, texts, _links_by_id(rows), likeness, block_weight)
-
-    labels = materialize(copies.join(classes, "node").select("fingerprint", "rows", "component"))
-    class_id = F.when(F.isnotnull("id"), F.coalesce("component", "node"))
-    return look_up(
-        rows.drop("rows"), labels, ["fingerprint"], load="rows", spread_by="id", how="left"
-    ).select(
+    labelled = look_up(sketched, labels, ["fingerprint"], load="rows", spread_by="id", how="left")
+    class_id = F.when(F.isnotnull("id"), F.coalesce("label", "id"))
+    return labelled.select(
         F.col("id").alias(id_column),
         class_id.alias("class_id"),
         class_id.eqNullSafe(F.col("id")).alias("kept"),
     )
 
 
-def _links_by_id(rows: DataFrame) -> DataFrame:
-    """Links between the different texts of one id, by way of that id."""
-    ambiguous = rows.groupBy("id").agg((F.min("node") != F.max("node")).alias("differs"))
-    return rows.join(ambiguous.where("differs"), "id").select("id", "node")
-
-
 def _classes(
-    distinct: DataFrame, texts: DataFrame, known: DataFrame, likeness: Likeness, block_weight: int
+    distinct: DataFrame, texts: DataFrame, likeness: Likeness, block_weight: int
 ) -> DataFrame:
-    """The connected components of the distinct texts, given some ``known`` links."""
+    """The connected components of the distinct texts, each known by its smallest id."""
     members = _shared_buckets(distinct, likeness)
     # A text close to the middle of its group is in the group's largest buckets.
     centrality = materialize(members.groupBy("id").agg(F.sum("size").alias("centrality")))
     candidates = materialize(
-        rows_with_ids(texts, centrality.select("id")).join(distinct.select("id", "signature"), "id")
+        rows_with_ids(texts, centrality.select("id"))
+        .join(distinct.select("id", "signature"), "id")
+        .distinct()
     )
 
     def links(tiled: DataFrame) -> DataFrame:
@@ -174,9 +170,7 @@ def _classes(
         with_texts = likely.join(candidates, ["id", "signature"])
         return map_tiles(with_texts, likeness.verify, "one long, other long")
 
-    first = connected_components(
-        links(_around_pivots(members, centrality, block_weight)).union(known)
-    )
+    first = connected_components(links(_around_pivots(members, centrality, block_weight)))
     grouped = members.join(first.toDF("id", "component"), "id", "left").select(
         "bucket", "band", "id", "weight", F.coalesce("component", "id").alias("group")
     )
