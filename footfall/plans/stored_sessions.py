@@ -74,10 +74,8 @@ def with_stored_history(results: DataFrame, stored: DataFrame) -> DataFrame:
     Both are laid on one time line per user and counted along it; they are never paired.
     """
     is_stored, start = F.col("is_stored"), F.col("session_start_time")
-    time_line = (
-        stored.join(results.select("user_id").distinct(), "user_id", "left_semi")
-        .select(*_KEY, F.lit(True).alias("is_stored"))
-        .unionByName(results.withColumn("is_stored", F.lit(False)), allowMissingColumns=True)
+    time_line = stored.select(*_KEY, F.lit(True).alias("is_stored")).unionByName(
+        results.withColumn("is_stored", F.lit(False)), allowMissingColumns=True
     )
     counted = with_running_totals(
         time_line,
@@ -85,7 +83,6 @@ def with_stored_history(results: DataFrame, stored: DataFrame) -> DataFrame:
         order=[F.unix_micros(start), is_stored.cast("int")],
         sums={"stored_sessions": is_stored.cast("bigint")},
         maxima={"last_stored_start": F.when(is_stored, start)},
-        sampled_from=stored.select("user_id").union(results.select("user_id")),
     )
     history = ["stored_sessions", "last_stored_start"]
     return counted.where(~is_stored).select(*results.columns, *history)

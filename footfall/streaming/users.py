@@ -1,5 +1,7 @@
 """Streams that combine closed sessions with what is stored about their users."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +39,8 @@ def keep_user_totals(stream: ActivityStream) -> ParquetTable:
     table = stream.output.table(USER_TOTALS)
 
     def deliver(sessions: DataFrame, batch: str) -> None:
-        def of_these_users(rows: DataFrame) -> DataFrame:
-            return rows.join(sessions.select("user_id").distinct(), "user_id", "left_semi")
-
         if parts := table.parts_of(sessions):
-            stored = table.read(parts=parts, narrow=of_these_users)
+            stored = table.read(parts=parts, narrow=partial(_of_the_users_in, sessions))
             table.upsert(_add_sessions(stored, sessions), batch)
 
     deliver_closed_sessions(stream, deliver)
@@ -54,12 +53,17 @@ def mark_returning_sessions(stream: ActivityStream, stored: DataFrame) -> Parque
 
     def deliver(sessions: DataFrame, batch: str) -> None:
         if not sessions.isEmpty():
-            table.upsert(with_stored_history(as_results(sessions), stored), batch)
+            with staged(_of_the_users_in(sessions, stored.select(*SESSION_RESULTS.key))) as history:
+                table.upsert(with_stored_history(as_results(sessions), history), batch)
 
     deliver_closed_sessions(stream, deliver)
     return table
 
 
+def _of_the_users_in(sessions: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.join(sessions.select("user_id").distinct(), "user_id", "left_semi")
+
+
 def _add_sessions(totals: DataFrame, sessions: DataFrame) -> DataFrame:
     counted_until = F.col("counted_until_ms")
     uncounted = (
