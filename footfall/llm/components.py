@@ -10,10 +10,10 @@ from footfall.runtime.shared import materialize, staged
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, the smallest node reachable, unless it is that.
 
-    ``links`` has the two ends of each link, in any direction. In a round every node takes its
+    ``links`` has the two ends of each link, in any direction. In a pass every node takes its
     smallest neighbour as its parent. A link to a parent then moves on to the grandparent, and any
     other link moves to the parents of its ends. That keeps the components, never adds links, and
-    halves long chains. Each round is stored, so a lost executor repeats only its running tasks.
+    halves long chains. Each pass is stored, so a lost executor repeats only its running tasks.
     """
     links = _stored(links)
     while True:

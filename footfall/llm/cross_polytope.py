@@ -1,6 +1,6 @@
 """Cross-polytope hashing of unit vectors, inside tasks.
 
-A hash rotates the vector at random and names the signed axis that is nearest. Three rounds of
+A hash rotates the vector at random and names the signed axis that is nearest. Three passes of
 random signs and a fast Hadamard transform stand in for the rotation. A table's bucket joins several
 such hashes. Besides its own bucket a vector *probes* those that it missed most narrowly, which
 finds as many neighbours with far fewer tables.

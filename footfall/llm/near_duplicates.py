@@ -32,7 +32,6 @@ _BYTES_PER_WEIGHT = 8_192
 _SCREEN_DEVIATIONS = 4.5
 _ROUNDING = 1e-9
 _NO_BAND = -1
-_TILE_SCHEMA = "bucket long, tile long, side int, band int, id long, group long, signature binary"
 
 
 @dataclass(frozen=True)
@@ -164,9 +163,7 @@ def _classes(
     )
 
     def links(tiled: DataFrame) -> DataFrame:
-        columns = [field.split()[0] for field in _TILE_SCHEMA.split(", ")]
-        signed = tiled.join(candidates.drop("text"), "id").select(columns)
-        likely = map_tiles(signed, likeness.screen, _TILE_SCHEMA)
+        likely = map_tiles(tiled.join(candidates.drop("text"), "id"), likeness.screen)
         with_texts = likely.join(candidates, ["id", "signature"])
         return map_tiles(with_texts, likeness.verify, "one long, other long")
 

@@ -34,9 +34,6 @@ _SAMPLED_PER_ANCHOR = 4
 _SCREEN_DEVIATIONS = 5.5
 _ROUNDING = 1e-9
 _ROWS_AT_ONCE = 1_024
-_TILE_SCHEMA = (
-    "bucket long, tile long, side int, id long, group long, table int, probe int, sketch binary"
-)
 
 
 @dataclass(frozen=True)
@@ -219,9 +216,7 @@ def _compare_in_tiles(vectors: DataFrame, search: _Search, block_rows: int) -> D
         F.lit(1).alias("weight"),
         *("id", "group", "sketch"),
     )
-    columns = [field.split()[0] for field in _TILE_SCHEMA.split(", ")]
-    tiled = deal_into_tiles(visits, block_rows).select(columns)
-    likely = map_tiles(tiled, search.screen, _TILE_SCHEMA)
+    likely = map_tiles(deal_into_tiles(visits, block_rows), search.screen)
     with_vectors = likely.join(vectors.select("id", "vector", "copies", "buckets"), "id")
     return map_tiles(with_vectors, search.verify, "id long, group long, joined long, links long")
 

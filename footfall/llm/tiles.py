@@ -61,11 +61,12 @@ def deal_into_tiles(members: DataFrame, block_weight: int) -> DataFrame:
 
 
 def map_tiles(
-    tiled: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    tiled: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str = ""
 ) -> DataFrame:
     """Apply a function to the rows of each tile, sorted by id. A task holds one tile at a time.
 
-    Most tiles have a handful of rows, so they share Arrow batches on the way in and out.
+    The results have the given ``schema``, or else that of the tiles. Most tiles have a handful of
+    rows, so they share Arrow batches on the way in and out.
     """
 
     def work_through(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +80,7 @@ def map_tiles(
             yield pa.concat_batches(results)
 
     dealt = tiled.repartition(shuffle_partitions(tiled.sparkSession), *TILE)
-    return dealt.sortWithinPartitions(*TILE, "id").mapInArrow(work_through, schema)
+    return dealt.sortWithinPartitions(*TILE, "id").mapInArrow(work_through, schema or tiled.schema)
 
 
 def as_matrix(column: pa.Array, kind: type) -> np.ndarray:

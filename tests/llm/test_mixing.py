@@ -1,4 +1,4 @@
-"""Targets against sharing out the excess round by round, and the evenness of the schedule."""
+"""Targets against sharing out the excess step by step, and the evenness of the schedule."""
 
 from collections import Counter, defaultdict
 from random import Random
