@@ -10,7 +10,7 @@ import sys
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.runtime.shared import materialize
+from footfall.runtime.shared import materialize, shuffle_partitions
 
 DAMPING = 0.85
 RANK_TOLERANCE = 5e-7
@@ -32,7 +32,13 @@ def page_rank(
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, got {damping}")
     numbered = materialize(pages.withColumn("page", F.monotonically_increasing_id()))
-    routes = materialize(_routes(numbered, links, damping))
+    # Laid out once like the state, the routes need no shuffle or sort in any step.
+    routes = (
+        materialize(_routes(numbered, links, damping))
+        .repartition(shuffle_partitions(pages.sparkSession), "source")
+        .sortWithinPartitions("source")
+        .persist()
+    )
     visits = F.col("visits")
     change = visits - F.col("previous")
 
@@ -52,6 +58,7 @@ def page_rank(
         if number < ACCELERATED_PASSES:
             # Scaling the visits until they balance removes the error that all pages share.
             state = state.withColumn("visits", visits / (1 - mean_change))
+    routes.unpersist()
     return state.join(numbered, "page").select("url", (visits / total).alias("score"))
 
 
@@ -141,8 +148,8 @@ def shortest_depths(pages: DataFrame, links: DataFrame, origin: str) -> DataFram
 def _trails(links: DataFrame) -> DataFrame:
     """Each ``url`` with a single link leading in, and its ``distance`` from its ``junction``.
 
-    Every round doubles how far a page looks back. Pages on a ring never find a junction, so the
-    rounds end when no more pages do.
+    Every pass doubles how far a page looks back. Pages on a ring never find a junction, so the
+    passes end when no more pages do.
     """
     trails = materialize(
         links.groupBy(F.col("to_url").alias("url"))

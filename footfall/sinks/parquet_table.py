@@ -116,8 +116,7 @@ class ParquetTable:
 
     def compact(self) -> None:
         """Write each part anew that a read would have to combine from several writes."""
-        parts = [part for part, folders in self._live().items() if len(folders) > 1]
-        if parts or self.layout.part:
+        if parts := [part for part, folders in self._live().items() if len(folders) > 1]:
             self._write(self.read(parts=parts), _REWRITE, parts=parts)
 
     def discard_history(self, before: str | None = None) -> list[str]:
