@@ -5,16 +5,18 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import WEEK_MS
+
 # Text keys of the results tables are VARCHAR(255), counted in code points.
 MAX_KEY_LENGTH = 255
-# Days that lie this many apart share a part of a table, so wrong clocks cannot multiply the parts.
-DAY_PARTS = 1_024
-HASH_PARTS = 16
+# Periods that lie this many apart share a part, so wrong clocks cannot multiply a table's parts.
+TIME_PARTS = 1_024
+HASH_PARTS = 8
 
 
-def by_day(epoch_ms: str) -> str:
+def by_time(epoch_ms: str, period_ms: int = WEEK_MS) -> str:
     """The ``part`` for a key that holds a time, given as SQL. Without a time it is that of 0."""
-    return f"CAST(pmod(floor(zeroifnull({epoch_ms}) / 86400000BD), {DAY_PARTS}) AS INT)"
+    return f"CAST(pmod(zeroifnull({epoch_ms}), {TIME_PARTS * period_ms}L) DIV {period_ms} AS INT)"
 
 
 def by_hash(column: str) -> str:
@@ -88,14 +90,14 @@ SESSION_RESULTS = Layout(
     "session_results",
     {"user_id": "string", "total_clicks": "bigint", "session_start_time": "timestamp"},
     key=("user_id", "session_start_time"),
-    part=by_day("unix_millis(session_start_time)"),
+    part=by_time("unix_millis(session_start_time)"),
 )
 
 AGGREGATED_COUNTS = Layout(
     "aggregated_counts",
     {"group_key": "string", "count_value": "bigint", "window_end_time": "timestamp"},
     key=("group_key",),
-    part=by_day("TRY_CAST(substring_index(group_key, '|', -1) AS BIGINT)"),
+    part=by_time("TRY_CAST(substring_index(group_key, '|', -1) AS BIGINT)"),
 )
 
 SESSION_DELIVERIES = Layout(

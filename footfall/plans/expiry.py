@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY_MS, WEEK_MS, clamped_timestamp, floor_to
-from footfall.layouts import SESSION_RESULTS, Layout, by_day
+from footfall.layouts import SESSION_RESULTS, Layout, by_time
 from footfall.sinks.delivery import KeyedTable
 from footfall.sinks.output import OutputFolder
 from footfall.sinks.parquet_table import ParquetTable
@@ -24,7 +24,7 @@ WEEKLY_TOTALS = Layout(
         "uncounted_sessions": "bigint",
     },
     key=("user_id", "period_start"),
-    part=by_day("unix_millis(period_start)"),
+    part=by_time("unix_millis(period_start)"),
 )
 
 _EXPIRING = Layout("expiring_sessions", SESSION_RESULTS.columns)

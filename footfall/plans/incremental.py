@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY_MS, floor_to
-from footfall.layouts import SESSION_SPANS, Layout, by_day
+from footfall.layouts import SESSION_SPANS, Layout, by_time
 from footfall.operators.sessions import GAPS_PER_SLICE, Measure, sessionize_sliced
 from footfall.rules import GAP_MS, require_positive
 from footfall.sinks.output import OutputFolder
@@ -16,7 +16,7 @@ LOADED_SESSIONS = Layout(
     "loaded_sessions",
     {**SESSION_SPANS.columns, "load_day": "date", "change_type": "string"},
     SESSION_SPANS.key,
-    by_day("first_ts"),
+    by_time("first_ts", DAY_MS),
 )
 # The days that sessions run into, each with the days on which those sessions start.
 _OVERNIGHT = Layout(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from footfall.layouts import Layout
 from footfall.runtime.files import Files, escape_glob
-from footfall.runtime.shared import shuffle_partitions
 
 DELETED = "_deleted"
 WRITES_BETWEEN_COMPACTIONS = 32
@@ -175,11 +174,7 @@ class ParquetTable:
         if self.layout.part:
             for part in parts:
                 self._files.make_folder(f"{path}/{_PART}={part}")
-            # Ranges give every task a like share and few files, however the rows fall into parts.
-            by_part = stored.withColumn(_PART, F.expr(self.layout.part)).repartitionByRange(
-                shuffle_partitions(self._spark), _PART, F.hash(*self.layout.key)
-            )
-            writer = by_part.write.partitionBy(_PART)
+            writer = stored.withColumn(_PART, F.expr(self.layout.part)).write.partitionBy(_PART)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("append").parquet(path)
         self._writers_view.append(_Write(number, kind, batch, path, self._folders(path)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR_MS, MAX_EPOCH_MS, MINUTE_MS, floor_to
-from footfall.layouts import Layout, by_day
+from footfall.layouts import Layout, by_time
 from footfall.operators.arrivals import arrival_lag_ms
 from footfall.operators.ranking import top_per_group
 from footfall.sinks.parquet_table import ParquetTable
@@ -25,13 +25,13 @@ SESSIONS_PER_MINUTE = Layout(
         "single_click_sessions": "bigint",
     },
     key=("minute_start",),
-    part=by_day("unix_millis(minute_start)"),
+    part=by_time("unix_millis(minute_start)"),
 )
 TRENDING_PAGES = Layout(
     "trending_pages",
     {"window_start": "timestamp", "place": "int", "url": "string", "page_views": "bigint"},
     key=("window_start", "place"),
-    part=by_day("unix_millis(window_start)"),
+    part=by_time("unix_millis(window_start)"),
 )
 ARRIVAL_LAG = Layout(
     "arrival_lag",

@@ -51,6 +51,8 @@ class OpenSessions:
 
     def watermark_ms(self, before: str | None = None) -> int:
         """The newest event time less the delay. That event's session is always still here."""
+        if not self._table.batches():
+            return -self._rules.delay_ms
         newest = self._table.read(before=before).agg(F.max("last_ts")).first()[0]
         return (newest or 0) - self._rules.delay_ms
 
