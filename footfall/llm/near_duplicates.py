@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.batches import limit_arrow_batches
 from footfall.llm.components import connected_components
 from footfall.llm.joins import look_up, rows_with_ids
 from footfall.llm.probminhash import SHINGLE_WORDS, Shingles, signatures
@@ -122,6 +123,7 @@ def near_duplicates(
     the same name are one. A row with a null id is kept, with a null class. Other columns are
     ignored, and no documents give no rows.
     """
+    limit_arrow_batches(documents.sparkSession)
     text = F.make_valid_utf8(F.coalesce(text_column, F.lit("")))
     texts = documents.select(F.col(id_column).cast("long"), text).toDF("id", "text")
     sketch = F.arrow_udf(likeness.sketch, "fingerprint binary, signature binary")("text")

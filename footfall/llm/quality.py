@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.batches import limit_arrow_batches
 from footfall.llm.words import Words, list_array, mix, ngrams, slices
 from footfall.runtime.shared import staged
 
@@ -51,7 +52,9 @@ class QualityModel:
 
         Nothing but the text is used. A null counts as empty, and both get the score of the bias.
         """
-        shared = SparkSession.active().sparkContext.broadcast((self.weights, self.bias))
+        spark = SparkSession.active()
+        limit_arrow_batches(spark)
+        shared = spark.sparkContext.broadcast((self.weights, self.bias))
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
@@ -73,6 +76,7 @@ def fit_quality_model(examples: DataFrame, *, cost: float = 1.0) -> QualityModel
     Spark; each task then fits one shard of the examples, and the shards' weights are averaged.
     Without examples of both kinds all texts score alike: bad if all examples are, else good.
     """
+    limit_arrow_batches(examples.sparkSession)
     described = examples.select(
         "label",
         F.xxhash64("text").alias("place"),
@@ -127,11 +131,9 @@ def _dual_coordinate_descent(shard: pa.Table, ratios: np.ndarray, cost: float) -
 
     Each step finds the best multiplier for one example, between 0 and ``cost``, given the others.
     """
-    lists = shard["features"].combine_chunks()
-    features, owners = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
-    values = ratios[features] * _unit_scales(owners, features)
-    borders = np.searchsorted(owners, np.arange(len(shard) + 1))
-    curvatures = np.bincount(owners, values**2, len(shard)) + 1
+    features = [row.values.to_numpy() for row in shard["features"]]
+    values = [ratios[own] * _unit_scales(np.zeros_like(own), own) for own in features]
+    curvatures = [own @ own + 1 for own in values]
     signs = 2.0 * shard["label"].to_numpy() - 1
 
     weights, multipliers = np.zeros(FEATURES + 1), np.zeros(len(shard))
@@ -139,12 +141,12 @@ def _dual_coordinate_descent(shard: pa.Table, ratios: np.ndarray, cost: float) -
     for _ in range(_MAX_PASSES):
         largest_move = 0.0
         for example in random.permutation(len(shard)):
-            own = slice(borders[example], borders[example + 1])
-            shortfall = 1 - signs[example] * (weights[features[own]] @ values[own] + weights[-1])
+            own, own_values = features[example], values[example]
+            shortfall = 1 - signs[example] * (weights[own] @ own_values + weights[-1])
             best = min(max(multipliers[example] + shortfall / curvatures[example], 0.0), cost)
             if step := (best - multipliers[example]) * signs[example]:
                 multipliers[example] = best
-                weights[features[own]] += step * values[own]
+                weights[own] += step * own_values
                 weights[-1] += step
                 largest_move = max(largest_move, abs(step) * curvatures[example])
         if largest_move < _TOLERANCE:

@@ -1,6 +1,5 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
-import json
 import os
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -12,17 +11,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from footfall.llm.batches import limit_arrow_batches
 from footfall.llm.words import IS_SPACE, ranges, slices, text_bytes
 
 SEQUENCE_TOKENS = 2_048
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
-_SLICE_BYTES = 1 << 22
-_MEMO_BYTES = 1 << 25
-_FRAGMENTS_AT_ONCE = 10_000
+_SLICE_BYTES = 2 << 20
+_MEMO_BYTES = 24 << 20
+_FRAGMENTS_AT_ONCE = 1_000
 _IS_ASCII_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
-_ID_LISTS = pa.list_(pa.uint32())
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -51,12 +51,15 @@ def token_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    limit_arrow_batches(documents.sparkSession)
     # Only the submitting machine needs the file. A worker keeps its copy, and with it the memo.
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer.read_text("utf-8"), {}))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, kept = shared.value
         if not kept:
+            # Spark already runs a task per core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             kept["encoder"] = Encoder(definition)
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
@@ -84,16 +87,17 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
+        splitter = self._tokenizer.pre_tokenizer
         self._keeps_words_apart = (
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
         )
-        self._special = [token["content"] for token in settings["added_tokens"]]
-        self._forget()
+        self._special = list(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        largest_id = max(self._tokenizer.get_vocab().values())
+        self._id_lists = pa.list_(pa.uint16() if largest_id < 2**16 else pa.uint32())
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], self._id_lists)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
@@ -104,8 +108,9 @@ class Encoder:
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         fragments = pa.StringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
         lists = self._ids(fragments.dictionary).take(fragments.indices)
+        pa.default_memory_pool().release_unused()
         ends = lists.offsets.to_numpy()[np.searchsorted(cuts, borders)]
-        return lists.flatten().to_numpy(), np.diff(ends).astype(np.int64)
+        return lists.flatten().to_numpy().astype("<u4"), np.diff(ends).astype(np.int64)
 
     def _word_ends(self, texts: pa.Array, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
         """Marks the bytes before which a text can be cut without changing its ids."""
@@ -126,7 +131,9 @@ class Encoder:
 
     def _ids(self, fragments: pa.Array) -> pa.ListArray:
         if self._known.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
-            self._forget()
+            # The fragments that were met first are the most common ones.
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
         # The memo is the larger side, so it is looked up among the fragments and not the reverse.
         wanted = pc.index_in(self._known, fragments)
         entries = np.full(len(fragments), -1)
@@ -137,14 +144,11 @@ class Encoder:
         for at in range(0, len(new), _FRAGMENTS_AT_ONCE):
             some = new.slice(at, _FRAGMENTS_AT_ONCE).to_pylist()
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            learned.append(pa.array([each.ids for each in encoded], _ID_LISTS))
+            learned.append(pa.array([each.ids for each in encoded], self._id_lists))
         self._known = pa.concat_arrays([self._known, new])
         self._known_ids = pa.concat_arrays(learned)
         return self._known_ids.take(entries)
 
-    def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
-
 
 def _pieces(owners: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
     pieces = -(-counts // capacity)
@@ -152,7 +156,7 @@ def _pieces(owners: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int
     end = counts[owner] - (pieces[owner] - 1 - piece) * capacity
     length = np.minimum(end, capacity)
     offsets = (4 * np.cumsum(np.append(0, length))).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4", copy=False))]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "id": owners.take(owner),

@@ -22,6 +22,7 @@ from footfall.llm.abuse_features import (
     plain_words,
     word_terms,
 )
+from footfall.llm.batches import limit_arrow_batches
 from footfall.llm.boosting import CalibratedTrees, fit_calibrated_trees
 from footfall.llm.probminhash import Shingles, signatures
 from footfall.llm.words import slices
@@ -44,8 +45,9 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """The chance that a text is toxic, from the whole text alone. A null counts as empty."""
-        context, trees = SparkSession.active().sparkContext, self.trees
-        shared = context.broadcast((self.lexicon.terms, self.lexicon.strengths[:, FOLDS:]))
+        spark, lexicon, trees = SparkSession.active(), self.lexicon, self.trees
+        limit_arrow_batches(spark)
+        shared = spark.sparkContext.broadcast((lexicon.terms, lexicon.strengths[:, FOLDS:]))
 
         @F.arrow_udf("double")
         def toxicity_score(texts: pa.Array) -> pa.Array:
@@ -69,6 +71,7 @@ def fit_toxicity_model(examples: DataFrame, *, max_terms: int = MAX_TERMS) -> To
         .withColumn("fold", F.pmod("family", FOLDS))
     )
     spark = examples.sparkSession
+    limit_arrow_batches(spark)
     with staged(unrelated.repartition(shuffle_partitions(spark), "family")) as stored:
         lexicon = _learn_lexicon(stored, max_terms)
         shared = spark.sparkContext.broadcast((lexicon.terms, lexicon.strengths))

@@ -33,7 +33,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes, which bound the memory of the work on them."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // size)) + 1
+    starts, runs = np.cumsum(lengths) - lengths, max(round(lengths.sum() / size), 1)
+    cuts = np.flatnonzero(np.diff(starts * runs // max(lengths.sum(), 1))) + 1
     for first, end in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(first, end)
 
