@@ -102,6 +102,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``source_mix``, but return the mix itself, as blocks of text to be read by slot."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return weighted_mix(documents).blocks(documents)
+
+
 JOBS = (
     url_verdicts,
     quality_scores,
@@ -114,6 +120,7 @@ JOBS = (
     exact_duplicate_groups,
     embedding_components,
     source_mix,
+    mixed_blocks,
 )
 
 

@@ -41,14 +41,45 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """``documents`` with the number of words ``taken`` from each, repeats counted."""
-        document = F.struct("id", "source", "size").alias("document")
-        taken = self.spans.groupBy(document).agg(F.sum("words").alias("taken"))
+        taken = self.spans.groupBy(_document()).agg(F.sum("words").alias("taken"))
         return (
-            self.documents.select("*", document)
+            self.documents.select("*", _document())
             .join(taken, "document", "left")
             .select(*self.documents.columns, F.zeroifnull("taken").alias("taken"))
         )
 
+    def blocks(
+        self,
+        documents: DataFrame,
+        *,
+        id_column: str = "doc_id",
+        source_column: str = "source",
+        text_column: str = "text",
+    ) -> DataFrame:
+        """The mix as text: each ``slot`` with its ``source`` and the ``passages`` that fill it.
+
+        ``documents`` are those that were measured. A passage has its ``offset``, the document's
+        ``id`` and a ``text`` in which each word keeps the white space after it. Of rows that are
+        one document, the first text in code point order is used. A text is shuffled and split
+        once, however many blocks it fills.
+        """
+        text = F.col(text_column)
+        texts = (
+            documents.select(id_column, source_column, word_count(text), text)
+            .toDF("id", "source", "size", "text")
+            .groupBy(_document())
+            .agg(F.min("text").alias("text"))
+        )
+        span = F.struct("slot", "offset", "first_word", "words")
+        wanted = self.spans.groupBy(_document()).agg(F.collect_list(span).alias("spans"))
+        passages = F.sort_array(F.collect_list(F.struct("offset", "id", "text")))
+        return (
+            texts.join(wanted, "document")
+            .select("document.*", F.inline_outer(_passages(F.col("text"), F.col("spans"))))
+            .groupBy("slot", "source")
+            .agg(passages.alias("passages"))
+        )
+
 
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for a null."""
@@ -210,5 +241,21 @@ def _block_spans(documents: DataFrame, block_words: int) -> DataFrame:
     )
 
 
+def _document() -> Column:
+    return F.struct("id", "source", "size").alias("document")
+
+
+def _passages(text: Column, spans: Column) -> Column:
+    """The ``slot``, ``offset`` and ``text`` of each of a document's spans."""
+
+    def cut(words: Column, span: Column) -> Column:
+        own = F.slice(words, (span["first_word"] + 1).cast("int"), span["words"].cast("int"))
+        return span.withField("text", F.array_join(own, "")).dropFields("first_word", "words")
+
+    # As the argument of a lambda the words are split once, and not again for every span.
+    split = F.array(F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0))
+    return F.transform(split, lambda words: F.transform(spans, lambda span: cut(words, span)))[0]
+
+
 def _whole_times(amount: Column, unit: Column) -> Column:
     return F.call_function("div", amount, unit)

@@ -7,7 +7,7 @@ import pytest
 
 from footfall.llm.jobs import weighted_mix
 from footfall.llm.mixing import measure, mix_sources
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose
 from tests.tables import frame, rows_of
 
 
@@ -69,6 +69,24 @@ def test_the_schedule_is_even_and_repeatable(spark):
     assert spans(reversed(rows)) == mix
 
 
+def test_the_blocks_read_in_order_give_the_documents_back(spark):
+    rows = [(n, prose(n, 50).replace(". ", ".\n\n"), "a") for n in range(60)]
+    rows += [(None, prose(60, 1_000), None), (61, None, None), (62, prose(61, 2_000), "b")]
+    given = documents(spark, [*rows, rows[0]])
+    weights = frame(spark, [("a", 1), (None, 1)], source="string", weight="int")
+    blocks = mix_sources(measure(given), weights, block_words=120).blocks(given)
+
+    read = defaultdict(str)
+    for block in blocks.orderBy("slot").collect():
+        assert sum(len(passage.text.split()) for passage in block.passages) == 120
+        for passage in block.passages:
+            read[passage.id, block.source] += passage.text
+    epochs = {"a": 1, None: 3}
+    assert read == {(n, s): text * epochs[s] for n, text, s in rows if text and s in epochs}
+
+
 def test_documents_without_words(spark):
-    usage = weighted_mix(documents(spark, [(1, None, "a"), (2, " ", None)])).usage()
-    assert rows_of(usage) == [(1, "a", 0, 0, 0.0, 0), (2, None, 0, 0, 0.0, 0)]
+    given = documents(spark, [(1, None, "a"), (2, " ", None)])
+    mix = weighted_mix(given)
+    assert rows_of(mix.usage()) == [(1, "a", 0, 0, 0.0, 0), (2, None, 0, 0, 0.0, 0)]
+    assert mix.blocks(given).collect() == []
