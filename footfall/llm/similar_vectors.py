@@ -1,8 +1,9 @@
 """Linking embeddings that point in nearly the same direction.
 
-Equal vectors go on as one. Cross-polytope hashing with several probes finds candidate pairs, short
-sign sketches screen them, and the vectors travel only to the tiles where a pair passed. There the
-cosine is worked out in double precision. Tiles report counts and a spanning forest, never pairs.
+Equal vectors, known by a 128-bit fingerprint, go on as one. Cross-polytope hashing with several
+probes finds candidate pairs, short sign sketches screen them, and the vectors travel only to the
+tiles where a pair passed. There the cosine is worked out in double precision. Tiles report counts
+and a spanning forest, never pairs.
 
 Vectors within half the threshold's angle of one point are all linked, by the triangle inequality.
 A sample finds such *anchors* in the densest spots, and their cliques are counted, not compared.
@@ -22,7 +23,7 @@ from footfall.llm.components import connected_components
 from footfall.llm.cross_polytope import SKETCH_BITS, CrossPolytope, collide, sign_sketch, unit
 from footfall.llm.joins import look_up
 from footfall.llm.tiles import as_bytes, as_matrix, deal_into_tiles, map_tiles, unite
-from footfall.runtime.shared import materialize, shuffle_partitions
+from footfall.runtime.shared import materialize
 
 MIN_COSINE = 0.95
 MISS_CHANCE = 1e-4
@@ -129,15 +130,12 @@ def link_similar_vectors(
         raise ValueError("min_cosine must be between 0 and 1")
     given = F.col(vector_column)
     rows = materialize(
-        embeddings.groupBy(F.col(id_column).cast("long").alias("row_id")).agg(
-            F.max(F.when(F.isnotnull(id_column) & _is_usable(given), given)).alias("vector")
-        )
-    )
-    distinct = materialize(
-        rows.where(F.isnotnull("vector"))
-        .groupBy("vector")
-        .agg(F.min("row_id").alias("id"), F.count("*").alias("copies"))
+        embeddings.groupBy(F.col(id_column).cast("long").alias("row_id"))
+        .agg(F.max(F.when(F.isnotnull(id_column) & _is_usable(given), given)).alias("vector"))
+        .withColumn("fingerprint", _fingerprint(F.col("vector")))
     )
+    usable, unusable = rows.where(F.isnotnull("fingerprint")), rows.where(F.isnull("fingerprint"))
+    distinct = materialize(_without_copies(usable))
     hashing = CrossPolytope.tuned(distinct.count() / VECTORS_PER_BUCKET, min_cosine, miss_chance)
     search = _Search(min_cosine, hashing, _anchors(distinct, min_cosine))
     vectors = _with_cliques(distinct, search)
@@ -148,7 +146,7 @@ def link_similar_vectors(
         vectors.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(connected_components(links).toDF("id", "component"), "id", "left")
         .select(
-            "vector",
+            "fingerprint",
             "copies",
             (F.col("group_rows") - 1 + F.zeroifnull("links")).alias("n_links"),
             F.coalesce("component", "id").alias("component"),
@@ -156,10 +154,9 @@ def link_similar_vectors(
         .where(F.col("n_links") > 0)
     )
     component = F.coalesce("component", "row_id")
-    usable = rows.where(F.isnotnull("vector"))
     return (
-        look_up(usable, outcomes, ["vector"], load="copies", spread_by="row_id", how="left")
-        .unionByName(rows.where(F.isnull("vector")), allowMissingColumns=True)
+        look_up(usable, outcomes, ["fingerprint"], load="copies", spread_by="row_id", how="left")
+        .unionByName(unusable, allowMissingColumns=True)
         .select(
             F.col("row_id").alias(id_column),
             F.zeroifnull("n_links").alias("n_links"),
@@ -176,6 +173,25 @@ def _is_usable(vector: Column) -> Column:
     return is_whole & (largest > 0) & (largest < math.inf)
 
 
+def _fingerprint(vector: Column) -> Column:
+    halves = (F.xxhash64(F.lit(seed), vector) for seed in range(2))
+    return F.when(vector.isNotNull(), F.array(*halves))
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """Each vector once, under its smallest ``id``, with the number of its ``copies``."""
+    repeated = materialize(
+        rows.groupBy("fingerprint")
+        .agg(F.min("row_id").alias("first"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return (
+        look_up(rows, repeated, ["fingerprint"], load="copies", spread_by="row_id", how="left")
+        .where(F.coalesce("first", "row_id") == F.col("row_id"))
+        .selectExpr("row_id AS id", "fingerprint", "vector", "ifnull(copies, 1) AS copies")
+    )
+
+
 def _anchors(distinct: DataFrame, min_cosine: float) -> dict[int, np.ndarray]:
     """By vector length, the mean directions of the spots where a sample is densest."""
     sample = distinct.orderBy(F.xxhash64("id")).limit(ANCHOR_SAMPLE).select("vector").toArrow()
@@ -194,9 +210,8 @@ def _anchors(distinct: DataFrame, min_cosine: float) -> dict[int, np.ndarray]:
 def _with_cliques(distinct: DataFrame, search: _Search) -> DataFrame:
     """The hashed vectors, each in a ``group`` of ``group_rows`` rows that are all linked."""
     schema = f"{distinct.schema.toDDL()}, buckets array<long>, sketch binary, anchor long"
-    spread = distinct.repartition(shuffle_partitions(distinct.sparkSession), "id")
     described = materialize(
-        spread.mapInArrow(search.describe, schema).withColumn("length", F.size("vector"))
+        distinct.mapInArrow(search.describe, schema).withColumn("length", F.size("vector"))
     )
     clique, anchored = ["length", "anchor"], described.where(F.isnotnull("anchor"))
     # There are fewer anchors than sampled vectors.

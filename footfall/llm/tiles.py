@@ -29,17 +29,7 @@ def deal_into_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     ``members`` has a ``bucket``, an ``id``, a ``group`` and a ``weight``, and may have more. Added
     are the ``tile`` within the bucket and a ``side``: two members meet if their sides sum to zero.
     """
-    buckets = materialize(
-        members.groupBy("bucket", "group")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("bucket")
-        .agg(
-            F.sum("weight").alias("all_weight"),
-            F.max("weight").alias("core_weight"),
-            F.max_by("group", "weight").alias("core"),
-        )
-        .where(F.col("all_weight") > F.col("core_weight"))
-    )
+    buckets = materialize(_mixed_buckets(members))
     is_cut = F.col("all_weight") > block_weight
     core_weight = F.when(is_cut, F.col("core_weight")).otherwise(0)
     outer_blocks = F.ceil((F.col("all_weight") - core_weight) / block_weight)
@@ -98,6 +88,30 @@ def unite(labels: np.ndarray, rows: np.ndarray) -> None:
     labels[np.isin(labels, labels[rows])] = labels[rows].min()
 
 
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that hold several groups, each with its largest as the ``core``, if it has one.
+
+    Most members are alone in a group of their own name. They cannot be a core, so they are pooled
+    and add up before the shuffle.
+    """
+    leader = F.nullif("group", "id").alias("leader")
+    following = F.when(F.isnotnull("leader"), F.col("weight"))
+    return (
+        members.groupBy("bucket", leader)
+        .agg(F.sum("weight"), F.min("group"), F.max("group"))
+        .toDF("bucket", "leader", "weight", "least", "greatest")
+        .groupBy("bucket")
+        .agg(
+            F.sum("weight").alias("all_weight"),
+            F.zeroifnull(F.max(following)).alias("core_weight"),
+            F.max_by("leader", following).alias("core"),
+            (F.min("least") < F.max("greatest")).alias("is_mixed"),
+        )
+        .where("is_mixed")
+        .drop("is_mixed")
+    )
+
+
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in filter(len, batches):
