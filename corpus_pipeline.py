@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import jobs
 from footfall.llm.boilerplate import strip_boilerplate
+from footfall.llm.joins import one_row_per_key
 from footfall.llm.near_duplicates import near_duplicates
 from footfall.runtime.shared import materialize
 
@@ -29,11 +30,12 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near copies.
 
-    Of several rows with that id one stays. Rows with a null id are in no class, and all stay.
+    Rows with the same id are one document, which the longest text stands for. Rows with a null id
+    are in no class, and all stay.
     """
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    named = docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
-    return named.dropDuplicates(["doc_id"]).union(docs.where(F.isnull("doc_id")))
+    docs = one_row_per_key(docs, F.col("doc_id"), F.length("text"))
+    copies = materialize(near_duplicates(docs).where("NOT kept").select("doc_id"))
+    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,18 +43,19 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A document comes once for each time that the mix takes it, under its own id. Texts stay whole:
     the one document per source that the mix takes in part counts if at least half of it is taken.
-    Documents without words go. Rows of a source with the same id are one document; a row without
-    an id is known by its text.
+    Documents without words go. Rows of a source with the same id are one document, which the
+    longest text stands for; a row without an id is known by its text.
     """
     identity = F.coalesce("doc_id", F.xxhash64("text"))
+    key = F.struct(identity.alias("id"), "source")
+    docs = one_row_per_key(docs, key, F.length("text"))
     usage = jobs.weighted_mix(docs.select(identity.alias("doc_id"), "source", "text")).usage()
-    times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("times")
-    wanted = usage.groupBy(F.struct("id", "source").alias("key")).agg(times).where("times > 0")
+    times = F.round(F.try_divide("taken", "size")).cast("int")
+    wanted = usage.select(F.struct("id", "source"), times).toDF("key", "times").where("times > 0")
     return (
-        docs.select(F.struct(identity.alias("id"), "source"), F.struct("*"))
+        docs.select(key, F.struct("*"))
         .toDF("key", "document")
-        .dropDuplicates(["key"])
-        .join(wanted, "key")
+        .join(materialize(wanted), "key")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
         .select("document.*")
     )

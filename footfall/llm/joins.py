@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import busy_rows
-from footfall.runtime.shared import shuffle_partitions
+from footfall.runtime.shared import materialize, shuffle_partitions
 
 MAX_SALTED_KEYS = 1_024
 MAX_BROADCAST_IDS = 2_000_000
@@ -46,3 +46,19 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """
     is_small = ids.count() <= MAX_BROADCAST_IDS
     return rows.join(F.broadcast(ids) if is_small else ids, ids.columns, "left_semi")
+
+
+def one_row_per_key(rows: DataFrame, key: Column, preference: Column) -> DataFrame:
+    """Of rows that share a key, the one with the greatest ``preference``. Null keys all stay.
+
+    A hash of the whole row settles ties, so reruns and recomputed tasks agree. Keys seldom repeat,
+    so they are counted first, and the wide rows are shuffled only if one does.
+    """
+    # Inside a struct, the columns of the rows cannot clash with those that are added here.
+    keyed = rows.select(key, preference, F.struct("*")).toDF("key", "preference", "row")
+    named, nameless = keyed.where(F.isnotnull("key")), keyed.where(F.isnull("key"))
+    if named.groupBy("key").count().where(F.col("count") > 1).isEmpty():
+        return rows
+    rank = F.struct("preference", F.xxhash64(F.to_json("row")))
+    chosen = named.groupBy("key").agg(F.max_by("row", rank).alias("row"))
+    return materialize(chosen.select("row.*").union(nameless.select("row.*")))

@@ -4,10 +4,11 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm.components import connected_components
-from footfall.llm.joins import look_up
+from footfall.llm.joins import look_up, one_row_per_key
 from footfall.llm.tiles import deal_into_tiles
 from tests.llm.corpus import smallest_reachable
 from tests.tables import frame, rows_of
@@ -26,8 +27,16 @@ def test_components_of_chains_stars_and_tangles(spark):
     assert rows_of(found) == [(node, least) for node, least in expected.items() if node != least]
 
 
-def test_members_of_different_groups_meet_once_and_a_huge_group_costs_little(spark):
-    groups = {n: 0 if n < 400 else n // 2 for n in range(420)}
+@pytest.mark.parametrize(
+    "groups",
+    [
+        {n: 0 if n < 400 else n // 2 for n in range(420)},
+        {n: 0 if n < 400 else n for n in range(401)},
+        {n: n for n in range(40)},
+    ],
+    ids=["and_pairs", "and_one_loner", "loners_only"],
+)
+def test_members_of_different_groups_meet_once_and_a_huge_group_costs_little(spark, groups):
     rows = [*((1, n, group, 1) for n, group in groups.items()), (2, 0, 0, 1), (2, 1, 0, 1)]
     members = frame(spark, rows, bucket="bigint", id="bigint", group="bigint", weight="int")
     tiles = defaultdict(list)
@@ -55,3 +64,16 @@ def test_a_busy_key_is_dealt_over_the_partitions(spark, busy_from):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(loads) == 9_000 and max(loads) < 2 * 9_000 / len(loads)
+
+
+def test_one_row_per_key_is_the_same_in_any_order(spark):
+    rows = [(1, 5, "a"), (1, 5, "b"), (1, None, "c"), *[(2, None, None)] * 2, *[(None, 0, "d")] * 2]
+
+    def chosen(given):
+        table = frame(spark, given, key="int", preference="int", row="string")
+        tagged = table.withColumn("tags", F.create_map(F.lit("row"), "row"))
+        return rows_of(one_row_per_key(tagged, F.col("key"), F.col("preference")).drop("tags"))
+
+    kept = chosen(rows)
+    assert [row[:2] for row in kept] == [(None, 0), (None, 0), (1, 5), (2, None)]
+    assert chosen(rows[::-1]) == chosen(kept) == kept

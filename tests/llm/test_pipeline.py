@@ -10,11 +10,12 @@ from footfall.runtime.shared import materialize
 from tests.llm.corpus import (
     DOCUMENTS,
     LABELS,
+    documents,
     prose,
     with_clashing_columns,
     with_words_changed,
 )
-from tests.tables import write_table
+from tests.tables import rows_of, write_table
 
 FOOTER = "Back to top"
 
@@ -48,6 +49,21 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert ids(row for row in packed if row.piece == 0) == ids(mixed)
 
 
+@pytest.mark.parametrize("arrange", [list, reversed])
+def test_a_near_copy_cannot_survive_under_the_id_of_another_text(spark, arrange):
+    original, other = prose(1, 200), prose(2, 300)
+    rows = [(1, original), (2, with_words_changed(original, [50], "x")), (2, other), (2, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, documents(spark, arrange(rows)), "")
+    assert rows_of(kept.select("doc_id", "text")) == [(1, original), (2, other)]
+
+
+def test_a_repeated_id_weighs_only_what_the_mix_can_take_of_it(spark):
+    rows = [(n, "w " * 10, "ab"[n // 3]) for n in range(6)]
+    shorter = [(0, "w " * words, "a") for words in range(1, 10)]
+    mixed = corpus_pipeline.mix_by_weight(spark, documents(spark, [*shorter, *rows]), "").collect()
+    assert Counter((row.source, len(row.text)) for row in mixed) == {("a", 20): 2, ("b", 20): 4}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None), (2, "", None, None, 0)]])
 def test_a_corpus_without_words_gives_no_sequences(spark, tmp_path, rows):
     write_table(tmp_path, DOCUMENTS, rows)
