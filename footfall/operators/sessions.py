@@ -6,16 +6,16 @@ integers in any one unit; the defaults fit events with ``user_id`` and ``ts_ms``
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import floor_to
-from footfall.operators.skew import by_load
+from footfall.operators.skew import find_busy_keys
 from footfall.operators.spans import BY_USER, Merge, merge_spans
 from footfall.rules import GAP_MS, require_positive
+from footfall.runtime.shared import materialize
 
 GAPS_PER_SLICE = 720
 
@@ -40,16 +40,29 @@ def sessionize(
     measures: Mapping[str, Measure] | None = None,
     sampled_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Sessions by the plan that suits each key. See ``by_load`` for ``sampled_from``."""
+    """Sessions by the plan that suits each key, from a sample and one pass over the events.
+
+    The pass finishes the sessions of ordinary keys. It deals a busy key's events over the tasks in
+    gap-wide ticks, and only those are merged further. Where the events are costly to compute,
+    ``sampled_from`` gives cheaper rows with some of the keys, each at least as often.
+    """
     require_positive("gap", gap)
-    settings = {"gap": gap, "keys": keys, "time": time, "measures": measures}
-    return by_load(
-        events,
-        keys,
-        ordinary=partial(sessionize_whole, **settings),
-        busy=partial(sessionize_sliced, **settings),
-        sampled_from=sampled_from,
+    sampled = events if sampled_from is None else sampled_from
+    is_busy = find_busy_keys(sampled, [key for key in keys if key in sampled.columns])
+    if is_busy is None:
+        return sessionize_whole(events, gap, keys=keys, time=time, measures=measures)
+
+    measures = _with_clicks(measures)
+    tick = F.when(is_busy, floor_to(time, gap))
+    spans = materialize(
+        events.groupBy(*keys, tick.alias("_tick"), _session_window(F.coalesce(tick, time), gap))
+        .agg(*_aggregates(time, measures))
+        .withColumn("is_finished", F.isnull("_tick"))
+        .drop("_tick", "session_window"),
+        partition_by="is_finished",
     )
+    merged = _merge_ticks(spans.where("NOT is_finished"), gap, keys, measures)
+    return spans.where("is_finished").drop("is_finished").unionByName(merged)
 
 
 def sessionize_whole(
@@ -62,8 +75,7 @@ def sessionize_whole(
 ) -> DataFrame:
     """Sessions from one shuffle, with each key whole in one task."""
     require_positive("gap", gap)
-    # Passing the integers off as microseconds suits any unit, and no window's end overflows.
-    window = F.session_window(F.timestamp_micros(time), f"{gap} microseconds")
+    window = _session_window(F.col(time), gap)
     aggregates = _aggregates(time, _with_clicks(measures))
     return events.groupBy(*keys, window).agg(*aggregates).drop("session_window")
 
@@ -90,6 +102,17 @@ def sessionize_sliced(
     spans = ticks.agg(*_aggregates(time, measures)).drop("_tick")
     if earlier is not None:
         spans = spans.unionByName(earlier.select(spans.columns))
+    return _merge_ticks(spans, gap, keys, measures)
+
+
+def _session_window(time: Column, gap: int) -> Column:
+    # Passing the integers off as microseconds suits any unit, and no window's end overflows.
+    return F.session_window(F.timestamp_micros(time), f"{gap} microseconds")
+
+
+def _merge_ticks(
+    spans: DataFrame, gap: int | Column, keys: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
     merges = {name: measure.merge for name, measure in measures.items()}
     width = F.lit(gap).cast("bigint") * GAPS_PER_SLICE
     return merge_spans(spans, gap, merges, slice_width=width, keys=keys)

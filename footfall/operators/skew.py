@@ -45,13 +45,13 @@ def by_load(
     Finding the busy keys runs a job over the key columns. Where ``rows`` are costly to compute,
     ``sampled_from`` gives cheaper rows that hold each key at least as often.
     """
-    is_busy = _find_busy_keys(rows if sampled_from is None else sampled_from, keys)
+    is_busy = find_busy_keys(rows if sampled_from is None else sampled_from, keys)
     if is_busy is None:
         return ordinary(rows)
     return ordinary(rows.where(~is_busy)).unionByName(busy(rows.where(is_busy)))
 
 
-def _find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of busy keys, or None if there are none."""
     busy_from = busy_rows(rows.sparkSession)
     mark = min(busy_from, _SAMPLED_ROWS_AT_MARK)

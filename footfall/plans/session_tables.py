@@ -9,7 +9,7 @@ from footfall.functions.clock import MINUTE_MS
 from footfall.functions.session_text import group_key
 from footfall.operators.clicks import number_clicks
 from footfall.operators.decode import accepted, decode, outcome_counts, senders
-from footfall.operators.sessions import Measure, sessionize_sliced, sessionize_whole
+from footfall.operators.sessions import Measure, sessionize, sessionize_sliced, sessionize_whole
 from footfall.operators.skew import by_load
 from footfall.operators.spans import merge_spans
 from footfall.plans.results import as_results, duration_ms
@@ -28,16 +28,12 @@ def replayed_sessions(
     """The sessions of all decodable records. ``outcomes`` receives the ``outcome_counts``.
 
     Rejected records travel along as one span per sender and reason, and are counted at the end.
-    Counted at the source, they would be decoded once for ordinary users and again for busy ones.
     """
-    require_positive("gap", gap_ms)
     is_event = F.isnull("reason")
-    settings = {"gap": gap_ms, "keys": ["user_id", "reason"]}
-    spans = by_load(
+    spans = sessionize(
         decode(records).withColumn("ts_ms", F.when(is_event, F.col("ts_ms")).otherwise(0)),
-        ["user_id"],
-        ordinary=partial(sessionize_whole, **settings),
-        busy=partial(sessionize_sliced, **settings),
+        gap_ms,
+        keys=["user_id", "reason"],
         sampled_from=senders(records),
     )
     if outcomes is not None:

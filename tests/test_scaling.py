@@ -73,6 +73,22 @@ def test_a_replay_reads_one_column_decodes_once_and_shuffles_once(spark, shop_di
     assert "Python" not in plan
 
 
+def test_busy_and_ordinary_keys_share_one_pass_over_the_events(spark, busy_from):
+    busy_from(50)
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        computed.add(1)
+        return value
+
+    keys = spark.range(90).selectExpr("if(id < 60, 'bot', 'person') AS user_id", "id")
+    events = keys.select("user_id", counted.asNondeterministic()("id").alias("ts_ms"))
+    sessions = rows_of(sessionize(events, 2, sampled_from=keys))
+    assert sessions == [("bot", 0, 59, 60), ("person", 60, 89, 30)]
+    assert computed.value == 90
+
+
 def test_per_session_work_reuses_the_shuffle_by_user(spark, shop_dir, capsys):
     plan = plan_of(navigation.session_page_summary(spark, shop_dir), capsys)
     assert plan.count("Exchange") == 1
