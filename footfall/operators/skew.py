@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.spread import spread
 from footfall.rules import require_positive
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -42,13 +43,17 @@ def by_load(
 ) -> DataFrame:
     """Apply ``ordinary`` to the rows of ordinary keys and ``busy`` to the rest, and unite both.
 
-    Finding the busy keys runs a job over the key columns. Where ``rows`` are costly to compute,
-    ``sampled_from`` gives cheaper rows that hold each key at least as often.
+    ``ordinary`` gets its rows shuffled by key, in as many tasks as their number calls for.
+
+    Counting the rows and finding the busy keys run a job each. Where ``rows`` are costly to
+    compute, ``sampled_from`` gives cheaper rows that hold each key at least as often.
     """
-    is_busy = find_busy_keys(rows if sampled_from is None else sampled_from, keys)
+    sampled = rows if sampled_from is None else sampled_from
+    is_busy, count = find_busy_keys(sampled, keys), sampled.count()
     if is_busy is None:
-        return ordinary(rows)
-    return ordinary(rows.where(~is_busy)).unionByName(busy(rows.where(is_busy)))
+        return ordinary(spread(rows, keys, count))
+    of_ordinary_keys = spread(rows.where(~is_busy), keys, count)
+    return ordinary(of_ordinary_keys).unionByName(busy(rows.where(is_busy)))
 
 
 def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -73,7 +73,7 @@ def combined_sessions(logged: DataFrame, records: DataFrame, gap_ms: int = GAP_M
         )
 
     def ordinary(events: DataFrame) -> DataFrame:
-        return sessionize_whole(counted(events.repartition("user_id")), gap_ms, measures=measures)
+        return sessionize_whole(counted(events), gap_ms, measures=measures)
 
     def busy(events: DataFrame) -> DataFrame:
         return sessionize_sliced(counted(events), gap_ms, measures=measures)
