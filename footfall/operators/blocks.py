@@ -8,10 +8,11 @@ so every branch and every recomputed task puts a row in the same block.
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from footfall.operators.spread import tasks_for
 from footfall.runtime.shared import shuffle_partitions
 
 BLOCK = "_block"
@@ -45,9 +46,15 @@ def with_block(
     return searched.select(*rows.columns, F.explode(F.array(block)).alias(BLOCK))
 
 
+def block_partitions(spark: SparkSession, rows: int) -> int:
+    """The number of partitions for the blocks of so many rows: the session's, or more if needed."""
+    return max(shuffle_partitions(spark), tasks_for(spark, rows))
+
+
 def _sample_borders(positions: DataFrame) -> list[Row]:
     """Borders from about ``SAMPLES_PER_BLOCK`` rows per block, whatever the number of rows."""
-    blocks = min(shuffle_partitions(positions.sparkSession) * BLOCKS_PER_PARTITION, MAX_BLOCKS)
-    fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(positions.count(), 1))
+    count = positions.count()
+    blocks = min(block_partitions(positions.sparkSession, count) * BLOCKS_PER_PARTITION, MAX_BLOCKS)
+    fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(count, 1))
     sample = sorted(positions.sample(fraction, seed=1).collect())
     return sample[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]

@@ -9,10 +9,10 @@ repeats, nor a burst, nor a user who never pauses ends up in one task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.blocks import BLOCK, with_block
+from footfall.operators.blocks import BLOCK, block_partitions, with_block
 from footfall.operators.skew import Transform, by_load
 from footfall.rules import GAP_MS, require_positive
-from footfall.runtime.shared import materialize, shuffle_partitions
+from footfall.runtime.shared import materialize
 
 SESSION = ("user_id", "session_start")
 
@@ -44,7 +44,8 @@ def number_clicks(
         told_apart = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
         blocked = with_block(told_apart, [F.col(name) for name in told_apart.columns])
         # Repeats compress so well that adaptive execution would put their blocks in one task.
-        spread = blocked.repartition(shuffle_partitions(rows.sparkSession), *_USER_BLOCK)
+        partitions = block_partitions(rows.sparkSession, told_apart.count())
+        spread = blocked.repartition(partitions, *_USER_BLOCK)
         numbered = _number(spread, _USER_BLOCK, gap_ms, ahead)
         return then(_link(_continue_across_blocks(numbered, gap_ms, ahead), gap_ms, ahead))
 

@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.clicks import number_clicks
+from footfall.plans import navigation
 from footfall.plans.session_tables import combined_sessions
+from tests.tables import rows_of
 
 TASK_ROWS = 200
 CLICKS = 4
@@ -38,3 +41,13 @@ def test_a_backfill_gives_each_task_a_set_number_of_events(events):
     of_both_sources = per_task(sessions, 2 * F.sum("total_clicks"))
     assert sum(of_both_sources) == 2 * events.count()
     assert max(of_both_sources) <= 2 * TASK_ROWS
+
+
+def test_clicks_are_paired_in_tasks_of_a_set_size(events, either_plan):
+    clicks = per_task(number_clicks(events, ahead=3), F.count_if(F.col("click_number") > 0))
+    assert sum(clicks) == events.count()
+    assert max(clicks) <= 2 * TASK_ROWS
+
+    nearest = {"/0": "/1", "/1": "/0", "/2": "/0", "/3": "/0"}
+    expected = [(url, 1, other, sum(clicks) // CLICKS) for url, other in nearest.items()]
+    assert rows_of(navigation.co_visits(events, places=1, distance=3)) == expected
