@@ -114,7 +114,8 @@ def session_closing_waits(
 
 def bridging_events(spark: SparkSession, data_dir: str, *, gap_ms: int = GAP_MS) -> DataFrame:
     """Find the out-of-order events that joined two separate sessions into one."""
-    return lateness.bridges(topic_events(spark, data_dir), gap_ms)
+    events, records = topic_events(spark, data_dir), topic_records(spark, data_dir)
+    return lateness.bridges(events, gap_ms, counted_from=records)
 
 
 def user_clock_skew(spark: SparkSession, data_dir: str, *, delay_ms: int = DELAY_MS) -> DataFrame:

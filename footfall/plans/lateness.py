@@ -11,6 +11,7 @@ from footfall.operators.decode import accepted, decode
 from footfall.operators.ranking import lower_median
 from footfall.operators.running import with_running_totals_in_blocks
 from footfall.operators.sessions import Measure, sessionize
+from footfall.operators.spread import spread
 from footfall.rules import DEFAULT_RULES, DELAY_MS, GAP_MS, SessionRules, require_positive
 from footfall.runtime.shared import materialize
 
@@ -151,23 +152,31 @@ def closing_waits(events: DataFrame, rules: SessionRules = DEFAULT_RULES) -> Dat
     )
 
 
-def bridges(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+def bridges(
+    events: DataFrame, gap_ms: int = GAP_MS, *, counted_from: DataFrame | None = None
+) -> DataFrame:
     """The events that joined two sessions on arrival, with their neighbours on either side.
 
     Only the first arrival of a user and time can bridge. Its neighbours lie in its own gap-wide
     tick or the two adjacent ones, so the running extremes of these three ticks are enough.
+
+    The events are counted to size the tasks. Where they are costly to compute, ``counted_from``
+    gives cheaper rows that are at least as many.
     """
     require_positive("gap", gap_ms)
     ts, tick, centre = F.col("ts_ms"), F.col("tick"), F.col("centre")
     arrival = ["broker_time", "topic_partition", "record_offset"]
     first_slice, last_slice = (floor_div(tick + step, _TICKS_PER_SLICE) for step in (-1, 1))
-    # Rows are shuffled once per slice that needs them and only then tripled.
-    around = (
+    sliced = (
         events.groupBy("user_id", ts)
         .agg(F.min(F.struct(*arrival)).alias("first"))
         .select("user_id", ts, "first.*", floor_div(ts, gap_ms).alias("tick"))
         .withColumn("slice", F.explode(F.sequence(first_slice, last_slice)))
-        .repartition("user_id", "slice")
+    )
+    counted = events if counted_from is None else counted_from
+    # Rows are shuffled once per slice that needs them and only then tripled.
+    around = (
+        spread(sliced, ["user_id", "slice"], counted.count())
         .withColumn("centre", F.explode(F.sequence(tick - 1, tick + 1)))
         .where(floor_div(centre, _TICKS_PER_SLICE) == F.col("slice"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.clicks import number_clicks
-from footfall.plans import navigation
+from footfall.plans import lateness, navigation
 from footfall.plans.session_tables import combined_sessions
 from tests.tables import rows_of
 
@@ -51,3 +51,15 @@ def test_clicks_are_paired_in_tasks_of_a_set_size(events, either_plan):
     nearest = {"/0": "/1", "/1": "/0", "/2": "/0", "/3": "/0"}
     expected = [(url, 1, other, sum(clicks) // CLICKS) for url, other in nearest.items()]
     assert rows_of(navigation.co_visits(events, places=1, distance=3)) == expected
+
+
+def test_bridges_are_sought_in_tasks_of_a_set_size(events):
+    is_delayed = F.col("ts_ms") == 3_000
+    arrival = {
+        "broker_time": F.timestamp_seconds(is_delayed.cast("int")),
+        "topic_partition": F.lit(0),
+        "record_offset": F.xxhash64("user_id", "ts_ms"),
+    }
+    scanned = per_task(lateness.bridges(events.withColumns(arrival)), CLICKS * F.count("*"))
+    assert sum(scanned) == events.count()
+    assert max(scanned) <= 2 * TASK_ROWS
