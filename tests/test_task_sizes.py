@@ -63,3 +63,12 @@ def test_bridges_are_sought_in_tasks_of_a_set_size(events):
     scanned = per_task(lateness.bridges(events.withColumns(arrival)), CLICKS * F.count("*"))
     assert sum(scanned) == events.count()
     assert max(scanned) <= 2 * TASK_ROWS
+
+
+def test_sessions_are_summarized_in_tasks_of_a_set_size(events, capsys):
+    summaries = navigation.session_summaries(events)
+    clicks = per_task(summaries, F.sum("total_clicks"))
+    assert sum(clicks) == events.count()
+    assert max(clicks) <= 2 * TASK_ROWS
+    summaries.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
