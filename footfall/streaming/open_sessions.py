stream_long_session_alerts: drop short closed sessions after one shuffle

Symptom: Draining 55 MB of records wrote and read 201 MB of shuffle to raise 2,437 alerts.
Evidence: Every session crossed four shuffles (38, 77, 53 and 33 MB), three of them with its list of first times, although nearly all were short and already closed.
Fix: Keep the micro-batch's users and times on local disk, shuffle them once by user and time slice, and merge only the runs that are long or can still grow; floods and late events take the map-side combining path as before.
Effect: at 1 GB of input CPU 654 -> 438 s, shuffle 2.14 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.12 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 336 -> 50 MB; at 6 GB of input CPU 2627 -> 1305 s, shuffle 12.92 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 6.72 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 773 -> 461 s, shuffle 2.14 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.12 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 336 -> 50 MB.

@@ -8,13 +8,17 @@ before the shuffle, and hands the result on in a table beside the checkpoint.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import floor_to
 from footfall.layouts import SESSION_RESULTS, SESSION_SPANS, Layout
-from footfall.operators.sessions import Measure, sessionize_sliced
+from footfall.operators.sessions import GAPS_PER_SLICE, Measure, sessionize_sliced
+from footfall.operators.skew import find_busy_keys
+from footfall.operators.spread import spread
 from footfall.plans.results import as_results, end_time, start_time
-from footfall.rules import require_positive
+from footfall.rules import SessionRules, require_positive
 from footfall.sinks.parquet_table import DELETED, ParquetTable
 from footfall.streaming.stream import ActivityStream
 
@@ -30,6 +34,8 @@ ALERTS = Layout(
     SESSION_RESULTS.part,
 )
 
+_BY_SLICE = ("user_id", "slice")
+
 
 class OpenSessions:
     """The sessions that the latest micro-batch left open or has just closed."""
@@ -123,7 +129,8 @@ def raise_long_session_alerts(stream: ActivityStream, clicks: int = ALERT_CLICKS
     """Write one alert in the micro-batch in which a session reaches ``clicks`` events.
 
     A session carries only the times of its first ``clicks`` events, and whether any part of it
-    has raised an alert, so growing, merging or starting earlier never raises another.
+    has raised an alert, so growing, merging or starting earlier never raises another. Short
+    sessions that begin and close within a micro-batch are dropped after a single shuffle.
     """
     require_positive("clicks", clicks)
     table = stream.output.table(ALERTS)
@@ -143,8 +150,14 @@ def raise_long_session_alerts(stream: ActivityStream, clicks: int = ALERT_CLICKS
     def deliver(events: DataFrame, batch: str) -> None:
         watermark_ms = state.watermark_ms(before=batch)
         earlier = state.open_before(batch, watermark_ms).withColumn("alerted", is_long)
-        instants = events.groupBy("user_id", "ts_ms").count()
-        current = state.advance(earlier, instants, batch, watermark_ms, measures)
+        # The events are used several times, but their records must be read and counted once.
+        events.persist(StorageLevel.DISK_ONLY)
+        try:
+            runs, rest = _sift_runs(events, state, stream.rules, watermark_ms, clicks)
+            spans, instants = earlier.unionByName(runs), rest.groupBy("user_id", "ts_ms").count()
+            current = state.advance(spans, instants, batch, watermark_ms, measures)
+        finally:
+            events.unpersist()
         alerts = current.where(is_long & ~F.col("alerted")).select(
             "user_id",
             start_time(),
@@ -154,3 +167,46 @@ def raise_long_session_alerts(stream: ActivityStream, clicks: int = ALERT_CLICKS
 
     stream.deliver(stream.events().select("user_id", "ts_ms"), deliver)
     return table
+
+
+def _sift_runs(
+    events: DataFrame, state: OpenSessions, rules: SessionRules, watermark_ms: int, clicks: int
+) -> tuple[DataFrame, DataFrame]:
+    """The runs of events that are long or can still grow, and the events that were set aside.
+
+    Set aside are late events, which are only counted, and a user's flood within one slice of time,
+    which is too much for one task.
+    """
+    gap_ms, width = rules.gap_ms, rules.gap_ms * GAPS_PER_SLICE
+    count, newest_ms = events.agg(F.count("*"), F.zeroifnull(F.max("ts_ms"))).first()
+    sliced = events.withColumn("slice", floor_to("ts_ms", width))
+    is_set_aside = state.is_late(watermark_ms)
+    if (is_flood := find_busy_keys(sliced, _BY_SLICE)) is not None:
+        is_set_aside |= is_flood
+    runs = _runs_in_slices(spread(sliced.where(~is_set_aside), _BY_SLICE, count), gap_ms, clicks)
+
+    reach_back, reach_ahead = F.col("first_ts") - gap_ms, F.col("last_ts") + gap_ms
+    reaches_other_slice = floor_to(reach_back, width) != floor_to(reach_ahead, width)
+    reaches_earlier_batch = reach_back <= watermark_ms + rules.delay_ms
+    stays_open = ~state.is_closed(newest_ms - rules.delay_ms)
+    can_grow = reaches_other_slice | reaches_earlier_batch | stays_open
+    return runs.where((F.col("clicks") >= clicks) | can_grow), sliced.where(is_set_aside)
+
+
+def _runs_in_slices(events: DataFrame, gap_ms: int, clicks: int) -> DataFrame:
+    """The sessions that each user's events form within a slice, with their first times."""
+    ts, in_order = F.col("ts_ms"), Window.partitionBy(*_BY_SLICE).orderBy("ts_ms")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opening = F.when(F.isnull("pause") | (F.col("pause") > gap_ms), ts)
+    return (
+        events.withColumn("pause", ts - F.lag(ts).over(in_order))
+        .withColumn("first_ts", F.max(opening).over(so_far))
+        .groupBy(*_BY_SLICE, "first_ts")
+        .agg(
+            F.max(ts).alias("last_ts"),
+            F.count("*").alias("clicks"),
+            F.slice(F.sort_array(F.collect_list(ts)), 1, clicks).alias("earliest"),
+            F.lit(False).alias("alerted"),
+        )
+        .drop("slice")
+    )

@@ -19,11 +19,15 @@ from footfall.cli import main
 for job in (["session_count_stream", "--no-echo"], ["stream_deduplicated_sessions"]):
     main([*job, sys.argv[1], "--batch-limit", "1"])
 """
+_ALERTS_PROGRAM = """
+import sys
+from footfall.cli import main
+main(["stream_long_session_alerts", sys.argv[1]])
+"""
 
 
-def test_no_task_reads_more_than_twice_the_median(tmp_path):
-    users = ("bot" if n % 3 == 0 else f"user {n % 5_000}" for n in range(RECORDS))
-    Sender(tmp_path).send(*(f"{user},{1 + 4 * n},/" for n, user in enumerate(users)))
+def large_shuffles(tmp_path: Path, program: str) -> list[list[int]]:
+    """The rows that each task reads, for each shuffle of more than a tenth of the records."""
     settings = {
         "spark.ui.enabled": "false",
         "spark.sql.shuffle.partitions": "16",
@@ -35,7 +39,7 @@ def test_no_task_reads_more_than_twice_the_median(tmp_path):
     }
     options = " ".join(f"--conf {name}={value}" for name, value in settings.items())
     subprocess.run(
-        [sys.executable, "-c", _PROGRAM, str(tmp_path)],
+        [sys.executable, "-c", program, str(tmp_path)],
         cwd=Path(__file__).parents[1],
         env=os.environ | {"PYSPARK_SUBMIT_ARGS": f"{options} pyspark-shell"},
         capture_output=True,
@@ -48,6 +52,21 @@ def test_no_task_reads_more_than_twice_the_median(tmp_path):
         if event["Event"] == "SparkListenerTaskEnd":
             read = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
             shuffled[event["Stage ID"]].append(read)
-    large = [tasks for tasks in shuffled.values() if sum(tasks) > RECORDS / 10]
+    return [tasks for tasks in shuffled.values() if sum(tasks) > RECORDS / 10]
+
+
+def test_no_task_reads_more_than_twice_the_median(tmp_path):
+    users = ("bot" if n % 3 == 0 else f"user {n % 5_000}" for n in range(RECORDS))
+    Sender(tmp_path).send(*(f"{user},{1 + 4 * n},/" for n, user in enumerate(users)))
+    large = large_shuffles(tmp_path, _PROGRAM)
     assert len(large) >= 4 and all(len(tasks) == 16 for tasks in large)
     assert max(max(tasks) / median(tasks) for tasks in large) < 2
+
+
+def test_alerts_shuffle_short_sessions_once_and_spread_a_flood(tmp_path):
+    users = ("bot" if n % 3 == 0 else f"user {n // 6}" for n in range(RECORDS))
+    Sender(tmp_path).send(*(f"{user},{1 + 4 * n},/" for n, user in enumerate(users)))
+    Sender(tmp_path).send(*["bot,1,/"] * (RECORDS // 2), partition=1)
+    large = large_shuffles(tmp_path, _ALERTS_PROGRAM)
+    assert sum(map(sum, large)) < 1.1 * RECORDS
+    assert max(map(max, large)) < RECORDS / 15

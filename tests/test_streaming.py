@@ -19,6 +19,7 @@ from footfall.sinks.output import OutputFolder
 from footfall.sinks.parquet_table import ParquetTable
 from footfall.sources.tables import table_path
 from footfall.sources.topic import FileTopic
+from footfall.streaming.open_sessions import raise_long_session_alerts
 from footfall.streaming.sessions import session_windows
 from footfall.streaming.stream import ActivityStream
 from tests import plain
@@ -282,6 +283,37 @@ def test_a_long_session_raises_one_alert_while_it_is_open(site):
     assert site.run(job, "a,9000,/", "a,14000,/", clicks=3) == [alert]
 
 
+def test_short_runs_add_up_to_alerts_across_hours_and_batches(spark, site, either_plan):
+    def views(user, *times):
+        return [f"{user},{ts},/" for ts in times]
+
+    # The broken records are made up for the test.
+    site.send(None, "", "no time,,/")
+    site.send(
+        *views("across hours", 3_590_000, 3_595_000, 3_600_000),
+        *views("just across", 3_599_999, 3_604_999, 3_604_999),
+        *views("apart", 3_599_999, 3_605_000, 3_605_000),
+        *views("", 50_000, 50_000, 50_000, 50_000),
+        *views("barely open", 3_990_001, 3_990_001),
+        *views("newest", 4_000_000, 4_000_000),
+    )
+    site.send(
+        *views("barely open", 3_990_002),
+        *views("newest", 4_005_000),
+        *views("late", 3_990_000, 3_990_000, 3_990_000, 100_000),
+        *views("clock", 5_000_000),
+    )
+    stream = ActivityStream(spark, "alerts", site.topic(batch_limit=1), output_dir=site.output.path)
+    assert rows_of(raise_long_session_alerts(stream, clicks=3).read()) == [
+        ("", 50_000, 50_000),
+        ("across hours", 3_590_000, 3_600_000),
+        ("barely open", 3_990_001, 3_990_002),
+        ("just across", 3_599_999, 3_604_999),
+        ("newest", 4_000_000, 4_005_000),
+    ]
+    assert [stream.counts[name] for name in ("records", "accepted", "late")] == [27, 24, 4]
+
+
 def test_baskets_wait_for_payments_across_runs(site):
     job = streams.stream_abandoned_baskets
     views = [f"{user},1000,/basket" for user in ("pays", "too slow", "too early")]
