bridging_events: shuffle the events once

Symptom: Finding the bridges in 55 MB of records wrote and read 158 MB of shuffle.
Evidence: A 69 MB shuffle by user and time only removed repeats, 2% of the rows, and scattered the rest, so the shuffle by user and slice after it took another 88 MB.
Fix: Let the window's running extremes rule out repeats, and remove them beforehand only in slices that a sample shows to be flooded; the tick is derived after the shuffle.
Effect: at 1 GB of input CPU 535 -> 562 s, shuffle 1.74 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.27 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2400 -> 2226 s, shuffle 11.04 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 7.61 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 568 -> 618 s, shuffle 1.74 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.27 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -11,6 +11,7 @@ from footfall.operators.decode import accepted, decode
 from footfall.operators.ranking import lower_median
 from footfall.operators.running import with_running_totals_in_blocks
 from footfall.operators.sessions import Measure, sessionize
+from footfall.operators.skew import find_busy_keys
 from footfall.operators.spread import spread
 from footfall.rules import DEFAULT_RULES, DELAY_MS, GAP_MS, SessionRules, require_positive
 from footfall.runtime.shared import materialize
@@ -18,6 +19,7 @@ from footfall.runtime.shared import materialize
 CANDIDATE_DELAYS_MS = (0, 1_000, 5_000, 30_000, 300_000, 3_600_000)
 
 _TICKS_PER_SLICE = 120
+_ARRIVAL = ("broker_time", "topic_partition", "record_offset")
 
 
 def late_events(records: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
@@ -164,15 +166,10 @@ def bridges(
     gives cheaper rows that are at least as many.
     """
     require_positive("gap", gap_ms)
-    ts, tick, centre = F.col("ts_ms"), F.col("tick"), F.col("centre")
-    arrival = ["broker_time", "topic_partition", "record_offset"]
+    ts, tick, centre = F.col("ts_ms"), floor_div("ts_ms", gap_ms), F.col("centre")
     first_slice, last_slice = (floor_div(tick + step, _TICKS_PER_SLICE) for step in (-1, 1))
-    sliced = (
-        events.groupBy("user_id", ts)
-        .agg(F.min(F.struct(*arrival)).alias("first"))
-        .select("user_id", ts, "first.*", floor_div(ts, gap_ms).alias("tick"))
-        .withColumn("slice", F.explode(F.sequence(first_slice, last_slice)))
-    )
+    arrivals = _with_floods_thinned(events.select("user_id", ts, *_ARRIVAL), gap_ms)
+    sliced = arrivals.withColumn("slice", F.explode(F.sequence(first_slice, last_slice)))
     counted = events if counted_from is None else counted_from
     # Rows are shuffled once per slice that needs them and only then tripled.
     around = (
@@ -182,7 +179,7 @@ def bridges(
     )
     earlier = (
         Window.partitionBy(centre, "user_id", "slice")
-        .orderBy(*arrival)
+        .orderBy(*_ARRIVAL)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     extremes = around.withColumns(
@@ -194,8 +191,9 @@ def bridges(
         }
     ).where(tick == centre)
     # With arrivals on both sides in its own tick these come out crossed, and nothing bridges.
-    before = F.when(F.col("own_least") < ts, F.col("own_greatest")).otherwise(F.col("below"))
-    after = F.when(F.col("own_greatest") > ts, F.col("own_least")).otherwise(F.col("above"))
+    # An earlier arrival at the same time is on both sides, so a repeat never bridges.
+    before = F.when(F.col("own_least") <= ts, F.col("own_greatest")).otherwise(F.col("below"))
+    after = F.when(F.col("own_greatest") >= ts, F.col("own_least")).otherwise(F.col("above"))
     is_bridge = (ts - before <= gap_ms) & (after - ts <= gap_ms) & (after - before > gap_ms)
     return extremes.where(is_bridge).select(
         "topic_partition",
@@ -234,6 +232,24 @@ def skewed_clocks(events: DataFrame, tolerance_ms: int = DELAY_MS) -> DataFrame:
     )
 
 
+def _with_floods_thinned(arrivals: DataFrame, gap_ms: int) -> DataFrame:
+    """Where a user floods a slice, keep only each time's first arrival, so the slice fits a task.
+
+    Elsewhere the repeats cost less than the shuffle that would remove them.
+    """
+    sliced = arrivals.withColumn("slice", floor_div(floor_div("ts_ms", gap_ms), _TICKS_PER_SLICE))
+    is_flood = find_busy_keys(sliced, ["user_id", "slice"])
+    if is_flood is None:
+        return arrivals
+    firsts = (
+        sliced.where(is_flood)
+        .groupBy("user_id", "ts_ms")
+        .agg(F.min(F.struct(*_ARRIVAL)).alias("first"))
+        .select("user_id", "ts_ms", "first.*")
+    )
+    return sliced.where(~is_flood).drop("slice").unionByName(firsts)
+
+
 def _decoded_once(records: DataFrame) -> DataFrame:
     """The events' narrow columns, stored, since a running total reads its rows several times."""
     columns = ["topic_partition", "record_offset", "broker_time", "user_id", "ts_ms"]
