@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import limit_arrow_batches
@@ -25,6 +25,7 @@ from footfall.llm.joins import look_up, rows_with_ids
 from footfall.llm.probminhash import SHINGLE_WORDS, Shingles, signatures
 from footfall.llm.tiles import as_bytes, as_matrix, deal_into_tiles, map_tiles, unite
 from footfall.llm.words import slices
+from footfall.operators.skew import by_load
 from footfall.runtime.shared import materialize
 
 # A text weighs one unit in a block for each of these bytes that it starts.
@@ -178,14 +179,26 @@ def _classes(
 
 
 def _shared_buckets(distinct: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members of each bucket that has more than one, with its ``band`` and ``size``."""
+    """The members of each bucket that has more than one, with its ``band`` and ``size``.
+
+    There is a row for every text and band, and nearly all are alone in their bucket, so they are
+    shuffled only once. Just the buckets too large for a task are counted first and joined back.
+    """
     width = 2 * likeness.band_rows
     band_bytes = F.substring("signature", F.col("band") * width + 1, width)
     banded = distinct.withColumn("band", F.explode(F.lit(list(range(likeness.bands))))).select(
         F.xxhash64("band", band_bytes).alias("bucket"), "band", "id", "weight"
     )
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return materialize(look_up(banded, materialize(sizes), ["bucket"], load="size", spread_by="id"))
+
+    def sized_in_place(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
+
+    def sized_by_join(rows: DataFrame) -> DataFrame:
+        sizes = materialize(rows.groupBy("bucket").agg(F.count("*").alias("size")))
+        return look_up(rows, sizes, ["bucket"], load="size", spread_by="id")
+
+    sized = by_load(banded, ["bucket"], ordinary=sized_in_place, busy=sized_by_join)
+    return materialize(sized.where(F.col("size") > 1))
 
 
 def _around_pivots(members: DataFrame, centrality: DataFrame, block_weight: int) -> DataFrame:

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from footfall.llm.near_duplicates import near_duplicates
 from footfall.llm.probminhash import Shingles, signatures
+from footfall.runtime.shared import materialize
 from tests.llm.corpus import documents, prose, smallest_reachable, with_words_changed
 from tests.tables import rows_of
 
@@ -104,3 +105,47 @@ def test_odd_documents(spark):
         (11, 10, False),
         (12, 12, True),
     ]
+
+
+def test_the_bands_of_all_texts_are_shuffled_once(spark, monkeypatch, capsys):
+    plans = []
+
+    def explained(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return materialize(rows)
+
+    monkeypatch.setattr("footfall.llm.near_duplicates.materialize", explained)
+    texts = [prose(1, 200), with_words_changed(prose(1, 200), [50], "x"), prose(2, 200)]
+    found = near_duplicates(documents(spark, enumerate(texts)))
+    assert rows_of(found) == [(0, 0, True), (1, 0, False), (2, 2, True)]
+    assert sum(plan.count("Exchange") for plan in plans if "substring(signature" in plan) == 1
+
+
+@pytest.mark.parametrize("busy_rows", [1, 3, 1_000])
+def test_odd_documents_in_large_and_small_buckets(spark, busy_from, busy_rows):
+    busy_from(busy_rows)
+    common, rare = prose(1, 200), prose(2, 200)
+    rows = [
+        *((n, with_words_changed(common, [20 * n], "x")) for n in range(4)),
+        *[(4, rare)] * 2,
+        (5, with_words_changed(rare, [50], "x")),
+        (6, prose(3, 200)),
+        (6, prose(4, 200)),
+        (7, None),
+        (8, ""),
+        (None, common),
+    ]
+    assert rows_of(near_duplicates(documents(spark, rows))) == [
+        (None, None, True),
+        *((n, 0, n == 0) for n in range(4)),
+        *[(4, 4, True)] * 2,
+        (5, 4, False),
+        *[(6, 6, True)] * 2,
+        (7, 7, True),
+        (8, 7, False),
+    ]
+
+
+def test_no_documents_give_no_rows(spark):
+    assert rows_of(near_duplicates(documents(spark, []))) == []
